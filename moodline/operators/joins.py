@@ -1,0 +1,16 @@
+"""Size checks for the small side of a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if it proves small; a larger one is shuffled as usual.
+
+    The check reads the table, so pass one that is stored or materialized.
+    """
+    return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
