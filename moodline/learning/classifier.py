@@ -35,11 +35,14 @@ _SMOOTHING = 0.3
 
 # Words, hashtags and runs of symbols, which covers emoticons and emoji.
 _TOKEN = r"#?[\p{L}\p{Nd}_']+|[\p{P}\p{S}]+"
-_NEGATED_WORDS = r"\b(?:no|not|never|nor|neither|nowhere|hardly|without|\w+n't)\s+(\S+)(?:\s+(\S+))?"
+
+# A negator with the two words after it, which become features of their own.
+_NEGATORS = "no|not|never|nor|neither|nowhere|hardly|without"
+_NEGATED_WORDS = rf"(?:\b(?:{_NEGATORS})|n't)\s+(\S+)(?:\s+(\S+))?"
 
 
 def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
-    marked = F.regexp_replace(F.lower(without_links("text")), _NEGATED_WORDS, "not_$1 not_$2")
+    marked = F.regexp_replace(F.lower(without_links("text")), _NEGATED_WORDS, " not_$1 not_$2")
     words = rows.withColumn("_words", F.regexp_extract_all(marked, F.lit(_TOKEN), 0))
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
     hasher = HashingTF(numFeatures=n_features, binary=True, inputCol="_grams", outputCol="features")

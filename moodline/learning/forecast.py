@@ -42,6 +42,8 @@ def next_hour(series: DataFrame, min_pairs: int) -> DataFrame:
     )
 
 
-def forecast_term_sentiment(spark: SparkSession, data_dir: str, *, min_pairs: int = 12) -> DataFrame:
+def forecast_term_sentiment(
+    spark: SparkSession, data_dir: str, *, min_pairs: int = 12
+) -> DataFrame:
     """Fit one small model per tracked term and forecast its next hour's sentiment."""
     return next_hour(hourly_means(dated_matches(Archive(spark, data_dir))), min_pairs)

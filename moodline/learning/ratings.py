@@ -64,9 +64,8 @@ def calibrate_sentiment(
         .groupBy("compound")
         .agg(F.count("*").alias("n"), F.count_if(F.col("polarity") == 1).alias("n_positive"))
     )
-    model = IsotonicRegression(featuresCol="compound", weightCol="n", predictionCol="p_positive").fit(
-        levels.withColumn("label", F.col("n_positive") / F.col("n"))
-    )
+    isotonic = IsotonicRegression(featuresCol="compound", weightCol="n", predictionCol="p_positive")
+    model = isotonic.fit(levels.withColumn("label", F.col("n_positive") / F.col("n")))
     model.save(output or work_folder(spark, "calibration"))
     compound_e4 = valence.ten_thousandths(F.col("compound")).alias("compound_e4")
     return model.transform(levels).select(compound_e4, "n", "n_positive", "p_positive")

@@ -135,8 +135,8 @@ def fit_lexicon_valences(
     return fitted
 
 
-def word_leanings(posts: DataFrame, scorer: Scorer, known: DataFrame, min_posts: int) -> DataFrame:
-    """The log odds with which each word outside ``known`` prefers positive to negative posts."""
+def word_leanings(posts: DataFrame, scorer: Scorer, min_posts: int) -> DataFrame:
+    """The log odds with which each word that the scorer lacks prefers positive posts."""
     polarity, token = F.col("polarity"), F.col("token")
     # Every post also counts under the null token, which yields the totals in the same pass.
     tokens = F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))
@@ -145,13 +145,16 @@ def word_leanings(posts: DataFrame, scorer: Scorer, known: DataFrame, min_posts:
         .withColumn("polarity", valence.polarity(F.col("compound")))
         .select(polarity, F.explode(tokens).alias("token"))
         .groupBy(token)
-        .agg(F.count_if(polarity > 0).alias("n_positive"), F.count_if(polarity < 0).alias("n_negative"))
+        .agg(
+            F.count_if(polarity > 0).alias("n_positive"),
+            F.count_if(polarity < 0).alias("n_negative"),
+        )
         .where(token.isNull() | (F.col("n_positive") + F.col("n_negative") >= min_posts))
     )
     _, all_positive, all_negative = counts.where(token.isNull()).first() or (None, 0, 0)
     positive_rate = (F.col("n_positive") + 1) / (all_positive + 2)
     negative_rate = (F.col("n_negative") + 1) / (all_negative + 2)
-    candidates = counts.where(token.rlike(r"\A\p{L}+\z")).join(known, "token", "anti")
+    candidates = counts.where(token.rlike(r"\A\p{L}+\z")).join(scorer.vocabulary, "token", "anti")
     return candidates.withColumn("leaning", F.log(positive_rate / negative_rate))
 
 
@@ -159,5 +162,4 @@ def expand_lexicon(spark: SparkSession, data_dir: str, *, min_posts: int = 5) ->
     """Learn the leaning of slang and other missing words from the original posts they occur in."""
     archive = Archive(spark, data_dir)
     originals = archive.english_posts(spread=False).where("repost_of is null")
-    known = archive.table("lexicon").select("token").union(archive.table("rule_words").select("token"))
-    return word_leanings(originals, archive.scorer(), known, min_posts)
+    return word_leanings(originals, archive.scorer(), min_posts)

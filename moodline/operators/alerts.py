@@ -31,8 +31,8 @@ def find_alerts(points: DataFrame, open_below: float, close_at: float) -> DataFr
         )
         .where(F.col("opened_by").isNotNull())
     )
-    numbered = running_totals(alerts, ["topic"], ["stretch"], {"n_before": Running("sum", F.lit(1))})
-    return numbered.select(
+    earlier_alerts = {"n_before": Running("sum", F.lit(1))}
+    return running_totals(alerts, ["topic"], ["stretch"], earlier_alerts).select(
         "topic",
         (F.col("n_before") + 1).alias("alert_no"),
         F.col("opened_by.ts").alias("opened_at"),

@@ -106,7 +106,8 @@ class HashtagGraph:
         return (
             tags.join(self._neighbour_counts(), "tag")
             .join(levels.select("tag", "level"), "tag", "left")
-            .select("tag", n, "n_neighbours", own, F.coalesce("level", own).alias("spread_sentiment"))
+            .withColumn("spread_sentiment", F.coalesce("level", own))
+            .select("tag", n, "n_neighbours", own, "spread_sentiment")
         )
 
     def _neighbour_counts(self) -> DataFrame:

@@ -51,7 +51,12 @@ class TermMatcher:
         n_terms, n_worded = anchored.agg(F.count("*"), F.count("_anchor")).first()
 
         # A term without any word, such as an emoji, is anchored on its first character.
-        anchored = anchored.withColumn("_anchor", F.coalesce("_anchor", F.substring("term", 1, 1)))
+        anchored = anchored.withColumns(
+            {
+                "_is_word": F.col("_anchor").eqNullSafe(F.col("term")),
+                "_anchor": F.coalesce("_anchor", F.substring("term", 1, 1)),
+            }
+        )
         self._anchor_pattern = f"{WORD_CHARACTER}+" + ("|(?s:.)" if n_worded < n_terms else "")
         self._is_small = n_terms <= max_broadcast_rows
         self._terms = F.broadcast(anchored) if self._is_small else anchored
@@ -65,8 +70,8 @@ class TermMatcher:
             keyed = rows.withColumn("_digest", digest("text"))
             found = self._candidates(keyed).select("_digest", *self._terms.columns).distinct()
             candidates = keyed.join(found, "_digest").drop("_digest")
-        is_match = (F.col("term") == F.col("_anchor")) | mentions("text", F.col("term"))
-        return candidates.where(is_match).drop("_anchor")
+        is_match = F.col("_is_word") | mentions("text", F.col("term"))
+        return candidates.where(is_match).drop("_anchor", "_is_word")
 
     def _candidates(self, rows: DataFrame) -> DataFrame:
         anchors = F.regexp_extract_all(F.lower("text"), F.lit(self._anchor_pattern), 0)

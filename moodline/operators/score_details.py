@@ -29,7 +29,7 @@ def with_polarity(rows: DataFrame, scorer: Scorer) -> DataFrame:
         return F.aggregate(side(sign), F.lit(0.0), lambda total, value: total + F.abs(value) + 1)
 
     neg, neu, pos, gain = (F.col(name) for name in ("_neg", "_neu", "_pos", "_gain"))
-    leaning = F.aggregate("_values", F.lit(0.0), lambda total, value: total + value, valence.leaning)
+    leaning = F.aggregate("_values", F.lit(0.0), lambda total, v: total + v, valence.leaning)
     ahead = valence.leaning(pos - neg)
     weighed = (
         with_sentiment(scorer.read(rows))

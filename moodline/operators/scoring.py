@@ -29,11 +29,11 @@ class Scorer:
         rule_words: DataFrame,
         max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     ):
-        self._vocabulary = lexicon.select("token", "valence").unionByName(
+        self.vocabulary = lexicon.select("token", "valence").unionByName(
             rule_words.select("token", "kind"), allowMissingColumns=True
         )
         self._broadcast: Broadcast | None = None
-        head = self._vocabulary.limit(max_broadcast_rows + 1).toArrow()
+        head = self.vocabulary.limit(max_broadcast_rows + 1).toArrow()
         if head.num_rows <= max_broadcast_rows:
             entries = head.to_struct_array().combine_chunks()
             self._broadcast = lexicon.sparkSession.sparkContext.broadcast(entries)
@@ -64,7 +64,7 @@ class Scorer:
         entries = (
             keyed.select("_digest", F.explode(tokens.lookup_keys("text")).alias("token"))
             .distinct()
-            .join(self._vocabulary, "token")
+            .join(self.vocabulary, "token")
             .groupBy("_digest")
             .agg(F.collect_list(F.struct("token", "valence", "kind")).alias("_entries"))
         )

@@ -24,7 +24,9 @@ def project_value(
     return log.read(topic).select("partition_no", "msg_offset", "msg_value")
 
 
-def decode_text(spark: SparkSession, data_dir: str, *, charset: str = defaults.CHARSET) -> DataFrame:
+def decode_text(
+    spark: SparkSession, data_dir: str, *, charset: str = defaults.CHARSET
+) -> DataFrame:
     """Decode the log of texts, telling good records from missing and ill-formed ones."""
     return records.check_texts(Archive(spark, data_dir).table("text_messages"), charset)
 

@@ -24,7 +24,8 @@ def source_posts(spark: SparkSession, data_dir: str, *, output: str | None = Non
     lines = (
         feed.parse_lines(Archive(spark, data_dir).texts("status_lines"))
         .where(kind.isin("status", "broken"))
-        .select(*feed.POST_COLUMNS, F.when(kind == "broken", F.col("payload")).alias("payload"), kind)
+        .withColumn("payload", F.when(kind == "broken", F.col("payload")))
+        .select(*feed.POST_COLUMNS, "payload", kind)
     )
     lines.write.partitionBy("kind").parquet(output)
     stored = spark.read.schema(lines.schema).parquet(output)
@@ -67,7 +68,9 @@ def filter_track(
     return tracked(posts, term, language).select("post_id", "ts", "text")
 
 
-def encode_text(spark: SparkSession, data_dir: str, *, charset: str = defaults.CHARSET) -> DataFrame:
+def encode_text(
+    spark: SparkSession, data_dir: str, *, charset: str = defaults.CHARSET
+) -> DataFrame:
     """Every archived text as the bytes that a topic would carry."""
     value = codecs.encode(F.col("text"), charset).alias("msg_value")
     return Archive(spark, data_dir).table("posts").select("post_id", value)

@@ -3,8 +3,8 @@ WITH filled AS (
     FROM {valid_scores}
     GROUP BY ALL
 ), grid AS (
-    SELECT topic,
-           unnest(generate_series(min(filled_at), max(filled_at), INTERVAL 1 MINUTE)) AS minute_start
+    SELECT topic, unnest(generate_series(min(filled_at), max(filled_at), INTERVAL 1 MINUTE))
+               AS minute_start
     FROM filled
     GROUP BY topic
 )

@@ -25,7 +25,8 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """A table, with its declared schema."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        reader = self.spark.read.schema(schemas.TABLES[name])
+        return reader.parquet(files.escape_glob(self.path(name)))
 
     def texts(self, name: str = "posts") -> DataFrame:
         """A table whose texts are about to be parsed or scored, spread over all cores."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Spark's default split size. Less than this per core may not give every core a split with rows.
 _SPLIT_BYTES = 128 * 1024 * 1024
@@ -44,11 +45,14 @@ def watch_pattern(path: str) -> str:
     return escape_glob(parent) + separator + "{" + escape_glob(name).replace(",", r"\,") + "}"
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files at any depth, which takes all new ones at once unless it is limited."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at and below a pattern as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)

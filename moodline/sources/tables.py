@@ -37,7 +37,7 @@ def _label(folder: str, name: str) -> str:
 def _read(spark: SparkSession, schema: str, folders: Collection[str], **options: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).options(**options).parquet(*folders)
+    return spark.read.schema(schema).options(**options).parquet(*map(files.escape_glob, folders))
 
 
 class BatchLog:
@@ -62,7 +62,7 @@ class KeyedTable:
 
     When a batch brings a known key, the columns in ``folds`` are combined by their aggregate.
     The others come from the row that is greatest in ``newest_by``, by default the later batch.
-    Combined rows that fail the condition ``keep`` are removed.
+    If ``drop_zero`` names a summed column, rows in which it adds up to 0 are removed.
 
     A batch writes only its changes, as one segment, and reading merges the segments. Every
     ``merge_factor`` segments of like size are rewritten as one, so both their number and the
@@ -76,7 +76,7 @@ class KeyedTable:
     key: Sequence[str]
     folds: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     newest_by: Sequence[str] = ("_batch",)
-    keep: str = "true"
+    drop_zero: str | None = None
     merge_factor: int = 8
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -151,7 +151,8 @@ class KeyedTable:
 
         names = StructType.fromDDL(self._stored_schema).names
         values = [self.folds.get(n, newest)(n).alias(n) for n in names if n not in self.key]
-        return rows.groupBy(*self.key).agg(*values).where(self.keep).select(names)
+        reduced = rows.groupBy(*self.key).agg(*values).select(names)
+        return reduced.where(F.col(self.drop_zero) != 0) if self.drop_zero else reduced
 
 
 class PartitionedTable:

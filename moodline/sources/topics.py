@@ -73,7 +73,8 @@ class TopicLog:
     def read(self, topics: str | Sequence[str] = "*") -> DataFrame:
         """All that the topics hold now."""
         reader = self.spark.read.schema(schemas.RECORD).option("recursiveFileLookup", True)
-        return reader.parquet(*self._locations(topics)).where(in_topics(topics))
+        locations = map(files.escape_glob, self._locations(topics))
+        return reader.parquet(*locations).where(in_topics(topics))
 
     def subscribe(
         self, topics: str | Sequence[str], checkpoint: str, start: StartPosition = "earliest"

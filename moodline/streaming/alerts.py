@@ -86,7 +86,7 @@ def stream_sentiment_alerts(
     close_at: float = 0.5,
     output: str | None = None,
 ) -> DataFrame:
-    """Alert when a monitor's mean falls low, and clear the alert only once it is back at neutral."""
+    """Alert when a monitor's mean falls low, and clear it only once the mean is neutral."""
     run = Run.to_end(spark, output)
     records = Archive(spark, data_dir).log("average_messages").subscribe("*", run.checkpoint)
     start_alerts(records, run, open_below=open_below, close_at=close_at).awaitTermination()

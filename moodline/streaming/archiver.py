@@ -15,7 +15,7 @@ from moodline.streaming.runner import Run
 
 
 def _status_table(spark: SparkSession, run: Run) -> KeyedTable:
-    """A deletion outranks every status of its post and stays as an empty row, to keep copies out."""
+    """A deletion outranks its post's statuses and stays as an empty row, to keep copies out."""
     schema = """
         post_id bigint, line_id bigint, ts timestamp, lang string, followers bigint,
         sentiment double, received_at timestamp, deleted boolean"""

@@ -22,7 +22,7 @@ def _runs_table(spark: SparkSession, run: Run) -> KeyedTable:
     """All runs of posts, however short. One is withdrawn by adding it with negative sums."""
     schema = "term_id bigint, first_ts timestamp, last_ts timestamp, n bigint, total_e4 bigint"
     key, sums = ["term_id", "first_ts", "last_ts"], {"n": F.sum, "total_e4": F.sum}
-    return KeyedTable(spark, f"{run.folder}/runs", schema, key, sums, keep="n != 0")
+    return KeyedTable(spark, f"{run.folder}/runs", schema, key, sums, drop_zero="n")
 
 
 def read_bursts(spark: SparkSession, run: Run, min_posts: int) -> DataFrame:

@@ -41,13 +41,14 @@ def start_leaderboard(
     """Keep :func:`leaderboard_table` current, ranking again the windows that a batch touches."""
     spark, window_end = posts.sparkSession, F.col("window_end")
     panes, leaderboard = _panes_table(spark, run), leaderboard_table(spark, run)
+    is_negative = polarity(F.col("compound")) < 0
     overlap = windows.length - windows.step
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         totals = (
             uses(score_tagged(batch, scorer))
             .groupBy(windows.first_end("ts"), "tag")
-            .agg(*count_and_total(), F.count_if(polarity(F.col("compound")) < 0).alias("n_negative"))
+            .agg(*count_and_total(), F.count_if(is_negative).alias("n_negative"))
         )
         with cached(totals):
             if not (span := TimeSpan.of(totals, "window_end")):

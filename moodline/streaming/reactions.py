@@ -76,5 +76,6 @@ def stream_reply_reactions(
 ) -> DataFrame:
     """Prompt replies beside the posts they answer, to see whether first reactions agree in tone."""
     archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
-    start_reactions(archive.stream("posts"), archive.scorer(), run, within=within).awaitTermination()
+    posts = archive.stream("posts")
+    start_reactions(posts, archive.scorer(), run, within=within).awaitTermination()
     return reactions_table(spark, run).read()

@@ -41,13 +41,13 @@ def _fresh_means(sightings: DataFrame, memory: timedelta) -> DataFrame:
     That earlier sighting lies in the same period of this length or in the one before.
     """
     periods = sightings.withColumn("period", floor_time("minute_start", memory))
-    last_seen = F.lag("last_ts").over(Window.partitionBy("digest", "period").orderBy("minute_start"))
+    in_order = Window.partitionBy("digest", "period").orderBy("minute_start")
+    forgotten_at = shift(F.lag("last_ts").over(in_order), memory)
     is_fresh = F.col("is_fresh")
     return (
         echo(periods, "period", memory, 1)
-        .withColumn("last_seen", last_seen)
+        .withColumn("is_fresh", F.coalesce(forgotten_at < F.col("first_ts"), F.lit(True)))
         .where(F.col("age") == 0)
-        .withColumn("is_fresh", F.isnull("last_seen") | (shift("last_seen", memory) < F.col("first_ts")))
         .groupBy("minute_start")
         .agg(
             F.count_if(is_fresh).alias("n_fresh"),

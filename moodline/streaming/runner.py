@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moodline import defaults
 from moodline.functions.clock import interval, micros
 from moodline.session import default_settings, parallelism, work_folder
+from moodline.sources import files
 from moodline.sources.topics import TopicSink
 
 BatchCallback = Callable[[DataFrame, int], None]
@@ -53,7 +54,15 @@ class Run:
         self, rows: DataFrame, handle: BatchCallback, mode: str = "append"
     ) -> StreamingQuery:
         """Hand every batch to a function. If it raises, the job fails and a restart repeats it."""
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        repeated = self._interrupted_batches(rows.sparkSession) if mode == "update" else set()
+
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            if batch_id in repeated:
+                # Computing a batch is what saves its state, and the function may skip this one.
+                batch.write.format("noop").mode("append").save()
+            handle(batch, batch_id)
+
+        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
 
     def publish(
         self, records: DataFrame, sink: TopicSink, topic: str, mode: str = "append"
@@ -69,6 +78,14 @@ class Run:
         """Append the rows to a Parquet table, exactly once."""
         return self._start(rows, rows.writeStream.format("parquet").option("path", path))
 
+    def _interrupted_batches(self, spark: SparkSession) -> set[int]:
+        """The batches that the checkpoint has as begun but not as finished."""
+        begun, finished = (
+            {int(path.rpartition("/")[2]) for path in files.glob(spark, self.checkpoint, pattern)}
+            for pattern in ("offsets/[0-9]*", "commits/[0-9]*")
+        )
+        return begun - finished
+
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval is None:
             writer = writer.trigger(availableNow=True)

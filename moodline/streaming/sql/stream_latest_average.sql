@@ -1,4 +1,5 @@
-SELECT topic, max(ts) AS last_ts, last(score ORDER BY ts, partition_no, msg_offset) AS last_sentiment,
+SELECT topic, max(ts) AS last_ts,
+       last(score ORDER BY ts, partition_no, msg_offset) AS last_sentiment,
        count(*) AS n, avg(score) AS running_sentiment
 FROM {valid_means}
 GROUP BY topic

@@ -5,6 +5,8 @@ WITH breaks AS (
 )
 SELECT term_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n,
        avg(sentiment) AS avg_sentiment
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY term_id ORDER BY ts) AS burst FROM breaks)
+FROM (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY term_id ORDER BY ts) AS burst FROM breaks
+)
 GROUP BY term_id, burst
 HAVING n >= 3

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from moodline.session import build_session
+from tests.awkward import land_awkward_archive
+from tests.support import LEXICON, RULE_WORDS, land
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +17,9 @@ def spark():
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -35,3 +38,26 @@ def samples() -> Path:
 def sample(samples) -> str:
     """An archive of about ten thousand posts."""
     return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """A small archive of odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    land_awkward_archive(folder, seed=7)
+    return str(folder)
+
+
+@pytest.fixture
+def archive(spark, tmp_path) -> Path:
+    """An archive that has only a small lexicon; tests land the rest."""
+    folder = tmp_path / "archive"
+    land(folder, "lexicon", [{"token": t, "valence": v} for t, v in LEXICON.items()])
+    land(folder, "rule_words", [{"token": t, "kind": k} for t, k in RULE_WORDS.items()])
+    return folder
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """A path for a job's tables and checkpoint."""
+    return str(tmp_path / "output")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -10,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,33 @@ from moodline.sources.schemas import TABLES
 
 START = datetime(2024, 2, 28)
 
+LEXICON = {
+    "happy": 2.7,
+    "good": 1.9,
+    "kind": 2.4,
+    "bad": -1.9,
+    "sad": -2.1,
+    "meh": -0.2,
+    "naïve": -0.8,
+    "σοφός": 1.5,
+    "zero": 0.0,
+    "super": 2.9,
+    "x": 3.0,
+    ":)": 1.1,
+    ":d": 1.4,
+    "</3": -1.1,
+}
+
+RULE_WORDS = {
+    "very": "booster",
+    "so": "booster",
+    "super": "booster",
+    "barely": "dampener",
+    "not": "negator",
+    "never": "negator",
+    "isn't": "negator",
+}
+
 _DUCKDB_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -49,6 +77,27 @@ def record(topic: str, offset: int, value: object, seconds: float = 0, partition
     return position | {"ts": at(seconds), "msg_value": sent}
 
 
+def status_line(line_id: int, text: str, seconds: float = 0, **fields) -> dict:
+    """A feed line with an English status, whose id is the line's unless the fields give one."""
+    status = {"id": line_id, "text": text, "lang": "en"} | fields
+    return raw_line(line_id, json.dumps(status), seconds)
+
+
+def raw_line(line_id: int, payload: str | None, seconds: float = 0) -> dict:
+    """A feed line with any payload."""
+    return {"line_id": line_id, "received_at": at(seconds), "payload": payload}
+
+
+def terms(*typed: str) -> list[dict]:
+    """Tracked terms, numbered from 1."""
+    return [{"term_id": number, "term": term} for number, term in enumerate(typed, 1)]
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of an archive table as a DataFrame."""
+    return spark.createDataFrame(list(rows), TABLES[table])
+
+
 def land(folder: Path, table: str, rows: Iterable[dict]) -> None:
     """Add one file with these rows to a table of the archive in ``folder``."""
     target = folder / f"{table}.parquet"
