@@ -1,8 +1,8 @@
-"""Cut texts into tokens and find the lexicon's words among them.
+"""Cut texts into pieces and look the pieces up.
 
-This one step of scoring runs on Arrow batches. Spark's maps are searched entry by entry, so the
+This is the one step that runs on Arrow batches. Spark's maps are searched entry by entry, so the
 built-in way to look words up is to explode, join and regroup them: a shuffle, and in a stream a
-stateful step. What the words mean for the score is decided in :mod:`moodline.functions.valence`.
+stateful step. What the words mean for a score is decided in :mod:`moodline.functions.valence`.
 """
 
 from __future__ import annotations
@@ -146,3 +146,19 @@ def lookup_keys(text: Column | str) -> Column:
     pieces = F.regexp_extract_all(F.lower(text), F.lit(r"\P{IsWhite_Space}+"), 0)
     trimmed = F.transform(pieces, lambda piece: F.btrim(piece, F.lit(string.punctuation)))
     return F.array_union(pieces, trimmed)
+
+
+def known_words(text: Column, known: Broadcast) -> Column:
+    """Those of the text's lower-cased runs of word characters that are in a broadcast array."""
+
+    def sieve(texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        encoded = split.flatten().dictionary_encode()
+        runs = pc.split_pattern_regex(_lower(encoded.dictionary), r"[^\p{L}\p{Nd}_]+")
+        is_known = pc.is_in(runs.flatten(), known.value)
+        piece = np.asarray(pc.list_parent_indices(runs).filter(is_known))
+        found = _lists(piece, len(runs), runs.flatten().filter(is_known)).take(encoded.indices)
+        row = np.asarray(pc.list_parent_indices(split).take(pc.list_parent_indices(found)))
+        return _lists(row, len(texts), found.flatten())
+
+    return F.arrow_udf(sieve, "array<string>")(text)

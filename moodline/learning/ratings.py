@@ -22,7 +22,7 @@ def ratings(archive: Archive, fold: str | None = None) -> DataFrame:
 def rated_posts(archive: Archive, fold: str | None = None) -> DataFrame:
     """Each post that has a text and a rating, once: post_id, text, polarity and fold."""
     texts = archive.table("posts").where("text is not null").select("post_id", "text")
-    return texts.join(ratings(archive, fold), "post_id").distinct()
+    return texts.dropDuplicates(["post_id"]).join(ratings(archive, fold), "post_id")
 
 
 def confusion(scored: DataFrame, bands_pct: Sequence[int]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Find what the negative posts about each term keep coming back to.
 
 Every term gets its own spherical k-means clustering. All are computed together, as joins and
-aggregations over (term, post, word) rows, so the busiest term is spread like any other data.
+aggregations over (term, wording, word) rows, so the busiest term is spread like any other data.
+A wording is a set of words; the posts that share one are clustered as a single weighted row.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from moodline.functions.text import without_links, words
 from moodline.functions.valence import NEUTRAL_BAND
 from moodline.operators.matching import TermMatcher
 from moodline.operators.ordered import top_k
-from moodline.operators.scoring import Scorer, once_per_post
-from moodline.operators.windows import count_and_mean, hour_start
+from moodline.operators.scoring import Scorer
+from moodline.operators.tuning import broadcast_if_small
+from moodline.operators.windows import count_and_total, hour_start, pooled_count_and_mean
 from moodline.session import materialize
 from moodline.sources.archive import Archive
 
@@ -27,65 +29,76 @@ OTHER = 0
 _MIN_POSTS = 2
 _MIN_LIFT = 1.5
 
+_WORDING = ["term_id", "wording"]
+_THEME = ["term_id", "theme"]
 
-def _content_words() -> Column:
-    found = F.regexp_extract_all(F.lower(without_links("text")), F.lit(r"\p{L}{3,}"), 0)
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    return F.array_except(found, stop_words)
 
+def _wording() -> Column:
+    """A post's distinct words of three letters or more, sorted."""
+    found = F.regexp_extract_all(F.lower(without_links("text")), F.lit(r"\p{L}{3,}(?:'t)?"), 0)
+    return F.sort_array(F.array_distinct(found))
 
-def _telling_uses(complaints: DataFrame, posts: DataFrame) -> DataFrame:
-    """One weighted row per complaint and telling word. A long post counts no more than a short."""
-    all_words = F.array_append(_content_words(), F.lit(None).cast("string"))
-    background = materialize(
-        posts.select("post_id", "text")
-        .distinct()
-        .select(F.explode(all_words).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_anywhere"))
-    )
-    _, n_posts = background.where("word is null").first() or (None, 1)
 
-    uses = complaints.select(
-        "term_id", "post_id", F.size("words").alias("length"), F.explode("words").alias("word")
+def _word_rates(posts: DataFrame) -> DataFrame:
+    """The share of all posts that each word occurs in, stop words aside."""
+    word = F.col("word")
+    # Every post also counts under the null word, which yields their number in the same pass.
+    uses = F.explode(F.array_append(_wording(), F.lit(None).cast("string"))).alias("word")
+    counts = materialize(posts.select(uses).groupBy(word).count())
+    _, n_posts = counts.where(word.isNull()).first() or (None, 1)
+    content = counts.where(~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
+    return content.select(word, (F.col("count") / n_posts).alias("usual_rate"))
+
+
+def _telling_uses(complaints: DataFrame, rates: DataFrame) -> DataFrame:
+    """One weighted row per wording and telling word. A long post counts no more than a short."""
+    n = F.col("n")
+    uses = (
+        complaints.groupBy(*_WORDING, "words")
+        .agg(F.sum(n).alias("n"))
+        .select(*_WORDING, n, F.size("words").alias("length"), F.explode("words").alias("word"))
     )
-    lift = (F.col("n") / F.col("n_complaints")) / (F.col("n_anywhere") / n_posts)
+    lift = n / F.col("n_complaints") / F.col("usual_rate")
     telling = (
         uses.groupBy("term_id", "word")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= _MIN_POSTS)
-        .join(complaints.groupBy("term_id").agg(F.count("*").alias("n_complaints")), "term_id")
-        .join(background, "word")
+        .agg(F.sum(n).alias("n"))
+        .where(n >= _MIN_POSTS)
+        .join(complaints.groupBy("term_id").agg(F.sum(n).alias("n_complaints")), "term_id")
+        .join(rates, "word")
         .where(lift >= _MIN_LIFT)
         .select("term_id", "word", F.log(lift).alias("weight"))
     )
-    weight = (F.col("weight") / F.sqrt("length")).alias("weight")
-    return uses.join(telling, ["term_id", "word"]).select("term_id", "post_id", "word", weight)
+    weight = (n * F.col("weight") / F.sqrt("length")).alias("weight")
+    return uses.join(telling, ["term_id", "word"]).select(*_WORDING, "word", weight)
+
 
+def _stable_sum(weight: Column) -> Column:
+    """A sum that is cut to six places, so that the order of its terms cannot decide a tie."""
+    return F.rint(F.sum(weight) * 1e6) / 1e6
 
-def _mass() -> Column:
-    """Summed weights, rounded so that the order of the sum cannot decide a tie."""
-    return F.round(F.sum("weight"), 6).alias("mass")
+
+def _heaviest_words(uses: DataFrame, keys: list[str], k: int) -> DataFrame:
+    masses = uses.groupBy(*keys, "word").agg(_stable_sum(F.col("weight")).alias("mass"))
+    return top_k(masses, keys, [F.desc("mass"), "word"], k)
 
 
 def _assign(uses: DataFrame, centres: DataFrame) -> DataFrame:
-    """The nearest theme of every complaint that shares a word with one."""
+    """The nearest theme of every wording that shares a word with one."""
     return (
-        uses.join(centres, ["term_id", "word"])
-        .groupBy("term_id", "post_id", "theme")
-        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 6).alias("similarity"))
-        .groupBy("term_id", "post_id")
+        uses.repartition(*_WORDING)
+        .join(broadcast_if_small(centres), ["term_id", "word"])
+        .groupBy(*_WORDING, "theme")
+        .agg(_stable_sum(F.col("weight") * F.col("share")).alias("similarity"))
+        .groupBy(_WORDING)
         .agg(F.max_by("theme", F.struct("similarity", -F.col("theme"))).alias("theme"))
     )
 
 
 def _centres(uses: DataFrame, assigned: DataFrame, n_words: int) -> DataFrame:
     """Each theme's heaviest words by ``place``, with ``share``s that form a unit vector."""
-    theme = ["term_id", "theme"]
-    masses = uses.join(assigned, ["term_id", "post_id"]).groupBy(*theme, "word").agg(_mass())
-    length = F.sqrt(F.sum(F.col("mass") ** 2).over(Window.partitionBy(*theme)))
-    heaviest = top_k(masses, theme, [F.desc("mass"), "word"], n_words)
-    return heaviest.select(*theme, "word", "place", (F.col("mass") / length).alias("share"))
+    length = F.sqrt(F.sum(F.col("mass") ** 2).over(Window.partitionBy(_THEME)))
+    heaviest = _heaviest_words(uses.join(assigned, _WORDING), _THEME, n_words)
+    return heaviest.select(*_THEME, "word", "place", (F.col("mass") / length).alias("share"))
 
 
 def complaint_themes(
@@ -103,31 +116,35 @@ def complaint_themes(
     Themes start from the term's heaviest telling words. Every negative post counts in exactly
     one theme of each term that it mentions, if need be in :data:`OTHER`, which has no words.
     """
+    posts = posts.select("post_id", "ts", "text").distinct()
     negative = scorer.score(posts).where(F.col("compound") <= -NEUTRAL_BAND)
-    matches = matcher.match(negative.withColumn("words", _content_words()))
-    other_words = F.array_except("words", words("term")).alias("words")
-    complaints = materialize(once_per_post(matches, "term_id", hour_start(), other_words))
-    uses = materialize(_telling_uses(complaints, posts))
-
-    masses = uses.groupBy("term_id", "word").agg(_mass())
-    centres = top_k(masses, ["term_id"], [F.desc("mass"), "word"], n_themes).withColumns(
-        {"theme": F.col("place"), "share": F.lit(1.0)}
+    complaints = materialize(
+        matcher.match(negative.withColumn("words", _wording()))
+        .groupBy("term_id", hour_start(), F.array_except("words", words("term")).alias("words"))
+        .agg(*count_and_total())
+        .withColumn("wording", F.xxhash64("words"))
     )
+    # The scorer's own words say that a post complains, not what about.
+    rates = _word_rates(posts).join(scorer.vocabulary, F.col("word") == F.col("token"), "anti")
+    uses = materialize(_telling_uses(complaints, rates))
+
+    seeds = _heaviest_words(uses, ["term_id"], n_themes)
+    centres = materialize(seeds.withColumns({"theme": F.col("place"), "share": F.lit(1.0)}))
     for _ in range(iterations):
         centres = materialize(_centres(uses, _assign(uses, centres), n_centre_words))
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
     labels = (
         centres.where(F.col("place") <= n_typical)
-        .groupBy("term_id", "theme")
+        .groupBy(_THEME)
         .agg(F.array_join(in_order, " ").alias("typical_words"))
     )
     return (
-        complaints.join(_assign(uses, centres), ["term_id", "post_id"], "left")
+        complaints.join(_assign(uses, centres), _WORDING, "left")
         .groupBy("term_id", F.coalesce("theme", F.lit(OTHER)).alias("theme"), "hour_start")
-        .agg(*count_and_mean())
-        .join(labels, ["term_id", "theme"], "left")
-        .select("term_id", "theme", "typical_words", "hour_start", "n", "avg_sentiment")
+        .agg(*pooled_count_and_mean())
+        .join(labels, _THEME, "left")
+        .select(*_THEME, "typical_words", "hour_start", "n", "avg_sentiment")
     )
 
 
@@ -136,5 +153,7 @@ def discover_complaint_themes(
 ) -> DataFrame:
     """The recurring themes of negative posts about each term, by hour, to explain its dips."""
     archive = Archive(spark, data_dir)
-    posts, scorer, matcher = archive.english_posts("ts"), archive.scorer(), archive.matcher()
-    return complaint_themes(posts, scorer, matcher, n_themes=n_themes, iterations=iterations)
+    posts = archive.english_posts("ts", spread=False)
+    return complaint_themes(
+        posts, archive.scorer(), archive.matcher(), n_themes=n_themes, iterations=iterations
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodline import defaults
 from moodline.functions.clock import HOUR, floor_time
 from moodline.functions.text import mentions
+from moodline.operators.tuning import with_column_once
 
 # text and lang are variants because a string field would accept numbers and objects as well.
 STATUS_SCHEMA = """
@@ -62,8 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(line.limit.isNotNull(), "limit")
         .otherwise("other")
     )
-    # The generator keeps later filters from parsing the line again for every field they test.
-    return lines.select("*", F.inline(F.array(F.struct(parsed.alias("_line"))))).select(
+    return with_column_once(lines, "_line", parsed).select(
         *lines.columns,
         kind.alias("kind"),
         line.id.alias("post_id"),

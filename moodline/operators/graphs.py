@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.operators.joins import MAX_BROADCAST_ROWS
+from moodline.operators.tuning import MAX_BROADCAST_ROWS
 from moodline.session import materialize, stage
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodline.operators.graphs import connected_components
 from moodline.operators.hashtags import uses
-from moodline.operators.joins import MAX_BROADCAST_ROWS
+from moodline.operators.tuning import MAX_BROADCAST_ROWS
 from moodline.operators.windows import count_and_total, pooled_count_and_mean
 from moodline.session import materialize, parallelism
 

@@ -13,6 +13,7 @@ from moodline.functions.text import hashtags
 from moodline.operators.matching import TermMatcher
 from moodline.operators.ordered import top_k
 from moodline.operators.scoring import Scorer, once_per_post
+from moodline.operators.tuning import with_column_once
 from moodline.operators.windows import (
     count_and_mean,
     count_and_total,
@@ -20,13 +21,16 @@ from moodline.operators.windows import (
     hour_start,
     pooled_count_and_mean,
 )
+from moodline.session import materialize
+
+
+def _score_and_tag(posts: DataFrame, scorer: Scorer) -> DataFrame:
+    return with_column_once(scorer.score(posts), "tags", hashtags("text"))
 
 
 def score_tagged(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """The posts that may carry hashtags, scored and with their ``tags``. Copies remain."""
-    scored = scorer.score(posts.where(F.col("text").contains("#")))
-    # The generator keeps later steps from finding the tags a second time.
-    return scored.withColumn("tags", F.explode(F.array(hashtags("text"))))
+    return _score_and_tag(posts.where(F.col("text").contains("#")), scorer)
 
 
 def uses(tagged: DataFrame) -> DataFrame:
@@ -70,21 +74,21 @@ def related_to_terms(
     posts: DataFrame, scorer: Scorer, matcher: TermMatcher, k: int, min_posts: int
 ) -> DataFrame:
     """Each term's ``k`` tags whose posts overlap most with its own, by the Jaccard index."""
-    term_sizes = (
-        matcher.match(posts).groupBy("term_id").agg(F.count_distinct("post_id").alias("n_term"))
-    )
     tag_sizes = (
-        posts.select("post_id", F.explode(hashtags("text")).alias("tag"))
+        posts.select("post_id", hashtags("text").alias("tags"))
+        .distinct()
+        .select(F.explode_outer("tags").alias("tag"))
         .groupBy("tag")
-        .agg(F.count_distinct("post_id").alias("n_tag"))
-    )
-    other_tags = F.array_remove("tags", F.regexp_replace("term", r"\A#", "")).alias("tags")
-    shared = (
-        uses(once_per_post(matcher.match(score_tagged(posts, scorer)), "term_id", other_tags))
-        .groupBy("term_id", "tag")
-        .agg(*count_and_mean())
-        .where(F.col("n") >= min_posts)
+        .agg(F.count("*").alias("n_tag"))
     )
+    # Every match also counts under the null tag, which yields the terms' sizes in the same pass.
+    other_tags = F.array_remove("tags", F.regexp_replace("term", r"\A#", ""))
+    tags = F.array_append(other_tags, F.lit(None).cast("string")).alias("tags")
+    matched = matcher.match(posts, lambda rows: _score_and_tag(rows, scorer))
+    matches = once_per_post(matched, "term_id", tags)
+    counts = uses(matches).groupBy("term_id", "tag").agg(*count_and_mean())
+    shared = materialize(counts.where(F.col("n") >= min_posts))
+    term_sizes = shared.where("tag is null").select("term_id", F.col("n").alias("n_term"))
     overlap = F.col("n") / (F.col("n_term") + F.col("n_tag") - F.col("n"))
     sized = shared.join(tag_sizes, "tag").join(term_sizes, "term_id").withColumn("overlap", overlap)
     return top_k(sized, ["term_id"], [F.desc("overlap"), "tag"], k).select(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline import defaults
 from moodline.functions.text import WORD_CHARACTER, digest, mentions, words
-from moodline.operators.joins import MAX_BROADCAST_ROWS
+from moodline.functions.tokens import known_words
+from moodline.operators.tuning import MAX_BROADCAST_ROWS, with_column_once
+
+_WORD_OR_CHARACTER = f"{WORD_CHARACTER}+|(?s:.)"
 
 
 def is_in_language(language: str = defaults.LANGUAGE) -> Column:
@@ -40,40 +45,55 @@ class TermMatcher:
     Wherever a term occurs whole, its longest word is a word of the text. So texts are cut into
     words and joined on that anchor, and only terms that are more than a word need a second look.
     The work per text does not grow with the number of terms.
+
+    Up to ``max_broadcast_rows`` terms are broadcast, and words that anchor none of them are
+    sieved out before they become rows. More terms are joined by a shuffle.
     """
 
     def __init__(self, terms: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
         term = F.lower("term")
         by_length = F.transform(words(term), lambda w: F.struct(F.length(w), w.alias("word")))
-        anchored = terms.where(F.col("term") != "").select(
-            "term_id", term.alias("term"), F.array_max(by_length)["word"].alias("_anchor")
+        worded = terms.where(F.col("term") != "").select(
+            "term_id", term.alias("term"), F.array_max(by_length)["word"].alias("word")
         )
-        n_terms, n_worded = anchored.agg(F.count("*"), F.count("_anchor")).first()
-
         # A term without any word, such as an emoji, is anchored on its first character.
-        anchored = anchored.withColumns(
-            {
-                "_is_word": F.col("_anchor").eqNullSafe(F.col("term")),
-                "_anchor": F.coalesce("_anchor", F.substring("term", 1, 1)),
-            }
+        self._terms = worded.select(
+            "term_id",
+            "term",
+            F.coalesce("word", F.substring("term", 1, 1)).alias("_anchor"),
+            F.col("word").eqNullSafe(F.col("term")).alias("_is_word"),
         )
-        self._anchor_pattern = f"{WORD_CHARACTER}+" + ("|(?s:.)" if n_worded < n_terms else "")
-        self._is_small = n_terms <= max_broadcast_rows
-        self._terms = F.broadcast(anchored) if self._is_small else anchored
-
-    def match(self, rows: DataFrame) -> DataFrame:
-        """Each row once per term that its text mentions, with term_id and the lower-cased term."""
+        self._anchors = F.regexp_extract_all(F.lower("text"), F.lit(_WORD_OR_CHARACTER), 0)
+
+        head = worded.select("word").limit(max_broadcast_rows + 1).toArrow()["word"]
+        self._is_small = len(head) <= max_broadcast_rows
+        if self._is_small:
+            self._terms = F.broadcast(self._terms)
+        if self._is_small and not head.null_count:
+            known = terms.sparkSession.sparkContext.broadcast(head.unique())
+            self._anchors = known_words(F.col("text"), known)
+
+    def match(
+        self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Each row once per term that its text mentions, with term_id and the lower-cased term.
+
+        ``enrich`` adds costly columns, such as scores. It sees only rows that may match, and sees
+        each once however many terms it mentions.
+        """
+        anchored = with_column_once(rows, "_anchors", F.array_distinct(self._anchors))
+        anchored = anchored.where(F.size("_anchors") > 0)
+        if enrich:
+            anchored = enrich(anchored)
         if self._is_small or rows.isStreaming:
-            candidates = self._candidates(rows)
+            candidates = self._candidates(anchored)
         else:
             # The join will shuffle, so each word travels with a digest instead of its text.
-            keyed = rows.withColumn("_digest", digest("text"))
+            keyed = anchored.withColumn("_digest", digest("text"))
             found = self._candidates(keyed).select("_digest", *self._terms.columns).distinct()
-            candidates = keyed.join(found, "_digest").drop("_digest")
+            candidates = keyed.join(found, "_digest")
         is_match = F.col("_is_word") | mentions("text", F.col("term"))
-        return candidates.where(is_match).drop("_anchor", "_is_word")
+        return candidates.where(is_match).drop("_anchors", "_anchor", "_is_word", "_digest")
 
-    def _candidates(self, rows: DataFrame) -> DataFrame:
-        anchors = F.regexp_extract_all(F.lower("text"), F.lit(self._anchor_pattern), 0)
-        exploded = rows.withColumn("_anchor", F.explode(F.array_distinct(anchors)))
-        return exploded.join(self._terms, "_anchor")
+    def _candidates(self, anchored: DataFrame) -> DataFrame:
+        return anchored.withColumn("_anchor", F.explode("_anchors")).join(self._terms, "_anchor")

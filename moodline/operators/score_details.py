@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions import phrases, valence
 from moodline.functions.text import sentences
-from moodline.operators.joins import broadcast_if_small
 from moodline.operators.ordered import top_k
 from moodline.operators.scoring import Scorer, with_sentiment, word_table
+from moodline.operators.tuning import broadcast_if_small
 from moodline.operators.windows import hour_start
 from moodline.session import materialize
 

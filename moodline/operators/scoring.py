@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions import tokens, valence
 from moodline.functions.text import digest
-from moodline.operators.joins import MAX_BROADCAST_ROWS
+from moodline.operators.tuning import MAX_BROADCAST_ROWS, with_column_once
 
 
 class Scorer:
@@ -45,12 +45,10 @@ class Scorer:
 
         Rows that fail the condition ``only`` are passed over as if they had no text.
         """
-        if self._broadcast is None:
-            rows = self._with_entries(rows)
+        prepared = rows if self._broadcast else self._with_entries(rows)
         text = F.col("text") if only is None else F.when(only, F.col("text"))
         reading = tokens.read(text, self._broadcast or F.col("_entries"), keep_tokens)
-        # Filters are not pushed below a generator, so one on the score cannot repeat the reading.
-        return rows.select("*", F.inline(F.array(reading))).drop("_entries")
+        return with_column_once(prepared, "_reading", reading).select(*rows.columns, "_reading.*")
 
     def score(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
         """Add ``compound`` in [-1, 1] and ``sentiment`` in [0, 1]; both are null without text."""

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from moodline import defaults
 from moodline.functions import valence
 from moodline.functions.clock import HOUR, shift, utc_day
-from moodline.operators.joins import broadcast_if_small
 from moodline.operators.matching import TermMatcher
 from moodline.operators.ordered import merge_runs, top_k
 from moodline.operators.score_details import passages
 from moodline.operators.scoring import Scorer, once_per_post, with_sentiment
+from moodline.operators.tuning import broadcast_if_small
 from moodline.operators.windows import (
     count_and_mean,
     count_and_total,
@@ -37,7 +37,7 @@ def scored_matches(
     posts: DataFrame, scorer: Scorer, matcher: TermMatcher, *columns: Column | str
 ) -> DataFrame:
     """Each post once per term that it mentions, with its scores and the given columns."""
-    return once_per_post(matcher.match(scorer.score(posts)), "term_id", *columns)
+    return once_per_post(matcher.match(posts, scorer.score), "term_id", *columns)
 
 
 def hourly_means(matches: DataFrame) -> DataFrame:
@@ -100,10 +100,10 @@ def pushing_words(posts: DataFrame, scorer: Scorer, matcher: TermMatcher, k: int
         "hits", lambda hit: F.struct(hit.token.alias("token"), valence.adjusted(hit).alias("value"))
     )
     # A post's hits are as bulky as its text, so here copies are dropped first.
-    read = scorer.read(posts.select("post_id", "text").distinct()).withColumn("pushes", pushes)
+    distinct = posts.select("post_id", "text").distinct()
     value = F.col("value")
     counted = (
-        matcher.match(read)
+        matcher.match(distinct, lambda rows: scorer.read(rows).withColumn("pushes", pushes))
         .select("term_id", F.inline_outer("pushes"))
         .where(value != 0)
         .groupBy("term_id", F.when(value > 0, "up").otherwise("down").alias("side"), "token")
@@ -202,7 +202,7 @@ def context_sentiment(posts: DataFrame, scorer: Scorer, matcher: TermMatcher) ->
 
 def self_bias(posts: DataFrame, scorer: Scorer, matcher: TermMatcher) -> DataFrame:
     """Per term and hour, the mean with and without the valence of the term's own word."""
-    masked = matcher.match(with_sentiment(scorer.read(posts))).withColumn(
+    masked = matcher.match(posts, lambda rows: with_sentiment(scorer.read(rows))).withColumn(
         "other_hits", F.filter("hits", lambda hit: hit.token != F.col("term"))
     )
     return (

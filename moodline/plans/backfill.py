@@ -128,14 +128,15 @@ def upsert_late_posts(
     A load is the posts of one finished UTC day of arrival. Loads that the table has are not
     scored again; the others are scored in one pass and merged in date order.
     """
-    folder = output or work_folder(spark, "loads")
+    archive, folder = Archive(spark, data_dir), output or work_folder(spark, "loads")
     table = PartitionedTable(spark, folder, LOADED_WINDOWS_SCHEMA, "utc_day")
-    posts = _scored_tracked_posts(Archive(spark, data_dir), term)
     load_day = F.col("load_day")
-    pending = posts.withColumn("load_day", utc_day("received_at")).where(
-        ~load_day.isin([date.fromisoformat(load) for load in table.loads()])
+    pending = (
+        tracked(archive.english_posts("ts"), term)
+        .withColumn("load_day", utc_day("received_at"))
+        .where(~load_day.isin([date.fromisoformat(load) for load in table.loads()]))
     )
-    windows = materialize(window_means(pending, keys=["load_day"]))
+    windows = materialize(window_means(archive.scorer().score(pending), keys=["load_day"]))
     for day in _distinct_days(windows, "load_day"):
         merge_load(table, windows.where(load_day == day), day)
     mean = (F.col("total") / F.col("n")).alias("avg_sentiment")

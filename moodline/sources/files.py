@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# Spark's default split size. Less than this per core may not give every core a split with rows.
-_SPLIT_BYTES = 128 * 1024 * 1024
+# Spark makes no file split smaller than this, unless the file is.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
+# Less compressed text than this does not repay a task of its own.
+_MIN_TASK_BYTES = 256 * 1024
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,16 +33,34 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def _data_files(spark: SparkSession, path: str) -> Iterator:
+    file_system, location = _locate(spark, path)
+    listing = file_system.listFiles(location, True)
+    while listing.hasNext():
+        file = listing.next()
+        if file.getPath().getName().endswith(".parquet"):
+            yield file
+
+
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a small input out to all cores, ahead of costly work on each row.
+    """Deal the rows of a Parquet table out to idle cores, ahead of costly work on each row.
 
-    A Parquet row group is read by a single task. A large input has plenty and is left alone.
+    A row group is read by a single task. A table that has enough of them to keep most cores
+    busy, as any large one does, is left alone.
     """
     spark = rows.sparkSession
-    file_system, location = _locate(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    is_small = file_system.getContentSummary(location).getLength() < cores * _SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    found = list(islice(_data_files(spark, path), cores))
+    if not 0 < len(found) < cores:
+        return rows
+    sizes = [file.getLen() for file in found]
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
+        spark._jsc.hadoopConfiguration(), found[sizes.index(max(sizes))].getPath()
+    )
+    n_row_groups = footer.getBlocks().size()
+    n_scans = sum(min(n_row_groups, math.ceil(size / _MIN_SPLIT_BYTES)) for size in sizes)
+    n_tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > 1.5 * n_scans else rows
 
 
 def watch_pattern(path: str) -> str:

@@ -2,12 +2,14 @@
 
 Every write goes to a new folder and counts once Spark has left its ``_SUCCESS`` marker there.
 Nothing is renamed, overwritten or deleted, so readers never meet half a write, on object stores
-either, and a failed rerun leaves the table as it was.
+either, and a failed rerun leaves the table as it was. ``superseded`` names the folders that
+housekeeping may remove.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -93,6 +95,14 @@ class KeyedTable:
         rows = _read(self.spark, self._stored_schema, segments.values())
         return (self._reduce(rows) if len(segments) > 1 else rows).drop("_batch")
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch will need again."""
+        current = self._segments(None)
+        newest = max(current, default=0)
+        needed = {*current.values(), *self._segments(newest).values()}
+        written = files.glob(self.spark, self.path, "batch=*/from=*/attempt=*")
+        return [f for f in written if f not in needed and int(_label(f, "batch")) < newest]
+
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, _batch bigint"
@@ -177,13 +187,21 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The newest version of every partition."""
-        complete = set(self._versions())
-        newest = {}
+        newest = [folders[-1] for folders in self._histories()]
+        rows = _read(self.spark, self.schema, newest, basePath=self.path)
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+    def superseded(self) -> list[str]:
+        """The folders of partitions that have been replaced since."""
+        return [folder for folders in self._histories() for folder in folders[:-1]]
+
+    def _histories(self) -> Collection[list[str]]:
+        """For each partition, its complete folders from the oldest to the newest."""
+        complete, histories = set(self._versions()), defaultdict(list)
         for folder in files.glob(self.spark, self.path, f"version=*/*/*/{self.partition}=*"):
             if folder.rpartition("/")[0] in complete:
-                newest[_label(folder, self.partition)] = folder
-        rows = _read(self.spark, self.schema, newest.values(), basePath=self.path)
-        return rows.select(StructType.fromDDL(self.schema).names)
+                histories[_label(folder, self.partition)].append(folder)
+        return histories.values()
 
     def _versions(self) -> list[str]:
         return _commits(self.spark, self.path, "version=*/load=*")

@@ -18,7 +18,7 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.operators.joins import broadcast_if_small
+from moodline.operators.tuning import broadcast_if_small
 from moodline.sources import files, schemas
 from moodline.sources.tables import BatchLog
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline.operators.alerts import find_alerts
-from moodline.operators.joins import broadcast_if_small
 from moodline.operators.records import RECORD_ID, TIME_ORDER, numbers
+from moodline.operators.tuning import broadcast_if_small
 from moodline.session import cached, materialize
 from moodline.sources.archive import Archive
 from moodline.sources.tables import KeyedTable

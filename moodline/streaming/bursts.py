@@ -46,7 +46,7 @@ def start_bursts(
     Spark's session windows would hold a run back until a watermark had closed it for good.
     """
     table = _runs_table(posts.sparkSession, run)
-    matches = matcher.match(scorer.score(scorable(posts, "ts")))
+    matches = matcher.match(scorable(posts, "ts"), scorer.score)
     new_matches = first_sightings(matches.select("term_id", "post_id", "ts", "compound"), max_delay)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from moodline.sources.topics import TopicSink
 from moodline.streaming.runner import BatchCallback, Run
 from moodline.streaming.stage_jobs import topics_of
 
+logger = logging.getLogger(__name__)
+
 POINT_SCHEMA = "ts timestamp, n bigint, sentiment double"
 TERM_MEANS_TOPIC = "term_average"
 
@@ -31,6 +34,12 @@ def timeline_table(spark: SparkSession, run: Run) -> KeyedTable:
     return KeyedTable(spark, f"{run.folder}/timeline", POINT_SCHEMA, key=["ts"])
 
 
+def log_newest_point(points: DataFrame, batch_id: int) -> None:
+    """The subscriber that a monitor has by default: it logs where the chart now ends."""
+    for point in points.orderBy(F.desc("ts")).head(1):
+        logger.info("Batch %d: at %s, %d posts have a mean of %.4f.", batch_id, *point)
+
+
 def start_monitor(
     lines: DataFrame,
     scorer: Scorer,
@@ -39,7 +48,7 @@ def start_monitor(
     term: str = defaults.TERM,
     language: str = defaults.LANGUAGE,
     windows: Windows = DEFAULT_WINDOWS,
-    subscriber: BatchCallback | None = None,
+    subscriber: BatchCallback = log_newest_point,
 ) -> StreamingQuery:
     """From the raw feed to :func:`timeline_table`: filter, score and average by arrival time.
 
@@ -55,7 +64,7 @@ def start_monitor(
             timeline.upsert(batch, batch_id)
             subscriber(batch, batch_id)
 
-    return run.for_each_batch(points, store_and_notify if subscriber else timeline.upsert, "update")
+    return run.for_each_batch(points, store_and_notify, "update")
 
 
 def monitor_term_sentiment(
@@ -66,7 +75,7 @@ def monitor_term_sentiment(
     language: str = defaults.LANGUAGE,
     window: timedelta = defaults.WINDOW,
     slide: timedelta | None = None,
-    subscriber: BatchCallback | None = None,
+    subscriber: BatchCallback = log_newest_point,
     output: str | None = None,
 ) -> DataFrame:
     """Run the whole chain on the raw feed and return the term's sentiment timeline."""
@@ -102,7 +111,7 @@ def start_term_means(
     windows: Windows = DEFAULT_WINDOWS,
 ) -> StreamingQuery:
     """Publish the window means of all terms, keyed by term_id. Each post is scored once."""
-    matches = matcher.match(scorer.score(scorable(posts, "ts")))
+    matches = matcher.match(scorable(posts, "ts"), scorer.score)
     means = records.mean_records(window_means(matches, windows, ["term_id"]), F.col("term_id"))
     return run.publish(means, sink, topic, mode="update")
 

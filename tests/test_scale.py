@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from moodline.catalog import jobs
-from moodline.operators.joins import broadcast_if_small
 from moodline.operators.matching import tracked
 from moodline.operators.ordered import top_k
 from moodline.operators.terms import scored_matches
+from moodline.operators.tuning import broadcast_if_small
 from moodline.operators.windows import window_means
 from moodline.session import default_settings, shared_folder, work_folder
 from moodline.sources.archive import Archive

@@ -1,6 +1,7 @@
 """Stored tables survive repeated and failed writes."""
 
 import random
+import shutil
 from datetime import date
 
 import pytest
@@ -21,6 +22,12 @@ def failing(frame):
     return frame.withColumn("n", F.raise_error("the disk is full").cast("long"))
 
 
+def remove(folders):
+    assert folders
+    for folder in folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+
+
 def test_a_log_takes_each_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "a log [1]"), SCHEMA)
     assert log.read().collect() == []
@@ -55,6 +62,7 @@ def test_a_keyed_table_follows_a_dictionary(spark, output, merge_factor):
             expected[name] = (name, n + expected.get(name, (name, 0))[1], note)
         for _ in range(2):
             table.upsert(rows(spark, *changes), batch_id)
+    remove(table.superseded())
     assert_rows(table.read(), expected.values())
     assert_rows(table.read(before=12), before)
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
@@ -82,5 +90,6 @@ def test_a_partitioned_table_replaces_only_what_it_is_given(spark, output):
     table.replace(spark.createDataFrame([(days[1], 4), (days[2], 5)], schema), "two")
     with pytest.raises(PySparkException):
         table.replace(failing(spark.createDataFrame([(days[0], 6)], schema)), "three")
+    remove(table.superseded())
     assert_rows(table.read(), [(days[0], 1), (days[1], 4), (days[2], 5)])
     assert table.loads() == {"one", "two"}
