@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,6 +120,17 @@ def query(folder: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> dict[str, Future]:
+    """Run a check for the job ``name`` of each selected test that uses the requesting fixture.
+
+    On so little data a job keeps only about one core busy, so several run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]

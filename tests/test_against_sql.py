@@ -4,31 +4,45 @@ import pytest
 
 from moodline.catalog import check_sql, jobs
 from moodline.sources.schemas import TABLES
-from tests.support import assert_matches_sql, land
+from tests.support import assert_matches_sql, land, side_by_side
 
 JOBS = jobs()
 STATED = [name for name in JOBS if check_sql(name)]
 
 
+def compare_on(spark, folder):
+    return lambda name: assert_matches_sql(JOBS[name](spark, folder), name, folder)
+
+
+@pytest.fixture(scope="module")
+def rows_on_awkward(request, spark, awkward):
+    return side_by_side(request, compare_on(spark, awkward))
+
+
+@pytest.fixture(scope="module")
+def rows_on_sample(request, spark, sample):
+    return side_by_side(request, compare_on(spark, sample))
+
+
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
+def rows_on_empty(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
-        land(folder, name, [])
-    return str(folder)
+    for table in TABLES:
+        land(folder, table, [])
+    return side_by_side(request, lambda name: len(JOBS[name](spark, folder).collect()))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_awkward_data(spark, awkward, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward), name, awkward) > 0
+def test_job_matches_its_sql_on_awkward_data(rows_on_awkward, name):
+    assert rows_on_awkward[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_the_sample(spark, sample, name):
-    assert assert_matches_sql(JOBS[name](spark, sample), name, sample) > 0
+def test_job_matches_its_sql_on_the_sample(rows_on_sample, name):
+    assert rows_on_sample[name].result() > 0
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty, name):
+def test_job_copes_with_empty_tables(rows_on_empty, name):
     fixed_rows = {"lateness_budget": 6, "scoring_rule_effects": 5}
-    assert len(JOBS[name](spark, empty).collect()) == fixed_rows.get(name, 0)
+    assert rows_on_empty[name].result() == fixed_rows.get(name, 0)

@@ -25,6 +25,7 @@ from tests.support import (
     post,
     raw_line,
     record,
+    side_by_side,
     status_line,
     terms,
 )
@@ -54,38 +55,50 @@ STREAMED = {
 }
 
 
-def crash_after_each_batch(monkeypatch):
-    """Make jobs fail once a batch has been written, just before it would be checkpointed."""
-    start = Run.for_each_batch
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward, tmp_path_factory):
+    """Each job on shuffled thirds of its input, with a restart after each and one crash.
+
+    The crash comes when a batch has been written, just before it would be checkpointed.
+    """
+    doomed, start = set(), Run.for_each_batch
 
     def for_each_batch(run, rows, handle, mode="append"):
         def handle_and_crash(batch, batch_id):
             handle(batch, batch_id)
-            raise OSError("the machine is gone")
+            if run.folder in doomed:
+                raise OSError("the machine is gone")
 
         return start(run, rows, handle_and_crash, mode)
 
-    monkeypatch.setattr(Run, "for_each_batch", for_each_batch)
+    def check(name):
+        table, archive, output = STREAMED[name], root / name, f"{root}/{name}-output"
+        shutil.copytree(awkward, archive, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+        rows = pq.read_table(Path(awkward) / f"{table}.parquet").to_pylist()
+        random.Random(name).shuffle(rows)
+        resume = partial(JOBS[name], spark, archive, output=output)
+
+        land(archive, table, rows[0::3])
+        resume()
+        land(archive, table, rows[1::3])
+        # That job writes through Spark's own file sink, which has no place to crash it from.
+        if name != "append_timeline":
+            doomed.add(output)
+            with pytest.raises(StreamingQueryException, match="the machine is gone"):
+                resume()
+            doomed.remove(output)
+        land(archive, table, rows[2::3])
+        return assert_matches_sql(resume(), name, archive)
 
+    root = tmp_path_factory.mktemp("interrupted")
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(Run, "for_each_batch", for_each_batch)
+        return side_by_side(request, check)
 
-@pytest.mark.parametrize(("name", "table"), STREAMED.items())
-def test_shuffled_input_with_restarts_and_a_crash(spark, awkward, tmp_path, output, name, table):
-    archive = tmp_path / "growing"
-    shutil.copytree(awkward, archive, ignore=shutil.ignore_patterns(f"{table}.parquet"))
-    rows = pq.read_table(Path(awkward) / f"{table}.parquet").to_pylist()
-    random.Random(name).shuffle(rows)
-    resume = partial(JOBS[name], spark, archive, output=output)
 
-    land(archive, table, rows[0::3])
-    resume()
-    land(archive, table, rows[1::3])
-    if name != "append_timeline":
-        with pytest.MonkeyPatch.context() as monkeypatch:
-            crash_after_each_batch(monkeypatch)
-            with pytest.raises(StreamingQueryException, match="the machine is gone"):
-                resume()
-    land(archive, table, rows[2::3])
-    assert_matches_sql(resume(), name, archive)
+@pytest.mark.parametrize("name", STREAMED)
+def test_shuffled_input_with_restarts_and_a_crash(interrupted_runs, name):
+    assert interrupted_runs[name].result() > 0
 
 
 def feed_in_turn(spark, archive, output, name, batches):
