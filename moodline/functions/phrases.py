@@ -38,6 +38,7 @@ RULE_PHRASES = {
 # What "never so" multiplies by from one, two and three tokens back.
 SUPERLATIVE_BY_DISTANCE = (1.5, 1.25, 1.0)
 
+_GAP = r"\p{IsWhite_Space}{1,4}"
 _TIE = "_"
 
 
@@ -48,15 +49,12 @@ def as_token(phrase: str) -> str:
 
 def tie_phrases(text: Column) -> Column:
     """The text with the words of each known phrase tied together, in their own case."""
-    phrases = [phrase.split() for phrase in (*IDIOMS, *RULE_PHRASES) if " " in phrase]
-    tied = text
-    for words in phrases:
-        pattern = r"\p{IsWhite_Space}+".join(f"({word})" for word in words)
-        groups = _TIE.join(f"${number + 1}" for number in range(len(words)))
-        tied = F.regexp_replace(tied, rf"(?i)\b{pattern}\b", groups)
-    # Most texts lack even the longest word of every phrase and skip the replacements.
-    telltales = "|".join(sorted({max(words, key=len) for words in phrases}))
-    return F.when(F.lower(text).rlike(telltales), tied).otherwise(text)
+    inner_gaps = [
+        rf"(?={_GAP.join(words[cut:])}\b)(?<=\b{_GAP.join(words[:cut])}{_GAP})"
+        for words in map(str.split, (*IDIOMS, *RULE_PHRASES))
+        for cut in range(1, len(words))
+    ]
+    return F.regexp_replace(text, f"{_GAP}(?i:{'|'.join(inner_gaps)})", _TIE)
 
 
 def adjusted(hit: Column) -> Column:

@@ -22,8 +22,9 @@ from moodline.learning.ratings import rated_posts, ratings
 from moodline.operators.matching import scorable
 from moodline.operators.windows import hour_start
 from moodline.session import materialize, work_folder
+from moodline.sources import files
 from moodline.sources.archive import Archive
-from moodline.sources.tables import BatchLog, KeyedTable
+from moodline.sources.tables import KeyedTable
 from moodline.streaming.runner import Run
 
 logger = logging.getLogger(__name__)
@@ -42,7 +43,8 @@ _NEGATED_WORDS = rf"(?:\b(?:{_NEGATORS})|n't)\s+(\S+)(?:\s+(\S+))?"
 
 
 def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
-    marked = F.regexp_replace(F.lower(without_links("text")), _NEGATED_WORDS, " not_$1 not_$2")
+    plain = F.lower(without_links(F.coalesce("text", F.lit(""))))
+    marked = F.regexp_replace(plain, _NEGATED_WORDS, " not_$1 not_$2")
     words = rows.withColumn("_words", F.regexp_extract_all(marked, F.lit(_TOKEN), 0))
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
     hasher = HashingTF(numFeatures=n_features, binary=True, inputCol="_grams", outputCol="features")
@@ -124,21 +126,26 @@ def start_learned_monitor(
     return run.for_each_batch(predictions, add)
 
 
+def _model_of_run(archive: Archive, run: Run) -> str:
+    """The path of the model that the run has saved in full; one is fitted if there is none."""
+    marker = "/data/_SUCCESS"
+    if saved := files.glob(archive.spark, run.folder, f"model-*{marker}"):
+        return saved[0].removesuffix(marker)
+    path = f"{run.folder}/model-{uuid.uuid4().hex}"
+    fit(rated_posts(archive, "train")).save(path)
+    return path
+
+
 def stream_learned_sentiment(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Run the monitor with a learned scorer, and report its hourly agreement with the raters.
 
-    The first run fits the model and notes its path beside the checkpoint; a resumed run goes on
-    with that model, whatever ratings have come in since.
+    The first run fits the model and saves it beside the checkpoint; a resumed run goes on with
+    that model, whatever ratings have come in since.
     """
     archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
-    chosen = BatchLog(spark, f"{run.folder}/chosen-model", "path string")
-    if chosen.read().isEmpty():
-        path = f"{run.folder}/model-{uuid.uuid4().hex}"
-        fit(rated_posts(archive, "train")).save(path)
-        chosen.append(spark.range(1, numPartitions=1).select(F.lit(path).alias("path")), 0)
-    model_path = chosen.read().first().path
+    model_path = _model_of_run(archive, run)
     posts, held_out = archive.stream("posts"), ratings(archive, "test")
     start_learned_monitor(posts, model_path, held_out, run).awaitTermination()
     mean = (F.col("total") / F.col("n")).alias("avg_sentiment")

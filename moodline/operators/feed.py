@@ -20,22 +20,35 @@ POST_COLUMNS = (
     "line_id received_at post_id ts lang text author_id followers reply_to repost_of".split()
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+_SEAL = "seal string"
 
 # The years 1 to 9999 in milliseconds since the Unix epoch.
 _TIME_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def _is_json_object(payload: Column) -> Column:
-    """Whether the payload is one well-formed JSON object and nothing else.
+def _with_object(lines: DataFrame) -> DataFrame:
+    """Add the parsed ``_line``, which is null unless the payload is one well-formed JSON object.
 
-    Spark's parser stops at the end of the first value. So the payload is put in an array, ahead
-    of a seal made from its own hash: only a clean object lets the seal come out second.
+    Spark's parser overlooks whatever follows the first value. So the payload is put in an array,
+    ahead of a seal made from its own hash: only a clean object lets the seal come out second.
+    The parser also skips faults within declared fields. A line with such a fault is parsed again
+    without them, to tell a wrong type from broken syntax.
     """
-    seal = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    second = F.get(F.from_json(wrapped, "array<struct<seal: string>>", _STRICT_JSON), 1)
-    return payload.rlike(r"\A\s*\{") & second.seal.eqNullSafe(seal)
+    seal, parsed = F.xxhash64("payload").cast("string"), F.col("_parsed")
+    sealed = F.concat(F.lit('{"parts":['), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+
+    def parse(fields: str) -> Column:
+        return F.from_json(sealed, f"parts array<struct<{fields}>>, fault string", _STRICT_JSON)
+
+    checked = F.when(parsed.fault.isNull(), parsed.parts.seal).otherwise(parse(_SEAL).parts.seal)
+    line = F.when(F.get(checked, 1) == seal, F.get(parsed.parts, 0))
+    lines = with_column_once(lines, "_parsed", parse(f"{STATUS_SCHEMA}, {_SEAL}"))
+    return with_column_once(lines, "_line", line)
 
 
 def _string(value: Column) -> Column:
@@ -54,7 +67,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     a string text), delete, limit and other. A missing or unreadable field is null.
     """
     payload, line = F.col("payload"), F.col("_line")
-    parsed = F.when(_is_json_object(payload), F.from_json(payload, STATUS_SCHEMA, _STRICT_JSON))
     kind = (
         F.when(payload.isNull() | payload.rlike(r"\A\s*\z"), "blank")
         .when(line.isNull(), "broken")
@@ -63,7 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(line.limit.isNotNull(), "limit")
         .otherwise("other")
     )
-    return with_column_once(lines, "_line", parsed).select(
+    return _with_object(lines).select(
         *lines.columns,
         kind.alias("kind"),
         line.id.alias("post_id"),

@@ -1,7 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every pass is stored in the shared folder, so losing an executor costs part of one pass. Hubs
-are reduced within each task before a shuffle, and adaptive execution splits their joins.
+are reduced within each task before a shuffle, and adaptive execution splits their joins. It
+cannot do that for a join fed directly by an aggregate on the same key, so those are stored too.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = stage(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = stage(
             edges.join(leaders.toDF("a", "left"), "a")
@@ -95,7 +96,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     to 1, so whatever does not travel along links is a common base that needs no join.
     """
     counted = materialize(links.groupBy("source", "target").agg(F.count("*").alias("n")))
-    outgoing = counted.groupBy("source").agg(F.sum("n").alias("n_outgoing"))
+    outgoing = materialize(counted.groupBy("source").agg(F.sum("n").alias("n_outgoing")))
     weight = (damping * F.col("n") / F.col("n_outgoing")).alias("weight")
     edges = materialize(counted.join(outgoing, "source").select("source", "target", weight))
     nodes = (

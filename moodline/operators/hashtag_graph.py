@@ -71,7 +71,8 @@ class HashtagGraph:
             .groupBy("component")
             .agg(*pooled_count_and_mean())
         )
-        return members.join(self._per_tag(sizes.join(moods, "component")), "component").select(
+        subjects = materialize(sizes.join(moods, "component"))
+        return members.join(self._per_tag(subjects), "component").select(
             "tag", "cluster_tag", "n_tags", F.col("n").alias("n_posts"), "avg_sentiment"
         )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodline import defaults
 from moodline.functions.text import WORD_CHARACTER, digest, mentions, words
 from moodline.functions.tokens import known_words
-from moodline.operators.tuning import MAX_BROADCAST_ROWS, with_column_once
+from moodline.operators.tuning import MAX_BROADCAST_ROWS, collect_if_small, with_column_once
 
 _WORD_OR_CHARACTER = f"{WORD_CHARACTER}+|(?s:.)"
 
@@ -65,12 +65,12 @@ class TermMatcher:
         )
         self._anchors = F.regexp_extract_all(F.lower("text"), F.lit(_WORD_OR_CHARACTER), 0)
 
-        head = worded.select("word").limit(max_broadcast_rows + 1).toArrow()["word"]
-        self._is_small = len(head) <= max_broadcast_rows
+        table = collect_if_small(worded.select("word"), max_broadcast_rows)
+        self._is_small = table is not None
         if self._is_small:
             self._terms = F.broadcast(self._terms)
-        if self._is_small and not head.null_count:
-            known = terms.sparkSession.sparkContext.broadcast(head.unique())
+        if self._is_small and not table["word"].null_count:
+            known = terms.sparkSession.sparkContext.broadcast(table["word"].unique())
             self._anchors = known_words(F.col("text"), known)
 
     def match(

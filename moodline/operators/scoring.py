@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions import tokens, valence
 from moodline.functions.text import digest
-from moodline.operators.tuning import MAX_BROADCAST_ROWS, with_column_once
+from moodline.operators.tuning import MAX_BROADCAST_ROWS, collect_if_small, with_column_once
+from moodline.session import materialize
 
 
 class Scorer:
@@ -32,10 +33,9 @@ class Scorer:
         self.vocabulary = lexicon.select("token", "valence").unionByName(
             rule_words.select("token", "kind"), allowMissingColumns=True
         )
-        self._broadcast: Broadcast | None = None
-        head = self.vocabulary.limit(max_broadcast_rows + 1).toArrow()
-        if head.num_rows <= max_broadcast_rows:
-            entries = head.to_struct_array().combine_chunks()
+        self._broadcast = None
+        if (table := collect_if_small(self.vocabulary, max_broadcast_rows)) is not None:
+            entries = table.to_struct_array().combine_chunks()
             self._broadcast = lexicon.sparkSession.sparkContext.broadcast(entries)
 
     def read(
@@ -66,7 +66,7 @@ class Scorer:
             .groupBy("_digest")
             .agg(F.collect_list(F.struct("token", "valence", "kind")).alias("_entries"))
         )
-        return keyed.join(entries, "_digest", "left").drop("_digest")
+        return keyed.join(materialize(entries), "_digest", "left").drop("_digest")
 
 
 def word_table(spark: SparkSession, entries: Mapping[str, float | str], value: str) -> DataFrame:
@@ -74,15 +74,15 @@ def word_table(spark: SparkSession, entries: Mapping[str, float | str], value: s
     return spark.createDataFrame(pa.table({"token": list(entries), value: list(entries.values())}))
 
 
-@cache
-def _standard_compound() -> Column:
-    """Built once per process: the expression takes hundreds of calls into the JVM."""
+@lru_cache(maxsize=1)
+def _standard_compound(context: SparkContext) -> Column:
+    """Built once per context: the expression takes hundreds of calls into the JVM."""
     return valence.compound()
 
 
 def with_sentiment(readings: DataFrame) -> DataFrame:
     """Add ``compound`` and ``sentiment`` to the rows that :meth:`Scorer.read` returns."""
-    scored = readings.withColumn("compound", _standard_compound())
+    scored = readings.withColumn("compound", _standard_compound(readings.sparkSession.sparkContext))
     return scored.withColumn("sentiment", valence.rescale(F.col("compound")))
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from moodline.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed, floor_time, shift
 from moodline.operators.ordered import merge_runs, short_runs
 from moodline.operators.records import TIME_ORDER
+from moodline.operators.tuning import broadcast_if_small
 from moodline.operators.windows import (
     count_and_mean,
     hour_start,
     pooled_count_and_mean,
     window_means,
 )
+from moodline.session import materialize
 
 ZOOM_LEVELS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
@@ -61,7 +63,7 @@ def sparkline(points: DataFrame, width: int) -> DataFrame:
     order = F.struct(*TIME_ORDER)
     return (
         points.distinct()
-        .join(spans, "topic")
+        .join(broadcast_if_small(materialize(spans)), "topic")
         .groupBy("topic", pixel.alias("pixel"))
         .agg(
             F.count("*").alias("n"),

@@ -1,7 +1,8 @@
-"""Two nudges to the optimizer: what to broadcast, and what not to compute twice."""
+"""What may be broadcast, and what must not be computed twice."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,12 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
 
 
+def collect_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """All rows of a narrow table if it proves small, else None. Reading stops at the bound."""
+    head = side.coalesce(1).limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows else None
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a value that is costly to compute.
 

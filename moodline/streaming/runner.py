@@ -14,7 +14,7 @@ from moodline import defaults
 from moodline.functions.clock import interval, micros
 from moodline.session import default_settings, parallelism, work_folder
 from moodline.sources import files
-from moodline.sources.topics import TopicSink
+from moodline.sources.topics import FolderTopics, TopicSink
 
 BatchCallback = Callable[[DataFrame, int], None]
 
@@ -50,6 +50,10 @@ class Run:
         """The folder of the job's progress and state."""
         return f"{self.folder}/checkpoint"
 
+    def topics(self, spark: SparkSession) -> FolderTopics:
+        """Topics in the job's own folder, for a run that has no broker to publish to."""
+        return FolderTopics(spark, f"{self.folder}/topics")
+
     def for_each_batch(
         self, rows: DataFrame, handle: BatchCallback, mode: str = "append"
     ) -> StreamingQuery:

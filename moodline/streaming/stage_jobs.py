@@ -15,18 +15,13 @@ from moodline.operators.windows import Windows
 from moodline.session import work_folder
 from moodline.sources.archive import Archive
 from moodline.sources.tables import BatchLog
-from moodline.sources.topics import FolderTopics, StartPosition
+from moodline.sources.topics import StartPosition
 from moodline.streaming import stages
 from moodline.streaming.runner import Run, catch_up
 
 DELIVERY_SCHEMA = "partition_no bigint, msg_offset bigint, ts timestamp, message string"
 
 
-def topics_of(spark: SparkSession, run: Run) -> FolderTopics:
-    """The folder of topics that a run over an archive publishes to."""
-    return FolderTopics(spark, f"{run.folder}/topics")
-
-
 def _captured(rows: DataFrame, run: Run) -> DataFrame:
     path = f"{run.folder}/captured"
     run.append(rows, path).awaitTermination()
@@ -45,7 +40,7 @@ def ingest_tracked_posts(
 ) -> DataFrame:
     """Publish the raw feed's posts about the term to a topic, and return the topic's content."""
     lines, run = Archive(spark, data_dir).stream("status_lines"), Run.to_end(spark, output)
-    sink = topics_of(spark, run)
+    sink = run.topics(spark)
     stages.start_ingest(
         lines, sink, run, term=term, language=language, topic=topic, charset=charset
     ).awaitTermination()
@@ -78,7 +73,7 @@ def score_text_topic(
 ) -> DataFrame:
     """Score a topic of texts into a topic of sentiments, and return that topic's content."""
     archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
-    sink = topics_of(spark, run)
+    sink = run.topics(spark)
     stages.start_scoring(
         archive.log("text_messages"),
         sink,
@@ -124,7 +119,7 @@ def publish_rolling_average(
 ) -> DataFrame:
     """Average the scores per window into a topic, and return each window's last record there."""
     source, run = Archive(spark, data_dir).log("score_messages"), Run.to_end(spark, output)
-    sink, windows = topics_of(spark, run), Windows(window, slide)
+    sink, windows = run.topics(spark), Windows(window, slide)
     stages.start_averaging(
         source, sink, run, source_topics=source_topics, target_topic=target_topic, windows=windows
     ).awaitTermination()
@@ -145,7 +140,7 @@ def wall_clock_rolling_average(
     """
     source = Archive(spark, data_dir).log("score_messages")
     run = Run(output or work_folder(spark, "stream"), interval=window)
-    sink = topics_of(spark, run)
+    sink = run.topics(spark)
     catch_up(stages.start_averaging(source, sink, run, windows=Windows(window), by_wall_clock=True))
     return records.standing_means(sink.read(defaults.AVERAGE_TOPIC))
 
@@ -197,7 +192,7 @@ def monitor_through_topics(
 ) -> DataFrame:
     """Run all four stages in turn, each on the topic that the last one wrote; return the chart."""
     archive, chain = Archive(spark, data_dir), Run.to_end(spark, output)
-    topics = topics_of(spark, chain)
+    topics = chain.topics(spark)
 
     def run(stage: str) -> Run:
         return Run.to_end(spark, f"{chain.folder}/{stage}")

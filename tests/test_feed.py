@@ -27,9 +27,12 @@ KINDS = {
     "{'id':1,'text':'a'}": "broken",
     '{"id":1,"text":"a","x":NaN}': "broken",
     '{"id":1,"text":"a","lang":"\\q"}': "broken",
+    '{"id":1,"text":"a","user":{"id":2,},"lang":"en"}': "broken",
+    '{"id":1,"text":"cut at a brace }': "broken",
+    '{"id":1,"text":"raw\ttab"}': "broken",
     '{"id":01,"text":"a"}': "broken",
     ' { "text" : "" , "id" : -1 }\r\n': "status",
-    '{"id":1,"text":"a","seal":[1],"delete":{}}': "status",
+    '{"id":1,"text":"a","seal":[1],"fault":2,"delete":{}}': "status",
     '{"user":"x","retweeted_status":[],"lang":3,"id":1,"text":"a"}': "status",
     '{"id":"1","text":"a"}': "other",
     '{"id":1.5,"text":"a"}': "other",
@@ -41,6 +44,7 @@ KINDS = {
     '{"delete":1,"limit":{"track":"many"}}': "limit",
     '{"limit":[]}': "other",
     "{}": "other",
+    "{ }": "other",
 }
 
 
