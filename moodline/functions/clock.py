@@ -34,12 +34,6 @@ def shift(ts: Column | str, step: timedelta, times: Column | int = 1) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros(step)).cast("long") * times)
 
 
-def ticks(first: Column | str, last: Column | str, step: timedelta) -> Column:
-    """The array of moments from ``first`` to ``last``, both included, ``step`` apart."""
-    moments = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(step)))
-    return F.transform(moments, F.timestamp_micros)
-
-
 def elapsed(since: Column | str, until: Column | str, unit: timedelta) -> Column:
     """The time between two moments in ``unit``, with its fraction."""
     return (F.unix_micros(until) - F.unix_micros(since)) / micros(unit)

@@ -1,6 +1,6 @@
 """Cut texts into pieces and look the pieces up.
 
-This is the one step that runs on Arrow batches. Spark's maps are searched entry by entry, so the
+This step runs on Arrow batches, not in the JVM. Spark's maps are searched entry by entry, so the
 built-in way to look words up is to explode, join and regroup them: a shuffle, and in a stream a
 stateful step. What the words mean for a score is decided in :mod:`moodline.functions.valence`.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,58 +62,83 @@ def _structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _read_batch(texts: pa.Array, vocabulary: pa.StructArray, keep_tokens: bool) -> pa.StructArray:
-    split = _split(texts)
+class _Tokens(NamedTuple):
+    """The tokens of a batch of texts, as arrays with one element per token unless noted."""
+
+    spellings: pa.Array  # lower-cased, one per distinct piece of text
+    spelling: np.ndarray  # the token's index in those
+    row: np.ndarray
+    number: np.ndarray  # its place in its text, from 1
+    shouted: np.ndarray
+    counts: np.ndarray  # one per text
+
+    def having(self, per_spelling: pa.Array) -> np.ndarray:
+        """A property of the spellings, for each token."""
+        return np.asarray(per_spelling)[self.spelling]
 
-    # Each distinct piece is trimmed and looked up once.
+
+def _tokenize(texts: pa.Array, vocabulary: pa.StructArray) -> _Tokens:
+    """Split the texts. However often a piece occurs, it is trimmed and lower-cased once."""
+    split = _split(texts)
     encoded = split.flatten().dictionary_encode()
-    pieces = encoded.dictionary
+    pieces, piece = encoded.dictionary, np.asarray(encoded.indices)
     is_entry = _look_up(_lower(pieces), vocabulary, "valence").is_valid()
-    forms = pc.if_else(is_entry, pieces, pc.ascii_trim(pieces, string.punctuation))
-    lowered = _lower(forms)
-    valences = _look_up(lowered, vocabulary, "valence")
-    kinds = _look_up(lowered, vocabulary, "kind")
-
-    # From here on, `form` and `row` have one element per token.
-    form = np.asarray(encoded.indices)
-    is_token = np.asarray(pc.utf8_length(forms))[form] >= 2
-    form, row = form[is_token], np.asarray(pc.list_parent_indices(split))[is_token]
-    n_tokens = np.bincount(row, minlength=len(texts))
-    token_no = np.arange(len(row)) - (np.cumsum(n_tokens) - n_tokens)[row] + 1
-    capitals = np.asarray(pc.utf8_is_upper(forms))[form]
-    shouted = capitals & (np.bincount(row[capitals], minlength=len(texts)) < n_tokens)[row]
-
-    contrasts = np.flatnonzero(np.asarray(pc.equal(lowered, CONTRAST_WORD))[form])
-    contrasted_rows, first = np.unique(row[contrasts], return_index=True)
-    contrast_no = np.zeros(len(texts), dtype=np.int64)
-    contrast_no[contrasted_rows] = token_no[contrasts[first]]
-
-    hit = np.flatnonzero(np.asarray(valences.is_valid())[form])
-    pivot = contrast_no[row[hit]]
+    trimmed = pc.if_else(is_entry, pieces, pc.ascii_trim(pieces, string.punctuation))
+
+    is_token = np.asarray(pc.utf8_length(trimmed))[piece] >= 2
+    spelling, row = piece[is_token], np.asarray(pc.list_parent_indices(split))[is_token]
+    counts = np.bincount(row, minlength=len(texts)).astype(np.int32)
+    number = (np.arange(len(row)) - (np.cumsum(counts) - counts)[row] + 1).astype(np.int32)
+    in_capitals = np.asarray(pc.utf8_is_upper(trimmed))[spelling]
+    is_mixed = np.bincount(row[in_capitals], minlength=len(texts)) < counts
+    return _Tokens(_lower(trimmed), spelling, row, number, in_capitals & is_mixed[row], counts)
+
+
+def _clauses(tokens: _Tokens, hit: np.ndarray) -> np.ndarray:
+    """For each hit, its side of the first contrast word in its text; 0 if there is none."""
+    contrast = np.flatnonzero(tokens.having(pc.equal(tokens.spellings, CONTRAST_WORD)))
+    rows, first = np.unique(tokens.row[contrast], return_index=True)
+    pivots = np.zeros_like(tokens.counts)
+    pivots[rows] = tokens.number[contrast[first]]
+    pivot = pivots[tokens.row[hit]]
+    return np.sign(tokens.number[hit] - pivot) * (pivot > 0)
+
+
+def _modifiers(tokens: _Tokens, hit: np.ndarray, kinds: pa.Array) -> pa.ListArray:
+    """For each hit, the rule words within reach before it in its text."""
     distances = np.arange(1, MODIFIER_REACH + 1, dtype=np.int32)
     before = np.maximum(hit[:, None] - distances, 0)
-    modifies = (distances < token_no[hit, None]) & np.asarray(kinds.is_valid())[form[before]]
-    modified, distance_index = np.nonzero(modifies)
-    modifiers = _structs(
-        distance=distances[distance_index],
-        kind=kinds.take(form[before[modifies]]),
-        shouted=shouted[before[modifies]],
+    modifies = (distances < tokens.number[hit, None]) & tokens.having(kinds.is_valid())[before]
+    (owner, distance), word = np.nonzero(modifies), before[modifies]
+    found = _structs(
+        distance=distances[distance],
+        kind=kinds.take(tokens.spelling[word]),
+        shouted=tokens.shouted[word],
     )
+    return _lists(owner, len(hit), found)
+
+
+def _read_batch(texts: pa.Array, vocabulary: pa.StructArray, keep_tokens: bool) -> pa.StructArray:
+    tokens = _tokenize(texts, vocabulary)
+    valences = _look_up(tokens.spellings, vocabulary, "valence")
+    hit = np.flatnonzero(tokens.having(valences.is_valid()))
     hits = _structs(
-        token_no=token_no[hit].astype(np.int32),
-        token=lowered.take(form[hit]),
-        valence=valences.take(form[hit]),
-        shouted=shouted[hit],
-        clause=np.where(pivot > 0, np.sign(token_no[hit] - pivot), 0).astype(np.int32),
-        modifiers=_lists(modified, len(hit), modifiers),
-    )
-    return _structs(
-        n_tokens=n_tokens.astype(np.int32),
-        n_exclamations=pc.count_substring(texts, "!"),
-        n_questions=pc.count_substring(texts, "?"),
-        hits=_lists(row[hit], len(texts), hits),
-        **({"tokens": _lists(row, len(texts), lowered.take(form))} if keep_tokens else {}),
+        token_no=tokens.number[hit],
+        token=tokens.spellings.take(tokens.spelling[hit]),
+        valence=valences.take(tokens.spelling[hit]),
+        shouted=tokens.shouted[hit],
+        clause=_clauses(tokens, hit),
+        modifiers=_modifiers(tokens, hit, _look_up(tokens.spellings, vocabulary, "kind")),
     )
+    fields = {
+        "n_tokens": tokens.counts,
+        "n_exclamations": pc.count_substring(texts, "!"),
+        "n_questions": pc.count_substring(texts, "?"),
+        "hits": _lists(tokens.row[hit], len(texts), hits),
+    }
+    if keep_tokens:
+        fields["tokens"] = _lists(tokens.row, len(texts), tokens.spellings.take(tokens.spelling))
+    return _structs(**fields)
 
 
 def read(text: Column, vocabulary: Broadcast | Column, keep_tokens: bool = False) -> Column:

@@ -13,7 +13,7 @@ from moodline.functions.clock import SECOND, floor_time, micros
 from moodline.operators.ordered import Running, running_totals
 
 # Offsets are summarised in ranges of these widths in turn. No step sorts over 2 ** 24 rows.
-_RANGE_BITS = (20, 40)
+_RANGE_BITS = (16, 40)
 
 
 def audit_offsets(records: DataFrame, keys: Sequence[str]) -> DataFrame:

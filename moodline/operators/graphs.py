@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.operators.tuning import MAX_BROADCAST_ROWS
-from moodline.session import materialize, stage
+from moodline.session import materialize, parallelism, stage
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     # A pass that finishes no node has only cycles left; one that finishes all has nothing left.
     while state.agg(F.bool_or("at_root") & ~F.bool_and("at_root")).first()[0]:
         climbing = state.where(~F.col("at_root"))
-        above = finished.unionByName(climbing).toDF("ancestor", "further", "more_depth", "at_root")
+        everyone = finished.unionByName(climbing).coalesce(parallelism(links.sparkSession))
+        above = everyone.toDF("ancestor", "further", "more_depth", "at_root")
         state = stage(
             climbing.drop("at_root")
             .join(above, "ancestor")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline import defaults
@@ -12,8 +14,6 @@ from moodline.functions.text import WORD_CHARACTER, digest, mentions, words
 from moodline.functions.tokens import known_words
 from moodline.operators.tuning import MAX_BROADCAST_ROWS, collect_if_small, with_column_once
 
-_WORD_OR_CHARACTER = f"{WORD_CHARACTER}+|(?s:.)"
-
 
 def is_in_language(language: str = defaults.LANGUAGE) -> Column:
     """Whether a post's ``lang`` is exactly this code."""
@@ -39,6 +39,17 @@ def tracked(
     return in_language(posts, language).where(mentions("text", F.lit(term)))
 
 
+def _occurrences(pattern: str) -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0)
+
+
+def _sieved_anchors(spark: SparkSession, terms: pa.Table) -> Column:
+    """The words and symbols of a text that anchor one of these terms."""
+    found = known_words(F.col("text"), spark.sparkContext.broadcast(terms["word"].unique()))
+    symbols = terms["_anchor"].filter(terms["word"].is_null()).unique().to_pylist()
+    return F.concat(found, _occurrences("|".join(map(re.escape, symbols)))) if symbols else found
+
+
 class TermMatcher:
     """Matches texts against a whole table of terms (term_id, term) with one equi-join.
 
@@ -57,21 +68,17 @@ class TermMatcher:
             "term_id", term.alias("term"), F.array_max(by_length)["word"].alias("word")
         )
         # A term without any word, such as an emoji, is anchored on its first character.
-        self._terms = worded.select(
-            "term_id",
-            "term",
-            F.coalesce("word", F.substring("term", 1, 1)).alias("_anchor"),
-            F.col("word").eqNullSafe(F.col("term")).alias("_is_word"),
-        )
-        self._anchors = F.regexp_extract_all(F.lower("text"), F.lit(_WORD_OR_CHARACTER), 0)
+        anchored = worded.withColumn("_anchor", F.coalesce("word", F.substring("term", 1, 1)))
+        is_word = F.col("word").eqNullSafe(F.col("term")).alias("_is_word")
+        self._terms = anchored.select("term_id", "term", "_anchor", is_word)
 
-        table = collect_if_small(worded.select("word"), max_broadcast_rows)
+        table = collect_if_small(anchored.select("word", "_anchor"), max_broadcast_rows)
         self._is_small = table is not None
         if self._is_small:
             self._terms = F.broadcast(self._terms)
-        if self._is_small and not table["word"].null_count:
-            known = terms.sparkSession.sparkContext.broadcast(table["word"].unique())
-            self._anchors = known_words(F.col("text"), known)
+            self._anchors = _sieved_anchors(terms.sparkSession, table)
+        else:
+            self._anchors = _occurrences(f"{WORD_CHARACTER}+|(?s:.)")
 
     def match(
         self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None

@@ -45,20 +45,30 @@ def hourly_means(matches: DataFrame) -> DataFrame:
     return matches.groupBy("term_id", hour_start()).agg(*count_and_mean())
 
 
-def hourly_dashboard(matches: DataFrame) -> DataFrame:
-    """Per term and hour: volume, mean, the mix of polarities and the share of voice."""
-    matches = materialize(matches.select("term_id", "post_id", hour_start(), "compound"))
-    voices = matches.groupBy("hour_start").agg(F.count_distinct("post_id").alias("n_posts"))
+def hourly_dashboard(posts: DataFrame, scorer: Scorer, matcher: TermMatcher) -> DataFrame:
+    """Per term and hour: volume, mean, the mix of polarities and the share of voice.
+
+    Each post counts towards its hour's total under the first of its terms only.
+    """
     polarity = valence.polarity(F.col("compound"))
-    hours = matches.groupBy("term_id", "hour_start").agg(
-        F.count("*").alias("n"),
-        F.avg(valence.rescale(F.col("compound"))).alias("avg_sentiment"),
-        F.count_if(polarity == 1).alias("n_positive"),
-        F.count_if(polarity == 0).alias("n_neutral"),
-        F.count_if(polarity == -1).alias("n_negative"),
+    n_posts = F.sum("n_first").over(Window.partitionBy("hour_start"))
+    return (
+        matcher.match(posts, scorer.score)
+        .groupBy("post_id", hour_start(), "compound")
+        .agg(F.collect_set("term_id").alias("term_ids"))
+        .select("hour_start", "compound", F.posexplode("term_ids").alias("index", "term_id"))
+        .groupBy("term_id", "hour_start")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(valence.rescale(F.col("compound"))).alias("avg_sentiment"),
+            F.count_if(polarity == 1).alias("n_positive"),
+            F.count_if(polarity == 0).alias("n_neutral"),
+            F.count_if(polarity == -1).alias("n_negative"),
+            F.count_if(F.col("index") == 0).alias("n_first"),
+        )
+        .withColumn("share_of_voice", F.col("n") / n_posts)
+        .drop("n_first")
     )
-    share = (F.col("n") / F.col("n_posts")).alias("share_of_voice")
-    return hours.join(voices, "hour_start").select(*hours.columns, share)
 
 
 def weighted_daily_means(matches: DataFrame) -> DataFrame:
@@ -222,6 +232,21 @@ def self_bias(posts: DataFrame, scorer: Scorer, matcher: TermMatcher) -> DataFra
     )
 
 
+def lexicon_shares(posts: DataFrame, scorer: Scorer, matcher: TermMatcher) -> DataFrame:
+    """Per term and day, the share of posts with a lexicon word, and the mean of those alone."""
+    matched = matcher.match(posts, lambda rows: with_sentiment(scorer.read(rows)))
+    is_covered = F.col("is_covered")
+    return (
+        once_per_post(matched, "term_id", "ts", (F.size("hits") > 0).alias("is_covered"))
+        .groupBy("term_id", utc_day("ts").alias("utc_day"))
+        .agg(
+            *count_and_mean(),
+            F.avg(is_covered.cast("int")).alias("covered_share"),
+            F.avg(F.when(is_covered, F.col("sentiment"))).alias("covered_sentiment"),
+        )
+    )
+
+
 def language_shares(
     posts: DataFrame, matcher: TermMatcher, monitored: str = defaults.LANGUAGE
 ) -> DataFrame:

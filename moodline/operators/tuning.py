@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it proves small; a larger one is shuffled as usual.
+def is_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a narrow table may be broadcast. This reads it, so it should be a stored one."""
+    return side.count() <= max_rows
 
-    The check reads the table, so pass one that is stored or materialized.
-    """
-    return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
+
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a table for broadcast if it :func:`is_small`; a larger one is shuffled as usual."""
+    return F.broadcast(side) if is_small(side, max_rows) else side
 
 
 def collect_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:

@@ -1,11 +1,13 @@
-"""What each viewer's chart received, without pairing viewers with points."""
+"""Who watches the charts and what they receive, without pairing viewers with points."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.clock import HOUR, floor_time
 from moodline.operators.ordered import Running, running_totals
+from moodline.operators.windows import hour_start
 
 # Sums are kept as decimals, one for each factor of a million that occurs among the values, so
 # that subtracting two long running sums loses nothing and no stray huge value overflows them.
@@ -60,6 +62,34 @@ def received_by_sessions(points: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def hourly_audience(sessions: DataFrame) -> DataFrame:
+    """Per hour in which the audience changes: who came and left, and the most viewers at once.
+
+    An hour that is not listed keeps the ``closing_viewers`` of the last one that is.
+    """
+    sign, ts, before = F.col("sign"), F.col("ts"), F.col("before")
+    lasting = sessions.where("disconnected_at is null or disconnected_at > connected_at")
+    moments = (
+        _session_ends(lasting)
+        .where(ts.isNotNull())
+        .groupBy(ts)
+        .agg(F.count_if(sign < 0).alias("came"), F.count_if(sign > 0).alias("left"))
+    )
+    change = F.col("came") - F.col("left")
+    # The audience before a change on the stroke of the hour belongs to the previous hour.
+    most = F.greatest(before + change, F.when(ts > floor_time(ts, HOUR), before))
+    return (
+        running_totals(moments, [], ["ts"], {"before": Running("sum", change)})
+        .groupBy(hour_start())
+        .agg(
+            F.sum("came").alias("n_connects"),
+            F.sum("left").alias("n_disconnects"),
+            F.max(most).alias("peak_viewers"),
+            F.max_by(before + change, ts).alias("closing_viewers"),
+        )
+    )
+
+
 def _scaled(magnitude: int) -> Column:
     value = F.when(F.col("magnitude") == magnitude, F.col("sentiment"))
     return (value / _MAGNITUDE_STEP**magnitude).cast("decimal(24, 17)")

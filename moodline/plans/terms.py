@@ -30,7 +30,8 @@ def match_tracked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly dashboard of every term: volume, mean, mix of polarities and share of voice."""
-    return terms.hourly_dashboard(dated_matches(Archive(spark, data_dir)))
+    archive = Archive(spark, data_dir)
+    return terms.hourly_dashboard(archive.english_posts("ts"), archive.scorer(), archive.matcher())
 
 
 def term_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,12 @@ def term_self_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.self_bias(archive.english_posts("ts"), archive.scorer(), TermMatcher(loaded_terms))
 
 
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each term's mean is pulled to neutral by posts in which the lexicon knows no word."""
+    archive = Archive(spark, data_dir)
+    return terms.lexicon_shares(archive.english_posts("ts"), archive.scorer(), archive.matcher())
+
+
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term, how much of the conversation the English-only filter leaves out."""
     archive = Archive(spark, data_dir)

@@ -83,3 +83,8 @@ def broadcast_to_viewers(
     archive = Archive(spark, data_dir)
     points = numbers(archive.log("average_messages").read(topic))
     return viewers.received_by_sessions(points, archive.table("viewer_sessions"))
+
+
+def viewer_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most viewers connected at once in each hour, which every mean has to be sent to."""
+    return viewers.hourly_audience(Archive(spark, data_dir).table("viewer_sessions"))

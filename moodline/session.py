@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,10 +76,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows that are used several times once, into a reliable checkpoint."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    current = context.getCheckpointDir()
+    if current is None or urlsplit(folder).path not in current:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

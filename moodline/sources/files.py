@@ -16,6 +16,9 @@ _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 # Less compressed text than this does not repay a task of its own.
 _MIN_TASK_BYTES = 256 * 1024
 
+# About a minute of scoring, which is what a restart has to repeat at most.
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,13 +36,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def _data_files(spark: SparkSession, path: str) -> Iterator:
+def _walk(spark: SparkSession, path: str) -> Iterator:
     file_system, location = _locate(spark, path)
     listing = file_system.listFiles(location, True)
     while listing.hasNext():
-        file = listing.next()
-        if file.getPath().getName().endswith(".parquet"):
-            yield file
+        yield listing.next()
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
@@ -50,8 +51,9 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    found = list(islice(_data_files(spark, path), cores))
-    if not 0 < len(found) < cores:
+    listed = list(islice(_walk(spark, path), cores))
+    found = [file for file in listed if file.getPath().getName().endswith(".parquet")]
+    if len(listed) == cores or not found:
         return rows
     sizes = [file.getLen() for file in found]
     footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
@@ -70,9 +72,12 @@ def watch_pattern(path: str) -> str:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of files at any depth, which takes all new ones at once unless it is limited."""
+    """A reader of files at any depth, which works off a backlog in batches of bounded size."""
     reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
 
 
 def stream_parquet(

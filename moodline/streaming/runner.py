@@ -58,7 +58,7 @@ class Run:
         self, rows: DataFrame, handle: BatchCallback, mode: str = "append"
     ) -> StreamingQuery:
         """Hand every batch to a function. If it raises, the job fails and a restart repeats it."""
-        repeated = self._interrupted_batches(rows.sparkSession) if mode == "update" else set()
+        repeated = self._interrupted_batches(rows.sparkSession)
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id in repeated:

@@ -190,7 +190,11 @@ def append_timeline(
 def monitor_through_topics(
     spark: SparkSession, data_dir: str, *, term: str = defaults.TERM, output: str | None = None
 ) -> DataFrame:
-    """Run all four stages in turn, each on the topic that the last one wrote; return the chart."""
+    """Run all four stages in turn, each on the topic that the last one wrote; return the chart.
+
+    The chart has a point for every published mean, so a window that several batches add to has
+    several.
+    """
     archive, chain = Archive(spark, data_dir), Run.to_end(spark, output)
     topics = chain.topics(spark)
 

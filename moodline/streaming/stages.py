@@ -72,20 +72,25 @@ def start_averaging(
     target_topic: str = defaults.AVERAGE_TOPIC,
     windows: Windows = DEFAULT_WINDOWS,
     by_wall_clock: bool = False,
+    final_only: bool = False,
     start: StartPosition = "earliest",
 ) -> StreamingQuery:
     """Publish the mean score of each window, keyed by the topic's name.
 
-    A window is published again whenever a batch adds to it, and its last record stands. Windows
-    go by the records' ts, or ``by_wall_clock`` by the time of the batch that reads them. Then
-    nothing can be late, and a window's state is dropped as soon as the clock has passed it.
+    A window is published again whenever a batch adds to it, and its last record stands. With
+    ``final_only`` it is published once, when a score ``max_delay`` past its end has closed it.
+
+    Windows go by the records' ts, or ``by_wall_clock`` by the time of the batch that reads them.
+    Then nothing can be late, and no window is kept once a later one has a score.
     """
     scores = records.numbers(source.subscribe(source_topics, run.checkpoint, start))
     if by_wall_clock:
         scores = scores.withColumn("ts", F.current_timestamp())
         windows = replace(windows, max_delay=timedelta(0))
+    if final_only and windows.max_delay is None:
+        raise ValueError("Windows become final only if they have a max_delay.")
     means = records.mean_records(window_means(scores, windows), key=F.lit(target_topic))
-    return run.publish(means, sink, target_topic, mode="update")
+    return run.publish(means, sink, target_topic, mode="append" if final_only else "update")
 
 
 def start_delivery(

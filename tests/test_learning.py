@@ -13,7 +13,7 @@ from moodline.operators.windows import hour_start
 from moodline.sources.archive import Archive
 from moodline.sources.lexicons import load_scorer
 from tests import brute_force
-from tests.support import assert_rows, at, land, post, query, terms
+from tests.support import assert_rows, at, frame, land, post, query, terms
 
 
 def labels(polarities, fold, first_id=0):
@@ -21,6 +21,14 @@ def labels(polarities, fold, first_id=0):
     return [{"post_id": n, "polarity": polarity, "fold": fold} for n, polarity in numbered]
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 1], ids=["broadcast", "joined"])
+def test_rated_posts_count_once(spark, max_broadcast_rows):
+    posts = frame(spark, "posts", [post(0, "rated"), post(1, None), post(7, "unrated")] * 3)
+    decided = frame(spark, "post_labels", labels([1, 0, -1], "train"))
+    rated = ratings.with_ratings(posts, decided, max_broadcast_rows)
+    assert_rows(rated, [(0, "rated", 1, "train")])
+
+
 def test_the_classifier_beats_the_commonest_class_on_held_out_posts(spark, sample, output):
     rows = classifier.train_polarity_classifier(spark, sample, output=output).collect()
     held_out = query(sample, check_sql("rated_scores")).filter("fold = 'test'").select("post_id")

@@ -11,8 +11,8 @@ from tests.support import assert_rows, frame, post, terms
 ACCENT = "\N{COMBINING ACUTE ACCENT}"
 
 TERMS = [
-    *["happy", "HAPPY", "#happy", "café", "ミロカ", "q++", "a.*b", "(open", "$up", "r2-k7"],
-    *["night market", " tea", "a a", "😀", ":)", "\\E.", "%s", ""],
+    *["happy", "HAPPY", "#happy", "café", "ミロカ", "q++", "a.*b", "(open", "$up", "r2-k7", "οδος"],
+    *["night market", " tea", "a a", "😀", ":)", "\\E.", "%s", "|", "\\", " ", ""],
 ]
 
 TEXTS = [
@@ -21,6 +21,7 @@ TEXTS = [
     *["x#happy", f"happy{ACCENT}", "CAFÉ", f"cafe{ACCENT}", "ミロカ森", "森 ミロカ", "q++", "q+++", "q++x"],
     *["a.*b", "a--b", "((open)", "x(open", "$UP", "r2-k7-x", "Night Market", "night  market"],
     *["green tea", ", tea", "ba a a", "ba a", "😀😀", "x:)", ":))", "\\e.", "\\ex", "100 %s", ""],
+    *["a | b", "a|b", "\\ ", "- -", "HAPPY\N{NBSP}İ ΟΔΟΣ"],
 ]
 
 
@@ -31,7 +32,7 @@ def posts(spark):
 
 def test_one_term_matches_whole_words_in_any_case(posts):
     kept = [row.text for row in tracked(posts, "Happy").collect()]
-    assert kept == [*TEXTS[:6], "x#happy", f"happy{ACCENT}"]
+    assert kept == [*TEXTS[:6], "x#happy", f"happy{ACCENT}", TEXTS[-1]]
 
 
 def test_the_language_must_be_exact(spark):

@@ -14,7 +14,7 @@ from moodline.catalog import jobs
 from moodline.operators.windows import Windows
 from moodline.sources.archive import Archive
 from moodline.sources.tables import BatchLog, KeyedTable
-from moodline.streaming import averages, monitor, restarts, stage_jobs, stages
+from moodline.streaming import averages, lateness, monitor, restarts, stage_jobs, stages
 from moodline.streaming.runner import Run, each_row
 from tests import brute_force
 from tests.support import (
@@ -165,9 +165,9 @@ def test_a_deleted_post_stays_out(spark, archive, output):
 def test_late_posts_land_in_the_side_table(spark, archive, output):
     posts = [post(n, "happy", 1, received_at=at(s)) for n, s in enumerate([0, 12, 12.000001])]
     land(archive, "posts", [*posts, posts[2]])
-    result = monitor.stream_late_routing(spark, archive, output=output)
+    result = lateness.stream_late_routing(spark, archive, output=output)
     assert_rows(result, [(at(0), at(2), 2, 2, brute_force.sentiment("happy"))])
-    side_table = monitor.late_posts(spark, Run(output)).read()
+    side_table = lateness.late_posts(spark, Run(output)).read()
     assert_rows(side_table.select("post_id", "text"), [(2, "happy")] * 2)
 
 
@@ -196,6 +196,18 @@ def test_a_max_delay_bounds_the_state(spark, archive, output):
     assert_rows(stored.select("window_start", "n"), [(at(0), 1), (at(94), 1), (at(100), 1)])
 
 
+def test_final_means_are_published_once_when_their_window_closes(spark, archive, output):
+    run, windows = Run.to_end(spark, output), Windows(max_delay=timedelta(seconds=10))
+    source, sink = Archive(spark, archive).log("score_messages"), run.topics(spark)
+    for offset, (score, seconds) in enumerate([(1, 0), (0, 1), (1, 100)]):
+        land(archive, "score_messages", [record("sentiment", offset, score, seconds)])
+        query = stages.start_averaging(source, sink, run, windows=windows, final_only=True)
+        query.awaitTermination()
+    assert_rows(sink.read("average").select("ts", "msg_value"), [(at(2), b"0.5")])
+    with pytest.raises(ValueError, match="max_delay"):
+        stages.start_averaging(source, sink, run, final_only=True)
+
+
 def test_redeliveries_are_recognised_within_a_max_delay(spark, archive, output):
     run, windows = Run.to_end(spark, output), Windows(max_delay=timedelta(seconds=10))
     for _ in range(2):
