@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moodline.operators.ordered import short_runs
 from moodline.operators.windows import count_and_total
@@ -15,6 +14,9 @@ from moodline.operators.windows import count_and_total
 # Gains that agree this closely differ only by the order in which their sums were taken.
 _TIE = 1e-12
 
+_INSTANT = pa.timestamp("us", "UTC")
+_PERIOD = "topic string, first_ts timestamp, last_ts timestamp, n bigint, avg_sentiment double"
+
 
 def steady_periods(
     scores: DataFrame, grid: timedelta, min_scores: int, min_gain: float
@@ -38,26 +40,27 @@ def steady_periods(
             return None
         return int(np.argmax(gains >= best * (1 - _TIE))) + 1
 
-    def segment(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("first_ts")
-        counts, totals = cells["n"].to_numpy(float), cells["total"].to_numpy()
-        starts_period = np.zeros(len(cells), dtype=bool)
-        pending = [(0, len(cells))]
+    def segment(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("first_ts")
+        counts, totals = cells["n"].to_numpy(), cells["total"].to_numpy()
+        periods, pending = [], [(0, len(cells))]
         while pending:
             start, end = pending.pop()
-            if cut := best_cut(counts[start:end], totals[start:end]):
-                starts_period[start + cut] = True
+            if cut := best_cut(counts[start:end].astype(float), totals[start:end]):
                 pending += [(start, start + cut), (start + cut, end)]
-        return cells.groupby(np.cumsum(starts_period)).agg(
-            {"topic": "first", "first_ts": "min", "last_ts": "max", "n": "sum", "total": "sum"}
+            else:
+                periods.append((start, end))
+        starts, ends = np.array(sorted(periods)).T
+        n = np.add.reduceat(counts, starts)
+        return pa.table(
+            {
+                "topic": cells["topic"].take(starts),
+                "first_ts": cells["first_ts"].take(starts).cast(_INSTANT),
+                "last_ts": cells["last_ts"].take(ends - 1).cast(_INSTANT),
+                "n": n,
+                "avg_sentiment": np.add.reduceat(totals, starts) / n,
+            }
         )
 
-    times = ("first_ts", "last_ts")
-    return (
-        short_runs(scores, ["topic"], grid, *count_and_total())
-        .withColumns({name: F.unix_micros(name) for name in times})
-        .groupBy("topic")
-        .applyInPandas(segment, "topic string, first_ts long, last_ts long, n long, total double")
-        .withColumns({name: F.timestamp_micros(name) for name in times})
-        .select("topic", *times, "n", (F.col("total") / F.col("n")).alias("avg_sentiment"))
-    )
+    cells = short_runs(scores, ["topic"], grid, *count_and_total())
+    return cells.groupBy("topic").applyInArrow(segment, _PERIOD)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +25,8 @@ def smooth(points: DataFrame, weight: float) -> DataFrame:
     order = ["topic", *TIME_ORDER]
     ranges = points.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = materialize(_smooth_blocks(ranges, weight).withColumn("block", F.spark_partition_id()))
-    faded = F.col("correction") * F.pow(F.lit(1 - weight), "step")
-    return blocks.join(_corrections(blocks, weight), ["topic", "block"]).select(
+    faded = F.coalesce("correction", F.lit(0.0)) * F.pow(F.lit(1 - weight), "step")
+    return blocks.join(_corrections(blocks, weight), ["topic", "block"], "left").select(
         *points.columns, (F.col("level") + faded).alias("smoothed")
     )
 
@@ -54,7 +54,7 @@ def _smooth_blocks(ranges: DataFrame, weight: float) -> DataFrame:
 
 
 def _corrections(blocks: DataFrame, weight: float) -> DataFrame:
-    """Per block, the level carried in minus the level it assumed: its own first value."""
+    """Per block of a split topic, the level carried in minus the assumed one, its first value."""
 
     def chain(summaries: pd.DataFrame) -> pd.DataFrame:
         summaries = summaries.sort_values("block")
@@ -71,6 +71,8 @@ def _corrections(blocks: DataFrame, weight: float) -> DataFrame:
             F.max_by("level", "step").alias("closing"),
             F.max("step").alias("steps"),
         )
+        .withColumn("n_blocks", F.count("*").over(Window.partitionBy("topic")))
+        .where(F.col("n_blocks") > 1)
         .groupBy("topic")
         .applyInPandas(chain, "topic string, block int, correction double")
     )

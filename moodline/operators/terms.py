@@ -99,9 +99,9 @@ def extreme_posts(matches: DataFrame, posts: DataFrame, k: int) -> DataFrame:
     sided = matches.withColumns({"utc_day": utc_day("ts"), "side": side})
     group = ["term_id", "utc_day", "side"]
     ranked = top_k(sided, group, [F.abs(compound).desc(), "post_id"], k).where(compound != 0)
-    chosen = materialize(ranked.select(*group, "place", "post_id", "compound"))
-    with_text = posts.select("post_id", "text").join(broadcast_if_small(chosen), "post_id")
-    return with_text.select(*chosen.columns, "text").distinct()
+    chosen = broadcast_if_small(materialize(ranked.select(*group, "place", "post_id", "compound")))
+    texts = posts.select("post_id", "text").join(chosen, "post_id", "semi").distinct()
+    return texts.join(chosen, "post_id").select(*chosen.columns, "text")
 
 
 def pushing_words(posts: DataFrame, scorer: Scorer, matcher: TermMatcher, k: int) -> DataFrame:
