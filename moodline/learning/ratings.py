@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.functions import valence
-from moodline.operators.tuning import MAX_BROADCAST_ROWS, is_small
+from moodline.operators.copies import with_texts
 from moodline.session import materialize, work_folder
 from moodline.sources.archive import Archive
 
@@ -20,20 +20,9 @@ def ratings(archive: Archive, fold: str | None = None) -> DataFrame:
     return decided if fold is None else decided.where(F.col("fold") == fold)
 
 
-def with_ratings(
-    posts: DataFrame, decided: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Each post that has a text and a rating, once: post_id, text, polarity and fold."""
-    texts = posts.where("text is not null").select("post_id", "text")
-    if is_small(decided, max_broadcast_rows):
-        return texts.join(F.broadcast(decided), "post_id").distinct()
-    # Ahead of a shuffle, copies go first: a flood of them would all meet in one task.
-    return texts.dropDuplicates(["post_id"]).join(decided, "post_id")
-
-
 def rated_posts(archive: Archive, fold: str | None = None) -> DataFrame:
-    """The archive's rated posts, of one fold or of all."""
-    return with_ratings(archive.table("posts"), ratings(archive, fold))
+    """Each post that has a rating and a text, once: post_id, polarity, fold and text."""
+    return with_texts(ratings(archive, fold), archive.table("posts"))
 
 
 def confusion(scored: DataFrame, bands_pct: Sequence[int]) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from moodline.functions import valence
 from moodline.functions.clock import HOUR, utc_day
 from moodline.functions.text import hashtags
+from moodline.operators.copies import once_per_post
 from moodline.operators.matching import TermMatcher
 from moodline.operators.ordered import top_k
-from moodline.operators.scoring import Scorer, once_per_post
+from moodline.operators.scoring import Scorer
 from moodline.operators.tuning import with_column_once
 from moodline.operators.windows import (
     count_and_mean,

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions import phrases, valence
 from moodline.functions.text import sentences
+from moodline.operators.copies import with_texts
 from moodline.operators.ordered import top_k
 from moodline.operators.scoring import Scorer, with_sentiment, word_table
-from moodline.operators.tuning import broadcast_if_small
 from moodline.operators.windows import hour_start
 from moodline.session import materialize
 
@@ -159,9 +159,8 @@ def sampled_hourly_means(posts: DataFrame, scorer: Scorer, size: int, seed: int)
     volumes = ids.groupBy("hour_start").agg(F.count("*").alias("n"))
     drawn = top_k(ids, ["hour_start"], [F.xxhash64(F.lit(seed), "post_id"), "post_id"], size)
     sample = materialize(drawn.join(volumes, "hour_start").drop("place"))
-    texts = posts.select("post_id", "text").join(broadcast_if_small(sample), "post_id").distinct()
     return (
-        scorer.score(texts)
+        scorer.score(with_texts(sample, posts))
         .groupBy("hour_start", "n")
         .agg(F.count("*").alias("n_sampled"), F.avg("sentiment").alias("est_sentiment"))
     )

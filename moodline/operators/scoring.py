@@ -84,13 +84,3 @@ def with_sentiment(readings: DataFrame) -> DataFrame:
     """Add ``compound`` and ``sentiment`` to the rows that :meth:`Scorer.read` returns."""
     scored = readings.withColumn("compound", _standard_compound(readings.sparkSession.sparkContext))
     return scored.withColumn("sentiment", valence.rescale(F.col("compound")))
-
-
-def once_per_post(scored: DataFrame, *columns: Column | str) -> DataFrame:
-    """post_id, some more columns and the scores, with the copies of a post reduced to one row.
-
-    Copies are equal in all columns, so they can be dropped after scoring, when rows are narrow
-    and no text has to be shuffled.
-    """
-    distinct = scored.select("post_id", *columns, "compound").distinct()
-    return distinct.withColumn("sentiment", valence.rescale(F.col("compound")))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from moodline import defaults
 from moodline.functions import valence
 from moodline.functions.clock import HOUR, shift, utc_day
+from moodline.operators.copies import once_per_post, with_texts
 from moodline.operators.matching import TermMatcher
 from moodline.operators.ordered import merge_runs, top_k
 from moodline.operators.score_details import passages
-from moodline.operators.scoring import Scorer, once_per_post, with_sentiment
-from moodline.operators.tuning import broadcast_if_small
+from moodline.operators.scoring import Scorer, with_sentiment
 from moodline.operators.windows import (
     count_and_mean,
     count_and_total,
@@ -99,9 +99,7 @@ def extreme_posts(matches: DataFrame, posts: DataFrame, k: int) -> DataFrame:
     sided = matches.withColumns({"utc_day": utc_day("ts"), "side": side})
     group = ["term_id", "utc_day", "side"]
     ranked = top_k(sided, group, [F.abs(compound).desc(), "post_id"], k).where(compound != 0)
-    chosen = broadcast_if_small(materialize(ranked.select(*group, "place", "post_id", "compound")))
-    texts = posts.select("post_id", "text").join(chosen, "post_id", "semi").distinct()
-    return texts.join(chosen, "post_id").select(*chosen.columns, "text")
+    return with_texts(materialize(ranked.select(*group, "place", "post_id", "compound")), posts)
 
 
 def pushing_words(posts: DataFrame, scorer: Scorer, matcher: TermMatcher, k: int) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodline.functions.text import digest
 from moodline.operators import authors
+from moodline.operators.copies import once_per_post
 from moodline.operators.matching import is_in_language
-from moodline.operators.scoring import once_per_post
 from moodline.sources.archive import Archive
 
 

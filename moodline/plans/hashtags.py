@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.operators import hashtags
+from moodline.operators.copies import once_per_post
 from moodline.operators.hashtag_graph import HashtagGraph
-from moodline.operators.scoring import once_per_post
 from moodline.sources.archive import Archive
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions.valence import rescale
 from moodline.operators import lexicon, score_details
+from moodline.operators.copies import once_per_post
 from moodline.operators.matching import in_language
-from moodline.operators.scoring import Scorer, once_per_post
+from moodline.operators.scoring import Scorer
 from moodline.session import materialize, work_folder
 from moodline.sources import schemas
 from moodline.sources.archive import Archive

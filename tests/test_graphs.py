@@ -3,10 +3,10 @@
 import random
 from collections import defaultdict
 
+from moodline.operators.copies import once_per_post
 from moodline.operators.graphs import connected_components, find_roots
 from moodline.operators.hashtag_graph import HashtagGraph
 from moodline.operators.hashtags import score_tagged
-from moodline.operators.scoring import once_per_post
 from moodline.plans.hashtags import hashtag_clusters, hashtag_sentiment_propagation
 from moodline.sources.archive import Archive
 from tests.support import assert_matches_sql, assert_rows, land, post

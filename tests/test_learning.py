@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodline.catalog import check_sql
 from moodline.learning import classifier, ratings, themes, valences
+from moodline.operators.copies import with_texts
 from moodline.operators.windows import hour_start
 from moodline.sources.archive import Archive
 from moodline.sources.lexicons import load_scorer
@@ -25,8 +26,8 @@ def labels(polarities, fold, first_id=0):
 def test_rated_posts_count_once(spark, max_broadcast_rows):
     posts = frame(spark, "posts", [post(0, "rated"), post(1, None), post(7, "unrated")] * 3)
     decided = frame(spark, "post_labels", labels([1, 0, -1], "train"))
-    rated = ratings.with_ratings(posts, decided, max_broadcast_rows)
-    assert_rows(rated, [(0, "rated", 1, "train")])
+    rated = with_texts(decided, posts, max_broadcast_rows)
+    assert_rows(rated, [(0, 1, "train", "rated")])
 
 
 def test_the_classifier_beats_the_commonest_class_on_held_out_posts(spark, sample, output):
@@ -66,6 +67,7 @@ def test_the_learned_stream_equals_a_batch_run(spark, sample, tmp_path):
         )
     )
     assert_rows(streamed, expected.collect())
+    assert streamed.agg(F.sum("n_right") / F.sum("n_rated")).first()[0] > 0.6
 
 
 def test_a_resumed_stream_keeps_its_model(spark, archive, output):
