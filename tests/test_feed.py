@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 
 from moodline.operators import feed
 from moodline.plans.posts import source_posts
@@ -53,6 +54,62 @@ def test_kinds_of_lines(spark):
     assert_rows(feed.parse_lines(lines).select("payload", "kind"), KINDS.items())
 
 
+def mangled_line(draw):
+    """A status or notice with fields of any type, and often with a character or two changed."""
+
+    def some(usual):
+        return draw.choice([usual] * 12 + [None, "", "7", 1.5, True, [], [{"id": 1}], {"id": [2]}])
+
+    fields = {
+        "id": some(1),
+        "text": some('a "b",\n😀}'),
+        "lang": some("en"),
+        "user": some({"id": some(2), "followers_count": some(3)}),
+        "delete": some({"status": some({"id": some(4)})}),
+        "limit": some({"track": some(5)}),
+        "unknown": some({"id": 6, "text": "inner"}),
+    }
+    present = draw.sample(list(fields.items()), draw.randint(4, 7))
+    line = json.dumps(dict(present), ensure_ascii=False)
+    for _ in range(draw.choice([0, 1, 1, 2])):
+        place, inserted = draw.randrange(len(line) + 1), draw.choice(["", *'{}[]",:\\\t0'])
+        line = line[:place] + inserted + line[place + draw.choice([0, 1, 1, 999]) :]
+    return line
+
+
+def read_strictly(payload):
+    """Kind, text, followers and deleted id, by Python's JSON parser."""
+
+    def field(kind, *path):
+        value = line
+        for name in path:
+            value = value.get(name) if isinstance(value, dict) else None
+        return value if type(value) is kind else None
+
+    try:
+        line = json.loads(payload)
+    except ValueError:
+        line = None
+    fits = {
+        "blank": not payload.strip(),
+        "broken": not isinstance(line, dict),
+        "status": None not in (field(int, "id"), field(str, "text")),
+        "delete": field(dict, "delete") is not None,
+        "limit": field(dict, "limit") is not None,
+        "other": True,
+    }
+    numbers = field(int, "user", "followers_count"), field(int, "delete", "status", "id")
+    return next(filter(fits.get, fits)), field(str, "text"), *numbers
+
+
+def test_mangled_lines_are_read_as_a_strict_parser_would(spark):
+    draw = random.Random(1)
+    payloads = [mangled_line(draw) for _ in range(20_000)]
+    lines = frame(spark, "status_lines", [raw_line(n, line) for n, line in enumerate(payloads)])
+    parsed = feed.parse_lines(lines).select("payload", "kind", "text", "followers", "deleted_id")
+    assert_rows(parsed, [(payload, *read_strictly(payload)) for payload in payloads])
+
+
 def test_unreadable_fields_are_null_and_keep_the_row(spark):
     whole = {
         "timestamp_ms": "1709078400250",
