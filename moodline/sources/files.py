@@ -62,7 +62,10 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     n_row_groups = footer.getBlocks().size()
     n_scans = sum(min(n_row_groups, math.ceil(size / _MIN_SPLIT_BYTES)) for size in sizes)
     n_tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 1.5 * n_scans else rows
+    if n_tasks <= 1.5 * n_scans:
+        return rows
+    # A stream's later batches may be far larger than what is there now.
+    return rows.repartition(cores if rows.isStreaming else n_tasks)
 
 
 def watch_pattern(path: str) -> str:

@@ -2,10 +2,11 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from moodline import cli
+from moodline import catalog, cli
 from moodline.streaming import monitor, stages
 from moodline.streaming.runner import Run
 from tests.support import assert_rows, at, land, record
@@ -43,6 +44,12 @@ def test_the_services_form_a_chain(spark, feed, tmp_path, capsys):
     assert "message" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("page", ["README.md", "docs/columns.md"])
+def test_every_job_is_documented(page):
+    text = (Path(__file__).parent.parent / page).read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"| `{name}` |" not in text] == []
+
+
 def test_durations_and_start_positions():
     assert cli.duration("1.5h") == timedelta(minutes=90)
     assert cli.duration("250ms") == timedelta(seconds=0.25)

@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from moodline.operators.tuning import broadcast_if_small
 from moodline.operators.windows import window_means
 from moodline.session import default_settings, shared_folder, work_folder
 from moodline.sources.archive import Archive
+from tests.support import land, post
 
 
 @pytest.fixture
@@ -57,6 +59,16 @@ def test_a_filter_on_the_score_does_not_read_texts_twice(spark, sample, plan):
     assert "EqualTo(lang,en)" in text
 
 
+@pytest.mark.parametrize(("n_files", "is_spread"), [(1, True), (12, False)])
+def test_texts_are_shuffled_only_if_their_files_would_leave_cores_idle(
+    spark, archive, plan, n_files, is_spread
+):
+    draw = random.Random(1)
+    for _ in range(n_files):
+        land(archive, "posts", [post(n, draw.randbytes(500).hex()) for n in range(2400 // n_files)])
+    assert bool(shuffled_columns(plan(Archive(spark, archive).texts()))) == is_spread
+
+
 def test_a_top_is_cut_before_the_shuffle(spark, plan):
     rows = spark.range(100).selectExpr("id", "id % 2 AS key")
     assert re.search(r"row_number\(\), 3, Partial", plan(top_k(rows, ["key"], ["id"], 3)))
