@@ -1,4 +1,4 @@
-"""What may be broadcast, and what must not be computed twice."""
+"""What may be broadcast, how hot keys are split, and what must not be computed twice."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
+# The most tasks that the rows of one key are dealt over.
+_SALTS = 256
 
-def is_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+
+def is_small(side: DataFrame, max_rows: int | None = None) -> bool:
     """Whether a narrow table may be broadcast. This reads it, so it should be a stored one."""
-    return side.count() <= max_rows
+    return side.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(side: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a table for broadcast if it :func:`is_small`; a larger one is shuffled as usual."""
     return F.broadcast(side) if is_small(side, max_rows) else side
 
@@ -32,3 +35,28 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     for every mention. It does not do that to the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of the rows has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a table with few rows per key to rows among which one key may be very common.
+
+    A small table is broadcast. Otherwise the rows of a key are dealt over many tasks by their
+    ``spread_by`` column, and each row of the table is copied to just the tasks that need it.
+    Both sides are read twice, so they should be stored ones.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    salt = spare_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    copies = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(copies, [key, salt], how).drop(salt)
