@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline import catalog, defaults
@@ -19,16 +20,18 @@ from moodline.session import build_session
 from moodline.sources import landing
 from moodline.sources.lexicons import load_scorer
 from moodline.sources.topics import FolderTopics, KafkaTopics, StartPosition
-from moodline.streaming import monitor, stages
+from moodline.streaming import monitor, slides, stages
 from moodline.streaming.runner import Run
 
 SERVICES = {
     "monitor": monitor.start_monitor,
     "ingest": stages.start_ingest,
     "score": stages.start_scoring,
-    "average": stages.start_averaging,
+    "average": slides.start_slides,
+    "running-average": stages.start_averaging,
     "deliver": stages.start_delivery,
     "timeline": stages.start_timeline,
+    "chart": stages.start_chart,
 }
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -89,6 +92,7 @@ def _add_service(commands, name: str, start: Callable) -> None:
     parser.add_argument("--state", required=True, help="shared folder for checkpoint and tables")
     parser.add_argument("--interval", type=duration, default=defaults.BATCH_INTERVAL)
     parser.add_argument("--once", action="store_true", help="stop at the end of the input")
+    parser.add_argument("--state-partitions", type=int, help="fixed by the first start")
     if "lines" in needs:
         parser.add_argument("--feed", required=True, help="folder in which the feed lands")
         parser.add_argument("--feed-format", choices=landing.FORMATS, default=landing.FORMATS[0])
@@ -124,9 +128,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _show(batch: DataFrame, batch_id: int) -> None:
-    print(f"Batch {batch_id}")
-    batch.show(truncate=False)
+def _print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row as a line of JSON, fetching one partition at a time."""
+    for (line,) in batch.select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).toLocalIterator():
+        print(line)
 
 
 def _start_service(spark: SparkSession, args: argparse.Namespace, options: dict) -> StreamingQuery:
@@ -136,14 +141,14 @@ def _start_service(spark: SparkSession, args: argparse.Namespace, options: dict)
         return FolderTopics(spark, args.topics_folder)
 
     providers = {
-        "run": lambda: Run(args.state, None if args.once else args.interval),
+        "run": lambda: Run(args.state, None if args.once else args.interval, args.state_partitions),
         "lines": lambda: landing.stream_feed(spark, args.feed, args.feed_format),
         "source": topics,
         "sink": topics,
         "scorer": lambda: load_scorer(spark, args.lexicon, args.rule_words),
         "windows": lambda: Windows(args.window, args.slide, args.max_delay),
-        "callback": lambda: _show,
-        "subscriber": lambda: _show,
+        "callback": lambda: _print_rows,
+        "subscriber": lambda: _print_rows,
     }
     needs = inspect.signature(args.function).parameters
     return args.function(**{n: make() for n, make in providers.items() if n in needs}, **options)

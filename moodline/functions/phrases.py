@@ -1,8 +1,8 @@
 """The scoring rules for set phrases, on top of those in :mod:`moodline.functions.valence`.
 
-The words of each phrase are tied into one token before the text is read. An idiom then is a
-lexicon entry and "kind of" a rule word like any other, so that "not the bomb" is negated and the
-"kind" in "kind of" is no praise.
+Consecutive whole tokens that spell a phrase count as one token. An idiom then is a lexicon entry
+and "kind of" a rule word like any other, so that "not the bomb" is negated and the "kind" in
+"kind of" is no praise.
 """
 
 from __future__ import annotations
@@ -38,24 +38,6 @@ RULE_PHRASES = {
 # What "never so" multiplies by from one, two and three tokens back.
 SUPERLATIVE_BY_DISTANCE = (1.5, 1.25, 1.0)
 
-_GAP = r"\p{IsWhite_Space}{1,4}"
-_TIE = "_"
-
-
-def as_token(phrase: str) -> str:
-    """The token that :func:`tie_phrases` makes of a phrase."""
-    return phrase.replace(" ", _TIE)
-
-
-def tie_phrases(text: Column) -> Column:
-    """The text with the words of each known phrase tied together, in their own case."""
-    inner_gaps = [
-        rf"(?={_GAP.join(words[cut:])}\b)(?<=\b{_GAP.join(words[:cut])}{_GAP})"
-        for words in map(str.split, (*IDIOMS, *RULE_PHRASES))
-        for cut in range(1, len(words))
-    ]
-    return F.regexp_replace(text, f"{_GAP}(?i:{'|'.join(inner_gaps)})", _TIE)
-
 
 def adjusted(hit: Column) -> Column:
     """A hit's final value, where degree words in capitals count more and phrases apply."""

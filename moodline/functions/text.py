@@ -25,6 +25,12 @@ def mentions(text: Column | str, term: Column) -> Column:
     return (term != "") & F.rlike(F.lower(text), F.format_string(_WHOLE_WORD, quoted))
 
 
+def whole_matches(text: Column | str, pattern: str) -> Column:
+    """Every stretch that fits a pattern with no word character beside it, overlapping or not."""
+    whole = rf"(?<!{_WORD_CHARACTER_BEHIND})(?=({pattern})(?!{WORD_CHARACTER}))"
+    return F.regexp_extract_all(text, F.lit(whole), 1)
+
+
 def words(text: Column | str) -> Column:
     """The longest runs of word characters, in order."""
     return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +53,23 @@ def _look_up(words: pa.Array, vocabulary: pa.StructArray, field: str) -> pa.Arra
     return entries.field(field).take(pc.index_in(words, entries.field("token")))
 
 
+def _valences(words: pa.Array, vocabulary: pa.StructArray, moments: np.ndarray | None) -> pa.Array:
+    """Each word's valence, or with ``moments`` the one that held at the word's own moment."""
+    if moments is None:
+        return _look_up(words, vocabulary, "valence")
+    entries = vocabulary.filter(vocabulary.field("since").is_valid())
+    times, time_no = np.unique(entries.field("since"), return_inverse=True)
+
+    def first_key(tokens: pa.Array) -> np.ndarray:
+        token_no = pc.index_in(tokens, entries.field("token")).fill_null(-1)
+        return np.asarray(token_no, np.int64) * len(times)
+
+    keys, entry = np.unique(first_key(entries.field("token")) + time_no, return_index=True)
+    own = first_key(words)
+    first, after = keys.searchsorted([own, own + times.searchsorted(moments, "right")])
+    return entries.field("valence").take(entry).take(pa.array(after - 1, mask=after == first))
+
+
 def _lists(owners: np.ndarray, n_lists: int, items: pa.Array) -> pa.ListArray:
     """Group items, given in order of their owner's index, into one list per owner."""
     offsets = np.searchsorted(owners, np.arange(n_lists + 1))
@@ -71,27 +89,72 @@ class _Tokens(NamedTuple):
     number: np.ndarray  # its place in its text, from 1
     shouted: np.ndarray
     counts: np.ndarray  # one per text
+    moments: np.ndarray | None  # one per spelling, if valences depend on the time
 
     def having(self, per_spelling: pa.Array) -> np.ndarray:
         """A property of the spellings, for each token."""
         return np.asarray(per_spelling)[self.spelling]
 
 
-def _tokenize(texts: pa.Array, vocabulary: pa.StructArray) -> _Tokens:
-    """Split the texts. However often a piece occurs, it is trimmed and lower-cased once."""
+def _places(row: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's number in its text, and each text's number of tokens."""
+    counts = np.bincount(row, minlength=n_texts).astype(np.int32)
+    return (np.arange(len(row)) - (np.cumsum(counts) - counts)[row] + 1).astype(np.int32), counts
+
+
+def _tokenize(texts: pa.Array, vocabulary: pa.StructArray, moments: pa.Array | None) -> _Tokens:
+    """Split the texts. A piece is trimmed and lower-cased once, or once per use with moments."""
     split = _split(texts)
-    encoded = split.flatten().dictionary_encode()
-    pieces, piece = encoded.dictionary, np.asarray(encoded.indices)
-    is_entry = _look_up(_lower(pieces), vocabulary, "valence").is_valid()
+    row = np.asarray(pc.list_parent_indices(split))
+    if moments is None:
+        encoded = split.flatten().dictionary_encode()
+        pieces, piece = encoded.dictionary, np.asarray(encoded.indices)
+    else:
+        pieces, piece, moments = split.flatten(), np.arange(len(row)), np.asarray(moments)[row]
+    is_entry = _valences(_lower(pieces), vocabulary, moments).is_valid()
     trimmed = pc.if_else(is_entry, pieces, pc.ascii_trim(pieces, string.punctuation))
 
     is_token = np.asarray(pc.utf8_length(trimmed))[piece] >= 2
-    spelling, row = piece[is_token], np.asarray(pc.list_parent_indices(split))[is_token]
-    counts = np.bincount(row, minlength=len(texts)).astype(np.int32)
-    number = (np.arange(len(row)) - (np.cumsum(counts) - counts)[row] + 1).astype(np.int32)
+    spelling, row = piece[is_token], row[is_token]
+    number, counts = _places(row, len(texts))
     in_capitals = np.asarray(pc.utf8_is_upper(trimmed))[spelling]
     is_mixed = np.bincount(row[in_capitals], minlength=len(texts)) < counts
-    return _Tokens(_lower(trimmed), spelling, row, number, in_capitals & is_mixed[row], counts)
+    shouted = in_capitals & is_mixed[row]
+    return _Tokens(_lower(trimmed), spelling, row, number, shouted, counts, moments)
+
+
+def _find_phrases(tokens: _Tokens, phrases: pa.Array) -> Iterator[tuple[int, int, int]]:
+    """The (first token, size, index) of phrases: leftmost, then longest, and never overlapping."""
+    parts = pc.split_pattern(phrases, " ")
+    starts = np.flatnonzero(tokens.having(pc.is_in(tokens.spellings, pc.list_element(parts, 0))))
+    n_left = tokens.counts[tokens.row[starts]] - tokens.number[starts] + 1
+    longest = {}
+    for size in np.unique(pc.list_value_length(parts)).tolist():
+        fitting = starts[n_left >= size]
+        words = [tokens.spellings.take(tokens.spelling[fitting + n]) for n in range(size)]
+        index = pc.index_in(pc.binary_join_element_wise(*words, " "), phrases)
+        found = zip(fitting[np.asarray(index.is_valid())].tolist(), index.drop_null().to_pylist())
+        longest |= {start: (size, phrase) for start, phrase in found}
+    free_from = 0
+    for start, (size, phrase) in sorted(longest.items()):
+        if start >= free_from:
+            yield start, size, phrase
+            free_from = start + size
+
+
+def _tie_phrases(tokens: _Tokens, vocabulary: pa.StructArray) -> _Tokens:
+    """Make one token of consecutive whole tokens that spell an entry of several words."""
+    entries = vocabulary.field("token")
+    phrases = entries.filter(pc.match_substring(entries, " "))
+    spelling, shouted = tokens.spelling.copy(), tokens.shouted.copy()
+    stays = np.ones(len(spelling), bool)
+    for start, size, phrase in _find_phrases(tokens, phrases):
+        spelling[start] = len(tokens.spellings) + phrase
+        shouted[start] = shouted[start : start + size].all()
+        stays[start + 1 : start + size] = False
+    row, spellings = tokens.row[stays], pa.concat_arrays([tokens.spellings, phrases])
+    number, counts = _places(row, len(tokens.counts))
+    return _Tokens(spellings, spelling[stays], row, number, shouted[stays], counts, None)
 
 
 def _clauses(tokens: _Tokens, hit: np.ndarray) -> np.ndarray:
@@ -118,9 +181,10 @@ def _modifiers(tokens: _Tokens, hit: np.ndarray, kinds: pa.Array) -> pa.ListArra
     return _lists(owner, len(hit), found)
 
 
-def _read_batch(texts: pa.Array, vocabulary: pa.StructArray, keep_tokens: bool) -> pa.StructArray:
-    tokens = _tokenize(texts, vocabulary)
-    valences = _look_up(tokens.spellings, vocabulary, "valence")
+def _read_batch(
+    texts: pa.Array, tokens: _Tokens, vocabulary: pa.StructArray, keep_tokens: bool
+) -> pa.StructArray:
+    valences = _valences(tokens.spellings, vocabulary, tokens.moments)
     hit = np.flatnonzero(tokens.having(valences.is_valid()))
     hits = _structs(
         token_no=tokens.number[hit],
@@ -141,7 +205,13 @@ def _read_batch(texts: pa.Array, vocabulary: pa.StructArray, keep_tokens: bool)
     return _structs(**fields)
 
 
-def read(text: Column, vocabulary: Broadcast | Column, keep_tokens: bool = False) -> Column:
+def read(
+    text: Column,
+    vocabulary: Broadcast | Column,
+    keep_tokens: bool = False,
+    phrases: bool = False,
+    moment: Column | None = None,
+) -> Column:
     """A struct of the text's ``hits``, its counts and, if wanted, its lower-cased ``tokens``.
 
     Tokens are the pieces between white space. Edge punctuation is stripped unless the piece is
@@ -152,19 +222,22 @@ def read(text: Column, vocabulary: Broadcast | Column, keep_tokens: bool = False
     ``modifiers`` are the rule words among the three tokens before it, nearest first.
 
     ``vocabulary`` holds structs of token, valence and kind: all of them as a broadcast Arrow
-    array, or as a column those that the row's own text may need.
+    array, or as a column those that the row's own text may need. With ``phrases``, its entries of
+    several words count as one token. With a ``moment``, valences hold ``since`` a time.
     """
-    as_udf = F.arrow_udf(f"{_READING}, tokens array<string>" if keep_tokens else _READING)
-
-    def with_own_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
-        return _read_batch(texts, entries.flatten(), keep_tokens)
-
-    def with_all_entries(texts: pa.Array) -> pa.Array:
-        return _read_batch(texts, vocabulary.value, keep_tokens)
-
-    if isinstance(vocabulary, Column):
-        return as_udf(with_own_entries)(text, vocabulary)
-    return as_udf(with_all_entries)(text)
+    is_joined = isinstance(vocabulary, Column)
+    shared = None if is_joined else vocabulary
+
+    def read_batch(texts: pa.Array, **more: pa.Array) -> pa.Array:
+        entries = more["entries"].flatten() if is_joined else shared.value
+        tokens = _tokenize(texts, entries, more.get("moments"))
+        tokens = _tie_phrases(tokens, entries) if phrases else tokens
+        return _read_batch(texts, tokens, entries, keep_tokens)
+
+    inputs = {"entries": vocabulary} if is_joined else {}
+    inputs |= {} if moment is None else {"moments": moment}
+    schema = f"{_READING}, tokens array<string>" if keep_tokens else _READING
+    return F.arrow_udf(read_batch, schema)(text, **inputs)
 
 
 def lookup_keys(text: Column | str) -> Column:

@@ -1,16 +1,19 @@
 """A scorer learned from rated posts, as an alternative to the lexicon.
 
 It is a naive Bayes model over hashed words and word pairs. That trains in a single pass and has
-a fixed size, whatever the number of posts and the size of their vocabulary.
+a fixed size, whatever the number of posts and the size of their vocabulary. Its features and its
+smoothing are chosen on a part of the training posts.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodline.functions.text import without_links
 from moodline.functions.valence import rescale
-from moodline.learning.ratings import rated_posts, ratings
+from moodline.learning.ratings import MODEL_MARKER, rated_posts, ratings
 from moodline.operators.matching import scorable
 from moodline.operators.windows import hour_start
 from moodline.session import materialize, work_folder
-from moodline.sources import files
 from moodline.sources.archive import Archive
-from moodline.sources.tables import KeyedTable
+from moodline.sources.tables import KeyedTable, latest_version, next_version
 from moodline.streaming.runner import Run
 
 logger = logging.getLogger(__name__)
@@ -32,7 +34,9 @@ logger = logging.getLogger(__name__)
 POLARITIES = (-1, 0, 1)
 
 _N_FEATURES = 2**17
-_SMOOTHING = 0.3
+
+# One in so many training posts is set aside to compare designs.
+_VALIDATION_SHARE = 5
 
 # Words, hashtags and runs of symbols, which covers emoticons and emoji.
 _TOKEN = r"#?[\p{L}\p{Nd}_']+|[\p{P}\p{S}]+"
@@ -42,30 +46,73 @@ _NEGATORS = "no|not|never|nor|neither|nowhere|hardly|without"
 _NEGATED_WORDS = rf"(?:\b(?:{_NEGATORS})|n't)\s+(\S+)(?:\s+(\S+))?"
 
 
-def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
+@dataclass(frozen=True)
+class Design:
+    """Which lists of grams the model counts, and how much it adds to each count."""
+
+    grams: tuple[str, ...]
+    smoothing: float
+
+
+DESIGNS = (
+    Design(("_words",), 1.0),
+    Design(("_marked",), 1.0),
+    Design(("_marked",), 0.1),
+    Design(("_marked", "_pairs"), 0.1),
+)
+
+
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """Add a text's words, the same with negated ones marked, and the pairs of the latter."""
     plain = F.lower(without_links(F.coalesce("text", F.lit(""))))
-    marked = F.regexp_replace(plain, _NEGATED_WORDS, " not_$1 not_$2")
-    words = rows.withColumn("_words", F.regexp_extract_all(marked, F.lit(_TOKEN), 0))
-    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
-    hasher = HashingTF(numFeatures=n_features, binary=True, inputCol="_grams", outputCol="features")
-    hashed = hasher.transform(pairs.withColumn("_grams", F.concat("_words", "_pairs")))
-    return hashed.select(*rows.columns, "features")
+    forms = {"_words": plain, "_marked": F.regexp_replace(plain, _NEGATED_WORDS, " not_$1 not_$2")}
+    words = {name: F.regexp_extract_all(form, F.lit(_TOKEN), 0) for name, form in forms.items()}
+    return NGram(n=2, inputCol="_marked", outputCol="_pairs").transform(rows.withColumns(words))
 
 
-def fit(rated: DataFrame) -> NaiveBayesModel:
-    """Learn ``polarity`` from ``text``."""
+def fit_design(rated: DataFrame, design: Design) -> PipelineModel:
+    """Learn ``polarity`` from ``text`` with one design."""
     # Spark numbers only the classes that it meets, so each gets one empty text.
     every_class = rated.sparkSession.range(1).select(
         F.lit("").alias("text"), F.explode(F.lit(list(POLARITIES))).alias("polarity")
     )
     examples = rated.select("text", "polarity").where(F.col("polarity").isin(*POLARITIES))
     labelled = examples.unionByName(every_class).withColumn("label", F.col("polarity") + 1)
-    return NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(labelled, _N_FEATURES))
+    choice = f"SELECT *, concat({', '.join(design.grams)}) AS _grams FROM __THIS__"
+    stages = [
+        SQLTransformer(statement=choice),
+        HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="_grams", outputCol="features"),
+        NaiveBayes(smoothing=design.smoothing),
+    ]
+    return Pipeline(stages=stages).fit(_with_grams(labelled))
+
+
+def choose_design(rated: DataFrame, designs: Sequence[Design] = DESIGNS) -> Design:
+    """The design that best predicts a hashed part of the posts from the rest; the last if tied."""
+    is_set_aside = F.pmod(F.xxhash64("post_id"), F.lit(_VALIDATION_SHARE)) == 0
 
+    def n_right(design: Design) -> int:
+        model = fit_design(rated.where(~is_set_aside), design)
+        return predict(rated.where(is_set_aside), model).where("predicted = polarity").count()
 
-def predict(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    return max(reversed(designs), key=n_right)
+
+
+def fit(rated: DataFrame) -> PipelineModel:
+    """Choose a design on these posts alone, then fit it to all of them."""
+    rated = materialize(rated)
+    return fit_design(rated, choose_design(rated))
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The last model that was saved in full in a job's output folder."""
+    version = latest_version(spark, folder, f"model/stages/2_*/{MODEL_MARKER}")
+    return PipelineModel.load(f"{version}/model") if version else None
+
+
+def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``predicted`` polarity of ``text`` and the model's ``confidence`` in it."""
-    return model.transform(_with_features(rows, model.numFeatures)).select(
+    return model.transform(_with_grams(rows)).select(
         *rows.columns,
         (F.col("prediction") - 1).cast("int").alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
@@ -77,18 +124,19 @@ def train_polarity_classifier(
 ) -> DataFrame:
     """Learn a scorer from the training fold, save it and predict the held-out posts.
 
-    The model goes to ``output/model``. Its accuracy on the test fold is logged and stored in
-    ``output/accuracy``.
+    A new version in ``output`` gets the ``model`` and its ``accuracy`` on the test fold, which is
+    also logged.
     """
-    archive, output = Archive(spark, data_dir), output or work_folder(spark, "classifier")
+    archive = Archive(spark, data_dir)
+    version = next_version(spark, output or work_folder(spark, "classifier"))
     model = fit(rated_posts(archive, "train"))
-    model.save(f"{output}/model")
+    model.save(f"{version}/model")
     held_out = predict(rated_posts(archive, "test"), model)
     predictions = materialize(held_out.select("post_id", "polarity", "predicted", "confidence"))
 
     is_right = (F.col("predicted") == F.col("polarity")).cast("int")
     report = predictions.agg(F.count("*").alias("n"), F.avg(is_right).alias("accuracy"))
-    report.write.json(f"{output}/accuracy")
+    report.write.json(f"{version}/accuracy")
     logger.info("On %s held-out posts the classifier's accuracy is %s.", *report.first())
     return predictions
 
@@ -101,10 +149,10 @@ def agreement_table(spark: SparkSession, run: Run) -> KeyedTable:
 
 
 def start_learned_monitor(
-    posts: DataFrame, model_path: str, held_out: DataFrame, run: Run
+    posts: DataFrame, model: PipelineModel, held_out: DataFrame, run: Run
 ) -> StreamingQuery:
-    """Score a stream with a saved model and keep :func:`agreement_table` current."""
-    model, table = NaiveBayesModel.load(model_path), agreement_table(posts.sparkSession, run)
+    """Score a stream with a fitted model and keep :func:`agreement_table` current."""
+    table = agreement_table(posts.sparkSession, run)
     n, polarity, predicted = F.col("n"), F.col("polarity"), F.col("predicted")
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -126,16 +174,6 @@ def start_learned_monitor(
     return run.for_each_batch(predictions, add)
 
 
-def _model_of_run(archive: Archive, run: Run) -> str:
-    """The path of the model that the run has saved in full; one is fitted if there is none."""
-    marker = "/data/_SUCCESS"
-    if saved := files.glob(archive.spark, run.folder, f"model-*{marker}"):
-        return saved[0].removesuffix(marker)
-    path = f"{run.folder}/model-{uuid.uuid4().hex}"
-    fit(rated_posts(archive, "train")).save(path)
-    return path
-
-
 def stream_learned_sentiment(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -145,8 +183,10 @@ def stream_learned_sentiment(
     that model, whatever ratings have come in since.
     """
     archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
-    model_path = _model_of_run(archive, run)
+    if not (model := load_model(spark, run.folder)):
+        fit(rated_posts(archive, "train")).save(f"{next_version(spark, run.folder)}/model")
+        model = load_model(spark, run.folder)
     posts, held_out = archive.stream("posts"), ratings(archive, "test")
-    start_learned_monitor(posts, model_path, held_out, run).awaitTermination()
+    start_learned_monitor(posts, model, held_out, run).awaitTermination()
     mean = (F.col("total") / F.col("n")).alias("avg_sentiment")
     return agreement_table(spark, run).read().select("hour_start", "n", mean, "n_rated", "n_right")

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.functions import valence
-from moodline.operators.copies import with_texts
+from moodline.operators.copies import with_derived, with_texts
 from moodline.session import materialize, work_folder
 from moodline.sources.archive import Archive
+from moodline.sources.tables import latest_version, next_version
+
+# What Spark writes last when it saves a model.
+MODEL_MARKER = "data/_SUCCESS"
 
 
 def ratings(archive: Archive, fold: str | None = None) -> DataFrame:
@@ -25,6 +29,11 @@ def rated_posts(archive: Archive, fold: str | None = None) -> DataFrame:
     return with_texts(ratings(archive, fold), archive.table("posts"))
 
 
+def rated_scores(archive: Archive, fold: str | None = None) -> DataFrame:
+    """Like :func:`rated_posts`, with each post's scores in place of its text."""
+    return with_derived(ratings(archive, fold), archive.table("posts"), archive.scorer().score)
+
+
 def confusion(scored: DataFrame, bands_pct: Sequence[int]) -> DataFrame:
     """Per width of the neutral band, how often each rating met each prediction."""
     band, n = F.col("band_pct"), F.col("n")
@@ -45,8 +54,7 @@ def evaluate_scorer(
 
     Where rating and prediction agree, the two shares are recall and precision.
     """
-    archive = Archive(spark, data_dir)
-    return confusion(archive.scorer().score(rated_posts(archive)), bands_pct)
+    return confusion(rated_scores(Archive(spark, data_dir)), bands_pct)
 
 
 def calibrate_sentiment(
@@ -55,25 +63,24 @@ def calibrate_sentiment(
     """Learn what a score means: the chance that a rater calls a post with it positive.
 
     The isotonic fit runs on one row per compound, of which there are at most 20,001. It is saved
-    to the new folder ``output`` for :func:`with_calibration`.
+    as a new version in ``output``, for :func:`with_calibration`.
     """
-    archive = Archive(spark, data_dir)
     levels = materialize(
-        archive.scorer()
-        .score(rated_posts(archive, "train"))
+        rated_scores(Archive(spark, data_dir), "train")
         .groupBy("compound")
         .agg(F.count("*").alias("n"), F.count_if(F.col("polarity") == 1).alias("n_positive"))
     )
     isotonic = IsotonicRegression(featuresCol="compound", weightCol="n", predictionCol="p_positive")
     model = isotonic.fit(levels.withColumn("label", F.col("n_positive") / F.col("n")))
-    model.save(output or work_folder(spark, "calibration"))
+    model.save(next_version(spark, output or work_folder(spark, "calibration")))
     compound_e4 = valence.ten_thousandths(F.col("compound")).alias("compound_e4")
     return model.transform(levels).select(compound_e4, "n", "n_positive", "p_positive")
 
 
-def with_calibration(scored: DataFrame, model_path: str) -> DataFrame:
-    """Add ``p_positive`` to rows with a ``compound``, by a saved calibration."""
+def with_calibration(scored: DataFrame, folder: str) -> DataFrame:
+    """Add ``p_positive`` to rows with a ``compound``, by the last calibration in a folder."""
     has_score = F.col("compound").isNotNull()
-    model = IsotonicRegressionModel.load(model_path).setFeaturesCol("_level")
+    saved = latest_version(scored.sparkSession, folder, MODEL_MARKER) or folder
+    model = IsotonicRegressionModel.load(saved).setFeaturesCol("_level")
     predicted = model.transform(scored.withColumn("_level", F.coalesce("compound", F.lit(0.0))))
     return predicted.withColumn("p_positive", F.when(has_score, F.col("p_positive"))).drop("_level")

@@ -16,7 +16,7 @@ from moodline.functions.valence import NEUTRAL_BAND
 from moodline.operators.matching import TermMatcher
 from moodline.operators.ordered import top_k
 from moodline.operators.scoring import Scorer
-from moodline.operators.tuning import broadcast_if_small
+from moodline.operators.tuning import look_up
 from moodline.operators.windows import count_and_total, hour_start, pooled_count_and_mean
 from moodline.session import materialize
 from moodline.sources.archive import Archive
@@ -77,16 +77,18 @@ def _stable_sum(weight: Column) -> Column:
     return F.rint(F.sum(weight) * 1e6) / 1e6
 
 
-def _heaviest_words(uses: DataFrame, keys: list[str], k: int) -> DataFrame:
-    masses = uses.groupBy(*keys, "word").agg(_stable_sum(F.col("weight")).alias("mass"))
+def _masses(uses: DataFrame, keys: list[str]) -> DataFrame:
+    return uses.groupBy(*keys, "word").agg(_stable_sum(F.col("weight")).alias("mass"))
+
+
+def _heaviest(masses: DataFrame, keys: list[str], k: int) -> DataFrame:
     return top_k(masses, keys, [F.desc("mass"), "word"], k)
 
 
-def _assign(uses: DataFrame, centres: DataFrame) -> DataFrame:
+def nearest_themes(uses: DataFrame, centres: DataFrame) -> DataFrame:
     """The nearest theme of every wording that shares a word with one."""
     return (
-        uses.repartition(*_WORDING)
-        .join(broadcast_if_small(centres), ["term_id", "word"])
+        look_up(uses.repartition(*_WORDING), centres, ["term_id", "word"], spread_by="wording")
         .groupBy(*_WORDING, "theme")
         .agg(_stable_sum(F.col("weight") * F.col("share")).alias("similarity"))
         .groupBy(_WORDING)
@@ -94,11 +96,13 @@ def _assign(uses: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def _centres(uses: DataFrame, assigned: DataFrame, n_words: int) -> DataFrame:
-    """Each theme's heaviest words by ``place``, with ``share``s that form a unit vector."""
-    length = F.sqrt(F.sum(F.col("mass") ** 2).over(Window.partitionBy(_THEME)))
-    heaviest = _heaviest_words(uses.join(assigned, _WORDING), _THEME, n_words)
-    return heaviest.select(*_THEME, "word", "place", (F.col("mass") / length).alias("share"))
+def theme_centres(uses: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Every word of each theme, with its ``mass`` and its ``share`` in a unit vector."""
+    masses = materialize(_masses(uses.join(assigned, _WORDING), _THEME))
+    length = F.sqrt(F.sum(F.col("mass") ** 2)).alias("length")
+    lengths = materialize(masses.groupBy(_THEME).agg(length))
+    measured = look_up(masses, lengths, _THEME, spread_by="word")
+    return measured.withColumn("share", F.col("mass") / F.col("length"))
 
 
 def complaint_themes(
@@ -109,7 +113,6 @@ def complaint_themes(
     n_themes: int,
     iterations: int,
     n_typical: int = 5,
-    n_centre_words: int = 100,
 ) -> DataFrame:
     """Per term, theme and hour: the theme's typical words, and its negative posts and their mean.
 
@@ -128,19 +131,19 @@ def complaint_themes(
     rates = _word_rates(posts).join(scorer.vocabulary, F.col("word") == F.col("token"), "anti")
     uses = materialize(_telling_uses(complaints, rates))
 
-    seeds = _heaviest_words(uses, ["term_id"], n_themes)
+    seeds = _heaviest(_masses(uses, ["term_id"]), ["term_id"], n_themes)
     centres = materialize(seeds.withColumns({"theme": F.col("place"), "share": F.lit(1.0)}))
     for _ in range(iterations):
-        centres = materialize(_centres(uses, _assign(uses, centres), n_centre_words))
+        centres = theme_centres(uses, nearest_themes(uses, centres))
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
     labels = (
-        centres.where(F.col("place") <= n_typical)
+        _heaviest(centres, _THEME, n_typical)
         .groupBy(_THEME)
         .agg(F.array_join(in_order, " ").alias("typical_words"))
     )
     return (
-        complaints.join(_assign(uses, centres), _WORDING, "left")
+        complaints.join(nearest_themes(uses, centres), _WORDING, "left")
         .groupBy("term_id", F.coalesce("theme", F.lit(OTHER)).alias("theme"), "hour_start")
         .agg(*pooled_count_and_mean())
         .join(labels, _THEME, "left")

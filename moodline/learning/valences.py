@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.functions import valence
-from moodline.learning.ratings import rated_posts
+from moodline.learning.ratings import ratings
+from moodline.operators.copies import with_derived
 from moodline.operators.scoring import Scorer, with_sentiment
-from moodline.session import materialize, work_folder
+from moodline.operators.tuning import look_up
+from moodline.session import materialize, stage, work_folder
 from moodline.sources.archive import Archive
-
-# The fit keeps a few numbers per token in memory, like the coefficients of any linear model.
-MAX_FITTED_TOKENS = 5_000_000
-
-_MAX_ITERATIONS = 500
+from moodline.sources.tables import next_version, write_marked
 
 
 def fit_valences(
-    rated: DataFrame, lexicon: DataFrame, scorer: Scorer, penalty: float, tolerance: float = 0.005
+    labels: DataFrame,
+    posts: DataFrame,
+    lexicon: DataFrame,
+    scorer: Scorer,
+    penalty: float,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """The lexicon with each token's ``n_posts`` and its ``fitted_valence``, by ridge regression.
 
@@ -31,48 +29,36 @@ def fit_valences(
     its target is twice its polarity. ``penalty`` ties each weight to the given valence. Every
     fitted value is within ``tolerance`` of the optimum.
     """
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError("The penalty and the tolerance must be positive.")
 
     def feature(hit: Column) -> Column:
         factor = F.when(valence.n_negators(hit) > 0, valence.NEGATION_FACTOR).otherwise(1.0)
         fields = hit.token.alias("token"), hit.valence.alias("valence")
         return F.struct(*fields, (factor / F.size("hits")).alias("x"))
 
-    estimate = F.aggregate("features", F.lit(0.0), lambda total, f: total + f.x * f.valence)
-    posts = materialize(
-        scorer.read(rated)
-        .where(F.size("hits") > 0)
-        .select("post_id", "polarity", F.transform("hits", feature).alias("features"))
-        .select("post_id", "features", (2 * F.col("polarity") - estimate).alias("miss"))
-    )
+    def features(texts: DataFrame) -> DataFrame:
+        return scorer.read(texts).select("post_id", F.transform("hits", feature).alias("features"))
+
     x = F.col("x")
-    tokens = (
-        posts.select("post_id", "miss", F.inline("features"))
+    estimate = F.aggregate("features", F.lit(0.0), lambda total, f: total + f.x * f.valence)
+    uses = stage(
+        with_derived(labels, posts, features)
+        .withColumn("miss", 2 * F.col("polarity") - estimate)
+        .select("post_id", "miss", F.inline("features"))
         .groupBy("post_id", "miss", "token")
         .agg(F.sum(x).alias("x"))
-        .groupBy("token")
-        .agg(
+    )
+    tokens = stage(
+        uses.groupBy("token").agg(
             F.count("*").alias("n_posts"),
-            F.sum(x * F.col("miss")).alias("pull"),
+            F.sum(x * F.col("miss")).alias("residual"),
             (F.sum(x * x) + penalty).alias("diagonal"),
         )
-        .limit(MAX_FITTED_TOKENS + 1)
-        .toArrow()
-    )
-    if tokens.num_rows > MAX_FITTED_TOKENS:
-        raise ValueError(f"Cannot fit more than {MAX_FITTED_TOKENS} tokens at once.")
-
-    names = tokens["token"].combine_chunks()
-    changes = _conjugate_gradients(
-        lambda vector: _gram_product(posts, names, vector) + penalty * vector,
-        tokens["pull"].to_numpy(),
-        tokens["diagonal"].to_numpy(),
-        # No eigenvalue is below the penalty, so this residual bounds the error by the tolerance.
-        max_residual=tolerance * penalty,
     )
-    fitted = rated.sparkSession.createDataFrame(
-        tokens.select(["token", "n_posts"]).append_column("change", pa.array(changes))
-    )
-    return lexicon.join(fitted, "token", "left").select(
+    # No eigenvalue is below the penalty, so this residual bounds the error by the tolerance.
+    solved = _conjugate_gradients(uses, tokens, penalty, max_residual=tolerance * penalty)
+    return lexicon.join(solved, "token", "left").select(
         "token",
         "valence",
         F.coalesce("n_posts", F.lit(0)).alias("n_posts"),
@@ -80,44 +66,42 @@ def fit_valences(
     )
 
 
-def _gram_product(posts: DataFrame, tokens: pa.Array, vector: np.ndarray) -> np.ndarray:
-    """X'X times a vector, in one pass over the posts. X'X itself, all token pairs, is not built."""
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vector))
-        for batch in batches:
-            post = np.asarray(pc.list_parent_indices(batch["x"]))
-            token = np.asarray(pc.index_in(batch["token"].flatten(), tokens))
-            x = np.asarray(batch["x"].flatten())
-            estimates = np.bincount(post, x * vector[token])
-            total += np.bincount(token, x * estimates[post], len(vector))
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"index": used, "value": total[used]})
+def _conjugate_gradients(
+    uses: DataFrame, tokens: DataFrame, penalty: float, max_residual: float
+) -> DataFrame:
+    """Add the ``change`` that solves (X'X + penalty) change = residual, scaled by the diagonal.
 
-    partials = posts.select("features.token", "features.x").mapInArrow(
-        partial_product, "index long, value double"
+    Every vector is a column of the tokens' table, and only dot products are collected. X'X, which
+    would hold all pairs of tokens, is never built.
+    """
+    change, residual, direction, image, diagonal = map(
+        F.col, ["change", "residual", "direction", "image", "diagonal"]
     )
-    sums = partials.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["index"].to_numpy(), sums["value"].to_numpy(), len(vector))
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    max_residual: float,
-) -> np.ndarray:
-    """Solve ``multiply(solution) = target``, scaled by the diagonal to even out token counts."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
-    for _ in range(_MAX_ITERATIONS):
-        if np.linalg.norm(residual) <= max_residual:
-            return solution
-        image, energy = multiply(direction), residual @ (residual / diagonal)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / energy
-    raise RuntimeError(f"The fit did not converge in {_MAX_ITERATIONS} passes.")
+    state = tokens.withColumns({"change": F.lit(0.0), "direction": residual / diagonal})
+    n_tokens, error = state.agg(F.count("*"), F.zeroifnull(F.sum(residual**2))).first()
+
+    def with_image(state: DataFrame) -> DataFrame:
+        weights = state.select("token", direction)
+        weighed = look_up(uses, weights, "token", spread_by="post_id", table_rows=n_tokens)
+        estimate = F.sum(F.col("x") * direction).over(Window.partitionBy("post_id"))
+        terms = weighed.select("token", (F.col("x") * estimate).alias("image")).unionByName(
+            state.withColumn("image", penalty * direction), allowMissingColumns=True
+        )
+        return terms.groupBy("token").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
+
+    squares = [residual**2, -2 * residual * image, image**2]
+    products = [direction * image, *squares, *(square / diagonal for square in squares)]
+    while error > max_residual**2:
+        state = stage(with_image(state))
+        curvature, *sums = state.agg(*map(F.sum, products)).first()
+        plain, scaled = sums[:3], sums[3:]
+        step = scaled[0] / curvature
+        # Both norms of the next residual are quadratics in the step, which saves a pass.
+        error, energy = (a + step * b + step**2 * c for a, b, c in (plain, scaled))
+        moved = {"change": change + step * direction, "residual": residual - step * image}
+        turned = residual / diagonal + direction * (energy / scaled[0])
+        state = state.withColumns(moved).withColumn("direction", turned)
+    return state
 
 
 def fit_lexicon_valences(
@@ -125,13 +109,13 @@ def fit_lexicon_valences(
 ) -> DataFrame:
     """Adapt the lexicon to human ratings, staying close to it where the evidence is thin.
 
-    The fitted lexicon is written to the new folder ``output``, ready for a scorer.
+    The fitted lexicon is written as a new version in ``output``, ready for a scorer.
     """
-    archive = Archive(spark, data_dir)
-    rated, lexicon = rated_posts(archive, "train"), archive.table("lexicon")
-    fitted = fit_valences(rated, lexicon, archive.scorer(), penalty)
+    archive, output = Archive(spark, data_dir), output or work_folder(spark, "fitted-lexicon")
+    tables = ratings(archive, "train"), archive.table("posts"), archive.table("lexicon")
+    fitted = fit_valences(*tables, archive.scorer(), penalty)
     new_lexicon = fitted.select("token", F.col("fitted_valence").alias("valence"))
-    new_lexicon.write.parquet(output or work_folder(spark, "fitted-lexicon"))
+    write_marked(new_lexicon, next_version(spark, output))
     return fitted
 
 

@@ -20,7 +20,7 @@ def find_alerts(points: DataFrame, open_below: float, close_at: float) -> DataFr
     is_low, is_clear = F.col("sentiment") < open_below, F.col("sentiment") >= close_at
     counts = {"index": Running("sum", F.lit(1)), "stretch": Running("sum", is_clear.cast("int"))}
     index = F.col("index")
-    alerts = (
+    return (
         running_totals(points, ["topic"], TIME_ORDER, counts)
         .groupBy("topic", "stretch")
         .agg(
@@ -30,14 +30,19 @@ def find_alerts(points: DataFrame, open_below: float, close_at: float) -> DataFr
             F.min("sentiment").alias("low"),
         )
         .where(F.col("opened_by").isNotNull())
+        .withColumn("opened_at", F.col("opened_by.ts"))
+        .drop("stretch")
     )
-    earlier_alerts = {"n_before": Running("sum", F.lit(1))}
-    return running_totals(alerts, ["topic"], ["stretch"], earlier_alerts).select(
+
+
+def number_alerts(alerts: DataFrame) -> DataFrame:
+    """The alerts with an ``alert_no`` that counts from 1 per topic, in order of opening."""
+    earlier = {"n_before": Running("sum", F.lit(1))}
+    return running_totals(alerts, ["topic"], ["opened_by"], earlier).select(
         "topic",
         (F.col("n_before") + 1).alias("alert_no"),
-        F.col("opened_by.ts").alias("opened_at"),
+        "opened_at",
         "closed_at",
         "n_points",
         "low",
-        "opened_by",
     )

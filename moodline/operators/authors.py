@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions.clock import floor_time
 from moodline.operators.graphs import find_roots, page_rank
+from moodline.operators.tuning import look_up
 from moodline.operators.windows import count_and_total, echo, pooled_count_and_mean
-from moodline.session import materialize
+from moodline.session import materialize, stage
 
 
 def peak_rates(posts: DataFrame, span: timedelta, min_rate: int) -> DataFrame:
@@ -66,21 +67,30 @@ def influence(posts: DataFrame, iterations: int) -> DataFrame:
 
 
 def threads(posts: DataFrame) -> DataFrame:
-    """Per opening post with replies: the thread's size and depth, and the tone of both."""
-    posts = materialize(posts.select("post_id", "reply_to", "sentiment"))
-    replies = posts.where(F.col("reply_to").isNotNull()).toDF("node", "parent", "sentiment")
-    replies = materialize(replies.join(posts.select("post_id").toDF("parent"), "parent", "semi"))
-    below = (
-        find_roots(replies.select("node", "parent"))
-        .join(replies, "node")
+    """Per opening post with replies: the thread's size and depth, and the tone of both.
+
+    Replies are summed per parent first. Only the parents climb to their roots, so a post with a
+    flood of replies is one row.
+    """
+    narrow = posts.select("post_id", "reply_to", "sentiment")
+    posts = materialize(narrow.toDF("node", "parent", "sentiment"))
+    answers = posts.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("n_replies"), *count_and_total()
+    )
+    parents = stage(posts.join(answers, "node"))
+    answering = parents.select("node", "parent").dropna()
+    links = look_up(answering, parents.select("node").toDF("parent"), "parent", spread_by="node")
+    roots = parents.join(links, "node", "anti").selectExpr("node", "node AS root", "0 AS depth")
+    depth = F.col("depth")
+    return (
+        find_roots(links)
+        .union(roots)
+        .join(parents, "node")
         .groupBy(F.col("root").alias("root_id"))
         .agg(
-            F.count("*").alias("n_replies"),
-            F.max("depth").cast("int").alias("depth"),
-            F.avg("sentiment").alias("reply_sentiment"),
+            F.sum("n_replies").alias("n_replies"),
+            F.max(depth + 1).cast("int").alias("depth"),
+            F.max(F.when(depth == 0, F.col("sentiment"))).alias("root_sentiment"),
+            F.try_divide(F.sum("total"), F.sum("n")).alias("reply_sentiment"),
         )
     )
-    roots = posts.select("post_id", "sentiment").toDF("root_id", "root_sentiment")
-    return below.join(roots, "root_id").select(
-        "root_id", "n_replies", "depth", "root_sentiment", "reply_sentiment"
-    )

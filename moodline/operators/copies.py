@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import valence
-from moodline.operators.tuning import MAX_BROADCAST_ROWS, is_small
+from moodline.operators.tuning import sieve
 
 
 def once_per_post(scored: DataFrame, *columns: Column | str) -> DataFrame:
@@ -19,16 +21,25 @@ def once_per_post(scored: DataFrame, *columns: Column | str) -> DataFrame:
     return distinct.withColumn("sentiment", valence.rescale(F.col("compound")))
 
 
+def _wanted_texts(rows: DataFrame, posts: DataFrame, max_broadcast_rows: int | None) -> DataFrame:
+    texts = posts.select("post_id", "text").where(F.col("text").isNotNull())
+    return sieve(texts, rows, "post_id", max_broadcast_rows)
+
+
 def with_texts(
-    rows: DataFrame, posts: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, posts: DataFrame, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Add the ``text`` of each row's post_id; rows whose post has none are left out.
 
-    Copies are dropped ahead of the join, where a flood of them would meet in one task. If the
-    rows are few, all other posts are dropped ahead of that, so that only wanted texts move.
+    Other posts are sieved out where they lie, so that only wanted texts move. Copies are dropped
+    ahead of the join, where a flood of them would meet in one task.
     """
-    texts = posts.select("post_id", "text").where(F.col("text").isNotNull())
-    if is_small(rows, max_broadcast_rows):
-        rows = F.broadcast(rows)
-        texts = texts.join(rows, "post_id", "semi")
-    return texts.dropDuplicates(["post_id"]).join(rows, "post_id").select(*rows.columns, "text")
+    texts = _wanted_texts(rows, posts, max_broadcast_rows).dropDuplicates(["post_id"])
+    return texts.join(rows, "post_id").select(*rows.columns, "text")
+
+
+def with_derived(
+    rows: DataFrame, posts: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like :func:`with_texts` for the columns that ``derive`` makes of a text. No text moves."""
+    return rows.join(derive(_wanted_texts(rows, posts, None)).drop("text").distinct(), "post_id")

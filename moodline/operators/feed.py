@@ -11,8 +11,9 @@ from moodline.functions.text import mentions
 from moodline.operators.tuning import with_column_once
 
 # text and lang are variants because a string field would accept numbers and objects as well.
-STATUS_SCHEMA = """
-    id bigint, text variant, lang variant, timestamp_ms string, in_reply_to_status_id bigint,
+_TEXT_FIELDS = "id bigint, text variant, lang variant"
+STATUS_SCHEMA = f"""
+    {_TEXT_FIELDS}, timestamp_ms string, in_reply_to_status_id bigint,
     user struct<id: bigint, followers_count: bigint>, retweeted_status struct<id: bigint>,
     delete struct<status: struct<id: bigint>>, limit struct<track: bigint>"""
 
@@ -31,7 +32,7 @@ _SEAL = "seal string"
 _TIME_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def _with_object(lines: DataFrame) -> DataFrame:
+def _with_object(lines: DataFrame, schema: str = STATUS_SCHEMA) -> DataFrame:
     """Add the parsed ``_line``, which is null unless the payload is one well-formed JSON object.
 
     Spark's parser overlooks whatever follows the first value. So the payload is put in an array,
@@ -47,7 +48,7 @@ def _with_object(lines: DataFrame) -> DataFrame:
 
     checked = F.when(parsed.fault.isNull(), parsed.parts.seal).otherwise(parse(_SEAL).parts.seal)
     line = F.when(F.get(checked, 1) == seal, F.get(parsed.parts, 0))
-    lines = with_column_once(lines, "_parsed", parse(f"{STATUS_SCHEMA}, {_SEAL}"))
+    lines = with_column_once(lines, "_parsed", parse(f"{schema}, {_SEAL}"))
     return with_column_once(lines, "_line", line)
 
 
@@ -60,6 +61,13 @@ def _moment(epoch_ms: Column) -> Column:
     return F.timestamp_millis(F.when(millis.between(*_TIME_RANGE_MS), millis))
 
 
+def _spelled_moment(created_at: Column) -> Column:
+    """A time such as "Tue Feb 27 19:25:02 +0000 2024"."""
+    form = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (\w{3} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
+    after_weekday = F.regexp_extract(created_at, form, 1)
+    return F.try_to_timestamp(after_weekday, F.lit("MMM dd HH:mm:ss Z yyyy"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind``, the fields of a post, and the ``deleted_id`` of a delete notice.
 
@@ -95,6 +103,20 @@ def statuses(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("kind") == "status").select(POST_COLUMNS)
 
 
+def status_texts(lines: DataFrame, dated: bool = False) -> DataFrame:
+    """The status lines with just their ``lang`` and ``text``, which is cheaper than all fields.
+
+    If ``dated``, they also get their own ``ts``: from timestamp_ms, or else from created_at.
+    """
+    line = F.col("_line")
+    fields = {"lang": _string(line.lang), "text": _string(line.text)}
+    schema = f"{_TEXT_FIELDS}, timestamp_ms string, created_at string" if dated else _TEXT_FIELDS
+    if dated:
+        fields["ts"] = F.coalesce(_moment(line.timestamp_ms), _spelled_moment(line.created_at))
+    parsed = _with_object(lines, schema).where(line.id.isNotNull()).withColumns(fields)
+    return parsed.where(F.col("text").isNotNull()).select(*lines.columns, *fields)
+
+
 def hourly_health(
     lines: DataFrame, term: str = defaults.TERM, language: str = defaults.LANGUAGE
 ) -> DataFrame:

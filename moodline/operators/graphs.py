@@ -1,19 +1,16 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every pass is stored in the shared folder, so losing an executor costs part of one pass. Hubs
-are reduced within each task before a shuffle, and adaptive execution splits their joins. It
-cannot do that for a join fed directly by an aggregate on the same key, so those are stored too.
+are reduced within each task before a shuffle, and their joins are broadcast or salted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.operators.tuning import MAX_BROADCAST_ROWS
-from moodline.session import materialize, parallelism, stage
+from moodline.operators.tuning import look_up
+from moodline.session import materialize, stage
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -22,9 +19,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     A root is a parent that is no node itself. Nodes that never reach one are left out. Every
     pass doubles how far a node looks ahead, so a chain of a thousand links takes ten.
     """
+    links = stage(links)
+    n_nodes = links.count()
     is_node = links.select(F.col("node").alias("parent"), F.lit(True).alias("is_node"))
     state = stage(
-        links.join(is_node, "parent", "left").select(
+        look_up(links, is_node, "parent", "node", "left", n_nodes).select(
             "node",
             F.col("parent").alias("ancestor"),
             F.lit(1).cast("long").alias("depth"),
@@ -35,12 +34,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     # A pass that finishes no node has only cycles left; one that finishes all has nothing left.
     while state.agg(F.bool_or("at_root") & ~F.bool_and("at_root")).first()[0]:
         climbing = state.where(~F.col("at_root"))
-        everyone = finished.unionByName(climbing).coalesce(parallelism(links.sparkSession))
-        above = everyone.toDF("ancestor", "further", "more_depth", "at_root")
+        above = finished.unionByName(climbing).toDF("ancestor", "further", "more_depth", "at_root")
         state = stage(
-            climbing.drop("at_root")
-            .join(above, "ancestor")
-            .select(
+            look_up(climbing.drop("at_root"), above, "ancestor", "node", table_rows=n_nodes).select(
                 "node",
                 F.col("further").alias("ancestor"),
                 (F.col("depth") + F.col("more_depth")).alias("depth"),
@@ -58,24 +54,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order, and the edges are contracted accordingly. The graph shrinks by a constant factor in
     expectation whatever its shape, so the number of passes is logarithmic even for long chains.
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     edges = stage(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
+        leaders = stage(_leaders(edges, seed=len(merges)))
+        n_nodes = leaders.count()
+        merges.append((leaders, n_nodes))
+        half_led = look_up(edges, leaders.toDF("a", "left"), "a", "b", table_rows=n_nodes)
         edges = stage(
-            edges.join(leaders.toDF("a", "left"), "a")
-            .join(leaders.toDF("b", "right"), "b")
+            look_up(half_led, leaders.toDF("b", "right"), "b", "a", table_rows=n_nodes)
             .where(F.col("left") != F.col("right"))
             .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
             .distinct()
         )
 
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("component", "merged_into"), "component", "left")
-        return joined.select("node", F.coalesce("merged_into", "component").alias("component"))
-
-    return reduce(follow, reversed(merges))
+    components, n_nodes = merges.pop()
+    for earlier, n_earlier in reversed(merges):
+        later = components.toDF("component", "merged_into")
+        joined = look_up(earlier, later, "component", "node", "left", n_nodes)
+        merged = F.coalesce("merged_into", "component").alias("component")
+        components, n_nodes = joined.select("node", merged), n_earlier
+    return components
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -108,15 +107,14 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
     n_nodes = max(nodes.count(), 1)
 
-    def with_rank(rows: DataFrame, node: str) -> DataFrame:
+    def with_rank(rows: DataFrame, node: str, spread_by: str) -> DataFrame:
         side = inflows.withColumnRenamed("target", node)
-        side = F.broadcast(side) if n_nodes <= MAX_BROADCAST_ROWS else side
         rank = F.coalesce("inflow", F.lit(0.0)) + (1 - total_inflow) / n_nodes
-        return rows.join(side, node, "left").withColumn("rank", rank)
+        return look_up(rows, side, node, spread_by, "left", n_nodes).withColumn("rank", rank)
 
     inflows, total_inflow = edges.select("target", F.lit(0.0).alias("inflow")).limit(0), 0.0
     for _ in range(iterations):
         flow = F.sum(F.col("rank") * F.col("weight")).alias("inflow")
-        inflows = materialize(with_rank(edges, "source").groupBy("target").agg(flow))
+        inflows = materialize(with_rank(edges, "source", "target").groupBy("target").agg(flow))
         total_inflow = inflows.agg(F.sum("inflow")).first()[0] or 0.0
-    return with_rank(nodes, "node").select("node", "rank", "n_incoming")
+    return with_rank(nodes, "node", "node").select("node", "rank", "n_incoming")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodline.operators.graphs import connected_components
 from moodline.operators.hashtags import uses
-from moodline.operators.tuning import MAX_BROADCAST_ROWS
+from moodline.operators.tuning import look_up
 from moodline.operators.windows import count_and_total, pooled_count_and_mean
 from moodline.session import materialize, parallelism
 
@@ -64,15 +64,14 @@ class HashtagGraph:
             F.min("tag").alias("cluster_tag"), F.count("*").alias("n_tags")
         )
         moods = (
-            uses(self._sets)
-            .join(self._per_tag(members), "tag")
+            self._join(uses(self._sets), members)
             .select("component", "set_id", "n", "total")
             .distinct()
             .groupBy("component")
             .agg(*pooled_count_and_mean())
         )
         subjects = materialize(sizes.join(moods, "component"))
-        return members.join(self._per_tag(subjects), "component").select(
+        return self._join(members, subjects, "component", spread_by="tag").select(
             "tag", "cluster_tag", "n_tags", F.col("n").alias("n_posts"), "avg_sentiment"
         )
 
@@ -82,9 +81,6 @@ class HashtagGraph:
         The neighbours weigh as much as ``prior_weight`` posts. A tag's neighbours in a set sum
         to the set's total less the tag itself, so a pass is linear in the uses of tags.
         """
-        memberships = uses(self._sets.where(F.size("tags") > 1)).select(
-            "set_id", "tag", F.col("n").alias("weight")
-        )
         tags = self._tags.select("tag", "n", F.col("avg_sentiment").alias("own_sentiment"))
         n, own, weight = F.col("n"), F.col("own_sentiment"), F.col("weight")
         borrowed = F.sum(weight * (F.col("set_total") - F.col("level"))) / F.sum(
@@ -93,7 +89,7 @@ class HashtagGraph:
         levels = tags.withColumn("level", own)
         for _ in range(iterations):
             levels = materialize(
-                memberships.join(self._per_tag(levels), "tag")
+                self._join(self._memberships(), levels)
                 .groupBy("set_id", "weight")
                 .agg(
                     F.sum("level").alias("set_total"),
@@ -123,7 +119,8 @@ class HashtagGraph:
         )
         count = (F.coalesce("n_outside", F.lit(0)) + F.col("n_twins") - 1).alias("n_neighbours")
         per_class = classes.join(outside, "tag", "left").select("twins", count)
-        return self._tags.join(self._per_tag(per_class), "twins").select("tag", "n_neighbours")
+        per_tag = self._join(self._tags, per_class, "twins", spread_by="tag")
+        return per_tag.select("tag", "n_neighbours")
 
     @staticmethod
     def _twin_classes(tags: DataFrame) -> DataFrame:
@@ -140,9 +137,7 @@ class HashtagGraph:
         size, members = self._tile_size, F.col("members")
         row, column = F.col("row"), F.col("column")
         tiles = (
-            uses(self._sets.where(F.size("tags") > 1))
-            .select("set_id", "tag", F.col("n").alias("weight"))
-            .join(self._per_tag(classes), "tag")
+            self._join(self._memberships(), classes)
             .groupBy("set_id", "weight")
             .agg(F.sort_array(F.collect_list(F.struct("n", "tag", "n_twins"))).alias("members"))
             .where(F.size(members) > 1)
@@ -163,6 +158,13 @@ class HashtagGraph:
             .agg(F.sum("weight").alias("n_both"))
         )
 
-    def _per_tag(self, side: DataFrame) -> DataFrame:
-        """A join side with at most one row per tag: broadcast if there are few enough tags."""
-        return F.broadcast(side) if self._n_tags <= MAX_BROADCAST_ROWS else side
+    def _memberships(self) -> DataFrame:
+        """The tags of every set that has several, weighted by its posts."""
+        shared = self._sets.where(F.size("tags") > 1)
+        return uses(shared).select("set_id", "tag", F.col("n").alias("weight"))
+
+    def _join(
+        self, rows: DataFrame, side: DataFrame, key: str = "tag", spread_by: str = "set_id"
+    ) -> DataFrame:
+        """Join a side with at most one row per tag, however common a tag is among the rows."""
+        return look_up(rows, side, key, spread_by, table_rows=self._n_tags)

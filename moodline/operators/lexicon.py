@@ -1,11 +1,11 @@
-"""Changes to the lexicon, and the posts that they touch."""
+"""Changes to the lexicon, and when they took effect."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.operators.scoring import Scorer
+from moodline.operators.ordered import Running, running_totals
 
 
 def apply_edits(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
@@ -16,11 +16,19 @@ def apply_edits(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
     return lexicon.join(last, "token", "anti").unionByName(last.dropna(subset="valence"))
 
 
-def touched_by(posts: DataFrame, edits: DataFrame) -> DataFrame:
-    """The posts that hold an edited token. No other post's score can change."""
-    edited = edits.select("token").distinct()
-    probe = Scorer(
-        edited.withColumn("valence", F.lit(0.0)),
-        edited.limit(0).withColumn("kind", F.lit(None).cast("string")),
+def history(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every (token, valence) that has been in force, and ``since`` which microsecond."""
+    changes = edits.groupBy("token", F.unix_micros("edited_at").alias("since")).agg(
+        F.max_by("valence", "edit_id").alias("valence")
     )
-    return probe.read(posts).where(F.size("hits") > 0).select(posts.columns)
+    return lexicon.select("token", "valence", F.lit(-(2**63)).alias("since")).unionByName(changes)
+
+
+def with_last_edit(rows: DataFrame, edits: DataFrame, time: str) -> DataFrame:
+    """Add ``lexicon_as_of``: the moment of the last edit up to each row's ``time``, if any."""
+    moments = edits.select(F.col("edited_at").alias(time), F.col("edited_at").alias("_edit"))
+    merged = rows.unionByName(moments, allowMissingColumns=True)
+    last_edit = {"lexicon_as_of": Running("max", F.col("_edit"))}
+    # The hash lets the rows of one moment be spread over several tasks.
+    order = [time, F.isnull("_edit"), F.xxhash64(*rows.columns)]
+    return running_totals(merged, [], order, last_edit).where(F.isnull("_edit")).drop("_edit")

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline import defaults
-from moodline.functions.text import WORD_CHARACTER, digest, mentions, words
+from moodline.functions.text import WORD_CHARACTER, mentions, whole_matches, words
 from moodline.functions.tokens import known_words
-from moodline.operators.tuning import MAX_BROADCAST_ROWS, collect_if_small, with_column_once
+from moodline.operators.tuning import collect_if_small, sieve, with_column_once
 
 
 def is_in_language(language: str = defaults.LANGUAGE) -> Column:
@@ -50,6 +50,18 @@ def _sieved_anchors(spark: SparkSession, terms: pa.Table) -> Column:
     return F.concat(found, _occurrences("|".join(map(re.escape, symbols)))) if symbols else found
 
 
+def _stretches_like(terms: DataFrame) -> Column:
+    """A text's whole stretches that are as long as some term, in words and symbols of terms."""
+    word = f"{WORD_CHARACTER}++"
+    length = F.length(F.regexp_replace("term", word, "w"))
+    lengths = sorted(terms.agg(F.collect_set(length)).first()[0])
+    used = terms.select(F.explode(F.split(F.regexp_replace("term", word, ""), ""))).distinct()
+    symbols = "".join(rf"\x{{{ord(symbol):x}}}" for (symbol,) in used.collect() if symbol)
+    unit = f"(?:{word}|[{symbols}])" if symbols else f"(?:{word})"
+    stretches = [whole_matches(F.lower("text"), f"{unit}{{{n}}}+") for n in lengths or [1]]
+    return F.concat(*stretches)
+
+
 class TermMatcher:
     """Matches texts against a whole table of terms (term_id, term) with one equi-join.
 
@@ -58,10 +70,11 @@ class TermMatcher:
     The work per text does not grow with the number of terms.
 
     Up to ``max_broadcast_rows`` terms are broadcast, and words that anchor none of them are
-    sieved out before they become rows. More terms are joined by a shuffle.
+    sieved out before they become rows. More terms are joined by a shuffle, which the texts stay
+    out of: there, each stretch of a text that is shaped like some term is its own key.
     """
 
-    def __init__(self, terms: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, terms: DataFrame, max_broadcast_rows: int | None = None):
         term = F.lower("term")
         by_length = F.transform(words(term), lambda w: F.struct(F.length(w), w.alias("word")))
         worded = terms.where(F.col("term") != "").select(
@@ -69,16 +82,15 @@ class TermMatcher:
         )
         # A term without any word, such as an emoji, is anchored on its first character.
         anchored = worded.withColumn("_anchor", F.coalesce("word", F.substring("term", 1, 1)))
-        is_word = F.col("word").eqNullSafe(F.col("term")).alias("_is_word")
-        self._terms = anchored.select("term_id", "term", "_anchor", is_word)
-
         table = collect_if_small(anchored.select("word", "_anchor"), max_broadcast_rows)
         self._is_small = table is not None
         if self._is_small:
-            self._terms = F.broadcast(self._terms)
+            is_word = F.col("word").eqNullSafe(F.col("term")).alias("_is_word")
+            self._terms = F.broadcast(anchored.select("term_id", "term", "_anchor", is_word))
             self._anchors = _sieved_anchors(terms.sparkSession, table)
         else:
-            self._anchors = _occurrences(f"{WORD_CHARACTER}+|(?s:.)")
+            self._terms = worded.drop("word")
+            self._anchors = _stretches_like(self._terms)
 
     def match(
         self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
@@ -92,15 +104,9 @@ class TermMatcher:
         anchored = anchored.where(F.size("_anchors") > 0)
         if enrich:
             anchored = enrich(anchored)
-        if self._is_small or rows.isStreaming:
-            candidates = self._candidates(anchored)
-        else:
-            # The join will shuffle, so each word travels with a digest instead of its text.
-            keyed = anchored.withColumn("_digest", digest("text"))
-            found = self._candidates(keyed).select("_digest", *self._terms.columns).distinct()
-            candidates = keyed.join(found, "_digest")
+        candidates = anchored.withColumn("_anchor", F.explode("_anchors")).drop("_anchors")
+        if not self._is_small:
+            stretches = candidates.withColumnRenamed("_anchor", "term")
+            return sieve(stretches, self._terms, "term", max_rows=0).join(self._terms, "term")
         is_match = F.col("_is_word") | mentions("text", F.col("term"))
-        return candidates.where(is_match).drop("_anchors", "_anchor", "_is_word", "_digest")
-
-    def _candidates(self, anchored: DataFrame) -> DataFrame:
-        return anchored.withColumn("_anchor", F.explode("_anchors")).join(self._terms, "_anchor")
+        return candidates.join(self._terms, "_anchor").where(is_match).drop("_anchor", "_is_word")

@@ -91,14 +91,20 @@ def mean_records(means: DataFrame, key: Column) -> DataFrame:
     return to_records(means, value, "window_end", headers, key)
 
 
-def standing_means(records: DataFrame) -> DataFrame:
-    """Read :func:`mean_records` back. Of a window published repeatedly the last record stands."""
-    return records.groupBy(
+def read_means(records: DataFrame) -> DataFrame:
+    """Read :func:`mean_records` back, each with its topic, key and offset."""
+    return records.select(
         F.timestamp_micros(header("window_start")).alias("window_start"),
         F.timestamp_micros(header("window_end")).alias("window_end"),
         "topic",
         F.col("msg_key").cast("string").alias("msg_key"),
-    ).agg(
-        F.max_by(header("n"), "msg_offset").alias("n"),
-        F.max_by(codecs.as_number(F.col("msg_value")), "msg_offset").alias("avg_sentiment"),
+        "msg_offset",
+        header("n").alias("n"),
+        codecs.as_number(F.col("msg_value")).alias("avg_sentiment"),
     )
+
+
+def standing_means(records: DataFrame) -> DataFrame:
+    """Like :func:`read_means`, where of a window published repeatedly the last record stands."""
+    last = [F.max_by(name, "msg_offset").alias(name) for name in ("n", "avg_sentiment")]
+    return read_means(records).groupBy("window_start", "window_end", "topic", "msg_key").agg(*last)

@@ -54,22 +54,24 @@ def with_polarity(rows: DataFrame, scorer: Scorer) -> DataFrame:
     return weighed.select(*rows.columns, F.struct(*shares, "compound").alias("polarity"))
 
 
-def score_with_phrases(rows: DataFrame, lexicon: DataFrame, rule_words: DataFrame) -> DataFrame:
-    """Add the ``compound`` by all rules, those of :mod:`moodline.functions.phrases` included."""
+def score_with_phrases(
+    rows: DataFrame, lexicon: DataFrame, rule_words: DataFrame, idioms: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``compound`` by all rules, those of :mod:`moodline.functions.phrases` included.
 
-    def extended(table: DataFrame, entries: dict, value: str) -> DataFrame:
-        tied = {phrases.as_token(phrase): entry for phrase, entry in entries.items()}
-        others = table.select("token", value).where(~F.col("token").isin(*tied))
-        return others.unionByName(word_table(table.sparkSession, tied, value))
+    ``idioms`` (phrase, valence) add to the published ones and take precedence over them.
+    """
 
-    scorer = Scorer(
-        extended(lexicon, phrases.IDIOMS, "valence"),
-        extended(rule_words, phrases.RULE_PHRASES, "kind"),
-    )
-    text = F.col("text")
-    tied = rows.withColumns({"_untied": text, "text": phrases.tie_phrases(text)})
+    def extended(table: DataFrame, entries: DataFrame) -> DataFrame:
+        return table.join(entries, "token", "anti").select(entries.columns).union(entries)
+
+    spark = rows.sparkSession
+    valences = extended(lexicon, word_table(spark, phrases.IDIOMS, "valence"))
+    if idioms is not None:
+        valences = extended(valences, idioms.select(F.col("phrase").alias("token"), "valence"))
+    kinds = extended(rule_words, word_table(spark, phrases.RULE_PHRASES, "kind"))
     compound = valence.compound_of("hits", phrases.adjusted, valence.punctuation_gain())
-    read = scorer.read(tied).withColumn("text", F.col("_untied"))
+    read = Scorer(valences, kinds, phrases=True).read(rows)
     return read.select(*rows.columns, compound.alias("compound"))
 
 

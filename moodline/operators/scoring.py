@@ -1,4 +1,4 @@
-"""Score the texts of a table or stream against a lexicon."""
+"""Score the texts of a table against a lexicon."""
 
 from __future__ import annotations
 
@@ -12,25 +12,34 @@ from pyspark.sql import functions as F
 
 from moodline.functions import tokens, valence
 from moodline.functions.text import digest
-from moodline.operators.tuning import MAX_BROADCAST_ROWS, collect_if_small, with_column_once
+from moodline.operators.tuning import collect_if_small, join_salted, with_column_once
 from moodline.session import materialize
 
 
 class Scorer:
     """A lexicon (token, valence) with its rule words (token, kind), ready to score texts.
 
-    Up to ``max_broadcast_rows`` entries are broadcast, and scoring then needs no shuffle and no
-    state. A larger lexicon is joined to the texts instead, which a stream has to do inside
-    ``foreachBatch``.
+    Up to ``max_broadcast_rows`` entries are broadcast, and scoring then needs no shuffle. A larger
+    lexicon is joined to the texts instead. Streams score batch by batch, so either way suits them.
+
+    With ``phrases``, entries of several words match consecutive tokens. With ``as_of``, the lexicon
+    is a :func:`moodline.operators.lexicon.history`, read for each row at the time in that column.
     """
 
     def __init__(
         self,
         lexicon: DataFrame,
         rule_words: DataFrame,
-        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+        max_broadcast_rows: int | None = None,
+        *,
+        phrases: bool = False,
+        as_of: str | None = None,
     ):
-        self.vocabulary = lexicon.select("token", "valence").unionByName(
+        if phrases and as_of:
+            raise ValueError("Phrases cannot be read from a lexicon that changes over time.")
+        self._options = {"phrases": phrases, "moment": F.unix_micros(as_of) if as_of else None}
+        valences = lexicon.select("token", "valence", *(["since"] if as_of else []))
+        self.vocabulary = valences.unionByName(
             rule_words.select("token", "kind"), allowMissingColumns=True
         )
         self._broadcast = None
@@ -47,7 +56,8 @@ class Scorer:
         """
         prepared = rows if self._broadcast else self._with_entries(rows)
         text = F.col("text") if only is None else F.when(only, F.col("text"))
-        reading = tokens.read(text, self._broadcast or F.col("_entries"), keep_tokens)
+        vocabulary = self._broadcast or F.col("_entries")
+        reading = tokens.read(text, vocabulary, keep_tokens, **self._options)
         return with_column_once(prepared, "_reading", reading).select(*rows.columns, "_reading.*")
 
     def score(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
@@ -56,15 +66,15 @@ class Scorer:
 
     def _with_entries(self, rows: DataFrame) -> DataFrame:
         """Give each row the vocabulary entries that its own text needs."""
-        if rows.isStreaming:
-            raise ValueError("The lexicon is too large to broadcast; score inside foreachBatch.")
         keyed = rows.withColumn("_digest", digest("text"))
+        pieces = keyed.select("_digest", F.explode(tokens.lookup_keys("text")).alias("piece"))
+        by_first_word = self.vocabulary.select(
+            F.substring_index("token", " ", 1).alias("piece"), F.struct("*").alias("entry")
+        )
         entries = (
-            keyed.select("_digest", F.explode(tokens.lookup_keys("text")).alias("token"))
-            .distinct()
-            .join(self.vocabulary, "token")
+            join_salted(materialize(pieces.distinct()), by_first_word, "piece", "_digest")
             .groupBy("_digest")
-            .agg(F.collect_list(F.struct("token", "valence", "kind")).alias("_entries"))
+            .agg(F.collect_list("entry").alias("_entries"))
         )
         return keyed.join(materialize(entries), "_digest", "left").drop("_digest")
 

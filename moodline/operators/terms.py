@@ -92,6 +92,43 @@ def weighted_daily_means(matches: DataFrame) -> DataFrame:
     )
 
 
+def daily_shifts(matches: DataFrame) -> DataFrame:
+    """Per term and day, how much of the step from the day before is the same authors' doing.
+
+    ``same_voices_sentiment`` is the earlier day's mean, had its returning authors already
+    written in the later day's tone.
+    """
+    voice = ["term_id", "utc_day", "author_id"]
+    n, total, prior_n, prior_total = map(F.col, ["n", "total", "prior_n", "prior_total"])
+
+    def on_day(age: int, value: Column) -> Column:
+        return F.sum(F.when(F.col("age") == age, value))
+
+    return (
+        matches.select("*", F.explode(F.lit([0, 1])).alias("age"))
+        .withColumn("utc_day", F.date_add(utc_day("ts"), "age"))
+        .groupBy(voice)
+        .agg(
+            on_day(0, F.lit(1)).alias("n"),
+            on_day(0, F.col("sentiment")).alias("total"),
+            on_day(1, F.lit(1)).alias("prior_n"),
+            on_day(1, F.col("sentiment")).alias("prior_total"),
+        )
+        .groupBy("term_id", "utc_day")
+        .agg(
+            F.count(n + prior_n).alias("n_returning"),
+            F.count_if(prior_n.isNull()).alias("n_joined"),
+            F.count_if(n.isNull()).alias("n_left"),
+            (F.sum(prior_total) / F.sum(prior_n)).alias("prior_sentiment"),
+            (F.sum(F.coalesce(prior_n * total / n, prior_total)) / F.sum(prior_n)).alias(
+                "same_voices_sentiment"
+            ),
+            (F.sum(total) / F.sum(n)).alias("avg_sentiment"),
+        )
+        .dropna(subset=["prior_sentiment", "avg_sentiment"])
+    )
+
+
 def extreme_posts(matches: DataFrame, posts: DataFrame, k: int) -> DataFrame:
     """The ``k`` strongest posts on either side of each term's day. Only their texts are fetched."""
     compound = F.col("compound")

@@ -11,10 +11,21 @@ MAX_BROADCAST_ROWS = 500_000
 # The most tasks that the rows of one key are dealt over.
 _SALTS = 256
 
+# A Bloom filter has blocks of 4 KB, and 128 MB at most.
+_BLOCK_BITS = 2**15
+_MAX_BLOCKS = 2**15
+_BITS_PER_KEY = 16
+_PROBES = 3
+
+
+def fits_broadcast(n_rows: int, max_rows: int | None = None) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return n_rows <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
+
 
 def is_small(side: DataFrame, max_rows: int | None = None) -> bool:
     """Whether a narrow table may be broadcast. This reads it, so it should be a stored one."""
-    return side.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
+    return fits_broadcast(side.count(), max_rows)
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -22,8 +33,9 @@ def broadcast_if_small(side: DataFrame, max_rows: int | None = None) -> DataFram
     return F.broadcast(side) if is_small(side, max_rows) else side
 
 
-def collect_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+def collect_if_small(side: DataFrame, max_rows: int | None = None) -> pa.Table | None:
     """All rows of a narrow table if it proves small, else None. Reading stops at the bound."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     head = side.coalesce(1).limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows else None
 
@@ -45,18 +57,55 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str | list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join a table with few rows per key to rows among which one key may be very common.
 
-    A small table is broadcast. Otherwise the rows of a key are dealt over many tasks by their
-    ``spread_by`` column, and each row of the table is copied to just the tasks that need it.
-    Both sides are read twice, so they should be stored ones.
+    The rows of a key are dealt over many tasks by their ``spread_by`` column, and each row of the
+    table is copied to just the tasks that need it. The rows are read twice.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    salt = spare_name(rows, "_salt")
+    keys, salt = [key] if isinstance(key, str) else key, spare_name(rows, "_salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(copies, [key, salt], how).drop(salt)
+    copies = salted.select(*keys, salt).distinct().join(table, keys)
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | list[str],
+    spread_by: str,
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Broadcast a small table, else :func:`join_salted`. Both sides should be stored ones.
+
+    ``table_rows`` is a known bound on the table's size, which saves counting it.
+    """
+    if fits_broadcast(table.count() if table_rows is None else table_rows):
+        return rows.join(F.broadcast(table), key, how)
+    return join_salted(rows, table, key, spread_by, how)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, max_rows: int | None = None) -> DataFrame:
+    """Drop, with no shuffle of the rows, nearly all of those whose key is not among the wanted.
+
+    A few keys are broadcast as they are, and more as a Bloom filter of bounded size.
+    """
+    n_wanted = wanted.count()
+    if fits_broadcast(n_wanted, max_rows):
+        return rows.join(F.broadcast(wanted.select(key)), key, "semi")
+    n_blocks = min(n_wanted * _BITS_PER_KEY // _BLOCK_BITS + 1, _MAX_BLOCKS)
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks)).alias("_block")
+    probes = [F.pmod(F.xxhash64(F.lit(n), key), F.lit(_BLOCK_BITS)) for n in range(_PROBES)]
+    blocks = (
+        wanted.select(block, F.explode(F.array(*probes)).alias("bit"))
+        .groupBy("_block")
+        .agg(F.bitmap_construct_agg("bit").alias("_bits"))
+    )
+    placed = rows.select("*", block).join(F.broadcast(blocks), "_block")
+    for bit in probes:
+        byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10)
+        placed = placed.where(F.getbit(byte.cast("int"), bit % 8) == 1)
+    return placed.drop("_block", "_bits")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from moodline import defaults
 from moodline.functions.clock import HOUR, floor_time, interval, shift
 from moodline.functions.valence import rescale, ten_thousandths
+from moodline.operators.ordered import Running, running_totals
+
+NEUTRAL = 0.5
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,11 @@ def pooled_count_and_mean() -> list[Column]:
     return [F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("avg_sentiment")]
 
 
+def mean_by(count: str) -> Callable[[str], Column]:
+    """The aggregate that pools a column of means, each over ``count`` values; null over none."""
+    return lambda mean: F.try_divide(F.sum(F.col(mean) * F.col(count)), F.sum(count))
+
+
 def exact_total() -> Column:
     """The aggregate ``total_e4``: compounds summed in ten-thousandths, free of rounding."""
     return F.sum(ten_thousandths(F.col("compound"))).alias("total_e4")
@@ -132,3 +140,30 @@ def long_window_means(rows: DataFrame, windows: Windows, keys: Sequence[str]) ->
     panes = panes.repartition(*keys, floor_time("window_end", 8 * windows.length))
     repeated = echo(panes, "window_end", windows.step, windows.n_panes - 1)
     return repeated.groupBy(*keys, "window_end").agg(*pooled_count_and_mean())
+
+
+def chart_errors(scores: DataFrame, window_seconds: Sequence[int]) -> DataFrame:
+    """Per topic and window length, how far scores lie from the mean on show when they come.
+
+    That is the mean of the last window with a score, or neutral before the first. A window's
+    squared errors follow from its count, mean and variance, so scores are reduced to those first.
+    """
+    keys, n, mean = ["topic", "window_seconds"], F.col("n"), F.col("avg_sentiment")
+    moment = F.unix_micros("ts")
+    start = moment - F.pmod(moment, F.col("window_seconds").cast("long") * 1_000_000)
+    windows = (
+        scores.withColumn("window_seconds", F.explode(F.lit(sorted(set(window_seconds)))))
+        .groupBy(*keys, start.alias("start"))
+        .agg(*count_and_mean(), F.var_pop("sentiment").alias("variance"))
+    )
+    previous = {"previous": Running("max", F.struct("start", mean))}
+    miss = mean - F.coalesce("previous.avg_sentiment", F.lit(NEUTRAL))
+    return (
+        running_totals(windows, keys, ["start"], previous)
+        .groupBy(keys)
+        .agg(
+            F.count("*").alias("n_windows"),
+            F.sum(n).alias("n"),
+            F.sqrt(F.sum(n * (F.col("variance") + miss * miss)) / F.sum(n)).alias("rmse"),
+        )
+    )

@@ -23,7 +23,8 @@ from moodline.sources.topics import FolderTopics
 TIMELINE_SCHEMA = "ts timestamp, utc_day date, n bigint, sentiment double"
 
 LOADED_WINDOWS_SCHEMA = """
-    window_start timestamp, utc_day date, n bigint, total double, n_loads int, last_load date"""
+    window_start timestamp, utc_day date, n bigint, total double, n_loads int, last_load date,
+    shares array<struct<load_day: date, n: bigint, total: double>>"""
 
 
 def daily_timeline(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -88,32 +89,38 @@ def arrival_vs_event_means(
     return timelines.by_creation_and_arrival(_scored_tracked_posts(Archive(spark, data_dir), term))
 
 
-def merge_load(table: PartitionedTable, windows: DataFrame, load_day: date) -> None:
-    """Add one load's window totals to the table, rewriting only the days that it touches.
+def _load_name(load_day: date, n_posts: int) -> str:
+    return f"{load_day.isoformat()}_{n_posts}"
 
-    A load takes effect whole or not at all, and one that the table already has is ignored.
+
+def merge_load(table: PartitionedTable, windows: DataFrame, load_day: date, name: str) -> None:
+    """Put one load's window totals into the table, rewriting only the days that it touches.
+
+    A window keeps each load's share apart, so a load that has grown replaces its earlier self. It
+    takes effect whole or not at all.
     """
-    if load_day.isoformat() in table.loads():
-        return
     added = windows.select(
         "window_start",
         utc_day("window_start").alias("utc_day"),
+        F.lit(load_day).alias("load_day"),
         "n",
         "total",
-        F.lit(1).alias("n_loads"),
-        F.lit(load_day).alias("last_load"),
     )
     merged = (
         table.read()
         .where(F.col("utc_day").isin(_distinct_days(added, "utc_day")))
+        .select("window_start", "utc_day", F.inline("shares"))
+        .where(F.col("load_day") != load_day)
         .unionByName(added)
         .groupBy("window_start", "utc_day")
         .agg(
-            *[F.sum(name).alias(name) for name in ("n", "total", "n_loads")],
-            F.max("last_load").alias("last_load"),
+            *[F.sum(total).alias(total) for total in ("n", "total")],
+            F.count("*").cast("int").alias("n_loads"),
+            F.max("load_day").alias("last_load"),
+            F.collect_list(F.struct("load_day", "n", "total")).alias("shares"),
         )
     )
-    table.replace(merged, load_day.isoformat())
+    table.replace(merged, name)
 
 
 def _distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -125,31 +132,47 @@ def upsert_late_posts(
 ) -> DataFrame:
     """Keep a stored timeline right as daily loads bring late posts, and return the table.
 
-    A load is the posts of one finished UTC day of arrival. Loads that the table has are not
-    scored again; the others are scored in one pass and merged in date order.
+    A load is the posts of one UTC day of arrival, and is known by that day and their number. So
+    the job may run at any time of day: loads that the table has are not scored again, and those
+    that are new or have grown are scored in one pass and merged in date order.
     """
     archive, folder = Archive(spark, data_dir), output or work_folder(spark, "loads")
     table = PartitionedTable(spark, folder, LOADED_WINDOWS_SCHEMA, "utc_day")
-    load_day = F.col("load_day")
-    pending = (
+    load_day, merged = F.col("load_day"), table.loads()
+    sizes = archive.table("posts").groupBy(utc_day("received_at")).count().collect()
+    pending = {day: name for day, n in sorted(sizes) if (name := _load_name(day, n)) not in merged}
+    posts = (
         tracked(archive.english_posts("ts"), term)
         .withColumn("load_day", utc_day("received_at"))
-        .where(~load_day.isin([date.fromisoformat(load) for load in table.loads()]))
+        .where(load_day.isin(list(pending)))
     )
-    windows = materialize(window_means(archive.scorer().score(pending), keys=["load_day"]))
-    for day in _distinct_days(windows, "load_day"):
-        merge_load(table, windows.where(load_day == day), day)
+    windows = materialize(window_means(archive.scorer().score(posts), keys=["load_day"]))
+    for day, name in pending.items():
+        merge_load(table, windows.where(load_day == day), day, name)
     mean = (F.col("total") / F.col("n")).alias("avg_sentiment")
     return table.read().select("window_start", "n", mean, "n_loads", "last_load")
 
 
-def _publish(outgoing: DataFrame, topic: str, output: str | None) -> DataFrame:
-    spark = outgoing.sparkSession
-    topics = FolderTopics(spark, output or work_folder(spark, "topics"))
-    topics.publish(outgoing, topic, producer=f"backfill-{uuid.uuid4()}")
+def _topics(spark: SparkSession, output: str | None) -> FolderTopics:
+    return FolderTopics(spark, output or work_folder(spark, "topics"))
+
+
+def _refill(topics: FolderTopics, topic: str, missing: DataFrame) -> DataFrame:
+    topics.publish(missing, topic, producer=f"backfill-{uuid.uuid4()}")
     return topics.read(topic)
 
 
+def _refill_posts(values: DataFrame, topic: str, output: str | None) -> DataFrame:
+    """Publish those (post_id, ts, value) that the topic lacks, and return all that it then has."""
+    topics, post_id = _topics(values.sparkSession, output), records.header("post_id")
+    values = values.toDF("post_id", "ts", "value")
+    held = topics.read(topic).select(post_id, "ts", F.col("msg_value").cast("string"))
+    missing = values if held.isEmpty() else values.exceptAll(held)
+    sent = records.to_records(missing, F.col("value"), "ts", {"post_id": F.col("post_id")})
+    content = _refill(topics, topic, sent)
+    return content.select(post_id.alias("post_id"), "topic", "ts", "msg_key", "msg_value")
+
+
 def sink_text(
     spark: SparkSession,
     data_dir: str,
@@ -160,10 +183,7 @@ def sink_text(
 ) -> DataFrame:
     """Refill the topic of texts from the archived posts about a term, and return its content."""
     posts = tracked(Archive(spark, data_dir).table("posts"), term)
-    texts = records.to_records(posts, F.col("text"), "received_at", {"post_id": F.col("post_id")})
-    return _publish(texts, topic, output).select(
-        records.header("post_id").alias("post_id"), "topic", "ts", "msg_key", "msg_value"
-    )
+    return _refill_posts(posts.select("post_id", "received_at", "text"), topic, output)
 
 
 def sink_scores(
@@ -177,11 +197,8 @@ def sink_scores(
     """Refill the topic of scores from the dated posts about a term, and return its content."""
     posts = _scored_tracked_posts(Archive(spark, data_dir), term)
     value = codecs.format_number(F.col("sentiment"))
-    scores = records.to_records(posts, value, "ts", {"post_id": F.col("post_id")})
-    sentiment = codecs.as_number(F.col("msg_value")).alias("sentiment")
-    return _publish(scores, topic, output).select(
-        records.header("post_id").alias("post_id"), "topic", "ts", "msg_key", sentiment
-    )
+    content = _refill_posts(posts.select("post_id", "ts", value), topic, output)
+    return content.withColumn("sentiment", codecs.as_number(F.col("msg_value"))).drop("msg_value")
 
 
 def sink_averages(
@@ -193,7 +210,15 @@ def sink_averages(
     window: timedelta = defaults.WINDOW,
     output: str | None = None,
 ) -> DataFrame:
-    """Refill the topic of means from the log of scores, and return its content."""
+    """Refill the topic of means from the log of scores, and return its content.
+
+    Only windows that the topic lacks, or has with another mean, are published.
+    """
+    topics = _topics(spark, output)
     scores = records.numbers(Archive(spark, data_dir).log("score_messages").read(source_topic))
-    means = records.mean_records(window_means(scores, Windows(window)), key=F.lit(topic))
-    return records.standing_means(_publish(means, topic, output))
+    means, held = window_means(scores, Windows(window)), records.standing_means(topics.read(topic))
+    same = [means[name] == held[name] for name in ("window_start", "window_end", "n")]
+    # The order in which scores are added moves a mean's last digits.
+    same.append(F.abs(means.avg_sentiment - held.avg_sentiment) < 1e-12)
+    sent = records.mean_records(means.join(held, same, "anti"), key=F.lit(topic))
+    return records.standing_means(_refill(topics, topic, sent))

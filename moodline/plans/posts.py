@@ -11,15 +11,16 @@ from moodline.operators import feed
 from moodline.operators.matching import in_language, tracked
 from moodline.session import work_folder
 from moodline.sources.archive import Archive
+from moodline.sources.tables import next_version, write_marked
 
 
 def source_posts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the landed feed into a typed table of posts, setting broken lines aside.
 
-    One pass writes both below the new folder ``output``: the posts to ``kind=status``, and lines
+    One pass writes both as a new version in ``output``: the posts to ``kind=status``, and lines
     that are no JSON object, with their payload, to ``kind=broken``. The posts are returned.
     """
-    output = output or work_folder(spark, "posts")
+    version = next_version(spark, output or work_folder(spark, "posts"))
     kind = F.col("kind")
     lines = (
         feed.parse_lines(Archive(spark, data_dir).texts("status_lines"))
@@ -27,14 +28,15 @@ def source_posts(spark: SparkSession, data_dir: str, *, output: str | None = Non
         .withColumn("payload", F.when(kind == "broken", F.col("payload")))
         .select(*feed.POST_COLUMNS, "payload", kind)
     )
-    lines.write.partitionBy("kind").parquet(output)
-    stored = spark.read.schema(lines.schema).parquet(output)
+    write_marked(lines, version, "kind")
+    stored = spark.read.schema(lines.schema).parquet(version)
     return stored.where(kind == "status").select(feed.POST_COLUMNS)
 
 
 def project_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every status in the raw feed, which is all that scoring needs of it."""
-    return feed.statuses(Archive(spark, data_dir).texts("status_lines")).select("line_id", "text")
+    lines = Archive(spark, data_dir).texts("status_lines")
+    return feed.status_texts(lines).select("line_id", "text")
 
 
 def feed_health(

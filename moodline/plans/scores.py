@@ -11,9 +11,9 @@ from moodline.operators.copies import once_per_post
 from moodline.operators.matching import in_language
 from moodline.operators.scoring import Scorer
 from moodline.session import materialize, work_folder
-from moodline.sources import schemas
 from moodline.sources.archive import Archive
-from moodline.sources.tables import BatchLog, KeyedTable
+from moodline.sources.lexicons import read_lexicon
+from moodline.sources.tables import KeyedTable, latest_version, next_version, write_marked
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def score_special_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post with idioms, "never so", "least", "kind of" and shouted degree words too."""
     archive = Archive(spark, data_dir)
     words = archive.table("lexicon"), archive.table("rule_words")
-    return once_per_post(score_details.score_with_phrases(archive.texts(), *words))
+    idioms = archive.table("idioms") if archive.has("idioms") else None
+    return once_per_post(score_details.score_with_phrases(archive.texts(), *words, idioms))
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,39 +78,38 @@ def sampled_hourly_sentiment(
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored compound of every post. Its batch numbers are versions of the lexicon."""
+    """The stored compound of every post."""
     return KeyedTable(spark, f"{folder}/scores", "post_id bigint, compound double", ["post_id"])
 
 
-def lexicon_version(spark: SparkSession, folder: str, version: int) -> BatchLog:
-    """A stored version of the lexicon, which is written once."""
-    return BatchLog(spark, f"{folder}/lexicon-{version}", schemas.LEXICON)
+def store_lexicon(entries: DataFrame, folder: str) -> DataFrame:
+    """Write a lexicon as a new version, unless it equals the last one, and read it back."""
+    spark = entries.sparkSession
+    last = read_lexicon(spark, folder) if latest_version(spark, folder) else None
+    if last is None or not entries.exceptAll(last).union(last.exceptAll(entries)).isEmpty():
+        write_marked(entries, next_version(spark, folder))
+    return read_lexicon(spark, folder)
 
 
 def rescore_after_lexicon_edits(
-    spark: SparkSession, data_dir: str, *, version: int = 1, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Apply the pending lexicon edits, update the stored scores and report those that changed.
 
-    The edited lexicon is stored as ``version``. On first use the score table is filled by the
-    unedited lexicon, version 0. Only posts with an edited token are scored again, and running a
-    version twice gives the same report and changes nothing.
+    The edited lexicon becomes a version in ``output/lexicon``. Each text is scored by both
+    lexicons where it lies, and only scores that the table lacks or has otherwise are merged. So
+    new edits and new posts leave what a first run would, and a run without any changes nothing.
     """
     archive, output = Archive(spark, data_dir), output or work_folder(spark, "scores")
-    posts, edits = archive.texts().where("text is not null"), archive.table("lexicon_edits")
+    edited = lexicon.apply_edits(archive.table("lexicon"), archive.table("lexicon_edits"))
+    scorer = Scorer(store_lexicon(edited, f"{output}/lexicon"), archive.table("rule_words"))
+    as_given = archive.scorer().score(archive.texts().where("text is not null"))
+    posts = as_given.select("post_id", "text", F.col("compound").alias("old_compound"))
+    both = materialize(once_per_post(scorer.score(posts), "old_compound"))
+
     scores = score_table(spark, output)
-    scores.upsert(once_per_post(archive.scorer().score(posts)), 0)
-
-    edited = lexicon_version(spark, output, version)
-    edited.append(lexicon.apply_edits(archive.table("lexicon"), edits), 0)
-    scorer = Scorer(edited.read(), archive.table("rule_words"))
-    previous = scores.read(before=version).withColumnRenamed("compound", "old_compound")
-    changes = materialize(
-        once_per_post(scorer.score(lexicon.touched_by(posts, edits)))
-        .join(previous, "post_id")
-        .where(F.col("compound") != F.col("old_compound"))
-    )
-    scores.upsert(changes, version)
-    return changes.select("post_id", "old_compound", "compound", "sentiment").withColumnsRenamed(
-        {"compound": "new_compound", "sentiment": "new_sentiment"}
-    )
+    outdated = both.join(scores.read(), ["post_id", "compound"], "anti")
+    if not outdated.isEmpty():
+        scores.upsert(outdated, scores.last_batch() + 1)
+    changes = both.where(F.col("compound") != F.col("old_compound"))
+    return changes.withColumnsRenamed({"compound": "new_compound", "sentiment": "new_sentiment"})

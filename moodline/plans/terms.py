@@ -40,6 +40,14 @@ def term_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.weighted_daily_means(matches)
 
 
+def explain_term_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a term's mean moved from one day to the next by a change of tone or of speakers."""
+    archive = Archive(spark, data_dir)
+    posts, columns = archive.english_posts("ts", "author_id"), ("ts", "author_id")
+    matches = terms.scored_matches(posts, archive.scorer(), archive.matcher(), *columns)
+    return terms.daily_shifts(matches)
+
+
 def term_extreme_posts(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """The most positive and most negative original posts behind each term's day."""
     archive = Archive(spark, data_dir)

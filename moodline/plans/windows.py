@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from moodline import defaults
 from moodline.functions.codecs import parse_number
 from moodline.operators.records import numbers
-from moodline.operators.windows import Windows, long_window_means, window_means
+from moodline.operators.windows import Windows, chart_errors, long_window_means, window_means
 from moodline.sources.archive import Archive
 
 
@@ -63,3 +64,10 @@ def long_rolling_mean(
     """A smooth trend line per monitor: the mean of a long window, refreshed every slide."""
     scores = numbers(Archive(spark, data_dir).table("score_messages"))
     return long_window_means(scores, Windows(window, slide), keys=["topic"])
+
+
+def tune_window_length(
+    spark: SparkSession, data_dir: str, *, window_seconds: Sequence[int] = (2, 10, 60, 600, 3600)
+) -> DataFrame:
+    """Help choose a window length: how well each one's mean foretells the scores that follow."""
+    return chart_errors(numbers(Archive(spark, data_dir).table("score_messages")), window_seconds)

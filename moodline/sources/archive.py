@@ -28,6 +28,10 @@ class Archive:
         reader = self.spark.read.schema(schemas.TABLES[name])
         return reader.parquet(files.escape_glob(self.path(name)))
 
+    def has(self, name: str) -> bool:
+        """Whether the archive holds a table."""
+        return bool(files.glob(self.spark, str(self.folder), f"{name}.parquet"))
+
     def texts(self, name: str = "posts") -> DataFrame:
         """A table whose texts are about to be parsed or scored, spread over all cores."""
         return files.spread(self.table(name), self.path(name))

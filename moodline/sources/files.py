@@ -36,6 +36,26 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, unless the path is taken. Returns whether it was free."""
+    file_system, location = _locate(spark, path)
+    return file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another name. On all but object stores this is a single step."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def share_of_bytes(spark: SparkSession, path: str, n_shares: int) -> int:
+    """One of so many equal shares of the bytes at a path, rounded up by half a file."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() // n_shares + summary.getLength() // (2 * summary.getFileCount() + 1)
+
+
 def _walk(spark: SparkSession, path: str) -> Iterator:
     file_system, location = _locate(spark, path)
     listing = file_system.listFiles(location, True)
@@ -74,17 +94,18 @@ def watch_pattern(path: str) -> str:
     return escape_glob(parent) + separator + "{" + escape_glob(name).replace(",", r"\,") + "}"
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of files at any depth, which works off a backlog in batches of bounded size."""
+def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of files at any depth, which works off a backlog in batches of bounded size.
+
+    ``batch_bytes`` can only lower that bound. A batch has at least one file.
+    """
+    bound = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", min(bound, batch_bytes or bound))
 
 
 def stream_parquet(
-    spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, pattern: str, schema: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files at and below a pattern as a stream."""
-    return stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)
+    return stream_reader(spark, batch_bytes).schema(schema).parquet(pattern)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.sources import files, schemas
@@ -11,21 +15,37 @@ FORMATS = ("jsonl", "parquet")
 
 
 def stream_feed(
-    spark: SparkSession, path: str, file_format: str = "jsonl", files_per_batch: int | None = None
+    spark: SparkSession, path: str, file_format: str = "jsonl", batch_bytes: int | None = None
 ) -> DataFrame:
     """The lines of landed files as a stream of :data:`moodline.sources.schemas.FEED_LINE`.
 
     Parquet files have those columns. Plain or compressed JSON lines count as received when their
-    file was written, and their ``line_id`` is a hash of file and content.
+    file was written. Their ``line_id`` is a 64-bit hash of their file and their place in it.
     """
     pattern = files.watch_pattern(path)
     if file_format == "parquet":
-        return files.stream_parquet(spark, pattern, schemas.FEED_LINE, files_per_batch)
+        return files.stream_parquet(spark, pattern, schemas.FEED_LINE, batch_bytes)
     if file_format != "jsonl":
         raise ValueError(f"Unknown format {file_format!r}; choose one of {', '.join(FORMATS)}.")
-    lines = files.stream_reader(spark, files_per_batch).text(pattern)
+    lines = files.stream_reader(spark, batch_bytes).text(pattern)
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
     return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+        F.xxhash64(split, _place_in(split)).alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
     )
+
+
+def _place_in(split: Column) -> Column:
+    """Number the rows of each file split as they are read. Streams have no such function."""
+
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        n_read: dict[int, int] = {}
+        for splits in map(np.asarray, batches):
+            places = np.zeros(len(splits), np.int64)
+            for one, n in zip(*np.unique(splits, return_counts=True)):
+                places[splits == one] = n_read.get(one, 0) + np.arange(n)
+                n_read[one] = n_read.get(one, 0) + n
+            yield pa.array(places)
+
+    return F.arrow_udf(number, "long").asNondeterministic()(split)

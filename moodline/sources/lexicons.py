@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodline.operators.scoring import Scorer, word_table
 from moodline.sources import schemas
+from moodline.sources.tables import latest_version
 
 # Everyday words and emoticons by valence, from -4 to 4. Enough to try a monitor, not to trust it.
 STARTER_LEXICON = {
@@ -41,10 +42,11 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """A lexicon from Parquet, or from a ``.txt`` or ``.tsv`` file as lexicons are published.
 
     There each line has a token, a tab and a valence; further fields are ignored. Tokens are
-    lower-cased, and those that then come twice get their mean valence.
+    lower-cased, and those that then come twice get their mean valence. Of a folder of versions,
+    the newest is read.
     """
     if not path.endswith((".txt", ".tsv")):
-        return spark.read.schema(schemas.LEXICON).parquet(path)
+        return spark.read.schema(schemas.LEXICON).parquet(latest_version(spark, path) or path)
     fields = F.split("value", "\t")
     return (
         spark.read.text(path)

@@ -24,6 +24,7 @@ TABLES = {
     "post_labels": "post_id bigint, polarity int, fold string",
     "lexicon": LEXICON,
     "rule_words": RULE_WORDS,
+    "idioms": "phrase string, valence double",
     "lexicon_edits": "edit_id bigint, edited_at timestamp, token string, valence double",
     "tracked_terms": "term_id bigint, term string",
     "documents": "doc_id bigint, text string, lang string",

@@ -1,9 +1,9 @@
 """Parquet tables that a job can write again after a failure without harm.
 
 Every write goes to a new folder and counts once Spark has left its ``_SUCCESS`` marker there.
-Nothing is renamed, overwritten or deleted, so readers never meet half a write, on object stores
-either, and a failed rerun leaves the table as it was. ``superseded`` names the folders that
-housekeeping may remove.
+Nothing is overwritten or deleted, so readers never meet half a write, on object stores either,
+and a failed rerun leaves the table as it was. ``superseded`` names the folders that housekeeping
+may remove.
 """
 
 from __future__ import annotations
@@ -19,11 +19,33 @@ from pyspark.sql.types import StructType
 
 from moodline.sources import files
 
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def write_marked(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new Parquet folder with its marker, also where the cluster has those turned off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A new path in a folder of versions, for a table or model that replaces the last one."""
+    tried = [int(_label(path, "version")) for path in files.glob(spark, folder, "version=*")]
+    return f"{folder}/version={max(tried, default=0) + 1:08d}"
+
+
+def latest_version(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest version in a folder that was written as far as its ``marker``."""
+    complete = files.glob(spark, folder, f"version=*/{marker}")
+    return f"{folder}/version={_label(complete[-1], 'version')}" if complete else None
+
+
+def _attempt() -> str:
+    return f"attempt=a{uuid.uuid4().hex}"
+
 
 def _commit(rows: DataFrame, schema: str, folder: str, *partition_by: str) -> None:
-    writer = rows.to(StructType.fromDDL(schema)).write.partitionBy(*partition_by)
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(f"{folder}/attempt=a{uuid.uuid4().hex}")
+    write_marked(rows.to(StructType.fromDDL(schema)), f"{folder}/{_attempt()}", *partition_by)
 
 
 def _commits(spark: SparkSession, path: str, pattern: str) -> list[str]:
@@ -42,20 +64,47 @@ def _read(spark: SparkSession, schema: str, folders: Collection[str], **options:
     return spark.read.schema(schema).options(**options).parquet(*map(files.escape_glob, folders))
 
 
+@dataclass(frozen=True)
 class BatchLog:
-    """A table that only grows, by numbered batches. A number that it has seen is ignored."""
+    """A table that only grows, by numbered batches. A number that it has seen is ignored.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    A file stream knows nothing of markers. So if the table is ``streamed``, a batch is written
+    under a hidden name and gets its real one when it is complete.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    streamed: bool = False
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless an earlier attempt has."""
-        if not _commits(self.spark, self.path, f"batch={batch_id}"):
-            _commit(rows, self.schema, f"{self.path}/batch={batch_id}")
+        if self.has(batch_id):
+            return
+        folder, attempt = f"{self.path}/batch={batch_id}", _attempt()
+        if self.streamed:
+            write_marked(rows.to(StructType.fromDDL(self.schema)), f"{folder}/.{attempt}")
+            files.rename(self.spark, f"{folder}/.{attempt}", f"{folder}/{attempt}")
+        else:
+            _commit(rows, self.schema, folder)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return _read(self.spark, self.schema, _commits(self.spark, self.path, "batch=*"))
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is complete."""
+        return bool(_commits(self.spark, self.path, f"batch={batch_id}"))
+
+    def last_batch(self) -> int:
+        """The greatest number of a complete batch, or -1."""
+        complete = _commits(self.spark, self.path, "batch=*")
+        return max((int(_label(folder, "batch")) for folder in complete), default=-1)
+
+    def read(self, batch_id: int | str = "*") -> DataFrame:
+        """The rows of all batches, or of one."""
+        return read_batches(self.spark, self.path, f"batch={batch_id}", self.schema)
+
+
+def read_batches(spark: SparkSession, path: str, pattern: str, schema: str) -> DataFrame:
+    """The complete batches, of one log or of several, whose folders match a pattern."""
+    return _read(spark, schema, _commits(spark, path, pattern))
 
 
 @dataclass(frozen=True)
@@ -69,7 +118,8 @@ class KeyedTable:
     A batch writes only its changes, as one segment, and reading merges the segments. Every
     ``merge_factor`` segments of like size are rewritten as one, so both their number and the
     rewrites of a row grow with the logarithm of the batches. A factor of 1 rewrites the whole
-    table each time, which suits small tables with many readers.
+    table each time, which suits small tables with many readers. Segments are range-sorted by
+    the key column ``time``, if one is named, so that a filter on it skips most of their files.
     """
 
     spark: SparkSession
@@ -80,6 +130,7 @@ class KeyedTable:
     newest_by: Sequence[str] = ("_batch",)
     drop_zero: str | None = None
     merge_factor: int = 8
+    time: str | None = None
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch that has at most one row per key, unless it has been applied before."""
@@ -89,12 +140,20 @@ class KeyedTable:
         """Like :meth:`upsert`, for a batch that may have several rows per key."""
         self._apply(rows, batch_id, has_repeats=True)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
+    def read(self, before: int | None = None, only: Selection | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch.
+
+        ``only`` picks rows by their key ahead of the merge, so the others are never shuffled.
+        """
         segments = self._segments(before)
         rows = _read(self.spark, self._stored_schema, segments.values())
+        rows = only(rows).select(rows.columns) if only and segments else rows
         return (self._reduce(rows) if len(segments) > 1 else rows).drop("_batch")
 
+    def last_batch(self) -> int:
+        """The number of the last batch that was applied, or -1."""
+        return max(self._segments(None), default=-1)
+
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last batch will need again."""
         current = self._segments(None)
@@ -117,9 +176,11 @@ class KeyedTable:
         rows = rows.withColumn("_batch", F.lit(batch_id))
         if absorbed:
             stored = _read(self.spark, self._stored_schema, absorbed)
-            rows = stored.unionByName(rows.select(stored.columns))
+            rows = rows.select(stored.columns).unionByName(stored)
         if absorbed or has_repeats:
             rows = self._reduce(rows)
+        if self.time:
+            rows = rows.orderBy(self.time, *(name for name in self.key if name != self.time))
         _commit(rows, self._stored_schema, f"{self.path}/batch={batch_id}/from={first}")
 
     def _segment(self, last: int) -> str | None:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import count
 from operator import or_
 from typing import Literal, Protocol
 
@@ -20,10 +21,16 @@ from pyspark.sql import functions as F
 
 from moodline.operators.tuning import broadcast_if_small
 from moodline.sources import files, schemas
-from moodline.sources.tables import BatchLog
+from moodline.sources.tables import BatchLog, read_batches
 
 StartPosition = Literal["earliest", "latest"] | datetime
 
+# The records per core in a batch from Kafka, unless the options say otherwise.
+_RECORDS_PER_CORE = 1_000_000
+
+# The connector cannot set a record's time, so it travels in this header, in microseconds.
+_TIME_HEADER = "moodline.ts"
+
 
 class TopicSource(Protocol):
     """Something that topics can be consumed from."""
@@ -67,14 +74,13 @@ def in_topics(topics: str | Sequence[str]) -> Column:
 class TopicLog:
     """A Parquet file or folder with the captured records of any number of topics."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
-        self.spark, self.path, self.files_per_batch = spark, path, files_per_batch
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
+        self.spark, self.path, self.batch_bytes = spark, path, batch_bytes
 
     def read(self, topics: str | Sequence[str] = "*") -> DataFrame:
         """All that the topics hold now."""
         reader = self.spark.read.schema(schemas.RECORD).option("recursiveFileLookup", True)
-        locations = map(files.escape_glob, self._locations(topics))
-        return reader.parquet(*locations).where(in_topics(topics))
+        return reader.parquet(files.escape_glob(self.path)).where(in_topics(topics))
 
     def subscribe(
         self, topics: str | Sequence[str], checkpoint: str, start: StartPosition = "earliest"
@@ -82,7 +88,7 @@ class TopicLog:
         """See :meth:`TopicSource.subscribe`."""
         _check_start(start)
         records = files.stream_parquet(
-            self.spark, self._pattern(topics), schemas.RECORD, self.files_per_batch
+            self.spark, self._pattern(topics), schemas.RECORD, self.batch_bytes
         ).where(in_topics(topics))
         if start == "earliest":
             return records
@@ -109,33 +115,44 @@ class TopicLog:
     def _pattern(self, topics: str | Sequence[str]) -> str:
         return files.watch_pattern(self.path)
 
-    def _locations(self, topics: str | Sequence[str]) -> list[str]:
-        return [self.path]
-
 
 class FolderTopics(TopicLog):
     """A folder with one subfolder per topic, for running the jobs without a broker."""
 
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
+        super().__init__(spark, path, batch_bytes)
+        self._turns: dict[str, Iterator[int]] = {}
+
     def publish(self, records: DataFrame, topic: str, producer: str, batch_id: int = 0) -> None:
-        """See :meth:`TopicSink.publish`. A producer's offsets rise from batch to batch."""
+        """See :meth:`TopicSink.publish`. Offsets rise from batch to batch, whoever sends them."""
         row_bits = 33
         row_no = F.monotonically_increasing_id().bitwiseAND((1 << row_bits) - 1)
         placed = records.withColumns(
             {
                 "topic": F.lit(_names(topic)[0]),
                 "partition_no": F.spark_partition_id(),
-                "msg_offset": row_no + (batch_id << row_bits),
+                "msg_offset": row_no + (self._take_turn(topic) << row_bits),
             }
         )
         folder = f"{self.path}/{topic}/{hashlib.sha256(producer.encode()).hexdigest()[:16]}"
-        BatchLog(self.spark, folder, schemas.RECORD).append(placed, batch_id)
+        BatchLog(self.spark, folder, schemas.RECORD, streamed=True).append(placed, batch_id)
+
+    def read(self, topics: str | Sequence[str] = "*") -> DataFrame:
+        """All batches that have been published in full."""
+        pattern = f"{self._subfolders(topics)}/*/batch=*"
+        return read_batches(self.spark, self.path, pattern, schemas.RECORD)
+
+    def _take_turn(self, topic: str) -> int:
+        """The topic's next number. It goes to the producer that first creates its file."""
+        folder = f"{self.path}/{topic}/.turns"
+        if topic not in self._turns:
+            taken = [int(path.rpartition("/")[2]) for path in files.glob(self.spark, folder, "*")]
+            self._turns[topic] = count(max(taken, default=-1) + 1)
+        return next(n for n in self._turns[topic] if files.create_new(self.spark, f"{folder}/{n}"))
 
     def _pattern(self, topics: str | Sequence[str]) -> str:
         return f"{files.escape_glob(self.path)}/{self._subfolders(topics)}"
 
-    def _locations(self, topics: str | Sequence[str]) -> list[str]:
-        return files.glob(self.spark, self.path, self._subfolders(topics))
-
     @staticmethod
     def _subfolders(topics: str | Sequence[str]) -> str:
         return "{" + ",".join(_names(topics)) + "}"
@@ -149,10 +166,11 @@ class KafkaTopics:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def source_options(self, topics: str | Sequence[str], start: StartPosition) -> dict[str, str]:
-        """The connector's options for a subscription."""
+        """The connector's options for a subscription, in batches of bounded size."""
         _check_start(start)
         names = _names(topics)
-        options = {**self.options, "includeHeaders": "true"}
+        bound = self.spark.sparkContext.defaultParallelism * _RECORDS_PER_CORE
+        options = {"maxOffsetsPerTrigger": str(bound), **self.options, "includeHeaders": "true"}
         if any(name.endswith("*") for name in names):
             options["subscribePattern"] = "|".join(re.escape(n).replace(r"\*", ".*") for n in names)
         else:
@@ -172,31 +190,38 @@ class KafkaTopics:
         return from_kafka(reader.load())
 
     def publish(self, records: DataFrame, topic: str, producer: str, batch_id: int = 0) -> None:
-        """See :meth:`TopicSink.publish`. Kafka stamps each record with the time it is sent."""
+        """See :meth:`TopicSink.publish`."""
         to_kafka(records).write.format("kafka").options(**self.options, topic=topic).save()
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """The connector's rows as records. Of headers with equal keys the last one counts."""
+    """The connector's rows as records. Of headers with equal keys the last one counts.
+
+    A record has the time that :func:`to_kafka` sent along, or else the broker's.
+    """
     keys, values = F.reverse("headers.key"), F.reverse("headers.value")
     distinct_keys = F.array_distinct(keys)
     last_values = F.transform(
         distinct_keys, lambda key: F.element_at(values, F.array_position(keys, key).cast("int"))
     )
+    headers = F.map_from_arrays(distinct_keys, last_values.cast("array<string>"))
+    sent_time = F.timestamp_micros(headers[_TIME_HEADER].try_cast("long"))
     return messages.select(
         "topic",
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("ts"),
+        F.coalesce(sent_time, "timestamp").alias("ts"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        F.map_from_arrays(distinct_keys, last_values.cast("array<string>")).alias("headers"),
+        F.map_filter(headers, lambda key, _: key != _TIME_HEADER).alias("headers"),
     )
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
     """Records in the columns that the connector writes."""
-    headers = F.map_entries("headers").cast("array<struct<key: string, value: binary>>")
+    time = F.create_map(F.lit(_TIME_HEADER), F.unix_micros("ts").cast("string"))
+    entries = F.concat(F.coalesce(F.map_entries("headers"), F.array()), F.map_entries(time))
+    headers = entries.cast("array<struct<key: string, value: binary>>")
     return records.select(
         F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), headers.alias("headers")
     )

@@ -2,48 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodline.operators.alerts import find_alerts
+from moodline.functions.clock import MINUTE, floor_time
+from moodline.operators.alerts import find_alerts, number_alerts
 from moodline.operators.records import RECORD_ID, TIME_ORDER, numbers
-from moodline.operators.tuning import broadcast_if_small
 from moodline.session import cached, materialize
 from moodline.sources.archive import Archive
-from moodline.sources.tables import KeyedTable
-from moodline.streaming.runner import Run, TimeSpan
+from moodline.sources.tables import KeyedTable, Selection
+from moodline.streaming.revisions import Touched
+from moodline.streaming.runner import Run
+
+_PLACE = "struct<ts: timestamp, partition_no: bigint, msg_offset: bigint>"
 
 
 def alerts_table(spark: SparkSession, run: Run) -> KeyedTable:
-    """All alerts, open and closed. More points can add alerts to a topic but never remove one."""
-    schema = """
-        topic string, alert_no bigint, opened_at timestamp, closed_at timestamp, n_points bigint,
-        low double, opened_by struct<ts: timestamp, partition_no: bigint, msg_offset: bigint>"""
-    return KeyedTable(spark, f"{run.folder}/alerts", schema, key=["topic", "alert_no"])
+    """All alerts, open and closed. One is withdrawn by adding it with an ``n`` of -1."""
+    schema = f"""
+        topic string, opened_at timestamp, closed_at timestamp, n_points bigint, low double,
+        opened_by {_PLACE}, n bigint"""
+    key = ["topic", "opened_at", "closed_at", "n_points", "low", "opened_by"]
+    path = f"{run.folder}/alerts"
+    return KeyedTable(spark, path, schema, key, {"n": F.sum}, drop_zero="n", time="opened_at")
+
+
+def read_alerts(spark: SparkSession, run: Run) -> DataFrame:
+    """The stored alerts with their numbers, which a late alert moves without rewriting them."""
+    return number_alerts(alerts_table(spark, run).read())
 
 
 def _points_table(spark: SparkSession, run: Run) -> KeyedTable:
     schema = "topic string, partition_no bigint, msg_offset bigint, ts timestamp, sentiment double"
-    return KeyedTable(spark, f"{run.folder}/points", schema, key=[*RECORD_ID, "ts"])
+    return KeyedTable(spark, f"{run.folder}/points", schema, [*RECORD_ID, "ts"], time="ts")
 
 
-def _resumptions(arrived: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per topic with new points: the alerts that stand, and the point to follow it from again.
+def _minutes_table(spark: SparkSession, run: Run) -> KeyedTable:
+    """Per topic and minute, its last point, and the first and last that leave no alert open."""
+    schema = f"""
+        topic string, minute timestamp, last {_PLACE}, first_clear {_PLACE}, last_clear {_PLACE}"""
+    key, folds = ["topic", "minute"], {"last": F.max, "first_clear": F.min, "last_clear": F.max}
+    return KeyedTable(spark, f"{run.folder}/minutes", schema, key, folds, time="minute")
 
-    An alert stands if it closed before the earliest new point. One that was open then is
-    followed again from its opening.
-    """
-    earliest = arrived.groupBy("topic").agg(F.min(F.struct(*TIME_ORDER)).alias("earliest"))
-    stands = F.coalesce(F.col("closed_at") < F.col("earliest.ts"), F.lit(False))
+
+def _resumptions(arrived: DataFrame, alerts: KeyedTable, batch_id: int) -> DataFrame:
+    """Per topic, its earliest new point, or the opening of the alert which that falls into."""
+    opened, closed = F.col("opened_at"), F.col("closed_at")
+    is_near = closed.isNull() | Touched(arrived, "ts").meets(opened, closed)
+    nearby = alerts.read(batch_id, lambda stored: stored.where(is_near))
+    reaches_it = closed.isNull() | (closed >= F.col("earliest.ts"))
     return (
-        earliest.join(alerts, "topic", "left")
+        arrived.groupBy("topic")
+        .agg(F.min(F.struct(*TIME_ORDER)).alias("earliest"))
+        .join(nearby, "topic", "left")
         .groupBy("topic", "earliest")
-        .agg(
-            F.count_if(stands).alias("n_standing"),
-            F.least("earliest", F.min(F.when(~stands, F.col("opened_by")))).alias("resume"),
-        )
-        .drop("earliest")
+        .agg(F.least("earliest", F.min(F.when(reaches_it, F.col("opened_by")))).alias("resume"))
+        .select("topic", "resume", floor_time("resume.ts", MINUTE).alias("first_minute"))
+    )
+
+
+def _minutes_to_follow(minutes: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The minutes with new points, extended both ways to the nearest point that clears.
+
+    Of such a minute, the points up to ``until`` and those from ``since`` on are to be followed.
+    """
+    onward, back = (
+        Window.partitionBy("topic").orderBy(order) for order in (F.asc("minute"), F.desc("minute"))
+    )
+    others = Window.unboundedPreceding, -1
+    clear_before = F.greatest(F.max("last_clear").over(onward.rowsBetween(*others)), "resume")
+    clear_after = F.coalesce(
+        F.min("first_clear").over(back.rowsBetween(*others)), F.max("last").over(back)
+    )
+    new = arrived.select("topic", "minute", F.lit(True).alias("is_new")).distinct()
+    is_new, minute = F.col("is_new"), F.col("minute")
+    return (
+        minutes.where(minute >= F.col("first_minute"))
+        .join(new, ["topic", "minute"], "left")
+        .withColumns({"since": F.when(is_new, clear_before), "until": F.when(is_new, clear_after)})
+        .withColumns({"since": F.min("since").over(back), "until": F.max("until").over(onward)})
+        .where((minute <= F.col("until.ts")) | (minute >= floor_time("since.ts", MINUTE)))
+        .select("topic", "minute", "resume", "since", "until")
+    )
+
+
+def _within(minutes: DataFrame, touched: Touched, ts: Column, place: Column) -> Selection:
+    is_followed = (place <= F.col("until")) | (place >= F.col("since"))
+    return lambda stored: (
+        stored.where(touched.meets(ts, ts, MINUTE))
+        .withColumn("minute", floor_time(ts, MINUTE))
+        .join(touched.as_side(minutes), ["topic", "minute"])
+        .where(is_followed & (place >= F.col("resume")))
     )
 
 
@@ -52,28 +102,32 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep :func:`alerts_table` current from a stream of published means.
 
-    A late point can move, split or add alerts. So points are stored, and each batch revises a
-    topic's alerts from its earliest new point on.
+    A late point can move, split or add alerts, but none beyond a point that clears. So points
+    are stored, and a batch follows again just the stretches between those around its own.
     """
-    points, alerts = (table(records.sparkSession, run) for table in (_points_table, alerts_table))
+    place = F.struct(*TIME_ORDER)
+    clear = F.when(F.col("sentiment") >= close_at, place)
+    summary = {"last": place, "first_clear": clear, "last_clear": clear}
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            points.merge(batch, batch_id)
-            topics = materialize(_resumptions(batch, alerts.read(before=batch_id)))
-        if not (span := TimeSpan.of(topics, "resume.ts")):
-            return
-        topics = broadcast_if_small(topics)
-        followed = (
-            points.read()
-            .where(F.col("ts") >= span.start())
-            .join(topics, "topic")
-            .where(F.struct(*TIME_ORDER) >= F.col("resume"))
-            .select(batch.columns)
-        )
-        found = find_alerts(followed, open_below, close_at).join(topics, "topic")
-        numbered = found.withColumn("alert_no", F.col("n_standing") + F.col("alert_no"))
-        alerts.upsert(numbered, batch_id)
+        tables = _points_table, _minutes_table, alerts_table
+        points, minutes, alerts = (table(batch.sparkSession, run) for table in tables)
+        with cached(batch.withColumn("minute", floor_time("ts", MINUTE))) as arrived:
+            topics = materialize(_resumptions(arrived, alerts, batch_id))
+            if not (resumed := Touched(topics, "first_minute")):
+                return
+            points.merge(arrived, batch_id)
+            minutes.merge(arrived.withColumns(summary), batch_id)
+            since_resumption = minutes.read(batch_id + 1).where(F.col("minute") >= resumed.start())
+            recent = since_resumption.join(resumed.as_side(topics), "topic")
+            followed = materialize(_minutes_to_follow(recent, arrived))
+
+        touched = Touched(followed, "minute")
+        again = points.read(batch_id + 1, _within(followed, touched, F.col("ts"), place))
+        found = find_alerts(again, open_below, close_at).withColumn("n", F.lit(1))
+        opening = F.col("opened_at"), F.col("opened_by")
+        outdated = alerts.read(batch_id, _within(followed, touched, *opening))
+        alerts.merge(found.unionByName(outdated.withColumn("n", F.lit(-1))), batch_id)
 
     return run.for_each_batch(numbers(records), revise)
 
@@ -90,4 +144,4 @@ def stream_sentiment_alerts(
     run = Run.to_end(spark, output)
     records = Archive(spark, data_dir).log("average_messages").subscribe("*", run.checkpoint)
     start_alerts(records, run, open_below=open_below, close_at=close_at).awaitTermination()
-    return alerts_table(spark, run).read().drop("opened_by")
+    return read_alerts(spark, run)

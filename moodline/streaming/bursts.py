@@ -15,14 +15,20 @@ from moodline.operators.windows import exact_mean, exact_total
 from moodline.session import cached
 from moodline.sources.archive import Archive
 from moodline.sources.tables import KeyedTable
-from moodline.streaming.runner import Run, TimeSpan, first_sightings
+from moodline.streaming.revisions import Touched, unseen
+from moodline.streaming.runner import Run
 
 
 def _runs_table(spark: SparkSession, run: Run) -> KeyedTable:
     """All runs of posts, however short. One is withdrawn by adding it with negative sums."""
     schema = "term_id bigint, first_ts timestamp, last_ts timestamp, n bigint, total_e4 bigint"
     key, sums = ["term_id", "first_ts", "last_ts"], {"n": F.sum, "total_e4": F.sum}
-    return KeyedTable(spark, f"{run.folder}/runs", schema, key, sums, drop_zero="n")
+    return KeyedTable(spark, f"{run.folder}/runs", schema, key, sums, drop_zero="n", time="last_ts")
+
+
+def _seen_table(spark: SparkSession, run: Run) -> KeyedTable:
+    schema, key = "term_id bigint, post_id bigint, ts timestamp", ["term_id", "post_id", "ts"]
+    return KeyedTable(spark, f"{run.folder}/seen", schema, key, time="ts")
 
 
 def read_bursts(spark: SparkSession, run: Run, min_posts: int) -> DataFrame:
@@ -32,36 +38,29 @@ def read_bursts(spark: SparkSession, run: Run, min_posts: int) -> DataFrame:
 
 
 def start_bursts(
-    posts: DataFrame,
-    scorer: Scorer,
-    matcher: TermMatcher,
-    run: Run,
-    *,
-    gap: timedelta,
-    max_delay: timedelta | None = None,
+    posts: DataFrame, scorer: Scorer, matcher: TermMatcher, run: Run, *, gap: timedelta
 ) -> StreamingQuery:
     """Group each term's posts into runs that break after more than ``gap`` of silence.
 
-    Each batch is merged with the stored runs near it, so a late post can join two into one.
-    Spark's session windows would hold a run back until a watermark had closed it for good.
+    New posts are merged with the stored runs of their term near them, so a late post can join
+    two into one. Spark's session windows would hold a run back until a watermark had closed it.
     """
-    table = _runs_table(posts.sparkSession, run)
-    matches = matcher.match(scorable(posts, "ts"), scorer.score)
-    new_matches = first_sightings(matches.select("term_id", "post_id", "ts", "compound"), max_delay)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
+        runs, seen = (table(batch.sparkSession, run) for table in (_runs_table, _seen_table))
+        matches = matcher.match(batch, scorer.score).select(*seen.key, "compound")
         sums = F.count("*").alias("n"), exact_total()
-        with cached(short_runs(batch, ["term_id"], gap, *sums)) as pieces:
-            if not (span := TimeSpan.of(pieces, "first_ts", "last_ts")):
-                return
-            nearby = table.read(before=batch_id).where(
-                (F.col("last_ts") >= span.start(gap)) & (F.col("first_ts") <= span.end(gap))
-            )
-            merged = merge_runs(nearby.unionByName(pieces), ["term_id"], gap)
-            withdrawn = nearby.withColumns({name: -F.col(name) for name in table.folds})
-            table.merge(merged.unionByName(withdrawn), batch_id)
-
-    return run.for_each_batch(new_matches, absorb, "update")
+        with (
+            unseen(seen, matches, batch_id) as new,
+            cached(short_runs(new, ["term_id"], gap, *sums)) as pieces,
+        ):
+            touched = Touched(pieces, "first_ts", "last_ts")
+            with cached(runs.read(batch_id, touched.near(["term_id"], gap))) as nearby:
+                merged = merge_runs(nearby.unionByName(pieces), ["term_id"], gap)
+                withdrawn = nearby.withColumns({name: -F.col(name) for name in runs.folds})
+                runs.merge(merged.unionByName(withdrawn), batch_id)
+
+    return run.for_each_batch(scorable(posts, "ts").select("post_id", "ts", "text"), absorb)
 
 
 def stream_term_bursts(

@@ -12,6 +12,7 @@ from moodline import defaults
 from moodline.functions.clock import floor_time, shift
 from moodline.operators.matching import scorable, tracked
 from moodline.operators.scoring import Scorer
+from moodline.operators.windows import mean_by
 from moodline.session import cached
 from moodline.sources import schemas
 from moodline.sources.archive import Archive
@@ -20,12 +21,13 @@ from moodline.streaming.runner import Run
 
 
 def routed_windows(spark: SparkSession, run: Run) -> KeyedTable:
-    """Per window, the posts that came on time with their total, and the number that came late."""
+    """Per window, the posts that came on time with their mean, and the number that came late."""
     schema = """
         window_start timestamp, window_end timestamp, n_on_time bigint, n_late bigint,
-        total double"""
-    sums = dict.fromkeys(["n_on_time", "n_late", "total"], F.sum)
-    return KeyedTable(spark, f"{run.folder}/timeline", schema, ["window_start", "window_end"], sums)
+        avg_sentiment double"""
+    key = ["window_start", "window_end"]
+    folds = {"n_on_time": F.sum, "n_late": F.sum, "avg_sentiment": mean_by("n_on_time")}
+    return KeyedTable(spark, f"{run.folder}/timeline", schema, key, folds)
 
 
 def late_posts(spark: SparkSession, run: Run) -> BatchLog:
@@ -64,7 +66,7 @@ def start_late_routing(
                 .agg(
                     F.count_if(~is_late).alias("n_on_time"),
                     F.count_if(is_late).alias("n_late"),
-                    F.sum("sentiment").alias("total"),
+                    F.avg("sentiment").alias("avg_sentiment"),
                 )
             )
             routed_windows(spark, run).upsert(totals, batch_id)
@@ -84,5 +86,4 @@ def stream_late_routing(
     archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
     posts = archive.stream("posts")
     start_late_routing(posts, archive.scorer(), run, grace=grace, term=term).awaitTermination()
-    windows = routed_windows(spark, run).read()
-    return windows.withColumn("avg_sentiment", F.try_divide("total", "n_on_time")).drop("total")
+    return routed_windows(spark, run).read()

@@ -17,7 +17,8 @@ from moodline.operators.windows import Windows, count_and_total, echo, pooled_co
 from moodline.session import cached
 from moodline.sources.archive import Archive
 from moodline.sources.tables import KeyedTable
-from moodline.streaming.runner import Run, TimeSpan
+from moodline.streaming.revisions import Touched
+from moodline.streaming.runner import Run
 
 
 def leaderboard_table(spark: SparkSession, run: Run) -> KeyedTable:
@@ -25,45 +26,53 @@ def leaderboard_table(spark: SparkSession, run: Run) -> KeyedTable:
     schema = """
         window_end timestamp, place int, tag string, n bigint, n_negative bigint,
         avg_sentiment double"""
-    return KeyedTable(spark, f"{run.folder}/leaderboard", schema, key=["window_end", "place"])
+    key = ["window_end", "place"]
+    return KeyedTable(spark, f"{run.folder}/leaderboard", schema, key, time="window_end")
 
 
 def _panes_table(spark: SparkSession, run: Run) -> KeyedTable:
     """Totals per tag and slide, under the end of the first window that holds them."""
     schema = "window_end timestamp, tag string, n bigint, total double, n_negative bigint"
-    sums = dict.fromkeys(["n", "total", "n_negative"], F.sum)
-    return KeyedTable(spark, f"{run.folder}/panes", schema, ["window_end", "tag"], sums)
+    key, sums = ["window_end", "tag"], dict.fromkeys(["n", "total", "n_negative"], F.sum)
+    return KeyedTable(spark, f"{run.folder}/panes", schema, key, sums, time="window_end")
 
 
 def start_leaderboard(
     posts: DataFrame, scorer: Scorer, run: Run, *, windows: Windows, k: int
 ) -> StreamingQuery:
-    """Keep :func:`leaderboard_table` current, ranking again the windows that a batch touches."""
-    spark, window_end = posts.sparkSession, F.col("window_end")
-    panes, leaderboard = _panes_table(spark, run), leaderboard_table(spark, run)
+    """Keep :func:`leaderboard_table` current.
+
+    Counts only rise, so a window's new leaders are among its old ones and the tags that the
+    batch adds to. Only those tags are summed again.
+    """
     is_negative = polarity(F.col("compound")) < 0
-    overlap = windows.length - windows.step
+    cell, overlap = ["window_end", "tag"], windows.length - windows.step
+
+    def in_windows(panes: DataFrame) -> DataFrame:
+        return echo(panes, "window_end", windows.step, windows.n_panes - 1)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        panes, boards = _panes_table(spark, run), leaderboard_table(spark, run)
         totals = (
             uses(score_tagged(batch, scorer))
             .groupBy(windows.first_end("ts"), "tag")
             .agg(*count_and_total(), F.count_if(is_negative).alias("n_negative"))
         )
         with cached(totals):
-            if not (span := TimeSpan.of(totals, "window_end")):
-                return
+            earlier = panes.read(batch_id, Touched(totals, "window_end").near(["tag"], overlap))
             panes.upsert(totals, batch_id)
-        nearby = panes.read().where(window_end.between(span.start(overlap), span.end(overlap)))
-        standings = (
-            echo(nearby, "window_end", windows.step, windows.n_panes - 1)
-            .where(window_end.between(span.start(), span.end(overlap)))
-            .groupBy(window_end, "tag")
-            .agg(F.sum("n_negative").alias("n_negative"), *pooled_count_and_mean())
-            .where(F.col("n_negative") > 0)
-        )
-        places = top_k(standings, ["window_end"], [F.desc("n_negative"), "tag"], k)
-        leaderboard.upsert(places, batch_id)
+            changed = in_windows(totals).select(cell)
+            risen = (
+                in_windows(totals.unionByName(earlier))
+                .join(changed, cell, "semi")
+                .groupBy(cell)
+                .agg(F.sum("n_negative").alias("n_negative"), *pooled_count_and_mean())
+                .where(F.col("n_negative") > 0)
+            )
+            leaders = boards.read(batch_id, Touched(changed, "window_end").same(["window_end"]))
+            rivals = risen.unionByName(leaders.drop("place").join(changed, cell, "anti"))
+            boards.upsert(top_k(rivals, ["window_end"], [F.desc("n_negative"), "tag"], k), batch_id)
 
     return run.for_each_batch(scorable(posts, "ts").select("ts", "text"), rank)
 

@@ -13,11 +13,13 @@ from moodline import defaults
 from moodline.operators import feed, records
 from moodline.operators.matching import TermMatcher, scorable, tracked
 from moodline.operators.scoring import Scorer
-from moodline.operators.windows import DEFAULT_WINDOWS, Windows, timeline_points, window_means
+from moodline.operators.windows import Windows, mean_by, timeline_points, window_means
 from moodline.session import cached
+from moodline.sources import landing
 from moodline.sources.archive import Archive
-from moodline.sources.tables import KeyedTable
+from moodline.sources.tables import BatchLog, KeyedTable
 from moodline.sources.topics import TopicSink
+from moodline.streaming.revisions import folded
 from moodline.streaming.runner import BatchCallback, Run
 
 logger = logging.getLogger(__name__)
@@ -28,7 +30,13 @@ TERM_MEANS_TOPIC = "term_average"
 
 def timeline_table(spark: SparkSession, run: Run) -> KeyedTable:
     """A monitor's timeline: one point per window, at its end."""
-    return KeyedTable(spark, f"{run.folder}/timeline", POINT_SCHEMA, key=["ts"])
+    folds = {"n": F.sum, "sentiment": mean_by("n")}
+    return KeyedTable(spark, f"{run.folder}/timeline", POINT_SCHEMA, ["ts"], folds, time="ts")
+
+
+def undated_lines(spark: SparkSession, run: Run) -> BatchLog:
+    """The lines about the term that a monitor by post time could not place."""
+    return BatchLog(spark, f"{run.folder}/undated", "line_id bigint, payload string")
 
 
 def log_newest_point(points: DataFrame, batch_id: int) -> None:
@@ -44,24 +52,34 @@ def start_monitor(
     *,
     term: str = defaults.TERM,
     language: str = defaults.LANGUAGE,
-    windows: Windows = DEFAULT_WINDOWS,
+    window: timedelta = defaults.WINDOW,
+    slide: timedelta | None = None,
+    by_post_time: bool = False,
     subscriber: BatchCallback = log_newest_point,
 ) -> StreamingQuery:
-    """From the raw feed to :func:`timeline_table`: filter, score and average by arrival time.
+    """From the raw feed to :func:`timeline_table`: filter, score and average.
 
-    Each batch's new and changed points are stored and then handed to the ``subscriber``, at
-    least once. Stopping the returned query stops the whole chain.
+    Windows go by arrival, or ``by_post_time`` by the time that each status states. The table is
+    the only state, so no line is too late. Each batch's new and changed points are handed to the
+    ``subscriber`` as they then stand, at least once. Stopping the query stops the whole chain.
     """
-    scored = scorer.score(tracked(feed.statuses(lines), term, language))
-    points = timeline_points(window_means(scored, windows, time="received_at"))
-    timeline = timeline_table(lines.sparkSession, run)
+    windows, time = Windows(window, slide), "ts" if by_post_time else "received_at"
+    posts = tracked(feed.status_texts(lines, dated=by_post_time), term, language)
 
-    def store_and_notify(batch: DataFrame, batch_id: int) -> None:
+    def chart(batch: DataFrame, batch_id: int) -> None:
+        added = timeline_points(window_means(scorer.score(batch), windows, time=time))
+        with folded(timeline_table(batch.sparkSession, run), added, batch_id) as points:
+            subscriber(points, batch_id)
+
+    def chart_dated(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            timeline.upsert(batch, batch_id)
-            subscriber(batch, batch_id)
+            undated_lines(batch.sparkSession, run).append(batch.where("ts is null"), batch_id)
+            chart(batch.where("ts is not null"), batch_id)
 
-    return run.for_each_batch(points, store_and_notify, "update")
+    if by_post_time:
+        payload = F.when(F.isnull("ts"), F.col("payload")).alias("payload")
+        return run.for_each_batch(posts.select("ts", "text", "line_id", payload), chart_dated)
+    return run.for_each_batch(posts.select("received_at", "text"), chart)
 
 
 def monitor_term_sentiment(
@@ -83,7 +101,8 @@ def monitor_term_sentiment(
         run,
         term=term,
         language=language,
-        windows=Windows(window, slide),
+        window=window,
+        slide=slide,
         subscriber=subscriber,
     ).awaitTermination()
     return timeline_table(spark, run).read()
@@ -97,6 +116,45 @@ def sink_callback(spark: SparkSession, data_dir: str, *, output: str | None = No
     return chart.read()
 
 
+def replay_landed_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    json_lines: str | None = None,
+    term: str = defaults.TERM,
+    language: str = defaults.LANGUAGE,
+    window: timedelta = defaults.WINDOW,
+    slide: timedelta | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Chart landed feed files, whose lines have no arrival time, by each post's own time.
+
+    The lines come from the folder ``json_lines``, or else from the archive. A later run into the
+    same ``output`` reads only the files that have landed since.
+    """
+    archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
+    start_monitor(
+        landing.stream_feed(spark, json_lines) if json_lines else archive.stream("status_lines"),
+        archive.scorer(),
+        run,
+        term=term,
+        language=language,
+        window=window,
+        slide=slide,
+        by_post_time=True,
+    ).awaitTermination()
+    return timeline_table(spark, run).read()
+
+
+def _term_means_table(spark: SparkSession, run: Run) -> KeyedTable:
+    schema = """
+        term_id bigint, window_start timestamp, window_end timestamp, n bigint,
+        avg_sentiment double"""
+    key = ["term_id", "window_start", "window_end"]
+    folds = {"n": F.sum, "avg_sentiment": mean_by("n")}
+    return KeyedTable(spark, f"{run.folder}/means", schema, key, folds, time="window_start")
+
+
 def start_term_means(
     posts: DataFrame,
     scorer: Scorer,
@@ -105,12 +163,17 @@ def start_term_means(
     run: Run,
     *,
     topic: str = TERM_MEANS_TOPIC,
-    windows: Windows = DEFAULT_WINDOWS,
+    window: timedelta = defaults.WINDOW,
 ) -> StreamingQuery:
     """Publish the window means of all terms, keyed by term_id. Each post is scored once."""
-    matches = matcher.match(scorable(posts, "ts"), scorer.score)
-    means = records.mean_records(window_means(matches, windows, ["term_id"]), F.col("term_id"))
-    return run.publish(means, sink, topic, mode="update")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        added = window_means(matcher.match(batch, scorer.score), Windows(window), ["term_id"])
+        with folded(_term_means_table(batch.sparkSession, run), added, batch_id) as means:
+            sent = records.mean_records(means, key=F.col("term_id"))
+            sink.publish(sent, topic, run.checkpoint, batch_id)
+
+    return run.for_each_batch(scorable(posts, "ts").select("ts", "text"), publish)
 
 
 def stream_term_means(
@@ -124,7 +187,7 @@ def stream_term_means(
     archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
     posts, sink = archive.stream("posts"), run.topics(spark)
     start_term_means(
-        posts, archive.scorer(), archive.matcher(), sink, run, windows=Windows(window)
+        posts, archive.scorer(), archive.matcher(), sink, run, window=window
     ).awaitTermination()
     term_id = F.col("msg_key").cast("long").alias("term_id")
     published = records.standing_means(sink.read(TERM_MEANS_TOPIC))

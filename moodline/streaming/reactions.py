@@ -13,8 +13,9 @@ from moodline.operators.matching import scorable
 from moodline.operators.scoring import Scorer
 from moodline.session import cached
 from moodline.sources.archive import Archive
-from moodline.sources.tables import KeyedTable
-from moodline.streaming.runner import Run, TimeSpan
+from moodline.sources.tables import KeyedTable, Selection
+from moodline.streaming.revisions import Touched
+from moodline.streaming.runner import Run
 
 
 def reactions_table(spark: SparkSession, run: Run) -> KeyedTable:
@@ -27,7 +28,7 @@ def reactions_table(spark: SparkSession, run: Run) -> KeyedTable:
 
 def _posts_table(spark: SparkSession, run: Run) -> KeyedTable:
     schema = "post_id bigint, ts timestamp, reply_to bigint, sentiment double"
-    return KeyedTable(spark, f"{run.folder}/posts", schema, key=["post_id", "ts"])
+    return KeyedTable(spark, f"{run.folder}/posts", schema, key=["post_id", "ts"], time="ts")
 
 
 def _pair(replies: DataFrame, parents: DataFrame, within: timedelta) -> DataFrame:
@@ -42,29 +43,46 @@ def _pair(replies: DataFrame, parents: DataFrame, within: timedelta) -> DataFram
     )
 
 
+def _partners(arrived: DataFrame, within: timedelta) -> Selection:
+    """The stored posts that an arrived one answers, or that answer an arrived one."""
+    touched, ts = Touched(arrived, "ts"), F.col("ts")
+
+    def links(posts: DataFrame, *ids: str) -> DataFrame:
+        roles = posts.select("*", F.posexplode(F.array(*ids)).alias("_role", "_id"))
+        return roles.where(F.col("_id").isNotNull())
+
+    wanted = links(arrived, "reply_to", "post_id").select("_role", "_id").distinct()
+
+    def select(stored: DataFrame) -> DataFrame:
+        offered = links(stored.where(touched.meets(ts, ts, within)), "post_id", "reply_to")
+        return offered.join(touched.as_side(wanted), ["_role", "_id"], "semi")
+
+    return select
+
+
 def start_reactions(
     posts: DataFrame, scorer: Scorer, run: Run, *, within: timedelta
 ) -> StreamingQuery:
     """Pair replies with their parents in :func:`reactions_table`, whichever arrives first.
 
-    Each batch is joined with the stored posts near it in time. Unlike a join of two streams,
-    which keeps all replies to a post in one state partition, such a join can be split when one
-    post draws a flood of replies.
+    Each batch fetches its posts' stored partners in one scan of the times near them. Unlike a join
+    of two streams, which keeps all replies to a post in one state partition, the join that follows
+    can be split when one post draws a flood of replies.
     """
-    known, reactions = (table(posts.sparkSession, run) for table in (_posts_table, reactions_table))
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            if not (span := TimeSpan.of(arrived, "ts")):
-                return
+        known, pairs = (table(batch.sparkSession, run) for table in (_posts_table, reactions_table))
+        scored = scorer.score(batch).select("post_id", "ts", "reply_to", "sentiment")
+        with (
+            cached(scored.distinct()) as arrived,
+            cached(known.read(batch_id, _partners(arrived, within))) as partners,
+        ):
             known.upsert(arrived, batch_id)
-            is_near = F.col("ts").between(span.start(within), span.end(within))
-            earlier = known.read(before=batch_id).where(is_near)
-            new_replies = _pair(arrived, known.read().where(is_near), within)
-            reactions.merge(new_replies.unionByName(_pair(earlier, arrived, within)), batch_id)
+            involved = arrived.unionByName(partners)
+            pairs.merge(_pair(involved, involved, within), batch_id)
 
-    scored = scorer.score(scorable(posts, "ts")).select("post_id", "ts", "reply_to", "sentiment")
-    return run.for_each_batch(scored, pair_batch)
+    dated = scorable(posts, "ts").select("post_id", "ts", "reply_to", "text")
+    return run.for_each_batch(dated, pair_batch)
 
 
 def stream_reply_reactions(

@@ -11,89 +11,101 @@ from pyspark.sql.streaming import StreamingQuery
 from moodline import defaults
 from moodline.functions.clock import MINUTE, floor_time, shift
 from moodline.functions.text import digest
+from moodline.functions.valence import ten_thousandths
 from moodline.operators.matching import scorable, tracked
 from moodline.operators.scoring import Scorer
-from moodline.operators.windows import echo
+from moodline.operators.windows import echo, exact_mean
 from moodline.session import cached
 from moodline.sources.archive import Archive
 from moodline.sources.tables import KeyedTable
-from moodline.streaming.runner import Run, TimeSpan, first_sightings
+from moodline.streaming.revisions import Touched, unseen
+from moodline.streaming.runner import Run
 
 
-def fresh_means_table(spark: SparkSession, run: Run) -> KeyedTable:
+def _minutes_table(spark: SparkSession, run: Run) -> KeyedTable:
+    """Whole-number sums per minute, so that a post which turns out a repeat comes off exactly."""
+    schema = "minute_start timestamp, n_fresh bigint, n_repeats bigint, total_e4 bigint"
+    sums = dict.fromkeys(["n_fresh", "n_repeats", "total_e4"], F.sum)
+    return KeyedTable(spark, f"{run.folder}/minutes", schema, ["minute_start"], sums)
+
+
+def read_fresh_means(spark: SparkSession, run: Run) -> DataFrame:
     """Per minute, its fresh and repeated posts and the mean of the fresh ones."""
-    schema = "minute_start timestamp, n_fresh bigint, n_repeats bigint, avg_sentiment double"
-    return KeyedTable(spark, f"{run.folder}/minutes", schema, key=["minute_start"])
+    minutes = _minutes_table(spark, run).read()
+    return minutes.withColumn("avg_sentiment", exact_mean(n="n_fresh")).drop("total_e4")
 
 
 def _sightings_table(spark: SparkSession, run: Run) -> KeyedTable:
     """One row per text and minute, however many posts have that text."""
     schema = """
-        digest binary, minute_start timestamp, first_ts timestamp, last_ts timestamp, n bigint,
-        sentiment double"""
-    folds = {"first_ts": F.min, "last_ts": F.max, "n": F.sum}
-    return KeyedTable(spark, f"{run.folder}/sightings", schema, ["digest", "minute_start"], folds)
+        digest binary, minute_start timestamp, first struct<ts: timestamp, compound_e4: int>,
+        last_ts timestamp, n bigint"""
+    key, folds = ["digest", "minute_start"], {"first": F.min, "last_ts": F.max, "n": F.sum}
+    return KeyedTable(spark, f"{run.folder}/sightings", schema, key, folds, time="minute_start")
+
+
+def _seen_table(spark: SparkSession, run: Run) -> KeyedTable:
+    schema = "post_id bigint, ts timestamp"
+    return KeyedTable(spark, f"{run.folder}/seen", schema, ["post_id", "ts"], time="ts")
 
 
-def _fresh_means(sightings: DataFrame, memory: timedelta) -> DataFrame:
-    """Only a text's first post in a minute can be fresh: if it was not seen within ``memory``.
+def _signed_totals(sightings: DataFrame, memory: timedelta) -> DataFrame:
+    """Sums per minute over sets of sightings that are told apart, and weighted, by ``sign``.
 
-    That earlier sighting lies in the same period of this length or in the one before.
+    Only a text's first post in a minute can be fresh: if it was not seen within ``memory``. That
+    earlier sighting lies in the same period of this length or in the one before.
     """
     periods = sightings.withColumn("period", floor_time("minute_start", memory))
-    in_order = Window.partitionBy("digest", "period").orderBy("minute_start")
+    in_order = Window.partitionBy("sign", "digest", "period").orderBy("minute_start")
     forgotten_at = shift(F.lag("last_ts").over(in_order), memory)
-    is_fresh = F.col("is_fresh")
+    is_fresh = F.coalesce(forgotten_at < F.col("first.ts"), F.lit(True))
+    sign, fresh = F.col("sign"), F.col("fresh")
     return (
         echo(periods, "period", memory, 1)
-        .withColumn("is_fresh", F.coalesce(forgotten_at < F.col("first_ts"), F.lit(True)))
+        .withColumn("fresh", is_fresh.cast("int"))
         .where(F.col("age") == 0)
         .groupBy("minute_start")
         .agg(
-            F.count_if(is_fresh).alias("n_fresh"),
-            (F.sum("n") - F.count_if(is_fresh)).alias("n_repeats"),
-            F.avg(F.when(is_fresh, F.col("sentiment"))).alias("avg_sentiment"),
+            F.sum(sign * fresh).alias("n_fresh"),
+            F.sum(sign * (F.col("n") - fresh)).alias("n_repeats"),
+            F.sum(sign * fresh * F.col("first.compound_e4")).alias("total_e4"),
         )
+        .where("n_fresh != 0 OR n_repeats != 0 OR total_e4 != 0")
     )
 
 
 def start_repeat_suppression(
-    posts: DataFrame,
-    scorer: Scorer,
-    run: Run,
-    *,
-    memory_minutes: int,
-    term: str = defaults.TERM,
-    max_delay: timedelta | None = None,
+    posts: DataFrame, scorer: Scorer, run: Run, *, memory_minutes: int, term: str = defaults.TERM
 ) -> StreamingQuery:
-    """Keep :func:`fresh_means_table` current, ignoring texts seen in the last minutes.
+    """Keep :func:`read_fresh_means` current, ignoring texts seen in the last minutes.
 
-    A late post can turn a later one into a repeat, so each batch revises the minutes that it
-    touches and those within reach after them.
+    A late post can turn a later one into a repeat. So the sightings of its text near it are
+    counted with and without the batch, and the difference is added to the minutes.
     """
     memory = memory_minutes * MINUTE
-    spark, minute = posts.sparkSession, F.col("minute_start")
-    sightings, means = _sightings_table(spark, run), fresh_means_table(spark, run)
-    scored = scorer.score(tracked(scorable(posts, "ts"), term))
-    narrow = scored.select("post_id", "ts", digest("text").alias("digest"), "sentiment")
-    new_posts = first_sightings(narrow, max_delay).withColumns(
-        {
-            "minute_start": floor_time("ts", MINUTE),
-            "first_ts": F.col("ts"),
-            "last_ts": F.col("ts"),
-            "n": F.lit(1),
-        }
-    )
+    sighting = {
+        "digest": digest("text"),
+        "minute_start": floor_time("ts", MINUTE),
+        "first": F.struct("ts", ten_thousandths(F.col("compound")).alias("compound_e4")),
+        "last_ts": F.col("ts"),
+        "n": F.lit(1),
+    }
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not (span := TimeSpan.of(batch, "minute_start")):
-                return
-            sightings.merge(batch, batch_id)
-        nearby = sightings.read().where(minute.between(span.start(memory), span.end(memory)))
-        means.upsert(_fresh_means(nearby, memory).where(minute >= span.start()), batch_id)
-
-    return run.for_each_batch(new_posts, revise, "update")
+        spark = batch.sparkSession
+        sightings = _sightings_table(spark, run)
+        sighted = scorer.score(batch).withColumns(sighting).select("post_id", "ts", *sighting)
+        with unseen(_seen_table(spark, run), sighted, batch_id) as new:
+            nearby = Touched(new, "minute_start").near(["digest"], memory)
+            sightings.merge(new, batch_id)
+            with cached(sightings.read(batch_id, nearby)) as before:
+                folds = [fold(name).alias(name) for name, fold in sightings.folds.items()]
+                after = before.union(new.select(before.columns)).groupBy(sightings.key).agg(*folds)
+                both = after.selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1"))
+                _minutes_table(spark, run).upsert(_signed_totals(both, memory), batch_id)
+
+    about_term = tracked(scorable(posts, "ts"), term).select("post_id", "ts", "text")
+    return run.for_each_batch(about_term, revise)
 
 
 def stream_suppress_repeats(
@@ -109,4 +121,4 @@ def stream_suppress_repeats(
     start_repeat_suppression(
         archive.stream("posts"), archive.scorer(), run, memory_minutes=memory_minutes, term=term
     ).awaitTermination()
-    return fresh_means_table(spark, run).read()
+    return read_fresh_means(spark, run)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline import defaults
 from moodline.session import work_folder
 from moodline.sources import files, schemas
 from moodline.sources.archive import Archive
+from moodline.sources.tables import BatchLog, Selection
 from moodline.sources.topics import in_topics
 from moodline.streaming.averages import means_table, start_window_means
 from moodline.streaming.monitor import start_monitor, timeline_table
@@ -25,19 +26,42 @@ _SINGLE_BATCH = timedelta(days=365_000)
 _POLL_SECONDS = 0.05
 
 
-def backlog(archive: Archive, name: str, n_batches: int) -> DataFrame:
-    """A table as a stream that takes about ``n_batches`` to read.
+def backlog(
+    archive: Archive, name: str, run: Run, n_batches: int, narrow: Selection = lambda rows: rows
+) -> DataFrame:
+    """What ``narrow`` keeps of a table, as a stream that takes ``n_batches`` or more to read.
 
-    A batch is made of whole files, so a table with too few is first copied into more.
+    Batches keep to the usual bound in bytes, and are smaller only for a small table. They are made
+    of whole files, so where a run finds too few, it splits what it needs of them into more.
     """
-    spark, path = archive.spark, archive.path(name)
-    n_files = len(archive.table(name).inputFiles())
-    if n_files < n_batches:
-        path = work_folder(spark, name)
-        n_files = max(n_batches, spark.sparkContext.defaultParallelism)
-        archive.table(name).repartition(n_files).write.parquet(path)
-    per_batch = math.ceil(n_files / n_batches)
-    return files.stream_parquet(spark, files.watch_pattern(path), schemas.TABLES[name], per_batch)
+    spark, table = archive.spark, archive.table(name)
+
+    def paced(path: str, schema: str) -> DataFrame:
+        share = files.share_of_bytes(spark, path, n_batches)
+        return files.stream_parquet(spark, files.watch_pattern(path), schema, share)
+
+    file = F.col("_metadata.file_path")
+    needed = narrow(table.withColumn("file", file))
+    parts = BatchLog(spark, f"{run.folder}/parts", needed.schema.toDDL(), streamed=True)
+    if run.last_batch(spark) < 0 and len(table.inputFiles()) < n_batches:
+        parts.append(needed.repartition(max(n_batches, spark.sparkContext.defaultParallelism)), 0)
+
+    whole = paced(archive.path(name), schemas.TABLES[name])
+    if not parts.has(0):
+        return narrow(whole)
+    # Fewer than n_batches files have been split. Those that land later are read as they are.
+    split = [row.file for row in parts.read().select("file").distinct().collect()]
+    in_parts = paced(parts.path, parts.schema).drop("file")
+    return narrow(whole.where(~file.isin(split))).union(in_parts)
+
+
+def score_backlog(archive: Archive, run: Run, n_batches: int) -> DataFrame:
+    """The :func:`backlog` of the topic of scores."""
+
+    def narrow(records: DataFrame) -> DataFrame:
+        return records.where(in_topics(defaults.SCORE_TOPIC)).drop("msg_key", "headers")
+
+    return backlog(archive, "score_messages", run, n_batches, narrow)
 
 
 def run_one_batch(start: Callable[[Run], StreamingQuery], run: Run) -> None:
@@ -50,31 +74,36 @@ def run_one_batch(start: Callable[[Run], StreamingQuery], run: Run) -> None:
         query.stop()
 
 
-def stream_microbatch(spark: SparkSession, data_dir: str, *, n_batches: int = 3) -> DataFrame:
+def stream_microbatch(
+    spark: SparkSession, data_dir: str, *, n_batches: int = 3, output: str | None = None
+) -> DataFrame:
     """Average a backlog of scores at the live pace, updating the windows batch by batch."""
-    records = backlog(Archive(spark, data_dir), "score_messages", n_batches)
-    run = Run(work_folder(spark, "stream"))
-    catch_up(start_window_means(records.where(in_topics(defaults.SCORE_TOPIC)), run))
+    run = Run(output or work_folder(spark, "stream"))
+    catch_up(start_window_means(score_backlog(Archive(spark, data_dir), run, n_batches), run))
     return means_table(spark, run).read()
 
 
-def resume_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the averaging stream with half its input unread, resume it and return its table.
+def resume_rolling_average(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Stop the averaging stream after one batch, resume it and return its table.
 
     The second query finds the files already read and the open windows in the checkpoint.
     """
-    records = backlog(Archive(spark, data_dir), "score_messages", n_batches=2)
-    start = partial(start_window_means, records.where(in_topics(defaults.SCORE_TOPIC)))
-    run = Run.to_end(spark)
+    run = Run.to_end(spark, output)
+    start = partial(start_window_means, score_backlog(Archive(spark, data_dir), run, n_batches=2))
     run_one_batch(start, run)
     start(run).awaitTermination()
     return means_table(spark, run).read()
 
 
-def stream_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the whole monitor with half the feed unread, resume it and return its timeline."""
-    archive, run = Archive(spark, data_dir), Run.to_end(spark)
-    start = partial(start_monitor, backlog(archive, "status_lines", n_batches=2), archive.scorer())
+def stream_checkpoint(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Stop the whole monitor after one batch, resume it and return its timeline."""
+    archive, run = Archive(spark, data_dir), Run.to_end(spark, output)
+    lines = backlog(archive, "status_lines", run, n_batches=2)
+    start = partial(start_monitor, lines, archive.scorer())
     run_one_batch(start, run)
     start(run).awaitTermination()
     return timeline_table(spark, run).read()

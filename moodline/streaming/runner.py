@@ -6,18 +6,20 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodline import defaults
-from moodline.functions.clock import interval, micros
-from moodline.session import default_settings, parallelism, work_folder
+from moodline.functions.clock import interval
+from moodline.session import default_settings, is_local, parallelism, work_folder
 from moodline.sources import files
 from moodline.sources.topics import FolderTopics, TopicSink
 
 BatchCallback = Callable[[DataFrame, int], None]
 
+MIN_CLUSTER_PARTITIONS = 256
+
 # State lives on disk, so it can outgrow the heap, and only its changes are uploaded per batch.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,10 +37,14 @@ class Run:
 
     Starting a job again with the same folder resumes it. A batch starts every ``interval``;
     without one, the job works off the input that is there and stops.
+
+    The checkpoint fixes ``state_partitions`` for good. So unless that or the session's shuffle
+    partitions are set, a cluster gets enough for it to grow, however few cores it has at first.
     """
 
     folder: str
     interval: timedelta | None = defaults.BATCH_INTERVAL
+    state_partitions: int | None = None
 
     @classmethod
     def to_end(cls, spark: SparkSession, folder: str | None = None) -> Run:
@@ -54,11 +60,22 @@ class Run:
         """Topics in the job's own folder, for a run that has no broker to publish to."""
         return FolderTopics(spark, f"{self.folder}/topics")
 
+    def partitions(self, spark: SparkSession) -> int:
+        """Into how many parts the job's state and shuffles are divided."""
+        is_chosen = is_local(spark) or spark.conf.get("spark.sql.shuffle.partitions", None)
+        least = 1 if is_chosen else MIN_CLUSTER_PARTITIONS
+        return self.state_partitions or max(parallelism(spark), least)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The number of the last batch that the job has begun, or -1."""
+        return max(self._logged(spark, "offsets"), default=-1)
+
     def for_each_batch(
         self, rows: DataFrame, handle: BatchCallback, mode: str = "append"
     ) -> StreamingQuery:
         """Hand every batch to a function. If it raises, the job fails and a restart repeats it."""
-        repeated = self._interrupted_batches(rows.sparkSession)
+        spark = rows.sparkSession
+        repeated = self._logged(spark, "offsets") - self._logged(spark, "commits")
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id in repeated:
@@ -82,13 +99,10 @@ class Run:
         """Append the rows to a Parquet table, exactly once."""
         return self._start(rows, rows.writeStream.format("parquet").option("path", path))
 
-    def _interrupted_batches(self, spark: SparkSession) -> set[int]:
-        """The batches that the checkpoint has as begun but not as finished."""
-        begun, finished = (
-            {int(path.rpartition("/")[2]) for path in files.glob(spark, self.checkpoint, pattern)}
-            for pattern in ("offsets/[0-9]*", "commits/[0-9]*")
-        )
-        return begun - finished
+    def _logged(self, spark: SparkSession, log: str) -> set[int]:
+        """The batches that the checkpoint has as begun ("offsets") or as finished ("commits")."""
+        entries = files.glob(spark, self.checkpoint, f"{log}/[0-9]*")
+        return {int(path.rpartition("/")[2]) for path in entries}
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval is None:
@@ -96,7 +110,7 @@ class Run:
         else:
             writer = writer.trigger(processingTime=interval(self.interval))
         spark = rows.sparkSession
-        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+        partitions = {"spark.sql.shuffle.partitions": str(self.partitions(spark))}
         with default_settings(spark, STREAM_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
@@ -136,25 +150,3 @@ def first_sightings(rows: DataFrame, max_delay: timedelta | None = None) -> Data
         .where("_is_new")
         .select(columns)
     )
-
-
-@dataclass(frozen=True)
-class TimeSpan:
-    """The stretch of time that a batch touches. Filters by it reach the stored Parquet files."""
-
-    first: int
-    last: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, first: str, last: str | None = None) -> TimeSpan | None:
-        """From the least value of one column to the greatest of another; None without rows."""
-        bounds = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last or first))).first()
-        return None if bounds[0] is None else cls(*bounds)
-
-    def start(self, earlier: timedelta = timedelta(0)) -> Column:
-        """The span's start, or a moment before it."""
-        return F.timestamp_micros(F.lit(self.first - micros(earlier)))
-
-    def end(self, later: timedelta = timedelta(0)) -> Column:
-        """The span's end, or a moment after it."""
-        return F.timestamp_micros(F.lit(self.last + micros(later)))

@@ -17,6 +17,7 @@ from moodline.sources.archive import Archive
 from moodline.sources.tables import BatchLog
 from moodline.sources.topics import StartPosition
 from moodline.streaming import stages
+from moodline.streaming.restarts import score_backlog
 from moodline.streaming.runner import Run, catch_up
 
 DELIVERY_SCHEMA = "partition_no bigint, msg_offset bigint, ts timestamp, message string"
@@ -131,18 +132,20 @@ def wall_clock_rolling_average(
     data_dir: str,
     *,
     window: timedelta = defaults.WINDOW,
+    n_batches: int = 3,
     output: str | None = None,
 ) -> DataFrame:
     """Once per window of the wall clock, publish the mean of whatever scores have arrived.
 
-    This is for records without a usable time: their ts is ignored. The published means are
-    returned; their windows lie at the time of the run, and their ``n`` add up to all scores.
+    This is for records without a usable time: their ts is ignored. The log arrives over
+    ``n_batches`` windows or more. Every published mean is returned; their windows lie at the time
+    of the run, and their ``n`` add up to all scores.
     """
-    source = Archive(spark, data_dir).log("score_messages")
     run = Run(output or work_folder(spark, "stream"), interval=window)
-    sink = run.topics(spark)
-    catch_up(stages.start_averaging(source, sink, run, windows=Windows(window), by_wall_clock=True))
-    return records.standing_means(sink.read(defaults.AVERAGE_TOPIC))
+    stream, sink = score_backlog(Archive(spark, data_dir), run, n_batches), run.topics(spark)
+    topic = defaults.AVERAGE_TOPIC
+    catch_up(stages.average_by_wall_clock(stream, sink, run, topic, Windows(window)))
+    return records.read_means(sink.read(topic)).drop("msg_offset")
 
 
 def source_averages(
@@ -192,8 +195,7 @@ def monitor_through_topics(
 ) -> DataFrame:
     """Run all four stages in turn, each on the topic that the last one wrote; return the chart.
 
-    The chart has a point for every published mean, so a window that several batches add to has
-    several.
+    It has one point per window, and equals that of the single job however the input is batched.
     """
     archive, chain = Archive(spark, data_dir), Run.to_end(spark, output)
     topics = chain.topics(spark)
@@ -205,5 +207,5 @@ def monitor_through_topics(
     stages.start_ingest(lines, topics, run("ingest"), term=term).awaitTermination()
     stages.start_scoring(topics, topics, archive.scorer(), run("scoring")).awaitTermination()
     stages.start_averaging(topics, topics, run("averaging")).awaitTermination()
-    stages.start_timeline(topics, run("timeline")).awaitTermination()
-    return stages.read_points(spark, run("timeline"))
+    stages.start_chart(topics, run("chart")).awaitTermination()
+    return stages.chart_table(spark, run("chart")).read().drop("msg_offset")

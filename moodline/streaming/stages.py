@@ -1,10 +1,11 @@
 """The stages of a monitor as services of their own, joined by topics.
 
-feed -> ingest -> texts -> scoring -> scores -> averaging -> means -> delivery or timeline
+feed -> ingest -> texts -> scoring -> scores -> averaging -> means -> delivery, timeline or chart
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -19,6 +20,7 @@ from moodline.operators import feed, records
 from moodline.operators.matching import tracked
 from moodline.operators.scoring import Scorer
 from moodline.operators.windows import DEFAULT_WINDOWS, Windows, window_means
+from moodline.sources.tables import KeyedTable
 from moodline.sources.topics import StartPosition, TopicSink, TopicSource
 from moodline.streaming.runner import BatchCallback, Run
 
@@ -34,7 +36,7 @@ def start_ingest(
     charset: str = defaults.CHARSET,
 ) -> StreamingQuery:
     """Publish the text of every status about the term, unkeyed. Other lines are skipped."""
-    posts = tracked(feed.statuses(lines), term, language)
+    posts = tracked(feed.status_texts(lines), term, language)
     origin = {"line_id": F.col("line_id")}
     texts = records.to_records(posts, F.col("text"), "received_at", origin, charset=charset)
     return run.publish(texts, sink, topic)
@@ -80,17 +82,36 @@ def start_averaging(
     A window is published again whenever a batch adds to it, and its last record stands. With
     ``final_only`` it is published once, when a score ``max_delay`` past its end has closed it.
 
-    Windows go by the records' ts, or ``by_wall_clock`` by the time of the batch that reads them.
-    Then nothing can be late, and no window is kept once a later one has a score.
+    Windows go by the records' ts, or ``by_wall_clock`` as in :func:`average_by_wall_clock`.
     """
-    scores = records.numbers(source.subscribe(source_topics, run.checkpoint, start))
+    stream = source.subscribe(source_topics, run.checkpoint, start)
     if by_wall_clock:
-        scores = scores.withColumn("ts", F.current_timestamp())
-        windows = replace(windows, max_delay=timedelta(0))
+        return average_by_wall_clock(stream, sink, run, target_topic, windows)
     if final_only and windows.max_delay is None:
         raise ValueError("Windows become final only if they have a max_delay.")
-    means = records.mean_records(window_means(scores, windows), key=F.lit(target_topic))
-    return run.publish(means, sink, target_topic, mode="append" if final_only else "update")
+    means = window_means(records.numbers(stream), windows)
+    sent = records.mean_records(means, key=F.lit(target_topic))
+    return run.publish(sent, sink, target_topic, mode="append" if final_only else "update")
+
+
+def average_by_wall_clock(
+    stream: DataFrame, sink: TopicSink, run: Run, topic: str, windows: Windows
+) -> StreamingQuery:
+    """Publish window means of score records by the time of the batch that reads them.
+
+    No slide gets a second batch, so windows that do not overlap are published exactly once.
+    Nothing can be late, and no window is kept once a later one has a score.
+    """
+    scores = records.numbers(stream).withColumn("ts", F.current_timestamp())
+    means = window_means(scores, replace(windows, max_delay=timedelta(0)))
+    slide = windows.step.total_seconds()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        slide_end = (time.time() // slide + 1) * slide
+        sink.publish(batch, topic, run.checkpoint, batch_id)
+        time.sleep(max(slide_end - time.time(), 0))
+
+    return run.for_each_batch(records.mean_records(means, key=F.lit(topic)), publish, "update")
 
 
 def start_delivery(
@@ -126,3 +147,21 @@ def start_timeline(
 def read_points(spark: SparkSession, run: Run) -> DataFrame:
     """The (ts, sentiment) points behind the live chart."""
     return spark.read.schema("ts timestamp, sentiment double").parquet(f"{run.folder}/points")
+
+
+def chart_table(spark: SparkSession, run: Run) -> KeyedTable:
+    """One point per window: that of the last record published for it."""
+    schema = "ts timestamp, sentiment double, msg_offset bigint"
+    return KeyedTable(spark, f"{run.folder}/chart", schema, ["ts"], newest_by=["msg_offset"])
+
+
+def start_chart(
+    source: TopicSource,
+    run: Run,
+    *,
+    topic: str = defaults.AVERAGE_TOPIC,
+    start: StartPosition = "earliest",
+) -> StreamingQuery:
+    """Keep :func:`chart_table` current, so that a corrected mean replaces the one before it."""
+    points = records.numbers(source.subscribe(topic, run.checkpoint, start))
+    return run.for_each_batch(points, chart_table(points.sparkSession, run).merge)

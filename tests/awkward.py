@@ -14,6 +14,7 @@ PIECES = [
     *["night market", "night  market", "\n", "\N{NBSP}", "\N{IDEOGRAPHIC SPACE}"],
 ]
 TERMS = ["happy", "HAPPY", "tea", "#sun", "c++", "a.b", ":)", "😀", "sad", "night market", ""]
+CREATED_AT = ["Tue Feb 27 19:25:02 -0330 2024", "Fri Feb 30 00:00:00 +0000 2024", None]
 VALUES = [None, b"", b"abc", b"NaN", b"1e999", b"\xff0.5", b"0,7", b" .5\n", b"+1", b"-0.25", b"7."]
 
 
@@ -58,6 +59,7 @@ def awkward_lines(draw):
             "id": post_id,
             "lang": draw.choice(["en", "en", "fr", None]),
             "timestamp_ms": draw.choice(["1709078400123", "n/a", None]),
+            "created_at": CREATED_AT[line_id % 3],
             "user": draw.choice([None, {"id": 4, "followers_count": line_id}]),
         }
         deletion = json.dumps({"delete": {"status": {"id": post_id}}})

@@ -18,13 +18,13 @@ def tokens(text, lexicon=LEXICON):
     return [form for form in forms if len(form) >= 2]
 
 
-def values(text):
+def values(text, lexicon=LEXICON):
     """The final value of each token; 0 for those outside the lexicon."""
-    forms = tokens(text)
+    forms = tokens(text, lexicon)
     words = [form.lower() for form in forms]
     found = []
     for place, word in enumerate(words):
-        value = LEXICON.get(word, 0.0)
+        value = lexicon.get(word, 0.0)
         if forms[place].isupper() and not all(form.isupper() for form in forms):
             value += sign(value) * 0.733
         for earlier, weight in zip(reversed(words[:place]), (1, 0.95, 0.9)):
@@ -37,8 +37,8 @@ def values(text):
     return found
 
 
-def gain(text):
-    if abs(sum(values(text))) <= 1e-9:
+def gain(text, lexicon=LEXICON):
+    if abs(sum(values(text, lexicon))) <= 1e-9:
         return 0
     questions = text.count("?")
     return min(text.count("!"), 4) * 0.292 + {0: 0, 1: 0, 2: 0.36, 3: 0.54}.get(questions, 0.96)
@@ -48,9 +48,9 @@ def squeeze(total):
     return round(total / math.sqrt(total * total + 15), 4)
 
 
-def compound(text):
-    total = sum(values(text))
-    return squeeze(total + sign(total) * gain(text))
+def compound(text, lexicon=LEXICON):
+    total = sum(values(text, lexicon))
+    return squeeze(total + sign(total) * gain(text, lexicon))
 
 
 def sentiment(text):

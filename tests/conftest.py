@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from moodline.operators import tuning
 from moodline.session import build_session
 from tests.awkward import land_awkward_archive
 from tests.support import LEXICON, RULE_WORDS, land
@@ -31,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample archives."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,3 +64,9 @@ def archive(spark, tmp_path) -> Path:
 def output(tmp_path) -> str:
     """A path for a job's tables and checkpoint."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch):
+    """Make every table that has a row too large to broadcast."""
+    monkeypatch.setattr(tuning, "MAX_BROADCAST_ROWS", 0)

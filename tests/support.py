@@ -95,6 +95,11 @@ def terms(*typed: str) -> list[dict]:
     return [{"term_id": number, "term": term} for number, term in enumerate(typed, 1)]
 
 
+def edit(edit_id: int, token: str, valence: float | None, seconds: float = 0) -> dict:
+    """A change to the lexicon."""
+    return {"edit_id": edit_id, "edited_at": at(seconds), "token": token, "valence": valence}
+
+
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of an archive table as a DataFrame."""
     return spark.createDataFrame(list(rows), TABLES[table])

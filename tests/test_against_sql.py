@@ -3,12 +3,18 @@
 import pytest
 
 from moodline.catalog import check_sql, jobs
+from moodline.operators import tuning
 from moodline.sources.schemas import TABLES
 from tests.support import assert_matches_sql, land, side_by_side
 
 JOBS = jobs()
 STATED = [name for name in JOBS if check_sql(name)]
 
+# Between them, these jobs take every plan that is meant for tables too large to broadcast.
+SIZE_DEPENDENT = """
+    evaluate_scorer hashtag_clusters related_hashtags reply_thread_sentiment term_extreme_posts
+    term_self_bias""".split()
+
 
 def compare_on(spark, folder):
     return lambda name: assert_matches_sql(JOBS[name](spark, folder), name, folder)
@@ -24,6 +30,13 @@ def rows_on_sample(request, spark, sample):
     return side_by_side(request, compare_on(spark, sample))
 
 
+@pytest.fixture(scope="module")
+def rows_without_broadcasts(request, spark, awkward):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(tuning, "MAX_BROADCAST_ROWS", 0)
+        return side_by_side(request, compare_on(spark, awkward))
+
+
 @pytest.fixture(scope="module")
 def rows_on_empty(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -42,6 +55,11 @@ def test_job_matches_its_sql_on_the_sample(rows_on_sample, name):
     assert rows_on_sample[name].result() > 0
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_job_matches_its_sql_when_nothing_may_be_broadcast(rows_without_broadcasts, name):
+    assert rows_without_broadcasts[name].result() > 0
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(rows_on_empty, name):
     fixed_rows = {"lateness_budget": 6, "scoring_rule_effects": 5}

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from moodline import catalog, cli
+from moodline.sources.topics import FolderTopics
 from moodline.streaming import monitor, stages
 from moodline.streaming.runner import Run
-from tests.support import assert_rows, at, land, record
+from tests.support import assert_rows, at, frame, land, record
 
 
 @pytest.fixture
@@ -44,6 +45,14 @@ def test_the_services_form_a_chain(spark, feed, tmp_path, capsys):
     assert "message" in capsys.readouterr().out
 
 
+def test_every_message_of_a_batch_is_delivered(spark, tmp_path, output, capsys):
+    means = frame(spark, "average_messages", [record("unused", n, n) for n in range(100)])
+    FolderTopics(spark, f"{tmp_path}/topics").publish(means, "average", "producer")
+    cli.main(f"live deliver --topics-folder {tmp_path}/topics --state {output} --once".split())
+    printed = [json.loads(line)["message"] for line in capsys.readouterr().out.splitlines()]
+    assert sorted(map(int, printed)) == list(range(100))
+
+
 @pytest.mark.parametrize("page", ["README.md", "docs/columns.md"])
 def test_every_job_is_documented(page):
     text = (Path(__file__).parent.parent / page).read_text(encoding="utf-8")

@@ -7,6 +7,8 @@ import random
 from moodline.operators import feed
 from moodline.plans.posts import source_posts
 from moodline.sources.landing import stream_feed
+from moodline.sources.tables import latest_version
+from moodline.streaming.monitor import replay_landed_feed, undated_lines
 from moodline.streaming.runner import Run
 from tests.support import assert_rows, at, frame, land, raw_line, status_line
 
@@ -108,6 +110,8 @@ def test_mangled_lines_are_read_as_a_strict_parser_would(spark):
     lines = frame(spark, "status_lines", [raw_line(n, line) for n, line in enumerate(payloads)])
     parsed = feed.parse_lines(lines).select("payload", "kind", "text", "followers", "deleted_id")
     assert_rows(parsed, [(payload, *read_strictly(payload)) for payload in payloads])
+    statuses = parsed.where("kind = 'status'").select("payload", "text")
+    assert_rows(feed.status_texts(lines).select("payload", "text"), statuses.collect())
 
 
 def test_unreadable_fields_are_null_and_keep_the_row(spark):
@@ -135,8 +139,9 @@ def test_unreadable_fields_are_null_and_keep_the_row(spark):
 def test_broken_lines_are_quarantined(spark, archive, output):
     lines = [status_line(1, "fine"), raw_line(2, '{"id":'), raw_line(3, " "), raw_line(4, "{}")]
     land(archive, "status_lines", lines)
-    assert_rows(source_posts(spark, archive, output=output).select("text"), [("fine",)])
-    quarantine = spark.read.parquet(f"{output}/kind=broken")
+    for _ in range(2):
+        assert_rows(source_posts(spark, archive, output=output).select("text"), [("fine",)])
+    quarantine = spark.read.parquet(f"{latest_version(spark, output)}/kind=broken")
     assert_rows(quarantine.select("line_id", "payload"), [(2, '{"id":')])
 
 
@@ -151,3 +156,19 @@ def test_landed_json_lines_are_streamed(spark, tmp_path, output):
     ).awaitTermination()
     assert sorted(row.text for row in seen) == ["one", "two"]
     assert all(row.received_at and row.line_id for row in seen)
+
+
+def test_landed_files_are_charted_by_their_posts_own_times(spark, archive, tmp_path, output):
+    def line(**times):
+        return status_line(1, "tea", **times)["payload"] + "\n"
+
+    landed = tmp_path / "feed"
+    landed.mkdir()
+    stamped = line(timestamp_ms="1709078400000", created_at="Tue Feb 27 19:25:02 +0000 2024")
+    spelled = line(timestamp_ms="soon", created_at="Wed Feb 28 01:10:00 +0100 2024")
+    for n_files, name in enumerate(["a.jsonl", "b.jsonl"], 1):
+        (landed / name).write_text(stamped * 2 + spelled + line(created_at="yesterday") * 3)
+        options = {"json_lines": str(landed), "term": "tea", "output": output}
+        chart = replay_landed_feed(spark, archive, **options)
+        assert_rows(chart, [(at(2), 2 * n_files, 0.5), (at(602), n_files, 0.5)])
+    assert undated_lines(spark, Run(output)).read().dropna().distinct().count() == 6

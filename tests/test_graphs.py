@@ -3,10 +3,12 @@
 import random
 from collections import defaultdict
 
+from moodline.operators import authors
 from moodline.operators.copies import once_per_post
 from moodline.operators.graphs import connected_components, find_roots
 from moodline.operators.hashtag_graph import HashtagGraph
 from moodline.operators.hashtags import score_tagged
+from moodline.plans.authors import reply_thread_sentiment
 from moodline.plans.hashtags import hashtag_clusters, hashtag_sentiment_propagation
 from moodline.sources.archive import Archive
 from tests.support import assert_matches_sql, assert_rows, land, post
@@ -21,6 +23,17 @@ def test_roots_of_deep_chains_hubs_and_cycles(spark):
     assert_rows(find_roots(links), expected)
 
 
+def test_a_third_of_all_posts_may_answer_one_parent(spark, archive, monkeypatch):
+    parents = [None, 0, *[1] * 1000, *range(2, 12), *[None] * 1988]
+    land(archive, "posts", [post(n, "day", reply_to=parent) for n, parent in enumerate(parents)])
+    climbers = []
+    monkeypatch.setattr(
+        authors, "find_roots", lambda links: climbers.extend(links.collect()) or find_roots(links)
+    )
+    assert_rows(reply_thread_sentiment(spark, archive), [(0, 1011, 3, 0.5, 0.5)])
+    assert len(climbers) == 11
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     order = random.Random(4).sample(range(300), 300)
     edges = [*zip(order, order[1:]), *[(1000, n) for n in range(1001, 1100)], (2000, 2001)]

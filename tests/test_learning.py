@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import functions as F
 
 from moodline.catalog import check_sql
@@ -39,24 +38,25 @@ def test_the_classifier_beats_the_commonest_class_on_held_out_posts(spark, sampl
     accuracy = sum(row.predicted == row.polarity for row in rows) / len(rows)
     commonest = max(Counter(row.polarity for row in rows).values()) / len(rows)
     assert accuracy > commonest + 0.2
-    assert spark.read.json(f"{output}/accuracy").first().accuracy == pytest.approx(accuracy)
+    report = spark.read.json(f"{output}/version=*/accuracy")
+    assert report.first().accuracy == pytest.approx(accuracy)
 
 
-def test_the_classifier_ignores_test_ratings_and_copes_with_odd_texts(spark, archive):
+def test_the_classifier_ignores_test_ratings_and_copes_with_odd_texts(spark, archive, output):
     texts = ["yay", "ugh", "not yay"] * 5 + ["yay", "not yay", "", "unseen", None]
     land(archive, "posts", [post(n, text) for n, text in enumerate(texts)] * 2)
     land(archive, "post_labels", labels([1, -1, -1] * 5, "train") + labels([0] * 5, "test", 15))
-    rows = sorted(classifier.train_polarity_classifier(spark, archive).collect())
+    for _ in range(2):
+        rows = sorted(classifier.train_polarity_classifier(spark, archive, output=output).collect())
     assert [row.predicted for row in rows[:2]] == [1, -1]
     assert len(rows) == 4 and all(row.predicted in (-1, 0, 1) and row.confidence for row in rows)
 
 
 def test_the_learned_stream_equals_a_batch_run(spark, sample, tmp_path):
     streamed = classifier.stream_learned_sentiment(spark, sample, output=str(tmp_path))
-    (model_path,) = tmp_path.glob("model-*")
     archive = Archive(spark, sample)
     expected = (
-        classifier.predict(archive.english_posts("ts"), NaiveBayesModel.load(str(model_path)))
+        classifier.predict(archive.english_posts("ts"), classifier.load_model(spark, str(tmp_path)))
         .join(archive.table("post_labels").where("fold = 'test'"), "post_id", "left")
         .groupBy(hour_start())
         .agg(
@@ -111,17 +111,20 @@ def test_fitted_valences_solve_the_normal_equations(spark, request, data):
             assert row.fitted_valence == row.valence
 
 
-def test_the_scorer_reads_a_fitted_lexicon(spark, archive, output):
+def test_the_scorer_reads_the_last_fitted_lexicon(spark, archive, output, no_broadcasts):
     land(archive, "posts", [post(n, "good") for n in range(5)])
     land(archive, "post_labels", labels([-1] * 5, "train"))
-    valences.fit_lexicon_valences(spark, archive, output=output)
+    for penalty in (1.0, 5.0):
+        valences.fit_lexicon_valences(spark, archive, penalty=penalty, output=output)
     scored = load_scorer(spark, output).score(Archive(spark, archive).table("posts"))
     assert scored.first().compound == brute_force.squeeze((1.9 - 2) / 2)
 
 
 def test_a_saved_calibration_serves_new_scores(spark, archive, output):
     land(archive, "posts", [post(n, t) for n, t in enumerate(["sad", "bad", "meh", "meh", "good"])])
-    land(archive, "post_labels", labels([-1, 1, 0, 0, 1], "train"))
+    land(archive, "post_labels", labels([-1], "train"))
+    ratings.calibrate_sentiment(spark, archive, output=output)
+    land(archive, "post_labels", labels([1, 0, 0, 1], "train", 1))
     fitted = ratings.calibrate_sentiment(spark, archive, output=output).orderBy("compound_e4")
     assert [row.p_positive for row in fitted.collect()] == pytest.approx([0, 1 / 3, 1 / 3, 1])
     scores = spark.createDataFrame([(-1.0,), (-0.2,), (1.0,), (None,)], "compound double")
@@ -146,6 +149,14 @@ def test_planted_themes_are_found_with_their_hours(spark, archive):
     assert words == {at(0): {"signal", "delay", "platform"}, at(3600): {"ticket", "price", "fare"}}
 
 
+def test_a_complaint_joins_a_theme_by_its_lightest_word(spark):
+    rows = [(1, 1, f"word{n}", 200.0 - n) for n in range(150)] + [(1, 2, "word149", 1.0)]
+    uses = spark.createDataFrame(rows, "term_id long, wording long, word string, weight double")
+    assigned = spark.createDataFrame([(1, 1, 7)], "term_id long, wording long, theme int")
+    nearest = themes.nearest_themes(uses, themes.theme_centres(uses, assigned))
+    assert_rows(nearest, [(1, 1, 7), (1, 2, 7)])
+
+
 def test_every_complaint_counts_in_one_theme(spark, awkward):
     found = themes.discover_complaint_themes(spark, awkward)
     negative = query(

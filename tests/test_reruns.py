@@ -1,13 +1,16 @@
 """Batch jobs that keep tables can be run again, after new data or a failure."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from moodline.plans import backfill, scores
+from moodline.sources.lexicons import read_lexicon
 from moodline.sources.tables import PartitionedTable
+from moodline.sources.topics import FolderTopics
 from tests import brute_force
-from tests.support import LEXICON, assert_matches_sql, assert_rows, at, land, post
+from tests.support import LEXICON, assert_matches_sql, assert_rows, at, edit, land, post, record
 
 DAY = 86400
 
@@ -59,4 +62,52 @@ def test_lexicon_edits_are_versioned_and_apply_once(spark, archive, output):
         expected = [(1, brute_force.squeeze(1.9)), (2, 0.0), (3, brute_force.squeeze(2.0))]
         assert_rows(scores.score_table(spark, output).read(), expected)
     edited = {token: value for token, value in LEXICON.items() if token != "sad"} | {"wow": 2.0}
-    assert_rows(scores.lexicon_version(spark, output, 1).read(), edited.items())
+    assert_rows(read_lexicon(spark, f"{output}/lexicon"), edited.items())
+
+
+def stored_files(output):
+    return set(Path(output).rglob("*"))
+
+
+def test_more_posts_of_a_loaded_day_replace_its_share(spark, archive, output):
+    land(archive, "posts", [post(1, "happy"), post(2, "happy", received_at=at(DAY))])
+    backfill.upsert_late_posts(spark, archive, output=output)
+    land(archive, "posts", [post(3, "not happy", 1), post(4, "happy", 50)])
+    table = backfill.upsert_late_posts(spark, archive, output=output)
+    assert_matches_sql(table, "upsert_late_posts", archive)
+    assert_rows(table.select("n", "n_loads"), [(3, 2), (1, 1)])
+    before = stored_files(output)
+    backfill.upsert_late_posts(spark, archive, output=output)
+    assert stored_files(output) == before
+
+
+def test_new_edits_and_posts_leave_what_a_first_run_would(spark, archive, output):
+    land(archive, "posts", [post(1, "good"), post(2, "sad")])
+    land(archive, "lexicon_edits", [edit(1, "good", 1.0)])
+    scores.rescore_after_lexicon_edits(spark, archive, output=output)
+    land(archive, "posts", [post(3, "good"), post(4, "bad")])
+    land(archive, "lexicon_edits", [edit(2, "sad", -1.0)])
+    changed = scores.rescore_after_lexicon_edits(spark, archive, output=output)
+    assert assert_matches_sql(changed, "rescore_after_lexicon_edits", archive) == 3
+    expected = enumerate(map(brute_force.squeeze, [1.0, -1.0, 1.0, -1.9]), 1)
+    assert_rows(scores.score_table(spark, output).read(), expected)
+    before = stored_files(output)
+    scores.rescore_after_lexicon_edits(spark, archive, output=output)
+    assert stored_files(output) == before
+
+
+@pytest.mark.parametrize("refill", [backfill.sink_text, backfill.sink_scores])
+def test_a_refill_publishes_only_the_posts_that_are_missing(spark, archive, output, refill):
+    for more in [[post(1, "happy é")], [], [post(1, "happy é"), post(2, "not happy")]]:
+        land(archive, "posts", more)
+        assert_matches_sql(refill(spark, archive, output=output), refill.__name__, archive)
+
+
+def test_the_means_of_a_second_refill_stand(spark, archive, output):
+    first = [record("sentiment", n, 0.1, 2 * n) for n in range(40)]
+    for more in [first, [record("sentiment", 40 + n, 1, 4 * n) for n in range(20)], []]:
+        land(archive, "score_messages", more)
+        means = backfill.sink_averages(spark, archive, output=output)
+        assert_matches_sql(means, "sink_averages", archive)
+    published = FolderTopics(spark, output).read().select("partition_no", "msg_offset").collect()
+    assert len(published) == len(set(published)) == 60

@@ -5,15 +5,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodline.catalog import jobs
-from moodline.operators.matching import tracked
+from moodline.operators.copies import with_derived
+from moodline.operators.matching import TermMatcher, tracked
 from moodline.operators.ordered import top_k
 from moodline.operators.terms import scored_matches
-from moodline.operators.tuning import broadcast_if_small
+from moodline.operators.tuning import broadcast_if_small, join_salted, sieve
 from moodline.operators.windows import window_means
 from moodline.session import default_settings, shared_folder, work_folder
 from moodline.sources.archive import Archive
+from moodline.streaming.runner import Run
 from tests.support import land, post
 
 
@@ -51,6 +54,40 @@ def test_matching_all_terms_shuffles_no_text(spark, sample, plan):
     assert shuffled_columns(plan(matches)) == [{"post_id", "term_id", "ts", "compound"}]
 
 
+def test_more_terms_than_can_be_broadcast_shuffle_no_text_and_score_once(spark, sample, plan):
+    archive = Archive(spark, sample)
+    matcher = TermMatcher(archive.table("tracked_terms"), max_broadcast_rows=1)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(scored_matches(archive.table("posts"), archive.scorer(), matcher, "ts"))
+    assert "text" not in set.union(*shuffled_columns(text))
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", text)) == 1
+
+
+def test_more_ratings_than_can_be_broadcast_shuffle_no_text(spark, sample, plan, request):
+    archive = Archive(spark, sample)
+    score = archive.scorer().score
+    request.getfixturevalue("no_broadcasts")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(with_derived(archive.table("post_labels"), archive.table("posts"), score))
+    assert "text" not in set.union(*shuffled_columns(text))
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", text)) == 1
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    wanted = spark.range(0, 100_000, 10)
+    kept = sieve(spark.range(100_000), wanted, "id", max_rows=1)
+    assert wanted.subtract(kept).isEmpty() and kept.count() < 11_000
+
+
+def test_a_salted_join_spreads_a_hot_key(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id < 8000, 0, id) AS key")
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with default_settings(spark, off):
+        joined = join_salted(rows, spark.range(8500).toDF("key"), "key", spread_by="id")
+        sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8500 and max(sizes) < 4000
+
+
 def test_a_filter_on_the_score_does_not_read_texts_twice(spark, sample, plan):
     archive = Archive(spark, sample)
     scored = archive.scorer().score(archive.table("posts"))
@@ -82,7 +119,7 @@ def test_a_side_is_broadcast_only_within_its_bound(spark, plan, max_rows, is_bro
 
 
 def session_stub(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, defaultParallelism=2, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -95,3 +132,9 @@ def test_work_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_stub(master, {}))
+
+
+def test_state_partitions_do_not_follow_a_cluster_that_starts_small():
+    assert Run("state").partitions(session_stub("yarn", {})) == 256
+    assert Run("state").partitions(session_stub("yarn", {"spark.sql.shuffle.partitions": "9"})) == 9
+    assert Run("state", state_partitions=40).partitions(session_stub("local[2]", {})) == 40

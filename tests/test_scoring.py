@@ -50,6 +50,9 @@ SUMS = {
     "good bad!": 0,
     "good\N{NBSP}sad\N{IDEOGRAPHIC SPACE}bad\r\nhappy": 1.9 - 2.1 - 1.9 + 2.7,
     "good\x1fsad": 0,
+    "@the_bomb hello": 0,
+    "a bad ass-kicking": -1.9,
+    "never so-called good": 1.9 * -0.74,
 }
 
 PHRASE_SUMS = {
@@ -135,10 +138,12 @@ def test_phrase_rules_change_few_posts_of_the_sample(spark, sample):
     assert 0 < len(phrased - plain) < 0.15 * len(plain)
 
 
-def test_a_stream_is_told_where_to_use_an_oversized_lexicon(spark, words):
-    stream = spark.readStream.format("rate").load().selectExpr("string(value) AS text")
-    with pytest.raises(ValueError, match="foreachBatch"):
-        Scorer(*words, max_broadcast_rows=3).score(stream)
+def test_own_idioms_match_leftmost_then_longest_within_one_text(spark, words, no_broadcasts):
+    own = {"dead good": 2.0, "dead good riddance": -3.0, "good grief": -1.0, "the bomb": -2.5}
+    idioms = word_table(spark, own, "valence").toDF("phrase", "valence")
+    sums = {"dead good grief": 2.0, "dead good riddance": -3.0, "dead": 0, "good, the bomb": -0.6}
+    scored = score_with_phrases(texts(spark, sums).coalesce(1), *words, idioms)
+    assert_rows(scored, [(text, squeeze(total)) for text, total in sums.items()])
 
 
 def test_a_published_lexicon_file_is_read(spark, tmp_path):

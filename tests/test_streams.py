@@ -11,7 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodline.catalog import jobs
+from moodline.operators import tuning
 from moodline.operators.windows import Windows
+from moodline.sources import files
 from moodline.sources.archive import Archive
 from moodline.sources.tables import BatchLog, KeyedTable
 from moodline.streaming import averages, lateness, monitor, restarts, stage_jobs, stages
@@ -37,9 +39,14 @@ STREAMED = {
     "ingest_tracked_posts": "status_lines",
     "monitor_term_sentiment": "status_lines",
     "sink_callback": "status_lines",
+    "monitor_through_topics": "status_lines",
+    "replay_landed_feed": "status_lines",
+    "stream_checkpoint": "status_lines",
     "archive_statuses": "status_lines",
     "score_text_topic": "text_messages",
     "publish_rolling_average": "score_messages",
+    "resume_rolling_average": "score_messages",
+    "stream_microbatch": "score_messages",
     "window_mean_sliding": "score_messages",
     "stream_dedup_redeliveries": "score_messages",
     "deliver_averages": "average_messages",
@@ -54,6 +61,10 @@ STREAMED = {
     "stream_negative_hashtags": "posts",
 }
 
+SCORING = """
+    monitor_term_sentiment sink_callback stream_checkpoint stream_term_means stream_term_bursts
+    stream_suppress_repeats stream_reply_reactions""".split()
+
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, awkward, tmp_path_factory):
@@ -66,7 +77,7 @@ def interrupted_runs(request, spark, awkward, tmp_path_factory):
     def for_each_batch(run, rows, handle, mode="append"):
         def handle_and_crash(batch, batch_id):
             handle(batch, batch_id)
-            if run.folder in doomed:
+            if run.folder.startswith(tuple(doomed)):
                 raise OSError("the machine is gone")
 
         return start(run, rows, handle_and_crash, mode)
@@ -101,6 +112,31 @@ def test_shuffled_input_with_restarts_and_a_crash(interrupted_runs, name):
     assert interrupted_runs[name].result() > 0
 
 
+@pytest.fixture(scope="module")
+def runs_with_a_grown_lexicon(request, spark, awkward, tmp_path_factory):
+    """Each job on half of its input, then on the rest with nothing small enough to broadcast."""
+
+    def run_half(half, name):
+        table, archive = STREAMED[name], root / name
+        if not half:
+            shutil.copytree(awkward, archive, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+        land(archive, table, pq.read_table(Path(awkward) / f"{table}.parquet").to_pylist()[half::2])
+        result = JOBS[name](spark, archive, output=f"{root}/{name}-output")
+        return assert_matches_sql(result, name, archive)
+
+    root = tmp_path_factory.mktemp("grown")
+    before = side_by_side(request, partial(run_half, 0))
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(tuning, "MAX_BROADCAST_ROWS", 0)
+        return before, side_by_side(request, partial(run_half, 1))
+
+
+@pytest.mark.parametrize("name", SCORING)
+def test_a_lexicon_may_outgrow_its_broadcast_across_a_restart(runs_with_a_grown_lexicon, name):
+    before, after = (runs[name].result() for runs in runs_with_a_grown_lexicon)
+    assert after >= before and after > 0
+
+
 def feed_in_turn(spark, archive, output, name, batches):
     """Land the batches one by one, checking the job's result after each."""
     for rows in batches:
@@ -167,6 +203,7 @@ def test_late_posts_land_in_the_side_table(spark, archive, output):
     land(archive, "posts", [*posts, posts[2]])
     result = lateness.stream_late_routing(spark, archive, output=output)
     assert_rows(result, [(at(0), at(2), 2, 2, brute_force.sentiment("happy"))])
+    assert_rows(lateness.routed_windows(spark, Run(output)).read(), result.collect())
     side_table = lateness.late_posts(spark, Run(output)).read()
     assert_rows(side_table.select("post_id", "text"), [(2, "happy")] * 2)
 
@@ -174,8 +211,9 @@ def test_late_posts_land_in_the_side_table(spark, archive, output):
 def test_a_stop_leaves_input_unread_and_a_restart_reads_only_that(spark, archive, output):
     for part in range(2):
         land(archive, "score_messages", [record("sentiment", part * 5 + n, part) for n in range(5)])
-    records = restarts.backlog(Archive(spark, archive), "score_messages", n_batches=2)
-    start, run = partial(averages.start_window_means, records), Run.to_end(spark, output)
+    run = Run.to_end(spark, output)
+    records = restarts.backlog(Archive(spark, archive), "score_messages", run, n_batches=2)
+    start = partial(averages.start_window_means, records)
 
     restarts.run_one_batch(start, run)
     assert averages.means_table(spark, run).read().first().n == 5
@@ -185,6 +223,16 @@ def test_a_stop_leaves_input_unread_and_a_restart_reads_only_that(spark, archive
     assert_rows(averages.means_table(spark, run).read(), [(at(0), at(2), 10, 5.0, 0.5)])
 
 
+def test_batches_of_a_backlog_do_not_grow_with_it(spark, archive, output, monkeypatch):
+    monkeypatch.setattr(files, "_BATCH_BYTES_PER_CORE", 1)
+    for part in range(6):
+        land(archive, "score_messages", [record("sentiment", part, 1)])
+    run, sizes = Run.to_end(spark, output), []
+    records = restarts.score_backlog(Archive(spark, archive), run, n_batches=2)
+    run.for_each_batch(records, lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [1] * 6
+
+
 def test_a_max_delay_bounds_the_state(spark, archive, output):
     run, windows = Run.to_end(spark, output), Windows(max_delay=timedelta(seconds=10))
     for offset, seconds in enumerate([0, 100, 1, 95]):
@@ -217,14 +265,17 @@ def test_redeliveries_are_recognised_within_a_max_delay(spark, archive, output):
     assert_rows(averages.exact_totals_table(spark, run).read().select("n"), [(1,), (1,)])
 
 
-def test_the_wall_clock_ignores_the_times_of_records(spark, archive):
-    scores = [record("sentiment", n, v, n * 86400) for n, v in enumerate([0.25, "abc", 1])]
+def test_the_wall_clock_rolls_on_and_ignores_the_times_of_records(spark, archive):
+    scores = [record("sentiment", n, v, n * 86400) for n, v in enumerate([0.25, "abc", 1] * 20)]
     land(archive, "score_messages", scores)
     started = datetime.now()
-    (mean,) = stage_jobs.wall_clock_rolling_average(spark, archive).collect()
-    assert (mean.n, mean.avg_sentiment, mean.msg_key) == (2, 0.625, "average")
-    assert started < mean.window_end == mean.window_start + timedelta(seconds=2)
-    assert mean.window_start <= datetime.now()
+    means = stage_jobs.wall_clock_rolling_average(spark, archive).collect()
+    assert len({mean.window_start for mean in means}) == len(means) >= 3
+    assert sum(mean.n for mean in means) == 40
+    assert sum(mean.n * mean.avg_sentiment for mean in means) == pytest.approx(25)
+    for mean in means:
+        assert started < mean.window_end == mean.window_start + timedelta(seconds=2)
+        assert mean.window_start <= datetime.now() and mean.msg_key == "average"
 
 
 def test_a_monitor_takes_its_own_term_language_and_windows(spark, archive):

@@ -3,8 +3,11 @@
 from datetime import UTC
 
 import pytest
+from pyspark.sql import functions as F
 
+from moodline.sources import files
 from moodline.sources.topics import FolderTopics, KafkaTopics, from_kafka, in_topics, to_kafka
+from moodline.streaming.runner import Run
 from moodline.streaming.stage_jobs import source_scores
 from tests.support import at, frame, land, record
 
@@ -40,6 +43,31 @@ def test_folder_topics_keep_topics_apart_and_offsets_rising(spark, output):
     assert topics.read("unknown").count() == 0
 
 
+def test_offsets_rise_across_producers(spark, output):
+    producers = {name: FolderTopics(spark, output) for name in "ab"}
+    for n, (name, batch_id) in enumerate([("a", 5), ("b", 0), ("a", 6), ("b", 1)]):
+        sent = frame(spark, "score_messages", [record("unused", 0, n)])
+        producers[name].publish(sent, "one", name, batch_id)
+    read = sorted((row.msg_offset, int(row.msg_value)) for row in producers["a"].read().collect())
+    assert [value for _, value in read] == [0, 1, 2, 3] and len(dict(read)) == 4
+
+
+def test_an_unfinished_batch_is_invisible_to_readers_and_subscribers(spark, output):
+    def crash(*_):
+        raise OSError("the machine is gone")
+
+    run, seen = Run.to_end(spark, output), []
+    topics, sent = run.topics(spark), frame(spark, "score_messages", [record("unused", 0, 1)])
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(OSError):
+        monkeypatch.setattr(files, "rename", crash)
+        topics.publish(sent, "one", "producer")
+    assert topics.read().count() == 0
+    topics.publish(sent, "one", "producer")
+    stream = topics.subscribe("*", run.checkpoint)
+    run.for_each_batch(stream, lambda batch, _: seen.extend(batch.collect())).awaitTermination()
+    assert len(seen) == topics.read().count() == 1
+
+
 @pytest.mark.parametrize("topics", [[], "", "../up", "a*b", "a,b"])
 def test_bad_topic_names_are_refused(spark, topics):
     with pytest.raises(ValueError, match="topics"):
@@ -48,7 +76,11 @@ def test_bad_topic_names_are_refused(spark, topics):
 
 def test_kafka_subscription_options(spark):
     kafka = KafkaTopics(spark, "broker.example:9092")
-    common = {"kafka.bootstrap.servers": "broker.example:9092", "includeHeaders": "true"}
+    common = {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "3000000",
+    }
     assert kafka.source_options(["a", "b"], "latest") == common | {
         "subscribe": "a,b",
         "startingOffsets": "latest",
@@ -72,6 +104,8 @@ def test_records_survive_the_connector_columns(spark):
         "'average' AS topic",
         "2 AS partition",
         "7L AS offset",
-        "timestamp'2024-02-28 00:00:00Z' AS timestamp",
+        "timestamp'2024-02-28 01:00:00Z' AS timestamp",
     )
     assert from_kafka(consumed).collect() == records.collect()
+    foreign = consumed.withColumn("headers", F.slice("headers", 1, 1))
+    assert from_kafka(foreign).first().ts == at(3600)
