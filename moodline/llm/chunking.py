@@ -116,7 +116,8 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     @F.arrow_udf("double")
     def containments(parts: pa.Array, wholes: pa.Array) -> pa.Array:
         pairs = zip(parts.to_pylist(), wholes.to_pylist())
-        return pa.array([None if None in pair else _contained(*pair) for pair in pairs], pa.float64())
+        shares = [None if None in pair else _contained(*pair) for pair in pairs]
+        return pa.array(shares, pa.float64())
 
     return containments(part, whole)
 

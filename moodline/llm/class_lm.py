@@ -86,12 +86,13 @@ def encode(
     def exact_sum(value: Column) -> Column:
         return F.sum(F.round(value * 2**30).cast("long")) / 2**30
 
+    placed_class = F.col("position").cast("long") * 256 + F.col("word_class")
     rest = (
         partial.select("row", F.inline("rare"))
         .join(vocabulary.table.where(~common), "word")
         .groupBy("row")
         .agg(
-            F.collect_list(F.col("position").cast("long") * 256 + F.col("word_class")).alias("late"),
+            F.collect_list(placed_class).alias("late"),
             exact_sum(F.log10(F.col("count") + 1)).alias("late_counts"),
             exact_sum(F.log10(F.col("count") - DISCOUNT)).alias("late_discounted"),
         )

@@ -70,7 +70,8 @@ def derive(
         "WARC-Block-Digest": "block_digest",
         "Content-Type": "content_type",
     }
-    built = warc.build_record({name: F.col(value) for name, value in header.items()}, F.col("block"))
+    fields = {name: F.col(column) for name, column in header.items()}
+    built = warc.build_record(fields, F.col("block"))
     links = ["warc_type", "record_id", "refers_to", "target_uri", "source_digest", "block_digest"]
     return derived.select("carried.*", *links, built.alias("record"))
 

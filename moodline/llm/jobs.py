@@ -8,7 +8,16 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import class_lm, mixing, packing, pii, quality_rules, resampling, sharding, simhash
+from moodline.llm import (
+    class_lm,
+    mixing,
+    packing,
+    pii,
+    quality_rules,
+    resampling,
+    sharding,
+    simhash,
+)
 from moodline.llm.frames import text_bytes
 from moodline.operators.tuning import broadcast_if_small
 from moodline.sources import files
@@ -37,7 +46,8 @@ def pack_documents(
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
     pieces = packing.pack(read_table(spark, data_dir), tokenizer_file(tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _PAGE = pa.struct(
-    {"text": pa.string(), "title": pa.string(), "links": pa.list_(pa.string()), "problem": pa.string()}
+    dict.fromkeys(["text", "title", "problem"], pa.string()) | {"links": pa.list_(pa.string())}
 )
 
 # A payload that inflates beyond this is a decompression bomb, not a page.

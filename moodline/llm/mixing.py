@@ -34,7 +34,7 @@ class Mix:
     order: DataFrame
 
     def report(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Each document's size and source, with its target, and the words ``taken`` from it."""
         place = ["row_key", "served"]
         taken = self.order.groupBy(*place).agg(F.sum("size").alias("taken"))
         return self.queued.join(taken, place, "left").select(

@@ -113,7 +113,9 @@ class Pool:
         return piece
 
 
-def fill_windows(documents: Iterable[Piece], pool: Pool, pool_windows: int) -> Iterator[list[Piece]]:
+def fill_windows(
+    documents: Iterable[Piece], pool: Pool, pool_windows: int
+) -> Iterator[list[Piece]]:
     """Windows that hold all the documents' ids. At most ``pool_windows`` windows' worth wait."""
     for document in documents:
         n_whole = document.length - document.length % pool.capacity

@@ -54,7 +54,8 @@ def _schedule_blocks(groups: DataFrame, n_blocks: int, head_starts: Sequence[flo
     """``head_starts`` holds each shard's load so far, per unit of size that is yet to be placed."""
 
     def place(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block = block.drop_columns("block").sort_by([("size", "descending"), ("group", "ascending")])
+        largest_first = [("size", "descending"), ("group", "ascending")]
+        block = block.drop_columns("block").sort_by(largest_first)
         sizes = block["size"].to_pylist()
         total = sum(sizes)
         shards = schedule(sizes, [total * start for start in head_starts], first=key[0].as_py())

@@ -68,8 +68,8 @@ def fuzzy_keys(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         for start, width in _SEGMENTS
     ]
     pairs = [
-        F.struct(F.lit(turn).alias("turn"), first.alias("first"), segments[turn - 1].alias("second"))
-        for turn, first in enumerate(segments)
+        F.struct(F.lit(turn).alias("turn"), own.alias("first"), segments[turn - 1].alias("second"))
+        for turn, own in enumerate(segments)
     ]
     rows = fingerprints.select("fingerprint", F.inline(F.array(*pairs)))
     for fuzzy in ["second"] if max_distance < len(_SEGMENTS) else ["first", "second"]:
@@ -102,7 +102,7 @@ def link_fingerprints(
 
 
 def _link_by_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Close fingerprints meet at a value halfway between them, and all that meet there are close."""
+    """Close fingerprints meet at a value halfway between them, and all that meet are close."""
     near, far = max_distance // 2, (max_distance + 1) // 2
     masks = np.array(golay.flips(64, far), np.uint64).view(np.int64)
     midpoint = Window.partitionBy(F.col("fingerprint").bitwiseXOR(F.col("mask")))
@@ -138,10 +138,12 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: in
     """
     hashed = stage(docs.select(doc_id(), fingerprint(shingle_words).alias("fingerprint")))
     grouped = group_fingerprints(hashed, max_distance)
-    firsts = grouped.groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    first, size = F.min("doc_id").alias("first"), F.count("*").alias("n")
+    firsts = grouped.groupBy("component").agg(first, size)
     shared = stage(firsts.where(F.col("n") > 1).drop("n"))
     named = look_up(grouped, shared, "component", spread_by="doc_id", how="left")
-    return named.select("doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id"))
+    component_id = F.coalesce("first", "doc_id").alias("component_id")
+    return named.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -158,7 +160,8 @@ def drop_near_duplicates(
     grouped = group_fingerprints(stage(hashed), max_distance)
     distinct = grouped.groupBy("component", "doc_id", key).agg(F.count("*").alias("n_rows"))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", key, "n_rows")
-    winners = stage(distinct.groupBy("component").agg(F.min(rank).alias("row")).select(f"row.{key}", "row.n_rows"))
+    firsts = distinct.groupBy("component").agg(F.min(rank).alias("row"))
+    winners = stage(firsts.select(f"row.{key}", "row.n_rows"))
 
     # Most documents stay, so the table that is joined to the texts names those that do not.
     single, repeated = winners.where("n_rows = 1"), winners.where("n_rows > 1")
@@ -166,5 +169,6 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, row_key())
     kept = keyed.join(broadcast_if_small(dropped), key, "anti")
     if not repeated.isEmpty():
-        kept = kept.union(keyed.join(broadcast_if_small(repeated), key, "semi").dropDuplicates([key]))
+        repeats = keyed.join(broadcast_if_small(repeated), key, "semi")
+        kept = kept.union(repeats.dropDuplicates([key]))
     return kept.drop(key)

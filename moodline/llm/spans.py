@@ -73,7 +73,8 @@ def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]
 
         def up_to(span: Column, i: Column) -> Column:
             done = F.zeroifnull(F.get(reach, i - 1))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), label(span)))
+            replaced = F.concat(between(done, span["start"]), label(span))
+            return F.when(span["start"] >= done, replaced)
 
         tail = between(F.array_max(reach), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), tail)

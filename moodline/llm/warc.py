@@ -46,7 +46,8 @@ def record_id(name: Column) -> Column:
 
     def spell(digits: Column) -> Column:
         variant = F.translate(F.substring(digits, 17, 1), "0123456789abcdef", "89ab" * 4)
-        a, b, c, d, e = (F.substring(digits, *at) for at in [(1, 8), (9, 4), (14, 3), (18, 3), (21, 12)])
+        groups = (1, 8), (9, 4), (14, 3), (18, 3), (21, 12)
+        a, b, c, d, e = (F.substring(digits, start, length) for start, length in groups)
         return F.format_string("<urn:uuid:%s-%s-5%s-%s%s-%s>", a, b, c, variant, d, e)
 
     return let(hashed, spell)

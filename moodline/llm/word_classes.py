@@ -148,7 +148,7 @@ def _choose_classes(batches: Batches, gains: np.ndarray) -> Iterator[pa.RecordBa
 
 
 def _sum_runs(batches: Batches, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Words with their summed neighbour counts. A word's rows are adjacent, but may span batches."""
+    """Words with their summed neighbour counts. A word's rows are adjacent, across batches too."""
     open_word = open_counts = None
     for batch in filter(len, batches):
         runs = pc.run_end_encode(batch["word"])

@@ -42,7 +42,7 @@ def slices(
 def sum_counts(
     texts: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], n_cells: int
 ) -> np.ndarray:
-    """Add up a vector of ``n_cells`` counts over all slices of the texts, first within each task."""
+    """Add up a vector of ``n_cells`` counts over all slices of texts, first within each task."""
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_cells, np.int64)

@@ -3,7 +3,6 @@
 import pytest
 
 from moodline.llm import jobs
-from moodline.operators import tuning
 from moodline.session import stage
 from tests.llm.corpus import SCHEMA, odd_rows, with_clashing_columns
 
@@ -21,9 +20,3 @@ def empty(odd):
 @pytest.fixture(scope="session")
 def sample_rows(spark, sample):
     return jobs.read_table(spark, sample).collect()
-
-
-@pytest.fixture
-def no_broadcasts(monkeypatch):
-    """Make every table too large to broadcast."""
-    monkeypatch.setattr(tuning, "MAX_BROADCAST_ROWS", -1)

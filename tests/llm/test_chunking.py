@@ -40,17 +40,19 @@ def test_chunk_sizes_gather_around_the_normal_size():
 
 def test_containment_is_the_share_of_bytes_wherever_they_have_moved(spark):
     a, b = prose(1, 2000), prose(2, 2000)
-    cases = [(a, a, 1), (a, f"x{a}", 1), (a, b + a, 1), (a + b, b, 0.5), (a + b, b + a, 1), (a, b, 0)]
-    cases += [("", None, 1), ("", a, 0), (a, "", 0)]
+    cases = [(a, a, 1), (a, f"x{a}", 1), (a, b + a, 1), (a + b, b, 0.5), (a + b, b + a, 1)]
+    cases += [(a, b, 0), ("", None, 1), ("", a, 0), (a, "", 0)]
     pairs = spark.createDataFrame([case[:2] for case in cases], "part string, whole string")
     shares = pairs.select(chunking.containment(*map(chunking.fingerprint, pairs.columns))).collect()
     assert [share for (share,) in shares] == pytest.approx([case[2] for case in cases], abs=0.05)
-    assert pairs.select(chunking.containment(F.lit(None).cast("binary"), F.lit(b""))).first()[0] is None
+    unknown = chunking.containment(F.lit(None).cast("binary"), F.lit(b""))
+    assert pairs.select(unknown).first()[0] is None
 
 
 def test_borrowed_content_is_measured_against_all_earlier_documents(spark):
     a, b, c = (prose(seed, 1500) for seed in range(3))
-    shares = dict(chunking.borrowed_content(documents(spark, [a, b, a, b + a, c + a, None])).collect())
+    docs = documents(spark, [a, b, a, b + a, c + a, None])
+    shares = dict(chunking.borrowed_content(docs).collect())
     assert shares == pytest.approx(dict(enumerate([0, 0, 1, 1, 0.5, 0])), abs=0.05)
 
 

@@ -62,7 +62,8 @@ def test_rare_words_join_their_part_of_speech_and_scores_follow_the_model(spark)
     class_of = {bytes(r.word).decode(): r.word_class for r in vocabulary.table.collect()}
     counts = Counter(token for text in training for token in tokens(text))
     assert vocabulary.table.count() == len(class_of) == len(counts) - 1
-    agreeing = Counter((word[0], word_class) for word, word_class in class_of.items()).most_common(3)
+    by_part = Counter((word[0], word_class) for word, word_class in class_of.items())
+    agreeing = by_part.most_common(3)
     assert {word_class for (_, word_class), _ in agreeing} == {0, 1, 2}
     assert sum(n for _, n in agreeing) > 0.95 * len(class_of)
 

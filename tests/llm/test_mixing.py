@@ -33,12 +33,13 @@ def assert_sound(report, rows):
         assert row.taken in [uses * row.size for uses in range(4)]
     targets = reshared_targets(sizes)
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     assert 0 <= sizes.total() - taken.total() < max(row.size for row in report)
     return targets, taken
 
 
-def test_each_source_of_the_sample_comes_within_a_document_of_its_target(spark, sample, sample_rows):
+def test_each_source_comes_within_a_document_of_its_target(spark, sample, sample_rows):
     report = jobs.mix_sources(spark, sample).collect()
     targets, taken = assert_sound(report, sample_rows)
     for source, target in targets.items():

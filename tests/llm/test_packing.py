@@ -92,7 +92,8 @@ def test_odd_documents_come_back_whole(odd, tokenizer):
         for placed in enumerate(numbers(piece.ids), piece.start)
     )
     whole = [(key, ids_of(tokenizer, text) + [0]) for key, text, *_ in odd_rows()]
-    assert found == Counter((key, len(ids), *placed) for key, ids in whole for placed in enumerate(ids))
+    expected = [(key, len(ids), *placed) for key, ids in whole for placed in enumerate(ids)]
+    assert found == Counter(expected)
     assert max(sequence_lengths(pieces)) == 100
 
 

@@ -46,7 +46,8 @@ def redacted(spark, texts, **options):
 
 
 def test_recognised_spans_equal_a_plain_search_in_tangled_texts(spark):
-    parts = [*"0129.. -+@_()\n😀é", "a", "a@b.c", "1.2.3", "0255", "256", "4111111111111111", "+49 30 1234"]
+    parts = [*"0129.. -+@_()\n😀é", "a", "a@b.c", "1.2.3", "0255", "256"]
+    parts += ["4111111111111111", "+49 30 1234"]
     rng = random.Random(3)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(800)]
     texts += ["a@b.c_d@e.f", "0" * 30 + ".1.1.1", "1 " * 50_000, "a@b" + ".c" * 50_000]
@@ -80,10 +81,12 @@ def test_confidence_spreads_from_seeds_over_contexts_to_shapes(spark):
 
 
 def test_given_seeds_and_cues_teach_new_kinds_but_copies_add_no_support(spark, no_broadcasts):
-    seeds = spark.createDataFrame([(f"MR-100{n}", "patient") for n in range(6)], "value string, kind string")
+    patients = [(f"MR-100{n}", "patient") for n in range(6)]
+    seeds = spark.createDataFrame(patients, "value string, kind string")
     texts = [f"chart MR-100{n}" for n in range(7)] + ["ping 10.0.0.1"] * 20
     texts += ["ping 20240101", 'password: "hunter2hunter2"']
-    expected = ["chart [PATIENT]"] * 7 + ["ping [IP]"] * 20 + ["ping 20240101", 'password: "[SECRET]"']
+    expected = ["chart [PATIENT]"] * 7 + ["ping [IP]"] * 20
+    expected += ["ping 20240101", 'password: "[SECRET]"']
     assert redacted(spark, texts, seeds=seeds) == expected
 
 
@@ -94,7 +97,8 @@ def test_overlapping_and_very_many_spans_are_replaced(spark):
 
 def test_odd_rows_change_only_where_they_hold_personal_data(odd):
     def cleaned(text):
-        return text and text.replace("ann@mail.example.org or +1 (555) 010-9999", "[EMAIL] or [PHONE]")
+        private = "ann@mail.example.org or +1 (555) 010-9999"
+        return text and text.replace(private, "[EMAIL] or [PHONE]")
 
     result = pii.redact(odd)
     assert result.dtypes == odd.dtypes

@@ -50,7 +50,8 @@ def test_a_rejected_document_never_reaches_a_later_measure(spark):
         return F.when(F.length(text) < 10, F.raise_error("reached")).otherwise(0)
 
     later = Rule("later", (Measure("costly", refuse_short),), lambda value: value > 0)
-    judged = quality.apply_cascade(documents(spark, ["hi", prose(1, 60)]), [quality.TOO_SHORT, later])
+    docs = documents(spark, ["hi", prose(1, 60)])
+    judged = quality.apply_cascade(docs, [quality.TOO_SHORT, later])
     assert [row.doc_id for row in judged.where("kept").collect()] == [1]
 
 
@@ -58,9 +59,11 @@ def test_rules_are_ordered_by_new_rejections_per_unpaid_cost():
     cheap, dear, twin = (Measure(name, F.length) for name in ("cheap", "dear", "twin"))
     needs = {"overlapping": twin, "broad": dear, "free_rider": dear, "quick": cheap}
     rules = [Rule(name, (measure,), F.isnull) for name, measure in needs.items()]
-    failures = {("quick", "overlapping"): 30, ("overlapping",): 1, ("broad",): 60, ("free_rider",): 1}
-    seen = Profile({"cheap": 1, "twin": 2, "dear": 10}, {frozenset(k): n for k, n in failures.items()})
-    assert [rule.name for rule in seen.order(rules)] == ["quick", "broad", "free_rider", "overlapping"]
+    failing = {"quick overlapping": 30, "overlapping": 1, "broad": 60, "free_rider": 1}
+    failures = {frozenset(names.split()): n for names, n in failing.items()}
+    seen = Profile({"cheap": 1, "twin": 2, "dear": 10}, failures)
+    order = [rule.name for rule in seen.order(rules)]
+    assert order == ["quick", "broad", "free_rider", "overlapping"]
     assert seen.order(rules, known=[dear])[0].name == "broad"
 
 

@@ -48,7 +48,8 @@ def test_the_draw_agrees_with_labels_that_it_has_not_seen(spark, sample, tmp_pat
     labels = jobs.read_table(spark, sample, "labels")
     labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
-    unseen = jobs.resample_by_quality(spark, str(tmp_path)).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    drawn = jobs.resample_by_quality(spark, str(tmp_path))
+    unseen = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept_share = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.9 and kept_share[0] < 0.3, kept_share
 

@@ -54,7 +54,9 @@ def test_words_within_two_bits_share_one_of_at_most_six_codewords():
         assert (own[:, :, None] == decoder.nearby(words ^ mask)[:, None]).any(axis=(1, 2)).all()
 
 
-@pytest.mark.parametrize("distance, max_bucket", [(1, 2), (2, 1), (2, 4), (2, 999), (3, 6), (4, 999)])
+@pytest.mark.parametrize(
+    "distance, max_bucket", [(1, 2), (2, 1), (2, 4), (2, 999), (3, 6), (4, 999)]
+)
 def test_links_connect_just_the_close_fingerprints(spark, distance, max_bucket):
     rng, values = random.Random(distance), set()
     for n_relatives in [1] * 150 + [5] * 20 + [60]:
@@ -75,7 +77,8 @@ def test_the_sample_is_grouped_as_by_brute_force(spark, sample, sample_rows):
 
 def test_odd_rows_are_grouped_as_by_brute_force(odd, no_broadcasts):
     found = simhash.near_duplicates(odd).collect()
-    assert_rows([(key, value % 2**64, first) for key, value, first in found], expected_rows(odd_rows()))
+    unsigned = [(key, value % 2**64, first) for key, value, first in found]
+    assert_rows(unsigned, expected_rows(odd_rows()))
 
 
 def test_one_row_of_each_group_stays(odd):
