@@ -54,6 +54,9 @@ RECOGNISERS: Mapping[str, tuple[str, Callable[[Column], Column]]] = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 }
 
+# The kind of what is found by patterns that no single kind dominates.
+UNSPECIFIC = "identifier"
+
 # Words that announce an identifier which has no fixed form, by its kind.
 CUES = {"secret": ("apikey", "passwd", "password", "secret", "token")}
 
@@ -68,12 +71,12 @@ _CONTEXT_CHARS = 48
 class Bootstrap:
     """How readily patterns are trusted.
 
-    A pattern's confidence for a kind is the summed confidence of its distinct instances of that
-    kind, over the number of all its instances plus one. It is trusted from ``min_confidence``
-    and ``min_support`` instances of the kind on. ``cues`` are trusted from the start.
+    A pattern's confidence is the summed confidence of its distinct instances, over their number
+    plus one. It is trusted from ``min_confidence`` and ``min_support`` accepted instances on, and
+    stands for the kind that most of that sum comes from. ``cues`` are trusted from the start.
     """
 
-    rounds: int = 4
+    iterations: int = 5
     min_confidence: float = 0.7
     min_support: int = 3
     cues: Mapping[str, Sequence[str]] = field(default_factory=lambda: CUES)
@@ -149,7 +152,7 @@ def score_graph(
 
     The graph links each pattern to the distinct values that it extracts from stored mentions, so
     copies of a text add nothing. Seeds have confidence 1. Any other value gets the chance that at
-    least one of its trusted patterns is right. The rounds end early once no value is added.
+    least one of its trusted patterns is right. It ends early once no value is added.
     """
     edges = stage(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     known = mentions.select("value", "kind")
@@ -159,11 +162,11 @@ def score_graph(
     trusted = cues = _cue_patterns(mentions, settings.cues)
 
     n_accepted = known.count()
-    for _ in range(settings.rounds):
-        trusted = stage(_best_kind(_trust(edges, instances, settings).unionByName(cues), "pattern"))
+    for _ in range(settings.iterations):
+        candidates = _trust(edges, instances, settings).unionByName(cues)
+        trusted = stage(_pooled(candidates, "pattern", F.max("confidence")))
         extracted = look_up(edges, trusted, "pattern", spread_by="value")
-        belief = (1 - F.product(1 - F.col("confidence"))).alias("confidence")
-        new = _best_kind(extracted.groupBy("value", "kind").agg(belief), "value")
+        new = _pooled(extracted, "value", 1 - F.product(1 - F.col("confidence")))
         instances = stage(known.unionByName(new.join(known, "value", "anti")))
         n_before, n_accepted = n_accepted, instances.count()
         if n_accepted == n_before:
@@ -179,23 +182,28 @@ def _cue_patterns(like: DataFrame, cues: Mapping[str, Sequence[str]]) -> DataFra
 
 
 def _trust(edges: DataFrame, instances: DataFrame, settings: Bootstrap) -> DataFrame:
-    by_kind = (
+    evidence = F.sum("evidence")
+    has_majority = F.round(2 * F.max("evidence") - evidence, 9) > 0
+    return (
         look_up(edges, instances, "value", spread_by="pattern", how="left")
         .groupBy("pattern", "kind")
-        .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
-    )
-    n_instances = F.sum("support").over(Window.partitionBy("pattern"))
-    return (
-        by_kind.withColumn("confidence", F.round(F.col("evidence") / (n_instances + 1), 9))
+        .agg(F.count("*").alias("n"), F.sum("confidence").alias("evidence"))
+        .groupBy("pattern")
+        .agg(
+            F.when(has_majority, F.max_by("kind", "evidence")).otherwise(UNSPECIFIC).alias("kind"),
+            F.round(evidence / (F.sum("n") + 1), 9).alias("confidence"),
+            F.sum(F.when(F.isnotnull("evidence"), F.col("n"))).alias("support"),
+        )
         .where(F.col("support") >= settings.min_support)
         .where(F.col("confidence") >= settings.min_confidence)
-        .select("pattern", "kind", "confidence")
+        .drop("support")
     )
 
 
-def _best_kind(scored: DataFrame, key: str) -> DataFrame:
-    best = F.max(F.struct("confidence", "kind")).alias("best")
-    return scored.groupBy(key).agg(best).select(key, "best.kind", "best.confidence")
+def _pooled(scored: DataFrame, key: str, confidence: Column) -> DataFrame:
+    """One row per key, with the specific kind that is claimed most confidently, if any is."""
+    best = F.max(F.struct(F.col("kind") != UNSPECIFIC, "confidence", "kind"))
+    return scored.groupBy(key).agg(best["kind"].alias("kind"), confidence.alias("confidence"))
 
 
 def find_personal_data(

@@ -51,7 +51,7 @@ def test_recognised_spans_equal_a_plain_search_in_tangled_texts(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(800)]
     texts += ["a@b.c_d@e.f", "0" * 30 + ".1.1.1", "1 " * 50_000, "a@b" + ".c" * 50_000]
-    found = pii.find_personal_data(documents(spark, texts), settings=pii.Bootstrap(rounds=1))
+    found = pii.find_personal_data(documents(spark, texts), settings=pii.Bootstrap(iterations=1))
     for row in found.collect():
         known = [span[:3] for span in row.spans if not span.learned]
         assert known == plain_spans(row.text), row.text[:200]
@@ -76,10 +76,15 @@ def test_confidence_spreads_from_seeds_over_contexts_to_shapes(spark):
     others = ["Her desk has 555-0199.", *(f"Order 2024{n:02} has shipped" for n in range(20))]
     texts = seeds + same_context + others
     found = ["Please call [PHONE] today"] * 72
-    assert redacted(spark, texts, settings=pii.Bootstrap(rounds=1)) == found + others
+    assert redacted(spark, texts, settings=pii.Bootstrap(iterations=1)) == found + others
     assert redacted(spark, texts) == found + ["Her desk has [PHONE].", *others[1:]]
 
 
+def test_a_context_of_several_kinds_finds_identifiers_of_no_known_kind(spark):
+    seeds = [f"Contact: {value}" for n in range(4) for value in (f"u{n}@a.example", f"10.0.0.{n}")]
+    assert redacted(spark, [*seeds, "Contact: ann_b1984"])[-1] == "Contact: [IDENTIFIER]"
+
+
 def test_given_seeds_and_cues_teach_new_kinds_but_copies_add_no_support(spark, no_broadcasts):
     patients = [(f"MR-100{n}", "patient") for n in range(6)]
     seeds = spark.createDataFrame(patients, "value string, kind string")
