@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.llm.frames import doc_id, whole_text
+from moodline.llm.frames import doc_id, stage_numbered, whole_text
 from moodline.llm.word_classes import WordClasses, cluster_words, count_pairs, is_common
 from moodline.llm.words import (
     Words,
@@ -80,17 +80,16 @@ def encode(
 
     texts = docs.select(F.struct(doc_id(), *carry).alias("carried"), whole_text().alias("text"))
     schema = StructType([texts.schema["carried"], *StructType.fromDDL(_ENCODED)])
-    partial = texts.mapInArrow(look_up_common, schema)
-    partial = stage(partial.withColumn("row", F.monotonically_increasing_id()))
+    partial = stage_numbered(texts.mapInArrow(look_up_common, schema))
 
     def exact_sum(value: Column) -> Column:
         return F.sum(F.round(value * 2**30).cast("long")) / 2**30
 
     placed_class = F.col("position").cast("long") * 256 + F.col("word_class")
     rest = (
-        partial.select("row", F.inline("rare"))
+        partial.select("row_no", F.inline("rare"))
         .join(vocabulary.table.where(~common), "word")
-        .groupBy("row")
+        .groupBy("row_no")
         .agg(
             F.collect_list(placed_class).alias("late"),
             exact_sum(F.log10(F.col("count") + 1)).alias("late_counts"),
@@ -98,7 +97,7 @@ def encode(
         )
     )
     late = F.coalesce("late", F.array())
-    encoded = partial.join(rest, "row", "left").select(
+    encoded = partial.join(rest, "row_no", "left").select(
         "carried",
         F.arrow_udf(_fill_in, "binary")("classes", late).alias("classes"),
         (F.col("n_known") + F.size(late)).alias("n_known"),

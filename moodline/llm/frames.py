@@ -33,6 +33,11 @@ def row_key() -> Column:
     return F.concat_ws(":", F.hex(F.xxhash64(F.struct("*").cast("string"))), "doc_id")
 
 
+def stage_numbered(rows: DataFrame) -> DataFrame:
+    """Store narrow rows with a unique ``row_no``, by which even equal rows can be dealt apart."""
+    return stage(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def running_total(
     rows: DataFrame, name: str, value: Column, order: Sequence[str | Column], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import doc_id, row_key, running_total, whole_text
+from moodline.llm.frames import doc_id, row_key, running_total, stage_numbered, whole_text
 from moodline.llm.words import count_words
 from moodline.operators.tuning import look_up, spare_name
 from moodline.session import stage
@@ -35,9 +35,8 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Each document's size and source, with its target, and the words ``taken`` from it."""
-        place = ["row_key", "served"]
-        taken = self.order.groupBy(*place).agg(F.sum("size").alias("taken"))
-        return self.queued.join(taken, place, "left").select(
+        taken = self.order.groupBy("row_no").agg(F.sum("size").alias("taken"))
+        return self.queued.join(taken, "row_no", "left").select(
             "doc_id",
             "size",
             "source_size",
@@ -70,7 +69,7 @@ def plan_mix(
     queue. Ties are broken by content, so reruns agree however the input is partitioned. Other
     columns are left alone, and an empty table gives an empty mix.
     """
-    sized = stage(
+    sized = stage_numbered(
         docs.select(
             doc_id(),
             row_key().alias("row_key"),
@@ -82,9 +81,9 @@ def plan_mix(
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     targets = _with_targets(stage(_with_weights(sources, weights)), budget, max_epochs)
 
-    shuffled = [F.xxhash64(F.lit(seed), "doc_id"), "row_key"]
+    shuffled = [F.xxhash64(F.lit(seed), "doc_id"), "row_key", "row_no"]
     served = stage(running_total(sized, "served", F.col("size"), shuffled, by=["queue"]))
-    queued = look_up(served, targets, "queue", spread_by="served")
+    queued = look_up(served, targets, "queue", spread_by="row_no")
 
     # A queue that has served its target is kept going for one more epoch, to fill the budget.
     n_epochs = F.least(F.ceil(F.col("target") / F.col("source_size")) + 1, F.lit(max_epochs))
@@ -92,7 +91,7 @@ def plan_mix(
     uses = (
         queued.where((F.col("size") > 0) & (F.col("target") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), n_epochs - 1)))
-        .select("doc_id", "row_key", "served", "size", "epoch", finish.alias("finish"))
+        .select("doc_id", "row_no", "row_key", "served", "size", "epoch", finish.alias("finish"))
     )
     order = running_total(uses, "position", F.col("size"), ["finish", "row_key", "served"])
     return Mix(queued, order.where(F.col("position") <= budget))

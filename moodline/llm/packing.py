@@ -24,16 +24,17 @@ from moodline.llm.frames import doc_id, whole_text
 from moodline.llm.tokenizing import ID_TYPE, Encoder
 from moodline.llm.words import slices
 
-_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "row_id")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
-_SEQUENCE_BITS = 32
+_ID_BITS_PER_TASK = 32
 _WINDOWS_PER_BATCH = 1024
 
 
 class Piece(NamedTuple):
     """A run of one document's ids."""
 
+    row_id: int
     doc_id: int | None
     doc_tokens: int
     start: int
@@ -47,7 +48,7 @@ class Piece(NamedTuple):
     def part(self, start: int, stop: int) -> Piece:
         """The piece between two positions of this one."""
         ids = self.ids[start * ID_TYPE.itemsize : stop * ID_TYPE.itemsize]
-        return Piece(self.doc_id, self.doc_tokens, self.start + start, ids)
+        return Piece(self.row_id, self.doc_id, self.doc_tokens, self.start + start, ids)
 
 
 def least_slack(available: Iterable[tuple[int, int]], room: int) -> Counter[int]:
@@ -150,8 +151,8 @@ def pack(
     task gives the same sequences. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the end id. A text of any length is tokenized whole. Repeated
-    rows are each packed, a null id is passed on, other columns are ignored, and an empty table
-    gives no rows.
+    rows and rows without an id are each packed, and a ``row_id`` tells their pieces apart. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("The capacity must be positive and the slack must not be negative.")
@@ -161,15 +162,15 @@ def pack(
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = Encoder(*shared.value)
+        encoder, row_ids = Encoder(*shared.value), _unique_ids()
         for batch in slices(batches):
             encoded = encoder.encode(batch["text"])
             for key, ids in zip(batch["doc_id"].to_pylist(), encoded.to_pylist()):
-                yield Piece(key, len(ids) // ID_TYPE.itemsize + 1, 0, ids + end)
+                yield Piece(next(row_ids), key, len(ids) // ID_TYPE.itemsize + 1, 0, ids + end)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = fill_windows(tokenized(batches), Pool(capacity, max_slack), pool_windows)
-        numbered = zip(count(TaskContext.get().partitionId() << _SEQUENCE_BITS), windows)
+        numbered = zip(_unique_ids(), windows)
         while rows := [row for one in islice(numbered, _WINDOWS_PER_BATCH) for row in _rows(*one)]:
             yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
@@ -180,10 +181,14 @@ def pack(
     )
 
 
+def _unique_ids() -> Iterator[int]:
+    return count(TaskContext.get().partitionId() << _ID_BITS_PER_TASK)
+
+
 def _rows(sequence_id: int, window: list[Piece]) -> Iterator[tuple]:
     offset = 0
     for piece in window:
-        place = (sequence_id, offset)
+        place = (sequence_id, offset, piece.row_id)
         yield piece.doc_id, piece.start, piece.length, piece.doc_tokens, *place, piece.ids
         offset += piece.length
 

@@ -16,9 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import doc_id, running_total, whole_text
+from moodline.llm.frames import doc_id, running_total, stage_numbered, whole_text
 from moodline.llm.words import Words, slice_bounds, sum_counts
-from moodline.session import stage
 
 # An odd multiplier, 2^64 over the golden ratio, which makes a pair's hash depend on its order.
 _PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -104,5 +103,5 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int, *, seed: int = 0)
         gumbel_noise(F.lit(seed), doc_id(), whole_text()).alias("noise"),
     )
     draw = (F.col("log_weight") + F.col("noise")).desc()
-    ranked = running_total(stage(weighed), "rank", F.lit(1), [draw, "doc_id"])
+    ranked = running_total(stage_numbered(weighed), "rank", F.lit(1), [draw, "doc_id", "row_no"])
     return ranked.select("doc_id", "log_weight", "rank", (F.col("rank") <= k).alias("kept"))

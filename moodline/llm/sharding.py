@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import doc_id, running_total, text_bytes
+from moodline.llm.frames import doc_id, running_total, stage_numbered, text_bytes
 from moodline.operators.tuning import look_up, spare_name
 from moodline.session import stage
 
@@ -84,10 +84,11 @@ def assign_shards(
     share gets a shard to itself. Repeated rows each get a slot, and ties are broken by digest and
     id, so reruns agree. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = stage(_measure(docs, together, F.struct(doc_id(), *carry).alias("carried")))
+    rows = stage_numbered(_measure(docs, together, F.struct(doc_id(), *carry).alias("carried")))
     shards = _shards_of(rows, n_shards, block_size)
-    placed = stage(look_up(rows, shards, "group", spread_by="carried"))
-    numbered = running_total(placed, "rank", F.lit(1), ["group", "carried"], by=["shard"])
+    placed = stage(look_up(rows, shards, "group", spread_by="row_no"))
+    order = ["group", "carried", "row_no"]
+    numbered = running_total(placed, "rank", F.lit(1), order, by=["shard"])
     return numbered.select("carried.*", "size", "shard", (F.col("rank") - 1).alias("slot"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.llm import golay
-from moodline.llm.frames import doc_id, row_key, text_bytes
+from moodline.llm.frames import doc_id, row_key, stage_numbered, text_bytes
 from moodline.operators.graphs import connected_components
 from moodline.operators.tuning import broadcast_if_small, look_up, spare_name
 from moodline.session import stage
@@ -115,13 +115,13 @@ def _link_by_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int = 2, max_bucket: int = 16) -> DataFrame:
-    """Add to stored (doc_id, fingerprint) rows a ``component`` that linked fingerprints share.
+    """Add to stored (row_no, fingerprint) rows a ``component`` that linked fingerprints share.
 
     Only distinct fingerprints are linked, so any number of copies costs as much as one.
     """
     links = link_fingerprints(rows.select("fingerprint").distinct(), max_distance, max_bucket)
     components = stage(connected_components(links).withColumnRenamed("node", "fingerprint"))
-    labelled = look_up(rows, components, "fingerprint", spread_by="doc_id", how="left")
+    labelled = look_up(rows, components, "fingerprint", spread_by="row_no", how="left")
     return stage(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
@@ -136,12 +136,12 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: in
     Repeated rows are each returned, a null id names no component, other columns are ignored,
     and an empty table gives no rows.
     """
-    hashed = stage(docs.select(doc_id(), fingerprint(shingle_words).alias("fingerprint")))
+    hashed = stage_numbered(docs.select(doc_id(), fingerprint(shingle_words).alias("fingerprint")))
     grouped = group_fingerprints(hashed, max_distance)
     first, size = F.min("doc_id").alias("first"), F.count("*").alias("n")
     firsts = grouped.groupBy("component").agg(first, size)
     shared = stage(firsts.where(F.col("n") > 1).drop("n"))
-    named = look_up(grouped, shared, "component", spread_by="doc_id", how="left")
+    named = look_up(grouped, shared, "component", spread_by="row_no", how="left")
     component_id = F.coalesce("first", "doc_id").alias("component_id")
     return named.select("doc_id", "fingerprint", component_id)
 
@@ -157,7 +157,7 @@ def drop_near_duplicates(
     hashed = docs.select(
         doc_id(), row_key().alias(key), fingerprint(shingle_words).alias("fingerprint")
     )
-    grouped = group_fingerprints(stage(hashed), max_distance)
+    grouped = group_fingerprints(stage_numbered(hashed), max_distance)
     distinct = grouped.groupBy("component", "doc_id", key).agg(F.count("*").alias("n_rows"))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", key, "n_rows")
     firsts = distinct.groupBy("component").agg(F.min(rank).alias("row"))

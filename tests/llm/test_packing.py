@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from moodline.llm import jobs, packing
 from moodline.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, odd_rows
+from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,7 @@ def sequence_lengths(pieces):
     return list(lengths.values())
 
 
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　᠎", "  ", "'s", "a", "é", "я", "7", "!"]
+PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　᠎", "  ", "'s", "a", "é", "я", "7", *"!,."]
 TEXTS = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"]) | st.text(max_size=3)).map("".join)
 
 
@@ -70,7 +71,7 @@ def test_the_subset_sum_is_the_best_of_all_multisets(available, room):
 
 
 def windows_of(lengths, max_slack):
-    pieces = [packing.Piece(n, length, 0, bytes(4 * length)) for n, length in enumerate(lengths)]
+    pieces = [packing.Piece(n, n, length, 0, bytes(4 * length)) for n, length in enumerate(lengths)]
     windows = packing.fill_windows(pieces, packing.Pool(20, max_slack), pool_windows=100)
     return [sorted(piece.length for piece in window) for window in windows]
 
@@ -86,14 +87,14 @@ def test_lengths_that_fit_badly_are_cut_only_beyond_the_allowed_slack():
 
 def test_odd_documents_come_back_whole(odd, tokenizer):
     pieces = packing.pack(odd, jobs.tokenizer_file(), capacity=100, pool_windows=2).collect()
-    found = Counter(
-        (piece.doc_id, piece.doc_tokens, *placed)
-        for piece in pieces
-        for placed in enumerate(numbers(piece.ids), piece.start)
-    )
+    found = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        so_far = found[piece.row_id, piece.doc_id, piece.doc_tokens]
+        assert piece.start == len(so_far)
+        so_far += numbers(piece.ids)
     whole = [(key, ids_of(tokenizer, text) + [0]) for key, text, *_ in odd_rows()]
-    expected = [(key, len(ids), *placed) for key, ids in whole for placed in enumerate(ids)]
-    assert found == Counter(expected)
+    expected = [(key, len(ids), ids) for key, ids in whole]
+    assert_rows([(key, size, ids) for (_, key, size), ids in found.items()], expected)
     assert max(sequence_lengths(pieces)) == 100
 
 
