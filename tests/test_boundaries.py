@@ -48,7 +48,7 @@ def sessions(*rows):
     return {"viewer_sessions": [dict(zip(names, (n, *span))) for n, span in enumerate(spans)]}
 
 
-# With one link, the source's value x becomes 0.5 - 0.425 x in each round.
+# With one link, the source's value x becomes 0.5 - 0.425 x in each pass.
 SOURCE_RANK = 0.5 / 1.425 + (0.5 - 0.5 / 1.425) * (-0.425) ** 15
 
 NOTICES = [None, " \t", "[]", '{"delete":{},"limit":{}}', '{"delete":1,"limit":{}}', '{"id":"1"}']
