@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.frames import doc_id, running_total, stage_numbered, text_bytes
-from moodline.operators.tuning import look_up, spare_name
+from moodline.operators.tuning import join_salted, look_up, spare_name
 from moodline.session import stage
 
 
@@ -86,7 +86,7 @@ def assign_shards(
     """
     rows = stage_numbered(_measure(docs, together, F.struct(doc_id(), *carry).alias("carried")))
     shards = _shards_of(rows, n_shards, block_size)
-    placed = stage(look_up(rows, shards, "group", spread_by="row_no"))
+    placed = stage(join_salted(rows, shards, "group", spread_by="row_no"))
     order = ["group", "carried", "row_no"]
     numbered = running_total(placed, "rank", F.lit(1), order, by=["shard"])
     return numbered.select("carried.*", "size", "shard", (F.col("rank") - 1).alias("slot"))

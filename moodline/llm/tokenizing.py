@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain
 
@@ -19,18 +20,22 @@ ID_TYPE = np.dtype("<u4")
 _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 )
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 200
 
 
 class Encoder:
     """Gives each text the ids that the tokenizer gives it, with no special tokens added.
 
-    A byte-level tokenizer never merges across a space that follows a visible character. Texts are
-    cut there and each distinct word is encoded once, which is several times faster. Any other
-    kind of tokenizer gets the texts whole. ``remembered`` holds a bounded number of encoded words,
-    and may be shared by encoders of one ``definition``, the content of a tokenizer file.
+    A byte-level tokenizer never merges a visible character with a space after it, nor a letter
+    with a comma or full stop. Texts are cut there and each distinct word is encoded once, which is
+    several times faster. Any other kind of tokenizer gets the texts whole.
+
+    ``remembered`` holds a bounded number of encoded words, and may be shared by encoders of one
+    ``definition``, the content of a tokenizer file.
     """
 
     def __init__(self, definition: str, remembered: dict[bytes, bytes]) -> None:
@@ -45,6 +50,8 @@ class Encoder:
         data, text_starts = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE[data[:-1]]
+        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_cut[marks[_IS_LETTER[data[marks]]] + 1] = True
         is_cut[text_starts] = True
         word_starts = np.flatnonzero(is_cut)
         words = cut_bytes(data, word_starts).dictionary_encode()
@@ -53,11 +60,12 @@ class Encoder:
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, words), object, len(words))
+        ids = np.fromiter(map(self._remembered.get, words.tolist()), object, len(words))
         new = np.flatnonzero(~ids.astype(bool))
         ids[new] = self._encode_words(distinct.take(new)).to_numpy(zero_copy_only=False)
         if len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered.update(pair for pair in zip(words[new], ids[new]) if len(pair[0]) < 32)
+            short = new[np.diff(flat_bytes(distinct)[1])[new] <= _REMEMBERED_WORD_BYTES]
+            self._remembered.update(zip(words[short].tolist(), ids[short].tolist()))
         return pa.array(ids, pa.binary())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -96,7 +104,7 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(
-            token["content"].isascii() and " " not in token["content"] and not token["rstrip"]
+            re.fullmatch(r"[\w<|>\[\]/]+", token["content"], re.ASCII) and not token["rstrip"]
             for token in definition.get("added_tokens", [])
         )
     )
