@@ -60,9 +60,11 @@ UNSPECIFIC = "identifier"
 # Words that announce an identifier which has no fixed form, by its kind.
 CUES = {"secret": ("apikey", "passwd", "password", "secret", "token")}
 
-# Letters and digits with single marks between them: what may be an identifier, if long enough.
-_CANDIDATE = r"[A-Za-z0-9]++(?:[-._/+@][A-Za-z0-9]++)*+"
-_CANDIDATE_START = r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][-._/+@])(?=(?:[A-Za-z]++[-._/+]?)*+[0-9@])"
+# What may be an identifier, if long enough: letters and digits with single marks between them,
+# which either hold a digit or an @, or follow the codes of a country and an area.
+_RUN_START = r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][-._/+@])(?=(?:[A-Za-z]++[-._/+]?)*+[0-9@])"
+_DIALLING_CODES = r"\+[0-9]{1,3}+\x20?\([0-9]{1,5}+\)\x20?(?=[0-9])"
+_CANDIDATE = rf"(?:{_DIALLING_CODES}|{_RUN_START})[A-Za-z0-9]++(?:[-._/+@][A-Za-z0-9]++)*+"
 _CANDIDATE_CHARS = range(6, 257)
 _CONTEXT_CHARS = 48
 
@@ -103,7 +105,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         return F.length(value).between(_CANDIDATE_CHARS[0], _CANDIDATE_CHARS[-1])
 
     found = [matches(kind, *recogniser) for kind, recogniser in RECOGNISERS.items()]
-    found.append(matches(None, _CANDIDATE_START + _CANDIDATE, is_candidate))
+    found.append(matches(None, _CANDIDATE, is_candidate))
     mentions = (
         docs.where(whole_text().rlike("[0-9@]"))
         .select(_text_key().alias("text_key"), whole_text().alias("text"))

@@ -95,6 +95,12 @@ def test_given_seeds_and_cues_teach_new_kinds_but_copies_add_no_support(spark, n
     assert redacted(spark, texts, seeds=seeds) == expected
 
 
+def test_a_learned_shape_finds_a_phone_number_that_runs_into_other_digits(spark):
+    seeds = [f"+1 (555) 010-000{n}" for n in range(9)]
+    docs = documents(spark, [*seeds, "at +1 (555) 010-7672 192.0.2.218 today"])
+    assert pii.redact(docs).where("doc_id = 9").first().text == "at [PHONE] [IP] today"
+
+
 def test_overlapping_and_very_many_spans_are_replaced(spark):
     texts = ["😀 x@10.0.0.1.example é", "+378282246310005 end", "😀 a@b.example\n" * 20_000]
     assert redacted(spark, texts) == ["😀 [EMAIL] é", "[PHONE] end", "😀 [EMAIL]\n" * 20_000]
