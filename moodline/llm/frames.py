@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 
 from moodline.session import stage
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def bound_batches(docs: DataFrame) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless told otherwise.
+
+    Spark's own bound suits short rows. With documents it costs each task several hundred megabytes
+    outside the heap. The setting stays, since it is read only when the result is computed.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodline.llm.frames import doc_id, whole_text
+from moodline.llm.frames import bound_batches, doc_id, whole_text
 from moodline.llm.tokenizing import ID_TYPE, Encoder
 from moodline.llm.words import slices
 
@@ -28,7 +28,8 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
 _ID_BITS_PER_TASK = 32
-_WINDOWS_PER_BATCH = 1024
+_WINDOWS_PER_BATCH = 256
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 class Piece(NamedTuple):
@@ -156,14 +157,17 @@ def pack(
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("The capacity must be positive and the slack must not be negative.")
+    bound_batches(docs)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder, row_ids = Encoder(*shared.value), _unique_ids()
-        for batch in slices(batches):
+        # A worker keeps its copy of a broadcast between tasks, and so the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, row_ids = shared.value["encoder"], _unique_ids()
+        for batch in slices(batches, _SLICE_BYTES):
             encoded = encoder.encode(batch["text"])
             for key, ids in zip(batch["doc_id"].to_pylist(), encoded.to_pylist()):
                 yield Piece(next(row_ids), key, len(ids) // ID_TYPE.itemsize + 1, 0, ids + end)

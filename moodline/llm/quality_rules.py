@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import whole_text
+from moodline.llm.frames import bound_batches, whole_text
 from moodline.llm.words import WORD, Words, count_words, slice_bounds
 from moodline.operators.tuning import spare_name, with_column_once
 from moodline.session import stage
@@ -179,6 +179,7 @@ def apply_cascade(
     A measure is taken once, when a rule first needs it, and only of the documents that are still
     in the running. Those in ``report`` are taken of all documents and added as columns.
     """
+    bound_batches(docs)
     columns: dict[str, str] = {}
     blame = spare_name(docs, "_rejected_by")
     rows = docs.withColumn(blame, F.lit(None).cast("string"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.llm import golay
-from moodline.llm.frames import doc_id, row_key, stage_numbered, text_bytes
+from moodline.llm.frames import bound_batches, doc_id, row_key, stage_numbered, text_bytes
 from moodline.operators.graphs import connected_components
 from moodline.operators.tuning import broadcast_if_small, look_up, spare_name
 from moodline.session import stage
@@ -53,6 +53,12 @@ def fingerprint(shingle_words: int = 3) -> Column:
     return simhashes(text_bytes())
 
 
+def _store_fingerprints(docs: DataFrame, shingle_words: int, *more: Column) -> DataFrame:
+    bound_batches(docs)
+    hashed = fingerprint(shingle_words).alias("fingerprint")
+    return stage_numbered(docs.select(doc_id(), *more, hashed))
+
+
 def fuzzy_keys(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Several rows (key, fingerprint) each, such that close fingerprints share a key."""
     decoder = golay.Decoder()
@@ -136,8 +142,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: in
     Repeated rows are each returned, a null id names no component, other columns are ignored,
     and an empty table gives no rows.
     """
-    hashed = stage_numbered(docs.select(doc_id(), fingerprint(shingle_words).alias("fingerprint")))
-    grouped = group_fingerprints(hashed, max_distance)
+    grouped = group_fingerprints(_store_fingerprints(docs, shingle_words), max_distance)
     first, size = F.min("doc_id").alias("first"), F.count("*").alias("n")
     firsts = grouped.groupBy("component").agg(first, size)
     shared = stage(firsts.where(F.col("n") > 1).drop("n"))
@@ -154,10 +159,8 @@ def drop_near_duplicates(
     The row with the smallest id stays; null ids come last, and content breaks ties.
     """
     key = spare_name(docs, "row_key")
-    hashed = docs.select(
-        doc_id(), row_key().alias(key), fingerprint(shingle_words).alias("fingerprint")
-    )
-    grouped = group_fingerprints(stage_numbered(hashed), max_distance)
+    hashed = _store_fingerprints(docs, shingle_words, row_key().alias(key))
+    grouped = group_fingerprints(hashed, max_distance)
     distinct = grouped.groupBy("component", "doc_id", key).agg(F.count("*").alias("n_rows"))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", key, "n_rows")
     firsts = distinct.groupBy("component").agg(F.min(rank).alias("row"))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from moodline.llm.words import cut_bytes, flat_bytes, offsets_of
+from moodline.llm.words import cut_bytes, flat_bytes, offsets_of, places_among
 
 ID_TYPE = np.dtype("<u4")
 
@@ -22,8 +22,7 @@ _MAY_END_SPACE = np.isin(
 )
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 32
+_REMEMBERED_BYTES = 20 * 1024 * 1024
 _WORDS_PER_CALL = 200
 
 
@@ -32,15 +31,14 @@ class Encoder:
 
     A byte-level tokenizer never merges a visible character with a space after it, nor a letter
     with a comma or full stop. Texts are cut there and each distinct word is encoded once, which is
-    several times faster. Any other kind of tokenizer gets the texts whole.
-
-    ``remembered`` holds a bounded number of encoded words, and may be shared by encoders of one
-    ``definition``, the content of a tokenizer file.
+    several times faster. Words are remembered from call to call, in bounded memory. Any other kind
+    of tokenizer gets the texts whole. ``definition`` is the content of a tokenizer file.
     """
 
-    def __init__(self, definition: str, remembered: dict[bytes, bytes]) -> None:
-        self._definition, self._remembered = definition, remembered
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
         self._by_word = _splits_at_spaces(json.loads(definition))
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each text, its ids as little-endian unsigned 32-bit numbers in one binary value."""
@@ -59,14 +57,16 @@ class Encoder:
         return cut_bytes(ids, id_starts[np.searchsorted(word_starts, text_starts)])
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, words.tolist()), object, len(words))
-        new = np.flatnonzero(~ids.astype(bool))
-        ids[new] = self._encode_words(distinct.take(new)).to_numpy(zero_copy_only=False)
-        if len(self._remembered) < _REMEMBERED_WORDS:
-            short = new[np.diff(flat_bytes(distinct)[1])[new] <= _REMEMBERED_WORD_BYTES]
-            self._remembered.update(zip(words[short].tolist(), ids[short].tolist()))
-        return pa.array(ids, pa.binary())
+        n_known = len(self._known_words)
+        places = places_among(distinct, self._known_words)
+        new = np.flatnonzero(places == n_known)
+        places[new] = n_known + np.arange(len(new))
+        new_words = distinct.take(new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

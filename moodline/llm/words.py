@@ -77,6 +77,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """Each distinct value's index in a long list of distinct ones, or else that list's length."""
+    found = pc.index_in(known, value_set=distinct)
+    places = np.full(len(distinct), len(known), np.int32)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return places
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts in a row. Word ``i`` is ``distinct[codes[i]]``."""
@@ -103,10 +111,7 @@ class Words:
 
     def places_in(self, known: pa.Array) -> np.ndarray:
         """Each word's index in a list of distinct words, or else that list's length."""
-        found = pc.index_in(known, value_set=self.distinct)
-        places = np.full(len(self.distinct), len(known), np.int32)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        return places[self.codes]
+        return places_among(self.distinct, known)[self.codes]
 
     def window_starts(self, size: int) -> np.ndarray:
         """The positions from which ``size`` words lie in one text."""

@@ -26,7 +26,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(Path(jobs.tokenizer_file()).read_text(), {})
+    return Encoder(Path(jobs.tokenizer_file()).read_text())
 
 
 def ids_of(tokenizer, text):
@@ -58,7 +58,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, text
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     file = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    (encoded,) = Encoder(file.read_text(), {}).encode(pa.array(["Hello,  World"])).to_pylist()
+    (encoded,) = Encoder(file.read_text()).encode(pa.array(["Hello,  World"])).to_pylist()
     assert numbers(encoded) == ids_of(Tokenizer.from_file(str(file)), "Hello,  World")
 
 
