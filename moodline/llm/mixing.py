@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from moodline.llm.frames import doc_id, row_key, running_total, stage_numbered, whole_text
 from moodline.llm.words import count_words
-from moodline.operators.tuning import look_up, spare_name
-from moodline.session import stage
+from moodline.operators.tuning import fits_broadcast, look_up, spare_name
+from moodline.session import parallelism, stage
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# About 100 MB of text.
+_WORDS_PER_RANGE = 16_000_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -48,9 +51,19 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The documents that were planned for, with all their columns, once per use, in order."""
         key, position = spare_name(docs, "row_key"), spare_name(docs, "position")
-        uses = self.order.select(F.col("row_key").alias(key), F.col("position").alias(position))
-        distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-        return distinct.join(uses, key).orderBy(position).drop(key, position)
+        keyed = docs.withColumn(key, row_key())
+        # Repeated rows share a key, so one of them serves the uses of all.
+        if not self.queued.groupBy("row_key").count().where("count > 1").isEmpty():
+            keyed = keyed.dropDuplicates([key])
+        uses = stage(self.order.select("row_key", "position").toDF(key, position))
+        n_uses, n_words = uses.agg(F.count("*"), F.zeroifnull(F.max(position))).first()
+        uses = F.broadcast(uses) if fits_broadcast(n_uses) else uses
+
+        # Positions count words, so they give even ranges without a pass that samples the texts.
+        n_ranges = max(parallelism(docs.sparkSession), n_words // _WORDS_PER_RANGE)
+        its_range = (F.col(position) / (n_words + 1) * n_ranges).cast("int")
+        used = keyed.join(uses, key).repartitionById(n_ranges, its_range)
+        return used.sortWithinPartitions(position).drop(key, position)
 
 
 def plan_mix(
