@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import doc_id
+from moodline.llm.frames import bound_batches, doc_id
 from moodline.llm.words import cut_bytes, flat_bytes, offsets_of, slice_bounds
 from moodline.session import stage
 
@@ -129,6 +129,7 @@ def fingerprint_documents(docs: DataFrame, chunker: Chunker = Chunker()) -> Data
     A null text is an empty one, long texts are cut to their end, other columns stay, and an empty
     table gives no rows.
     """
+    bound_batches(docs)
     return docs.withColumn("fingerprint", fingerprint("text", chunker))
 
 
@@ -139,6 +140,7 @@ def borrowed_content(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame
     each chunk is credited to the first document that has it. Rows that share an id count as one
     document, rows without an id are left out, and an empty text has containment 0.
     """
+    bound_batches(docs)
     printed = stage(docs.select(doc_id(), fingerprint("text", chunker).alias("chunks")).dropna())
     n_chunks = (F.length("chunks") / CHUNK.itemsize).cast("int")
     records = F.transform(

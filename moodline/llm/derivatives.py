@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.llm import warc
+from moodline.llm.frames import bound_batches
 from moodline.llm.markup import read_page
 from moodline.llm.warc import field
 
@@ -33,6 +34,7 @@ def derive(
     follow from the response, so repeated rows give equal records. Other columns are ignored,
     nothing is shuffled, and an empty table gives no rows.
     """
+    bound_batches(records)
     record = F.col("record").cast("binary")
     responses = records.where(warc.head(record).rlike(r"(?im)^WARC-Type:[ \t]*response\s*$"))
     pages = _parse(responses.select(F.struct(*carry).alias("carried"), record.alias("record")))

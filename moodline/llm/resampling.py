@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import doc_id, running_total, stage_numbered, whole_text
+from moodline.llm.frames import bound_batches, doc_id, running_total, stage_numbered, whole_text
 from moodline.llm.words import Words, slice_bounds, sum_counts
 
 # An odd multiplier, 2^64 over the golden ratio, which makes a pair's hash depend on its order.
@@ -43,6 +43,7 @@ def count_ngrams(docs: DataFrame, hash_bits: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
         return np.bincount(hashed_ngrams(batch["text"], hash_bits)[0], minlength=2**hash_bits)
 
+    bound_batches(docs)
     return sum_counts(docs.select(whole_text().alias("text")), count, 2**hash_bits)
 
 

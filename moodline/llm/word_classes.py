@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm import exchange
-from moodline.llm.frames import whole_text
+from moodline.llm.frames import bound_batches, whole_text
 from moodline.llm.words import Words, cut_bytes, flat_bytes, slices, sum_counts
 from moodline.session import stage
 
@@ -27,7 +27,6 @@ MAX_CLASSES = 254
 _COMMON_WORD_BYTES = 64
 
 _NEIGHBOUR_COUNT = np.dtype([("neighbour", "<u2"), ("n", "<u4")])
-_SLICE_BYTES = 8 * 1024 * 1024
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -74,6 +73,7 @@ def cluster_words(docs: DataFrame, n_classes: int = 64, core_words: int = 2000)
     """
     if not 1 <= n_classes <= MAX_CLASSES:
         raise ValueError(f"There must be between 1 and {MAX_CLASSES} classes.")
+    bound_batches(docs)
     texts = docs.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_words, "word binary, count long")
     counted = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -105,7 +105,7 @@ def cluster_words(docs: DataFrame, n_classes: int = 64, core_words: int = 2000)
 
 
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _SLICE_BYTES):
+    for batch in slices(batches):
         words = Words.of(batch["text"], lower=True)
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
@@ -124,7 +124,7 @@ def _count_neighbours(
     batches: Batches, core: pa.Array, states: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     n_states = states[-1] + 1
-    for batch in slices(batches, _SLICE_BYTES):
+    for batch in slices(batches):
         words = Words.of(batch["text"], lower=True)
         places = words.places_in(core)
         before, after = neighbours(states[places], words.text_of, edge=n_states - 1)
