@@ -118,8 +118,9 @@ def start_alerts(
                 return
             points.merge(arrived, batch_id)
             minutes.merge(arrived.withColumns(summary), batch_id)
-            since_resumption = minutes.read(batch_id + 1).where(F.col("minute") >= resumed.start())
-            recent = since_resumption.join(resumed.as_side(topics), "topic")
+            is_recent = F.col("minute") >= resumed.start()
+            recent = minutes.read(batch_id + 1, lambda stored: stored.where(is_recent))
+            recent = recent.join(resumed.as_side(topics), "topic")
             followed = materialize(_minutes_to_follow(recent, arrived))
 
         touched = Touched(followed, "minute")
