@@ -65,5 +65,10 @@ def test_every_prefix_of_the_mix_has_the_target_proportions(spark):
     assert max(row.doc_id for row in mixed if row.source == "web") > 100
 
 
+def test_a_repeated_row_that_is_taken_once_comes_once(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "web", 3)] * 2, SCHEMA)
+    assert plan_mix(docs, {"web": 1}, share=0.5).apply(docs).count() == 1
+
+
 def test_an_empty_table_gives_an_empty_mix(empty):
     assert plan_mix(empty, (1, 2, 3)).report().collect() == []
