@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from moodline.session import stage
 
@@ -39,12 +40,18 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def row_key() -> Column:
+def row_key(docs: DataFrame) -> Column:
     """A short key, never null, that two documents share only if they agree in every column.
 
     It lets a decision made on narrow rows find its document again when ids repeat or are missing.
     """
-    return F.concat_ws(":", F.hex(F.xxhash64(F.struct("*").cast("string"))), "doc_id")
+    parts = []
+    for field in docs.schema:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        # The hash skips nulls, and takes neither maps nor variants.
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+        parts += [value.isNull(), F.to_json(value) if is_nested else value]
+    return F.concat_ws(":", F.hex(F.xxhash64(*parts)), "doc_id")
 
 
 def stage_numbered(rows: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The documents that were planned for, with all their columns, once per use, in order."""
         key, position = spare_name(docs, "row_key"), spare_name(docs, "position")
-        keyed = docs.withColumn(key, row_key())
+        keyed = docs.withColumn(key, row_key(docs))
         # Repeated rows share a key, so one of them serves the uses of all.
         if not self.queued.groupBy("row_key").count().where("count > 1").isEmpty():
             keyed = keyed.dropDuplicates([key])
@@ -85,7 +85,7 @@ def plan_mix(
     sized = stage_numbered(
         docs.select(
             doc_id(),
-            row_key().alias("row_key"),
+            row_key(docs).alias("row_key"),
             F.struct(F.col("source").cast("string").alias("source")).alias("queue"),
             count_words(whole_text()).alias("size"),
         )

@@ -159,7 +159,7 @@ def drop_near_duplicates(
     The row with the smallest id stays; null ids come last, and content breaks ties.
     """
     key = spare_name(docs, "row_key")
-    hashed = _store_fingerprints(docs, shingle_words, row_key().alias(key))
+    hashed = _store_fingerprints(docs, shingle_words, row_key(docs).alias(key))
     grouped = group_fingerprints(hashed, max_distance)
     distinct = grouped.groupBy("component", "doc_id", key).agg(F.count("*").alias("n_rows"))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", key, "n_rows")
@@ -169,7 +169,7 @@ def drop_near_duplicates(
     # Most documents stay, so the table that is joined to the texts names those that do not.
     single, repeated = winners.where("n_rows = 1"), winners.where("n_rows > 1")
     dropped = stage(grouped.select(key).subtract(single.select(key)))
-    keyed = docs.withColumn(key, row_key())
+    keyed = docs.withColumn(key, row_key(docs))
     kept = keyed.join(broadcast_if_small(dropped), key, "anti")
     if not repeated.isEmpty():
         repeats = keyed.join(broadcast_if_small(repeated), key, "semi")

@@ -19,4 +19,18 @@ def test_running_totals_carry_over_partitions_and_restart_with_each_group(spark)
 
 
 def test_only_repeated_rows_share_a_key(odd):
-    assert odd.select(row_key().alias("key")).dropna().distinct().count() == odd.count() - 1
+    assert odd.select(row_key(odd).alias("key")).dropna().distinct().count() == odd.count() - 1
+
+
+def test_rows_that_print_alike_have_different_keys(spark):
+    rows = [
+        (1, "null", "web", []),
+        (1, None, "web", []),
+        (1, "web", None, []),
+        (1, "a, b", "c", []),
+        (1, "a", "b, c", []),
+        (1, "a", "b, c", [None]),
+        (1, "a", "b, c", ["null"]),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a``b` string, c array<string>")
+    assert docs.select(row_key(docs)).distinct().count() == len(rows)

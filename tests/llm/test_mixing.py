@@ -70,5 +70,11 @@ def test_a_repeated_row_that_is_taken_once_comes_once(spark):
     assert plan_mix(docs, {"web": 1}, share=0.5).apply(docs).count() == 1
 
 
+def test_rows_with_one_id_that_print_alike_are_not_taken_for_each_other(spark):
+    rows = [(1, "a b", None, "web", 3), (1, "a b", "null", "web", 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert_rows(plan_mix(docs, {"web": 1}).apply(docs), rows)
+
+
 def test_an_empty_table_gives_an_empty_mix(empty):
     assert plan_mix(empty, (1, 2, 3)).report().collect() == []
