@@ -65,7 +65,8 @@ def join_salted(
     The rows of a key are dealt over many tasks by their ``spread_by`` column, and each row of the
     table is copied to just the tasks that need it. The rows are read twice.
     """
-    keys, salt = [key] if isinstance(key, str) else key, spare_name(rows, "_salt")
+    keys = [key] if isinstance(key, str) else key
+    salt = spare_name(rows.join(table, keys), "_salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
     copies = salted.select(*keys, salt).distinct().join(table, keys)
     return salted.join(copies, [*keys, salt], how).drop(salt)
