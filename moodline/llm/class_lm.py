@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.llm.frames import doc_id, stage_numbered, whole_text
+from moodline.llm.frames import doc_id, join_evenly, stage_numbered, whole_text
 from moodline.llm.word_classes import WordClasses, cluster_words, count_pairs, is_common
 from moodline.llm.words import (
     Words,
@@ -49,7 +49,8 @@ def encode(
     """Store each text as the ``classes`` of its words, a byte each, with sums over their counts.
 
     Up to ``broadcast_words`` common words are looked up within each task, which keeps the hot keys
-    out of the shuffle. All other words are joined, so that number changes no result.
+    out of the shuffle. All other words are joined, so that number changes no result. A word that is
+    common only in these texts, or is too long to be sent to all tasks, is dealt over many.
     """
     common = is_common(vocabulary.words_by_count, broadcast_words)
     table = docs.sparkSession.sparkContext.broadcast(vocabulary.table.where(common).toArrow())
@@ -86,9 +87,9 @@ def encode(
         return F.sum(F.round(value * 2**30).cast("long")) / 2**30
 
     placed_class = F.col("position").cast("long") * 256 + F.col("word_class")
+    waiting = partial.select("row_no", F.inline("rare"))
     rest = (
-        partial.select("row_no", F.inline("rare"))
-        .join(vocabulary.table.where(~common), "word")
+        join_evenly(waiting, vocabulary.table.where(~common), "word")
         .groupBy("row_no")
         .agg(
             F.collect_list(placed_class).alias("late"),

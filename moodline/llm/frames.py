@@ -1,18 +1,23 @@
-"""Helpers for tables of documents: a row's identity, and running totals without a single task."""
+"""Helpers for tables of documents: a row's identity, even joins, and distributed running totals."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
+from moodline.operators.tuning import spare_name
 from moodline.session import stage
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4_000_000
 
+# Keys are counted in hash buckets, and a bucket is split once it holds more than one share of rows.
+_BUCKETS = 2**14
+_SHARES = 2**10
+
 
 def bound_batches(docs: DataFrame) -> None:
     """Have the session hand texts to Python a few megabytes at a time, unless told otherwise.
@@ -59,6 +64,30 @@ def stage_numbered(rows: DataFrame) -> DataFrame:
     return stage(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a large table with one row per key to rows of which any number may share a key.
+
+    Unlike a salt taken from a column, this also parts rows that are equal throughout. The rows of
+    a crowded bucket are dealt by the partition that they come from, and only the table's rows in
+    such buckets are copied. The rows' keys are read twice, and each side is shuffled once.
+    """
+    bucket, n_salts, salt = (spare_name(rows, name) for name in ("_bucket", "_n_salts", "_salt"))
+    its_bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+    loads = stage(rows.groupBy(its_bucket.alias(bucket)).count())
+    share = loads.agg(F.zeroifnull(F.sum("count"))).first()[0] // _SHARES + 1
+    n_shares = F.ceil(F.col("count") / share).cast("int")
+    crowded = loads.where(n_shares > 1).select(bucket, n_shares.alias(n_salts))
+
+    def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        # Fewer buckets are crowded than there are shares.
+        placed = side.withColumn(bucket, its_bucket).join(F.broadcast(crowded), bucket, "left")
+        return placed.withColumn(salt, choose(F.coalesce(n_salts, F.lit(1)))).drop(bucket, n_salts)
+
+    dealt = salted(rows, lambda n: F.spark_partition_id() % n)
+    copies = salted(table, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+    return dealt.join(copies, [key, salt], how).drop(salt)
+
+
 def running_total(
     rows: DataFrame, name: str, value: Column, order: Sequence[str | Column], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodline.llm.frames import doc_id, row_key, running_total, stage_numbered, whole_text
 from moodline.llm.words import count_words
-from moodline.operators.tuning import fits_broadcast, look_up, spare_name
+from moodline.operators.tuning import fits_broadcast, join_salted, look_up, spare_name
 from moodline.session import parallelism, stage
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -52,18 +52,28 @@ class Mix:
         """The documents that were planned for, with all their columns, once per use, in order."""
         key, position = spare_name(docs, "row_key"), spare_name(docs, "position")
         keyed = docs.withColumn(key, row_key(docs))
+        n_repeated, most_words = (
+            self.queued.groupBy("row_key")
+            .agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_words"))
+            .where("n_rows > 1")
+            .agg(F.count("*"), F.zeroifnull(F.max("n_words")))
+            .first()
+        )
         # Repeated rows share a key, so one of them serves the uses of all.
-        if not self.queued.groupBy("row_key").count().where("count > 1").isEmpty():
+        if n_repeated:
             keyed = keyed.dropDuplicates([key])
         uses = stage(self.order.select("row_key", "position").toDF(key, position))
         n_uses, n_words = uses.agg(F.count("*"), F.zeroifnull(F.max(position))).first()
-        uses = F.broadcast(uses) if fits_broadcast(n_uses) else uses
+        if most_words > _WORDS_PER_RANGE:
+            used = join_salted(uses, keyed, key, spread_by=position)
+        else:
+            used = keyed.join(F.broadcast(uses) if fits_broadcast(n_uses) else uses, key)
 
         # Positions count words, so they give even ranges without a pass that samples the texts.
         n_ranges = max(parallelism(docs.sparkSession), n_words // _WORDS_PER_RANGE)
         its_range = (F.col(position) / (n_words + 1) * n_ranges).cast("int")
-        used = keyed.join(uses, key).repartitionById(n_ranges, its_range)
-        return used.sortWithinPartitions(position).drop(key, position)
+        ranged = used.repartitionById(n_ranges, its_range)
+        return ranged.sortWithinPartitions(position).drop(key, position)
 
 
 def plan_mix(

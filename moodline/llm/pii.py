@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import whole_text
+from moodline.llm.frames import join_evenly, whole_text
 from moodline.llm.spans import find_all, let, replace_spans
 from moodline.operators.tuning import is_small, look_up, spare_name
 from moodline.session import stage
@@ -238,9 +238,12 @@ def find_personal_data(
     ordered = F.sort_array(F.collect_list(F.struct("start", turn, "end", "kind", "learned")))
     spans = F.transform(ordered, lambda span: span.dropFields("turn")).alias(listed)
     by_text = stage(found.groupBy(F.col("text_key").alias(key)).agg(spans))
+    keyed = docs.withColumn(key, _text_key())
     # The number of mentions bounds the size of the lists, which their own number does not.
-    by_text = F.broadcast(by_text) if is_small(mentions) else by_text
-    joined = docs.withColumn(key, _text_key()).join(by_text, key, "left")
+    if is_small(mentions):
+        joined = keyed.join(F.broadcast(by_text), key, "left")
+    else:
+        joined = join_evenly(keyed, by_text, key, "left")
     return joined.withColumn(name, F.coalesce(listed, F.array())).drop(key, listed)
 
 

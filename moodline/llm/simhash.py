@@ -16,9 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.llm import golay
-from moodline.llm.frames import bound_batches, doc_id, row_key, stage_numbered, text_bytes
+from moodline.llm.frames import (
+    bound_batches,
+    doc_id,
+    join_evenly,
+    row_key,
+    stage_numbered,
+    text_bytes,
+)
 from moodline.operators.graphs import connected_components
-from moodline.operators.tuning import broadcast_if_small, look_up, spare_name
+from moodline.operators.tuning import is_small, look_up, spare_name
 from moodline.session import stage
 
 HASH_SEED = 42
@@ -170,8 +177,13 @@ def drop_near_duplicates(
     single, repeated = winners.where("n_rows = 1"), winners.where("n_rows > 1")
     dropped = stage(grouped.select(key).subtract(single.select(key)))
     keyed = docs.withColumn(key, row_key(docs))
-    kept = keyed.join(broadcast_if_small(dropped), key, "anti")
+
+    def select(keys: DataFrame, how: str) -> DataFrame:
+        if is_small(keys):
+            return keyed.join(F.broadcast(keys), key, how)
+        return join_evenly(keyed, keys, key, how)
+
+    kept = select(dropped, "anti")
     if not repeated.isEmpty():
-        repeats = keyed.join(broadcast_if_small(repeated), key, "semi")
-        kept = kept.union(repeats.dropDuplicates([key]))
+        kept = kept.union(select(repeated, "semi").dropDuplicates([key]))
     return kept.drop(key)

@@ -13,8 +13,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators give their own columns, and one that needs quoting.
 CLASHING = """
-    _cell _salt _spans _text_key _n_words _rejected_by a.b block carried component count doc
-    fingerprint group kept key n_words position queue rank row_key row_no shard size spans
+    _bucket _cell _n_salts _salt _spans _text_key _n_words _rejected_by a.b block carried component
+    count doc fingerprint group kept key n_words position queue rank row_key row_no shard size spans
     value word""".split()
 
 

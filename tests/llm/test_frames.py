@@ -1,9 +1,10 @@
-"""Running totals and row keys."""
+"""Running totals, row keys and even joins."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from moodline.llm.frames import row_key, running_total
+from moodline.llm.frames import join_evenly, row_key, running_total
 from moodline.session import default_settings
 from tests.support import assert_rows
 
@@ -34,3 +35,24 @@ def test_rows_that_print_alike_have_different_keys(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, `a``b` string, c array<string>")
     assert docs.select(row_key(docs)).distinct().count() == len(rows)
+
+
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share the key 0, and some have none."""
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 != 1, F.col("id"))
+    return spark.range(0, 3000, numPartitions=12).select(key.alias("key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_an_even_join_gives_the_rows_of_a_plain_one(spark, skewed, how):
+    table = spark.range(0, 4000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    assert_rows(join_evenly(skewed, table, "key", how), skewed.join(table, "key", how).collect())
+
+
+def test_an_even_join_deals_equal_rows_over_several_tasks(spark, skewed):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, settings):
+        joined = join_evenly(skewed, spark.range(3000).toDF("key"), "key")
+        placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in placed if row.key == 0}) > 1

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from moodline.llm import jobs
+from moodline.llm import jobs, mixing
 from moodline.llm.mixing import plan_mix
 from tests.llm.corpus import SCHEMA, odd_rows, words_of
 from tests.support import assert_rows
@@ -76,5 +76,12 @@ def test_rows_with_one_id_that_print_alike_are_not_taken_for_each_other(spark):
     assert_rows(plan_mix(docs, {"web": 1}).apply(docs), rows)
 
 
+def test_a_row_with_more_repeats_than_a_task_should_make_gives_the_same_mix(odd, monkeypatch):
+    mix = plan_mix(odd, (1, 2, 3))
+    expected = mix.apply(odd).collect()
+    monkeypatch.setattr(mixing, "_WORDS_PER_RANGE", 179)
+    assert mix.apply(odd).collect() == expected
+
+
 def test_an_empty_table_gives_an_empty_mix(empty):
     assert plan_mix(empty, (1, 2, 3)).report().collect() == []

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from moodline.llm import golay, jobs, simhash
-from tests.llm.corpus import ascii_lower, odd_rows, words_of
+from tests.llm.corpus import SCHEMA, ascii_lower, odd_rows, prose, words_of
 from tests.support import assert_rows
 
 
@@ -88,5 +88,11 @@ def test_one_row_of_each_group_stays(odd):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(firsts.values())
 
 
+def test_one_of_many_equal_rows_stays_when_nothing_can_be_broadcast(spark, no_broadcasts):
+    others = [(n, prose(n, 60), "en", "web", 1) for n in range(1, 5)]
+    rows = others + [others[0]] * 30 + [(None, *others[1][1:])] * 30
+    assert_rows(simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)), others)
+
+
 def test_an_empty_table_gives_no_rows(empty):
     assert simhash.near_duplicates(empty).collect() == []
