@@ -67,6 +67,7 @@ _DIALLING_CODES = r"\+[0-9]{1,3}+\x20?\([0-9]{1,5}+\)\x20?(?=[0-9])"
 _CANDIDATE = rf"(?:{_DIALLING_CODES}|{_RUN_START})[A-Za-z0-9]++(?:[-._/+@][A-Za-z0-9]++)*+"
 _CANDIDATE_CHARS = range(6, 257)
 _CONTEXT_CHARS = 48
+_CONTEXT_WORD = r"(\p{L}++)"
 
 
 @dataclass(frozen=True)
@@ -76,11 +77,16 @@ class Bootstrap:
     A pattern's confidence is the summed confidence of its distinct instances, over their number
     plus one. It is trusted from ``min_confidence`` and ``min_support`` accepted instances on, and
     stands for the kind that most of that sum comes from. ``cues`` are trusted from the start.
+
+    Where most candidates are seeds, even "the" would earn that confidence. So a context must also
+    be telling: its rarest word stands beside a candidate ``min_lift`` times as often as the
+    average word does, or else in half of its uses.
     """
 
     iterations: int = 5
     min_confidence: float = 0.7
     min_support: int = 3
+    min_lift: float = 10.0
     cues: Mapping[str, Sequence[str]] = field(default_factory=lambda: CUES)
 
 
@@ -130,7 +136,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 def _patterns() -> Column:
     """The word before, the two words before, the words on both sides, and the shape."""
-    word, marks = r"(\p{L}++)", r"[^\p{L}\p{N}\n]*+"
+    word, marks = _CONTEXT_WORD, r"[^\p{L}\p{N}\n]*+"
     before, after = F.lower("before"), F.lower("after")
 
     def extract(context: Column, pattern: str) -> Column:
@@ -147,16 +153,34 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*patterns))
 
 
+def count_context_words(docs: DataFrame) -> DataFrame:
+    """Each ``word`` that a context could hold, with its ``n_uses`` in all the texts."""
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_CONTEXT_WORD))
+    return (
+        docs.select(F.explode(words).alias("word"))
+        .where(F.length("word") <= _CONTEXT_CHARS)
+        .groupBy("word")
+        .agg(F.count("*").alias("n_uses"))
+    )
+
+
 def score_graph(
-    mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+    mentions: DataFrame,
+    words: DataFrame,
+    seeds: DataFrame | None = None,
+    settings: Bootstrap = Bootstrap(),
 ) -> tuple[DataFrame, DataFrame]:
     """The trusted (pattern, kind, confidence) and the accepted (value, kind, confidence).
 
     The graph links each pattern to the distinct values that it extracts from stored mentions, so
     copies of a text add nothing. Seeds have confidence 1. Any other value gets the chance that at
-    least one of its trusted patterns is right. It ends early once no value is added.
+    least one of its trusted patterns is right. It ends early once no value is added. ``words``
+    is the stored result of :func:`count_context_words`.
     """
-    edges = stage(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
+    links = mentions.select(F.explode("patterns").alias("pattern"), "value")
+    edges = stage(links.groupBy("pattern", "value").agg(F.count("*").alias("n_mentions")))
+    telling = stage(_telling_patterns(edges, words, settings))
+    learnable = stage(look_up(edges, telling, "pattern", spread_by="value"))
     known = mentions.select("value", "kind")
     known = known.unionByName(seeds.select("value", "kind")) if seeds is not None else known
     known = known.dropna().groupBy("value").agg(F.min("kind").alias("kind"))
@@ -165,7 +189,7 @@ def score_graph(
 
     n_accepted = known.count()
     for _ in range(settings.iterations):
-        candidates = _trust(edges, instances, settings).unionByName(cues)
+        candidates = _trust(learnable, instances, settings).unionByName(cues)
         trusted = stage(_pooled(candidates, "pattern", F.max("confidence")))
         extracted = look_up(edges, trusted, "pattern", spread_by="value")
         new = _pooled(extracted, "value", 1 - F.product(1 - F.col("confidence")))
@@ -176,6 +200,26 @@ def score_graph(
     return trusted, instances
 
 
+def _telling_patterns(edges: DataFrame, words: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The patterns that have enough instances and are telling. A shape, having no words, is."""
+    n_words = words.agg(F.sum("n_uses")).first()[0] or 1
+    average_share = edges.select("value").distinct().count() / n_words
+    parts = (
+        edges.groupBy("pattern")
+        .agg(F.count("*").alias("n_values"), F.sum("n_mentions").alias("n_mentions"))
+        .where(F.col("n_values") >= settings.min_support)
+        .withColumn("word", F.explode(F.split("pattern", " ")))
+    )
+    uses_elsewhere = F.greatest(F.min(F.col("n_uses") - F.col("n_mentions")), F.lit(0))
+    return (
+        look_up(stage(parts), words, "word", spread_by="pattern", how="left")
+        .groupBy("pattern", "n_values")
+        .agg((F.col("n_values") / (F.col("n_values") + uses_elsewhere)).alias("share"))
+        .where(F.col("share") >= min(settings.min_lift * average_share, 0.5))
+        .select("pattern")
+    )
+
+
 def _cue_patterns(like: DataFrame, cues: Mapping[str, Sequence[str]]) -> DataFrame:
     rows = [F.struct(F.lit(f"{word} _"), F.lit(kind)) for kind in cues for word in cues[kind]]
     listed = F.array(*rows).cast("array<struct<pattern: string, kind: string>>")
@@ -226,7 +270,7 @@ def find_personal_data(
     name. A column called ``name`` is replaced, others stay, and an empty table gives no rows.
     """
     mentions = stage(find_mentions(docs))
-    _, accepted = score_graph(mentions, seeds, settings)
+    _, accepted = score_graph(mentions, stage(count_context_words(docs)), seeds, settings)
     located = mentions.select("text_key", "start", "end", "value", "kind")
     candidates = located.where(F.col("kind").isNull()).drop("kind")
     learned = look_up(candidates, accepted.drop("confidence"), "value", spread_by="text_key")

@@ -8,7 +8,7 @@ import random
 import re
 
 from moodline.llm import jobs, pii
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
 
 
@@ -85,6 +85,15 @@ def test_a_context_of_several_kinds_finds_identifiers_of_no_known_kind(spark):
     assert redacted(spark, [*seeds, "Contact: ann_b1984"])[-1] == "Contact: [IDENTIFIER]"
 
 
+def test_a_word_that_stands_before_anything_vouches_for_nothing(spark):
+    seeds = [f"{word} 10.0.{len(word)}.{n}" for word in ("the", "host") for n in range(9)]
+    background = [prose(1, 2000).replace(" ", " the "), "a host of things " * 30]
+    texts = [*seeds, *background, "the 20240101", "host db-0042"]
+    assert redacted(spark, texts)[-2:] == ["the 20240101", "host [IP]"]
+    credulous = pii.Bootstrap(iterations=1, min_lift=0)
+    assert redacted(spark, texts, settings=credulous)[-2:] == ["the [IP]", "host [IP]"]
+
+
 def test_given_seeds_and_cues_teach_new_kinds_but_copies_add_no_support(spark, no_broadcasts):
     patients = [(f"MR-100{n}", "patient") for n in range(6)]
     seeds = spark.createDataFrame(patients, "value string, kind string")
