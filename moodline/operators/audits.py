Shuffle records once in topic_offset_audit

Symptom: topic_offset_audit wrote and read 54 MB of shuffle for 0.02 GB of logs.
Evidence: Every record crossed two shuffles: 21 MB to merge copies, which removed 2% of the rows, then 32 MB as a widened span to be ordered within its offset range.
Fix: Shuffle only keys, offset and ts, by range, and merge copies in the sort that orders the records. Rows are first counted per range; if copies crowd one, they are still merged beforehand, so that no task gets them all.
Effect: at 1 GB of input CPU 202 -> 202 s, shuffle 0.56 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 595 -> 433 s, shuffle 3.41 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.98 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 470 -> 672 MB; with hot keys, at 1 GB of input CPU 233 -> 204 s, shuffle 0.56 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline import defaults
@@ -13,29 +13,32 @@ from moodline.functions.clock import SECOND, floor_time, micros
 from moodline.operators.ordered import Running, running_totals
 
 # Offsets are summarised in ranges of these widths in turn. No step sorts over 2 ** 24 rows.
-_RANGE_BITS = (16, 40)
+_NARROW_BITS, _WIDE_BITS = 16, 40
+
+# A narrow range is crowded once copies give it a fifth more rows than it has offsets.
+_MAX_RANGE_ROWS = 2**_NARROW_BITS * 6 // 5
 
 
 def audit_offsets(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per partition, named by ``keys``: its redelivered, missing and out-of-order records."""
+    """Per partition, named by ``keys``: its redelivered, missing and out-of-order records.
+
+    Keys and offsets are counted at once to choose the plan, so the records should be stored ones.
+    """
     offset, zero = F.col("msg_offset"), F.lit(0).cast("long")
-    spans = (
-        records.groupBy(*keys, "msg_offset")
-        .agg(F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"))
-        .withColumns(
-            {
-                "first_offset": offset,
-                "last_offset": offset,
-                "last_ts": F.col("first_ts"),
-                "n_records": zero + 1,
-                "n_gaps": zero,
-                "n_backward": zero,
-            }
-        )
+    spans = _distinct_in_ranges(records, keys).withColumns(
+        {
+            "first_offset": offset,
+            "last_offset": offset,
+            "first_ts": F.col("ts"),
+            "last_ts": F.col("ts"),
+            "n_records": zero + 1,
+            "n_gaps": zero,
+            "n_backward": zero,
+        }
     )
-    for bits in _RANGE_BITS:
-        in_ranges = spans.withColumn("_range", F.shiftright("first_offset", bits))
-        spans = _join_spans(in_ranges, [*keys, "_range"])
+    spans = _join_spans(spans, [*keys, "_range"])
+    in_wide_ranges = spans.withColumn("_range", F.shiftright("first_offset", _WIDE_BITS))
+    spans = _join_spans(in_wide_ranges, [*keys, "_range"])
     n_records = F.col("n_records")
     return _join_spans(spans, keys).select(
         *keys,
@@ -49,6 +52,37 @@ def audit_offsets(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _distinct_in_ranges(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each record once, with its earliest ts and its n_rows, sorted within its narrow _range.
+
+    Copies share a range, so one shuffle and one sort serve both to merge them and to order the
+    records. Only if they crowd a range are they merged first, so that no task gets all of them.
+    """
+    in_range = F.shiftright("msg_offset", _NARROW_BITS)
+    record = [*keys, "_range", "msg_offset"]
+
+    def by_range(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*keys, in_range).withColumn("_range", in_range)
+
+    if _has_crowded_range(records, [*keys, in_range]):
+        merged = records.groupBy(*keys, "msg_offset").agg(
+            F.min("ts").alias("ts"), F.count("*").alias("n_rows")
+        )
+        return by_range(merged).sortWithinPartitions(*record)
+
+    copies = Window.partitionBy(*record).orderBy(F.asc_nulls_last("ts"))
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"copy_no": F.row_number().over(copies), "n_rows": F.count("*").over(all_copies)}
+    in_ranges = by_range(records.select(*keys, "msg_offset", "ts"))
+    return in_ranges.withColumns(counts).where("copy_no = 1").drop("copy_no")
+
+
+def _has_crowded_range(rows: DataFrame, range_keys: Sequence[str | Column]) -> bool:
+    """Whether a range has too many rows. Counting by hash is cheaper, and can only overcount."""
+    sizes = rows.groupBy(F.xxhash64(*range_keys)).count()
+    return not sizes.where(F.col("count") > _MAX_RANGE_ROWS).isEmpty()
+
+
 def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each key's spans of offsets into one, counting what goes wrong at the seams."""
     in_order = Window.partitionBy(*keys).orderBy("first_offset")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodline.catalog import jobs
+from moodline.operators.audits import audit_offsets
 from moodline.operators.copies import with_derived
 from moodline.operators.matching import TermMatcher, tracked
 from moodline.operators.ordered import top_k
@@ -73,6 +74,29 @@ def test_more_ratings_than_can_be_broadcast_shuffle_no_text(spark, sample, plan,
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", text)) == 1
 
 
+def test_an_offset_audit_shuffles_and_sorts_its_records_once(spark, sample, plan):
+    text = plan(jobs()["topic_offset_audit"](spark, sample))
+    records, *summaries = shuffled_columns(text)
+    assert records == {"log_name", "topic", "partition_no", "msg_offset", "ts"}
+    assert all("n_gaps" in columns for columns in summaries)
+    assert len(re.findall(r"\(\d+\) Sort\n", text)) == 1 + len(summaries)
+
+
+def test_an_offset_audit_takes_a_hot_partition_range_by_range(spark, plan):
+    rows = spark.range(200_000).selectExpr("0 AS key", "id AS msg_offset", "timestamp(id) AS ts")
+    audit = audit_offsets(rows, ["key"])
+    assert re.search(r"hashpartitioning\(.*shiftright\(msg_offset", plan(audit))
+    assert audit.collect() == [(0, 200_000, 0, 0, 199_999, 0, 0, 0)]
+
+
+def test_a_flood_of_copies_is_merged_before_an_offset_audit_shuffles_it(spark, plan):
+    offset = "if(id < 100, id, 7) AS msg_offset"
+    rows = spark.range(100_000).selectExpr("0 AS key", offset, "timestamp(0) AS ts")
+    audit = audit_offsets(rows, ["key"])
+    assert {"msg_offset", "count", "min"} <= shuffled_columns(plan(audit))[0]
+    assert audit.collect() == [(0, 100, 99_900, 0, 99, 0, 0, 0)]
+
+
 def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
     wanted = spark.range(0, 100_000, 10)
     kept = sieve(spark.range(100_000), wanted, "id", max_rows=1)
